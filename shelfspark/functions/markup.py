@@ -46,9 +46,18 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:^|["'\s])[\w-]*/\Z""")
+_LONG_REFERENCE = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 _START = attrgetter("start")
 
 
+def _decoded(text: str) -> str:
+    """Text with its entities decoded.
+
+    ``unescape`` raises on a number of thousands of digits. Eight already lie beyond Unicode.
+    """
+    return unescape(_LONG_REFERENCE.sub(r"\1", text)) if "&" in text else text
+
+
 @dataclass(slots=True)
 class _Element:
     """An element that spans the page's tags from number ``start`` up to number ``end``."""
@@ -60,7 +69,7 @@ class _Element:
 
     def attributes(self) -> dict[str, str]:
         found = _ATTRIBUTE.findall(self.source)
-        return {name.lower(): unescape(a or b or c) for name, a, b, c in found}
+        return {name.lower(): _decoded(a or b or c) for name, a, b, c in found}
 
     def first_inside(self, candidates: list) -> "_Element | None":
         at = bisect_right(candidates, self.start, key=_START)
@@ -101,12 +110,12 @@ class _Page:
 
     def text(self, element: _Element) -> str:
         """The element's text, stripped as a whole."""
-        return "".join(map(unescape, self._texts[element.start : element.end])).strip(WHITE_SPACE)
+        return "".join(map(_decoded, self._texts[element.start : element.end])).strip(WHITE_SPACE)
 
     def tight_text(self, element: _Element) -> str:
         """The element's text nodes, stripped one by one and joined without a separator."""
         nodes = self._texts[element.start : element.end]
-        return "".join([unescape(node).strip(WHITE_SPACE) for node in nodes])
+        return "".join([_decoded(node).strip(WHITE_SPACE) for node in nodes])
 
 
 def _cards(page: _Page) -> list[tuple]:

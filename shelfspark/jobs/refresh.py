@@ -44,6 +44,8 @@ def _state_of(history: StoredTable) -> str:
 
 def export_report(history: StoredTable, report_path: str) -> None:
     """Publish the report of a stored history, noting which version of it the report shows."""
+    if not history.log.numbers():
+        raise FileNotFoundError(f"there is no stored history at {history.path}")
     write_report(build_report(history.read()), report_path, _state_of(history))
 
 
@@ -110,7 +112,7 @@ class CatchUp:
             self.write(instalment)
             self.record(instalment)
         published = VersionLog(self.spark, self.report_path).latest().note
-        if published != _state_of(self.history):
+        if self.history.log.numbers() and published != _state_of(self.history):
             export_report(self.history, self.report_path)
 
     def plan(self, instalments: int) -> list[int]:

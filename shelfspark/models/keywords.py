@@ -3,132 +3,155 @@
 Each kind of word is found by its own evidence, and none by a dictionary:
 
 * A sugar word marks titles whose checked class is consistent and is not the rule's.
-* A size word follows a number in titles from which the rules read no size, or no count.
-* A flavour word stands between the same neighbours as the known flavours do.
+* A size word follows a number that the rules read neither as a size nor as a count.
+* A flavour word stands where the known flavours do, and stays when a product is reworded.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import contains_any, normalise
 from shelfspark.functions.titles import (
     DEFAULT_RULES,
+    PACK_NOTE_PATTERN,
     UNIT_COUNT_PATTERN,
     UNIT_SIZE_PATTERN,
     TitleRules,
 )
 from shelfspark.functions.wording import phrases, words
 from shelfspark.models.sugar_class import SUGAR_CLASSES
-from shelfspark.operators.relational import join_on, union_all
+from shelfspark.operators.relational import first_per_group, join_on, union_all
 from shelfspark.operators.snapshot import ok_rows
+from shelfspark.sources.schemas import PRODUCT_KEY
 from shelfspark.sources.workspace import materialise
 
+MIN_TITLES = 3
 MIN_SUGAR_CONFIDENCE = 0.8
 MIN_FLAVOUR_CONFIDENCE = 0.5
-MIN_FLAVOUR_BRANDS = 2
 MAX_FLAVOUR_WORDS = 3
+# A word is mere wording if this share of the retitled products that use it have a title without it.
+MIN_WORDING_SHARE = 0.2
 PROPOSAL = ["kind", "keyword", "suggestion", "titles", "confidence", "example_title"]
+_EXAMPLE = "min(struct(length(title), title)).title AS example_title"
 
 
 def discover_title_keywords(
-    history: DataFrame, title_labels: DataFrame, min_titles: int = 3, rules: TitleRules = DEFAULT_RULES
+    history: DataFrame, title_labels: DataFrame, rules: TitleRules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per proposal: its kind, what it seems to mean, and the titles that support it."""
+    titled = ok_rows(history).where("title IS NOT NULL")
+    product_titles = materialise(titled.select(*PRODUCT_KEY, "title").distinct())
     titles = materialise(
-        ok_rows(history)
-        .where("title IS NOT NULL")
-        .select("title")
-        .distinct()
-        .groupBy(normalise("title").alias("text"))
-        .agg(F.max("title").alias("title"))
-        .withColumn("words", words("text"))
+        product_titles.groupBy(normalise("title").alias("text")).agg(F.max("title").alias("title"))
     )
-    sugar = materialise(_sugar_words(title_labels, rules, min_titles))
+    sugar = materialise(_sugar_words(title_labels, rules))
     reduced_sugar = sugar.where(F.col("suggestion") != rules.sugar_class.default)
-    flavour = _flavour_words(titles, rules).join(reduced_sugar, "keyword", "anti")
-    proposals = [part.select(*PROPOSAL) for part in (sugar, _size_words(titles), flavour)]
-    return union_all(proposals).where(f"titles >= {min_titles}")
+    flavours = _flavour_words(titles, _wording_words(product_titles), rules)
+    kinds = [sugar, _size_words(titles), flavours.join(reduced_sugar, "keyword", "anti")]
+    return union_all([kind.select(*PROPOSAL) for kind in kinds])
 
 
-def _example() -> Column:
-    return F.expr("min(struct(length(title), title)).title AS example_title")
+def _without_overlaps(proposals: DataFrame, uses: DataFrame, strength: str) -> DataFrame:
+    """The proposals that are the strongest one in enough of the titles that use them."""
+    rated = join_on(uses.select("id", "keyword"), proposals, ["keyword"])
+    strongest = first_per_group(rated, ["id"], [F.expr(strength).desc(), "keyword"])
+    winners = strongest.groupBy("keyword").count().where(f"count >= {MIN_TITLES}")
+    return proposals.join(winners, "keyword", "semi")
 
 
-def _sugar_words(labels: DataFrame, rules: TitleRules, min_titles: int) -> DataFrame:
+def _sugar_words(labels: DataFrame, rules: TitleRules) -> DataFrame:
+    uses = (
+        labels.where(F.col("checked_class").isin(SUGAR_CLASSES))
+        .withColumnRenamed("label_id", "id")
+        .withColumn("rule_class", rules.sugar_class.label(F.lower("title")))
+        .withColumn("words", words(normalise("title")))
+        .withColumn("keyword", F.explode(phrases("words")))
+    )
     corrections = ", ".join(
         f"struct(count_if(checked_class = '{name}' AND rule_class != '{name}') AS titles,"
         f" '{name}' AS suggestion)"
         for name in SUGAR_CLASSES
     )
-    telling = materialise(
-        labels.where(F.col("checked_class").isin(SUGAR_CLASSES))
-        .withColumn("rule_class", rules.sugar_class.label(F.lower("title")))
-        .withColumn("words", words(normalise("title")))
-        .withColumn("keyword", F.explode(phrases("words")))
-        .groupBy("keyword")
-        .agg(F.count("*").alias("labelled"), F.expr(f"greatest({corrections}) AS best"), _example())
+    proposals = (
+        uses.groupBy("keyword")
+        .agg(*map(F.expr, ("count(*) AS labelled", f"greatest({corrections}) AS best", _EXAMPLE)))
         .selectExpr("'sugar' AS kind", "*", "best.*", "best.titles / labelled AS confidence")
-        .where(f"titles >= {min_titles} AND confidence >= {MIN_SUGAR_CONFIDENCE}")
-    )
-    # Of a telling word and a telling pair that holds it, keep the pair only if it covers the word.
-    overlaps = (
-        telling.where("contains(keyword, ' ')")
-        .selectExpr("keyword AS pair", "titles AS pair_titles", "explode(split(keyword, ' ')) AS word")
-        .join(telling.selectExpr("keyword AS word", "titles AS word_titles"), "word")
+        .where(f"titles >= {MIN_TITLES} AND confidence >= {MIN_SUGAR_CONFIDENCE}")
     )
-    redundant = overlaps.selectExpr("if(pair_titles >= 0.9 * word_titles, word, pair) AS keyword")
-    return telling.join(redundant, "keyword", "anti")
+    # A pair of words makes a safer rule than one of them that is hardly more common.
+    strength = "titles * if(contains(keyword, ' '), 1.1, 1)"
+    return _without_overlaps(proposals, uses.where("checked_class != rule_class"), strength)
 
 
 def _size_words(titles: DataFrame) -> DataFrame:
-    unread = F.regexp_replace("text", f"{UNIT_COUNT_PATTERN}|{UNIT_SIZE_PATTERN}", "|")
-    after_numbers = F.regexp_extract_all(unread, F.lit(r"[0-9] ?(-?[\p{L}×]+)"), 1)
+    """Where another number stands in the title too, that one is taken to be the size."""
+    unread = F.regexp_replace("text", f"{UNIT_COUNT_PATTERN}|{UNIT_SIZE_PATTERN}", "#")
+    after_numbers = F.regexp_extract_all("unread", F.lit(r"[0-9] ?(-?[\p{L}×]+)"), 1)
     return (
-        titles.withColumn("has_size", F.col("text").rlike(UNIT_SIZE_PATTERN))
+        titles.withColumn("unread", unread)
         .withColumn("keyword", F.explode(F.array_distinct(after_numbers)))
+        .withColumn("is_alone", F.regexp_count("unread", F.lit("#|[0-9][0-9.,]*")) == 1)
         .groupBy("keyword")
-        .agg(F.count("*").alias("titles"), F.expr("avg(int(has_size)) AS sized"), _example())
+        .agg(*map(F.expr, ("count(*) AS titles", "avg(int(is_alone)) AS alone", _EXAMPLE)))
+        .where(f"titles >= {MIN_TITLES}")
         .selectExpr(
             "'size' AS kind",
             "*",
-            "if(sized > 0.5, 'unit count', 'unit size') AS suggestion",
-            "greatest(sized, 1 - sized) AS confidence",
+            "if(alone < 0.1, 'unit count', 'unit size') AS suggestion",
+            "titles / (titles + 1) AS confidence",
         )
     )
 
 
-def _flavour_words(titles: DataFrame, rules: TitleRules) -> DataFrame:
-    slot = ["before", "after"]
-    spans = (
-        titles.selectExpr("title", "words", "posexplode(words) AS (place, before)")
+def _wording_words(product_titles: DataFrame) -> DataFrame:
+    """The words that come and go when a product is retitled, and so cannot name its flavour."""
+    retitled = product_titles.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("all_titles"))
+    return (
+        join_on(product_titles, retitled.where("all_titles > 1"), PRODUCT_KEY)
+        .withColumn("word", F.explode(F.array_distinct(words(normalise("title")))))
+        .groupBy(*PRODUCT_KEY, "all_titles", "word")
+        .count()
+        .groupBy("word")
+        .agg(F.expr("avg(int(count < all_titles)) AS passing"))
+        .where(f"passing >= {MIN_WORDING_SHARE}")
+    )
+
+
+def _flavour_words(titles: DataFrame, wording: DataFrame, rules: TitleRules) -> DataFrame:
+    spans = materialise(
+        titles.withColumn("words", words(F.regexp_replace("text", PACK_NOTE_PATTERN, " ")))
+        .selectExpr("title", "words", "posexplode(words) AS (place, before)")
         .selectExpr("*", f"explode(sequence(1, {MAX_FLAVOUR_WORDS})) AS length")
         .selectExpr(
             "title",
-            "words[0] AS brand",
             "before",
             "array_join(slice(words, place + 2, length), ' ') AS keyword",
             "get(words, place + length + 1) AS after",
         )
         .where("after IS NOT NULL")
     )
-    flavour_slots = spans.where(F.col("keyword").isin(*rules.flavours)).select(*slot).distinct()
-    # A span is new if it has a word that no rule uses, and no word that already sets a flavour,
-    # container or caffeine flag.
-    vocabulary = " ".join(
-        [*rules.sugar_class.keywords, *rules.variant.keywords, rules.variant.default.lower()]
+    # A span is new unless it holds a flavour, container or caffeine keyword, or a word of the sugar
+    # rules at either end.
+    ruled = [*rules.sugar_class.keywords, *rules.variant.keywords, rules.variant.default.lower()]
+    ends = F.array(F.substring_index("keyword", " ", 1), F.substring_index("keyword", " ", -1))
+    uses = spans.withColumn("id", F.col("title")).where(
+        ~F.arrays_overlap(ends, F.lit(" ".join(ruled).split()))
+        & ~contains_any("keyword", rules.flavours + rules.container.keywords + rules.caffeine_free)
     )
-    settled = (*rules.flavours, *rules.container.keywords, *rules.caffeine_free)
-    unknown_words = F.array_except(F.split("keyword", " "), F.lit(vocabulary.split()))
-    candidates = spans.where((F.size(unknown_words) > 0) & ~contains_any("keyword", settled))
-    return (
-        join_on(candidates, flavour_slots.withColumn("in_slot", F.lit(True)), slot, "left")
-        .groupBy("keyword")
+    placed, known = uses, spans.where(F.col("keyword").isin(*rules.flavours))
+    for side in ("before", "after"):
+        neighbours = known.selectExpr(side, f"true AS usual_{side}").distinct()
+        placed = join_on(placed, neighbours, [side], "left")
+    proposals = materialise(
+        placed.groupBy("keyword")
         .agg(
-            F.count("in_slot").alias("titles"),
-            F.expr("count(in_slot) / count(*) AS confidence"),
-            F.expr("count(DISTINCT if(in_slot, brand, NULL)) AS brands"),
-            _example(),
+            F.expr("count_if(usual_before AND usual_after) AS titles"),
+            F.expr("count_if(usual_before AND usual_after) / count(*) AS confidence"),
+            F.expr(_EXAMPLE),
         )
-        .where(f"confidence >= {MIN_FLAVOUR_CONFIDENCE} AND brands >= {MIN_FLAVOUR_BRANDS}")
+        .where(f"titles >= {MIN_TITLES} AND confidence >= {MIN_FLAVOUR_CONFIDENCE}")
         .selectExpr("'flavour' AS kind", "'flavoured' AS suggestion", "*")
     )
+    passing = proposals.withColumn("word", F.explode(F.split("keyword", " "))).join(wording, "word")
+    lasting = proposals.join(passing.select("keyword"), "keyword", "anti")
+    return _without_overlaps(lasting, uses, "length(keyword)")

@@ -43,15 +43,14 @@ def with_differences(pairs: DataFrame) -> DataFrame:
 
 
 def _with_tokens(pairs: DataFrame) -> DataFrame:
-    facts = [
-        "'same size:' || coalesce(string(a.size_ml = b.size_ml), 'unknown')",
-        "'one size missing:' || string((a.size_ml IS NULL) != (b.size_ml IS NULL))",
-        "'same count:' || string(a.units = b.units)",
-        "'fewer own words:' || string(least(size(only_a), size(only_b), 2))",
-        "'more own words:' || string(least(greatest(size(only_a), size(only_b)), 2))",
-    ]
+    """Describe each pair. Its words are named only if the packs agree, where they alone decide."""
+    pack = "'same size and count:' || to_json(array(a.size_ml = b.size_ml, a.units = b.units))"
+    fewer = "'fewer own words:' || string(least(size(only_a), size(only_b), 2))"
+    more = "'more own words:' || string(least(greatest(size(only_a), size(only_b)), 2))"
     swap = "array_join(sort_array(array(array_join(only_a, ' '), array_join(only_b, ' '))), ' / ')"
-    tokens = f"concat(array({', '.join(facts)}, {swap}), only_a, only_b)"
+    tokens = f"""CASE WHEN a.size_ml <=> b.size_ml AND a.units = b.units
+        THEN concat(array('same pack', {fewer}, {more}, {swap}), only_a, only_b)
+        ELSE array('other pack', {pack}) END"""
     return with_differences(pairs).select(*pairs.columns, F.expr(tokens).alias("tokens"))
 
 

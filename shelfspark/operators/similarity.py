@@ -63,7 +63,7 @@ def _jaccard(left: str, right: str) -> str:
 
 def _with_trigrams(keys: DataFrame) -> DataFrame:
     """Each key's distinct trigrams as hashes, the brand's rarest first, and their fingerprint."""
-    trigrams = "explode(array_distinct(regexp_extract_all(title_key, '(?=(...))', 1))) AS gram"
+    trigrams = "explode(array_distinct(regexp_extract_all(title_key, '(?=(...)).', 1))) AS gram"
     grams = keys.selectExpr(*TITLE_KEY, trigrams).withColumn("gram", F.xxhash64("gram"))
     uses = grams.groupBy("brand", "gram").agg(F.count("*").alias("uses"))
     bit = f"pmod(gram, {64 * FINGERPRINT_WORDS})"

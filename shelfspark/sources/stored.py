@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark.functions.times import utc_day
 from shelfspark.sources.schemas import HISTORY
-from shelfspark.sources.tables import conform, no_rows
+from shelfspark.sources.tables import conform, read_parquet
 from shelfspark.sources.versions import Version, VersionLog
 
 RETAILER_BUCKETS = 16
@@ -43,6 +43,8 @@ class StoredTable:
         self.schema = schema
         self.log = VersionLog(spark, path)
         self._partition = (F.lit(0) if partition is None else partition).cast("string")
+        if set(self.log.names_in("")) - {"_log", "data"} and not self.log.numbers():
+            raise FileExistsError(f"{path} holds other files; import them into a new stored table")
 
     def read(
         self, partitions: Collection[str] | None = None, version: int | None = None
@@ -55,10 +57,8 @@ class StoredTable:
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in data folders that the log names."""
-        if not folders:
-            return no_rows(self.spark, self.schema)
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_parquet(self.spark, paths, self.schema)
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""

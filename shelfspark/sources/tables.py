@@ -1,11 +1,13 @@
 """Read the input tables, each ``<folder>/<name>.parquet``, with their declared schemas."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfspark.sources.schemas import INPUT_TABLES, require_schema
+from shelfspark.sources.versions import VersionLog
 
 
 class Catalog(NamedTuple):
@@ -16,13 +18,23 @@ class Catalog(NamedTuple):
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where an input table lies. It may be one Parquet file or a folder of them."""
+    """Where an input table lies: one Parquet file, a folder of them, or a stored table."""
     return f"{folder}/{name}.parquet"
 
 
+def _data_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
+    log = VersionLog(spark, table_path(folder, name))
+    return [f"{log.path}/{part}" for part in log.latest().folders] if log.numbers() else [log.path]
+
+
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows at any number of paths. Nothing is inferred, so no file is opened yet."""
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table. Nothing is inferred, so no job runs until the rows are needed."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(folder, name))
+    """One input table. Of a stored table, that is its current version."""
+    return read_parquet(spark, _data_paths(spark, folder, name), INPUT_TABLES[name])
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -32,8 +44,10 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def read_checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, after checking its stored column names and types."""
-    require_schema(spark.read.parquet(table_path(folder, name)).schema, INPUT_TABLES[name])
-    return read_table(spark, folder, name)
+    paths = _data_paths(spark, folder, name)
+    if paths:
+        require_schema(spark.read.parquet(paths[0]).schema, INPUT_TABLES[name])
+    return read_parquet(spark, paths, INPUT_TABLES[name])
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -24,14 +24,15 @@ class Feed:
     """Where a streaming job finds its input, where it keeps its place, and how it is paced.
 
     Files arrive in ``<input_dir>/<table>.parquet/``. Without an ``interval``, such as
-    ``"5 minutes"``, the job works off the files that are there and stops.
+    ``"5 minutes"``, the job works off the files that are there and stops. Without
+    ``files_per_batch``, a batch takes all new files.
     """
 
     spark: SparkSession
     input_dir: str
     checkpoint: str
-    files_per_batch: int | None = None
-    interval: str | None = None
+    files_per_batch: int = 0
+    interval: str = ""
 
     def read(self, table: str) -> DataFrame:
         """One input table as a stream with its declared schema."""

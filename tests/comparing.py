@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import UTC
 
 import duckdb
 import pyarrow as pa
@@ -11,9 +12,21 @@ from shelfspark.sources.schemas import INPUT_TABLES
 from shelfspark.sources.tables import table_path
 
 
+def as_records(table: pa.Table) -> list[dict]:
+    """A table's rows as dictionaries. Arrow itself is very slow to attach time zones."""
+    names = table.column_names
+    columns = [
+        [moment and moment.replace(tzinfo=UTC) for moment in column.to_numpy().tolist()]
+        if pa.types.is_timestamp(column.type)
+        else column.to_pylist()
+        for column in table.columns
+    ]
+    return [dict(zip(names, row)) for row in zip(*columns)]
+
+
 def records(rows: DataFrame) -> list[dict]:
-    """A DataFrame's rows as dictionaries, with timestamps that know their time zone."""
-    return rows.toArrow().to_pylist()
+    """A DataFrame's rows as dictionaries, with timestamps in UTC."""
+    return as_records(rows.toArrow())
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -21,12 +34,19 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row[name] for name in columns or rows.columns) for row in records(rows)]
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB over the input tables of a folder."""
+def run_sql(statement: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
+    """Run a statement in DuckDB over a folder's input tables, some of which may be replaced."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in INPUT_TABLES.keys() - replaced.keys():
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        for name, table in replaced.items():
+            connection.register(name, table)
+        return connection.sql(statement).to_arrow_table()
+
+
+def sql_records(statement: str, data_dir: str) -> list[dict]:
+    """A statement's rows as dictionaries."""
+    return as_records(run_sql(statement, data_dir))
 
 
 def _sorted_rows(rows: Iterable[dict], columns: Sequence[str]) -> list[tuple]:
@@ -58,4 +78,4 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     types = {"int32": "int", "int64": "bigint", "bool": "boolean", "date32": "date"}
     kinds = [str(kind).partition("[")[0] for kind in expected.schema.types]
     assert actual.dtypes == [(n, types.get(k, k)) for n, k in zip(expected.column_names, kinds)]
-    assert_rows(actual, expected.to_pylist())
+    assert_rows(actual, as_records(expected))
