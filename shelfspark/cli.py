@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.jobs import audit_trail, loads, maintenance
 from shelfspark.jobs.derived import StoredShelf, StoredSpells, StoredTrend
-from shelfspark.jobs.refresh import CatchUp, daily_refresh, export_report, trial_run
+from shelfspark.jobs.publishing import export_report
+from shelfspark.jobs.refresh import CatchUp, daily_refresh, trial_run
 from shelfspark.operators.dashboard import dashboard_kpis
 from shelfspark.operators.payloads import accepted_records
 from shelfspark.plans.registry import named_queries
 from shelfspark.session import build_session
-from shelfspark.sources.report import read_report
-from shelfspark.sources.schemas import RUN_KEY
+from shelfspark.sources.report import ReportTooLargeError, read_report, write_document
+from shelfspark.sources.schemas import RUN_KEY, SchemaMismatchError
 from shelfspark.sources.stored import history_table
 from shelfspark.sources.tables import read_catalog, read_checked, read_for_parsing
 from shelfspark.streaming.alerts import DetailPriceCheck, PriceAlerts
@@ -57,9 +58,9 @@ def _show_size(spark: SparkSession, history: str) -> None:
 
 
 @_command("refresh")
-def _refresh(spark: SparkSession, data: str, history: str, report: str) -> bool:
+def _refresh(spark: SparkSession, data: str, history: str, report: str, state: str = "") -> bool:
     """The daily job: landed pages to history and report. Fails if no run has an OK record."""
-    outcome = daily_refresh(spark, data, history, report)
+    outcome = daily_refresh(spark, data, history, report, state)
     _show(outcome.runs.orderBy("published", *RUN_KEY))
     if not outcome.succeeded:
         print("No run has an OK record, so nothing was written.", file=sys.stderr)
@@ -159,9 +160,15 @@ def _fill_details(spark: SparkSession, data: str, history: str) -> None:
 
 
 @_command("export")
-def _export(spark: SparkSession, history: str, report: str) -> None:
-    """Publish the dashboard's JSON report."""
-    export_report(history_table(spark, history), report)
+def _export(spark: SparkSession, history: str, report: str, state: str = "") -> None:
+    """Publish the dashboard's JSON report. With a state folder, only new loads are read."""
+    export_report(history_table(spark, history), report, state)
+
+
+@_command("bundle")
+def _bundle(spark: SparkSession, report: str, output: str) -> None:
+    """Copy a small published report into one new JSON file, for a static web page."""
+    write_document(spark, report, output)
 
 
 @_command("kpis")
@@ -247,6 +254,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     function, master = options.pop("function"), options.pop("master")
     try:
         return 1 if function(spark or build_session(master), **options) is False else 0
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, ReportTooLargeError, SchemaMismatchError) as error:
         print(error, file=sys.stderr)
         return 1

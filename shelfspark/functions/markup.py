@@ -8,9 +8,9 @@ import re
 import sys
 from bisect import bisect_right
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import cache
 from html import unescape
-from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -31,23 +31,24 @@ BRAND_MARKER = "ProductCardAQABrand"
 PROMOTION_MARKER = "promotionBadge-"
 OFFER_PATH = "/promotions/"
 
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
 
-_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+"""
+# Only a complete tag is captured. Code, comments, declarations and a cut-off tag are skipped.
 _MARKUP = re.compile(
     rf"""<(?:
-        !--.*?(?:-->|\Z)
-      | (script|style)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</\1\s*>|\Z)
-      | (/?[a-z][^\s/>]*+)({_TAG_BODY})>
-      | /?[a-z].*
+        (?i:script)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?i:script)\s*>|\Z)
+      | (?i:style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?i:style)\s*>|\Z)
+      | (/[a-zA-Z][^>]*+|[a-zA-Z]{_ATTRIBUTES})>
+      | !--.*?(?:-->|\Z)
       | [!?/][^>]*+>?
+      | [a-zA-Z].*
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_SELF_CLOSING = re.compile(r"""(?:^|["'\s])[\w-]*/\Z""")
-_LONG_REFERENCE = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
-_START = attrgetter("start")
+_NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+|/\Z)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_LONG_ENTITY = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
 def _decoded(text: str) -> str:
@@ -55,124 +56,129 @@ def _decoded(text: str) -> str:
 
     ``unescape`` raises on a number of thousands of digits. Eight already lie beyond Unicode.
     """
-    return unescape(_LONG_REFERENCE.sub(r"\1", text)) if "&" in text else text
+    return unescape(_LONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text
 
 
-@dataclass(slots=True)
-class _Element:
-    """An element that spans the page's tags from number ``start`` up to number ``end``."""
+class _Tag(NamedTuple):
+    """A start tag has a ``name`` and an end tag ``closes`` one. Skipped markup has neither."""
 
-    tag: str
-    source: str
-    start: int
-    end: int
+    name: str
+    attributes: dict[str, str]
+    has_content: bool
+    closes: str
 
-    def attributes(self) -> dict[str, str]:
-        found = _ATTRIBUTE.findall(self.source)
-        return {name.lower(): _decoded(a or b or c) for name, a, b, c in found}
 
-    def first_inside(self, candidates: list) -> "_Element | None":
-        at = bisect_right(candidates, self.start, key=_START)
-        return candidates[at] if at < len(candidates) and candidates[at].start < self.end else None
+def _read_tag(source: str | None) -> _Tag:
+    if source is None:
+        return _Tag("", {}, False, "")
+    found = _NAME.match(source)
+    name = found[1].lower()
+    if source[0] == "/":
+        return _Tag("", {}, False, name)
+    pairs = _ATTRIBUTE.findall(source, found.end())
+    attributes = {key.lower(): _decoded(a or b or c) for key, a, b, c in pairs}
+    return _Tag(name, attributes, "/" not in attributes and name not in VOID_TAGS, "")
 
 
 class _Page:
-    """A page's elements in document order. An unclosed one ends with its parent or the page."""
+    """A page as a list of tags. An element is known by the number of its start tag."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, read_tag: Callable[[str | None], _Tag]):
         pieces = _MARKUP.split(html)
-        self._texts = pieces[4::4]
-        self.elements: list[_Element] = []
-        unclosed: list[_Element] = []
+        self.tags = list(map(read_tag, pieces[1::2]))
+        self._texts = pieces[2::2]
+        # An unclosed element ends with its parent or the page. A stray end tag ends nothing.
+        self.ends = ends = [len(self.tags)] * len(self.tags)
+        unclosed: list[tuple[str, int]] = []
         depth: dict[str, int] = {}
-        for at, (tag, source) in enumerate(zip(pieces[2::4], pieces[3::4])):
-            if tag is None:
-                continue
-            tag = tag.lower()
-            if tag[0] != "/":
-                element = _Element(tag, source, at, len(self._texts))
-                self.elements.append(element)
-                if tag in VOID_TAGS or (source[-1:] == "/" and _SELF_CLOSING.search(source)):
-                    element.end = at
-                else:
-                    unclosed.append(element)
-                    depth[tag] = depth.get(tag, 0) + 1
-            elif depth.get(tag := tag[1:]):
-                while True:
-                    element = unclosed.pop()
-                    element.end = at
-                    depth[element.tag] -= 1
-                    if element.tag == tag:
-                        break
-
-    def tagged(self, *tags: str) -> list[_Element]:
-        return [element for element in self.elements if element.tag in tags]
-
-    def text(self, element: _Element) -> str:
+        for at, (name, _, has_content, closes) in enumerate(self.tags):
+            if has_content:
+                unclosed.append((name, at))
+                depth[name] = depth.get(name, 0) + 1
+            elif depth.get(closes):
+                while name != closes:
+                    name, start = unclosed.pop()
+                    ends[start] = at
+                    depth[name] -= 1
+            else:
+                ends[at] = at
+
+    def named(self, *names: str) -> list[int]:
+        return [at for at, tag in enumerate(self.tags) if tag.name in names]
+
+    def first_inside(self, parent: int, elements: list[int]) -> int | None:
+        """The first of the elements that the parent holds. Its number is never 0."""
+        at = bisect_right(elements, parent)
+        return elements[at] if at < len(elements) and elements[at] < self.ends[parent] else None
+
+    def attribute(self, element: int, name: str) -> str:
+        return self.tags[element].attributes.get(name, "")
+
+    def text(self, element: int) -> str:
         """The element's text, stripped as a whole."""
-        return "".join(map(_decoded, self._texts[element.start : element.end])).strip(WHITE_SPACE)
+        return "".join(map(_decoded, self._texts[element : self.ends[element]])).strip(WHITE_SPACE)
 
-    def tight_text(self, element: _Element) -> str:
+    def tight_text(self, element: int) -> str:
         """The element's text nodes, stripped one by one and joined without a separator."""
-        nodes = self._texts[element.start : element.end]
+        nodes = self._texts[element : self.ends[element]]
         return "".join([_decoded(node).strip(WHITE_SPACE) for node in nodes])
 
 
 def _cards(page: _Page) -> list[tuple]:
     cards, titles, brands, badges, links = [], [], [], [], []
-    for element in page.elements:
-        if element.tag not in ("a", "p") and "data-testid" not in element.source.lower():
+    for at, (name, attributes, _, _) in enumerate(page.tags):
+        if not attributes:
             continue
-        attributes = element.attributes()
-        marker = attributes.get("data-testid", "")
-        if marker.startswith(CARD_MARKER):
-            cards.append((element, marker.replace(CARD_MARKER, "")))
-        elif marker == BRAND_MARKER:
-            brands.append(element)
-        elif marker.startswith(PROMOTION_MARKER):
-            badges.append(element)
-        if element.tag == "p" and attributes.get("aria-hidden") == "true":
-            titles.append(element)
-        elif element.tag == "a" and "href" in attributes:
-            links.append(element)
-
-    def fields(card: _Element) -> tuple:
-        title, brand, badge, link = map(card.first_inside, (titles, brands, badges, links))
+        if marker := attributes.get("data-testid"):
+            if marker.startswith(CARD_MARKER):
+                cards.append(at)
+            elif marker == BRAND_MARKER:
+                brands.append(at)
+            elif marker.startswith(PROMOTION_MARKER):
+                badges.append(at)
+        if name == "p" and attributes.get("aria-hidden") == "true":
+            titles.append(at)
+        elif name == "a" and "href" in attributes:
+            links.append(at)
+
+    def fields(position: int, card: int) -> tuple:
+        parts = [page.first_inside(card, kind) for kind in (titles, brands, badges, links)]
+        title, brand, badge, link = parts
         return (
+            position,
+            page.attribute(card, "data-testid").replace(CARD_MARKER, ""),
             page.tight_text(title) if title else "",
             brand and page.tight_text(brand),
-            badge and (badge.attributes().get("title") or page.tight_text(badge)),
-            link and link.attributes()["href"],
+            badge and (page.attribute(badge, "title") or page.tight_text(badge)),
+            link and page.attribute(link, "href"),
         )
 
-    return [(position, sku, *fields(card)) for position, (card, sku) in enumerate(cards)]
+    return [fields(position, card) for position, card in enumerate(cards)]
 
 
 def _table_rows(page: _Page) -> list[tuple[int, list[str]]]:
     """Each table row in document order, as the number of its own table and its cells' texts."""
-    rows = []
-    around: list[tuple[_Element, list]] = []
-    for element in page.tagged("table", "tr", "td", "th"):
-        while around and around[-1][0].end <= element.start:
-            around.pop()
-        if element.tag == "table":
-            around.append((element, []))
-        elif around and element.tag == "tr":
-            table, cells = around[-1] = around[-1][0], []
-            rows.append((table.start, cells))
-        elif around:
-            around[-1][1].append(page.text(element))
+    rows, tables, current_row = [], [], {}
+    for at in page.named("table", "tr", "td", "th"):
+        while tables and page.ends[tables[-1]] <= at:
+            tables.pop()
+        if page.tags[at].name == "table":
+            tables.append(at)
+        elif tables and page.tags[at].name == "tr":
+            current_row[tables[-1]] = cells = []
+            rows.append((tables[-1], cells))
+        elif tables and tables[-1] in current_row:
+            current_row[tables[-1]].append(page.text(at))
     return rows
 
 
 def _product_blocks(page: _Page) -> tuple:
-    heading = next(map(page.text, page.tagged("h1")), None)
-    return heading, [page.text(paragraph) for paragraph in page.tagged("p")], _table_rows(page)
+    heading = next(map(page.text, page.named("h1")), None)
+    return heading, list(map(page.text, page.named("p"))), _table_rows(page)
 
 
 def _offer_links(page: _Page) -> list[str]:
-    links = page.tagged("a")
-    return [page.text(link) for link in links if OFFER_PATH in link.attributes().get("href", "")]
+    return [page.text(at) for at in page.named("a") if OFFER_PATH in page.attribute(at, "href")]
 
 
 def _read_pages(html: ColumnOrName, reader: Callable[[_Page], object], result: str) -> Column:
@@ -180,7 +186,9 @@ def _read_pages(html: ColumnOrName, reader: Callable[[_Page], object], result: s
     arrow_type = to_arrow_type(result_type)
 
     def read_markup(pages: pa.Array) -> pa.Array:
-        return pa.array([reader(_Page(page.as_py() or "")) for page in pages], arrow_type)
+        # Pages come from templates, so most tags of a batch have been read before.
+        read_tag = cache(_read_tag)
+        return pa.array([reader(_Page(page.as_py() or "", read_tag)) for page in pages], arrow_type)
 
     return F.arrow_udf(read_markup, result_type)(html)
 

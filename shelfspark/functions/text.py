@@ -47,8 +47,11 @@ def capture(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
 def capture_number(
     text: ColumnOrName, pattern: str, group: int = 1, data_type: str = "double"
 ) -> Column:
-    """One group of the pattern's first match as a number, or null where it is none."""
-    return F.regexp_extract(text, pattern, group).try_cast(data_type)
+    """One group of the pattern's first match as a number, or null where it is none.
+
+    A miss is made null before the cast, because every cast that fails costs a JVM exception.
+    """
+    return capture(text, pattern, group).try_cast(data_type)
 
 
 def contains_any(text: ColumnOrName, words: tuple[str, ...]) -> Column:

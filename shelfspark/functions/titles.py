@@ -17,7 +17,7 @@ PRICE_PATTERN = rf"€{SPACE}?([0-9]+\.[0-9]{{2}})"
 PACK_NOTE_PATTERN = r"\(([^)]+)\)"
 TWIN_PACK_PATTERN = rf"twin{SPACE}*pack"
 UNIT_COUNT_PATTERN = rf"(?<![0-9])([0-9]++){SPACE}*+pack"
-UNIT_SIZE_PATTERN = rf"(?<![0-9.])([0-9.]++){SPACE}*+(ml|l)(?![\p{{L}}0-9_])"
+UNIT_SIZE_PATTERN = rf"(?<![0-9.])[0-9.]++{SPACE}*+(?:ml|l)(?![\p{{L}}0-9_])"
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,12 @@ def unit_count(lowered: ColumnOrName) -> Column:
     )
 
 
-def unit_litres(lowered: ColumnOrName) -> Column:
-    """The first size given in ml or l, in litres. Null if it is missing or not a number."""
-    in_millilitres = F.regexp_extract(lowered, UNIT_SIZE_PATTERN, 2) == "ml"
-    return capture_number(lowered, UNIT_SIZE_PATTERN) / F.when(in_millilitres, 1000).otherwise(1)
+def unit_size(lowered: ColumnOrName) -> Column:
+    """The first size given in ml or l, as written. Empty if there is none."""
+    return F.regexp_extract(lowered, UNIT_SIZE_PATTERN, 0)
+
+
+def in_litres(size: ColumnOrName) -> Column:
+    """A ``unit_size`` in litres. Null if it is empty or its digits and dots are not a number."""
+    per_litre = F.when(as_column(size).endswith("ml"), 1000).otherwise(1)
+    return capture_number(size, "^([0-9.]+)") / per_litre

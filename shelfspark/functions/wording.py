@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import ColumnOrName, as_column
-from shelfspark.functions.text import capture_number
+from shelfspark.functions.text import capture, capture_number
 
 SIZE_PATTERN = r"(?<![0-9.,])([0-9]++(?:[.,][0-9]++)?) ?(ml|cl|l|ltr|litres?|liters?)(?!\p{L})"
 COUNT_PATTERN = r"(?<![0-9.,])([0-9]++)(?:[ -]?(?:pack|pk)(?!\p{L})| ?[x×] ?(?=[0-9]))"
@@ -19,7 +19,7 @@ WORD_PATTERN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*"
 def size_ml(title: ColumnOrName) -> Column:
     """The size of one unit in whole millilitres, or null."""
     unit = F.regexp_extract(title, SIZE_PATTERN, 2)
-    amount = F.translate(F.regexp_extract(title, SIZE_PATTERN, 1), ",", ".").try_cast("double")
+    amount = F.translate(capture(title, SIZE_PATTERN), ",", ".").try_cast("double")
     per_unit = F.when(unit == "ml", 1).when(unit == "cl", 10).otherwise(1000)
     return F.nullif(F.rint(amount * per_unit).try_cast("int"), F.lit(0))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.times import utc_day
 from shelfspark.operators.payloads import accepted_records
 from shelfspark.operators.relational import overall, union_all
-from shelfspark.operators.snapshot import newest_per_product, ok_rows
+from shelfspark.operators.snapshot import current_shelf, newest_rows, ok_rows
 from shelfspark.sources.schemas import HISTORY, PRODUCT_KEY
 from shelfspark.sources.stored import StoredTable
 from shelfspark.sources.tables import no_rows
@@ -37,15 +37,16 @@ def _shelves(history: StoredTable) -> Iterator[tuple[Version, DataFrame]]:
     The shelf of a version that only added rows follows from the shelf before it and those rows,
     so a trail of appends is sorted once and not once per version.
     """
-    shelf, covered = None, set()
-    for version in map(history.log.version, history.log.numbers()):
-        folders = set(version.folders)
-        appended = shelf is not None and covered <= folders
-        rows = ok_rows(history.read_folders(folders - covered if appended else folders))
-        if appended:
-            rows = rows.select(*shelf.columns).unionByName(shelf)
-        shelf, covered = materialise(newest_per_product(rows, PRICE_DECIDERS)), folders
-        yield version, shelf
+    shelf = None
+    for number in history.log.numbers():
+        added = None if shelf is None else history.rows_added(number - 1, number)
+        if added is None:
+            newest = current_shelf(history.read(version=number), PRICE_DECIDERS)
+        else:
+            rows = ok_rows(added).select(*shelf.columns).unionByName(shelf)
+            newest = newest_rows(rows, PRODUCT_KEY, PRICE_DECIDERS)
+        shelf = materialise(newest)
+        yield history.log.version(number), shelf
 
 
 def audit_versions(history: StoredTable) -> DataFrame:

@@ -1,11 +1,22 @@
 """Tables derived from the history that take in new records without rereading it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions.times import utc_day
 from shelfspark.operators.price_moves import price_spells
-from shelfspark.operators.relational import first_per_group
-from shelfspark.operators.snapshot import SNAPSHOT_VALUES, closing_prices, current_shelf, day_prices
+from shelfspark.operators.relational import first_per_group, key_list, union_all, upserted
+from shelfspark.operators.snapshot import (
+    HISTORY_VALUES,
+    SNAPSHOT_VALUES,
+    closing_prices,
+    current_shelf,
+    day_prices,
+    newest_per_product,
+    newest_rows,
+)
 from shelfspark.operators.trend import add_totals, trend_means, trend_totals
 from shelfspark.sources.schemas import (
     DATE,
@@ -66,29 +77,59 @@ class StoredShelf:
         A record as new as the stored row is a correction and wins. An older one is ignored.
         """
         newest = first_per_group(records, PRODUCT_KEY, [F.desc("scraped_at"), F.desc("record_id")])
-        stored_times = self.table.read().selectExpr(*PRODUCT_KEY, "scraped_at AS stored_at")
+        newest = materialise(newest.select(*SNAPSHOT.names))
+        buckets = self.table.partitions_of(newest)
+        stored = self.table.read(buckets)
         action = """CASE WHEN stored_at IS NULL THEN 'inserted'
             WHEN scraped_at >= stored_at THEN 'updated' ELSE 'ignored' END AS action"""
-        candidates = materialise(
-            newest.join(stored_times, PRODUCT_KEY, "left").selectExpr(*SNAPSHOT.names, action)
-        )
-        self.table.upsert(candidates.where("action != 'ignored'").drop("action"), PRODUCT_KEY)
+        candidates = newest.join(
+            stored.selectExpr(*PRODUCT_KEY, "scraped_at AS stored_at"), PRODUCT_KEY, "left"
+        ).selectExpr(*SNAPSHOT.names, action)
+        winners = candidates.where("action != 'ignored'").drop("action")
+        self.table.replace(upserted(stored, winners, PRODUCT_KEY), buckets)
         return candidates.select(*PRODUCT_KEY, "action")
 
 
+class NewestRows:
+    """Each product's newest history row among those that ``choose`` lets through.
+
+    Whole rows are kept, so that a tie between loads is settled as it would be within one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, choose: Callable[[DataFrame], DataFrame]):
+        self.table = StoredTable(spark, path, HISTORY, retailer_bucket())
+        self._choose = choose
+
+    def read(self) -> DataFrame:
+        """One row per product."""
+        return self.table.read()
+
+    def rebuild(self, history: DataFrame, step: Step | None = None) -> None:
+        """Start afresh from a whole history."""
+        self.table.replace(newest_per_product(self._choose(history)), step=step)
+
+    def update(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Take in more history rows. A late, older row never wins."""
+
+        def newest(*parts: DataFrame) -> DataFrame:
+            return newest_rows(union_all(parts), PRODUCT_KEY, HISTORY_VALUES)
+
+        self.table.merge(materialise(newest(self._choose(rows))), newest, step)
+
+
 class StoredTrend:
     """The daily trend, kept as totals in one partition per day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, TREND_TOTALS, F.col("date"))
+        self.table = StoredTable(spark, path, TREND_TOTALS, F.col("date"), tiny_partitions=True)
 
     def read(self) -> DataFrame:
         """The mean prices and the number of observations behind them."""
         return trend_means(self.table.read())
 
-    def rebuild(self, history: DataFrame) -> None:
+    def rebuild(self, history: DataFrame, step: Step | None = None) -> None:
         """Start afresh from a whole history."""
-        self.table.replace(trend_totals(history))
+        self.table.replace(trend_totals(history), step=step)
 
     def update(self, records: DataFrame, step: Step | None = None) -> DataFrame:
         """Add observations, however late, and return the dates that were rewritten for them."""
@@ -105,7 +146,7 @@ class StoredSpells:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.prices = StoredTable(spark, f"{path}/closing_prices", CLOSING_PRICES, retailer_bucket())
+        self.prices = StoredTable(spark, f"{path}/prices", CLOSING_PRICES, retailer_bucket())
         self.spells = StoredTable(spark, f"{path}/spells", SPELLS, retailer_bucket())
 
     def read(self) -> DataFrame:
@@ -114,9 +155,8 @@ class StoredSpells:
 
     def rebuild(self, history: DataFrame) -> None:
         """Start afresh from a whole history."""
-        prices = materialise(day_prices(history))
-        self.prices.replace(prices)
-        self.spells.replace(price_spells(prices))
+        self.prices.replace(day_prices(history))
+        self.spells.replace(price_spells(self.prices.read().withColumn("date", utc_day())))
 
     def update(self, records: DataFrame) -> DataFrame:
         """Merge observations in, and return the products whose spells were worked out again.
@@ -125,7 +165,7 @@ class StoredSpells:
         """
         new_prices = materialise(day_prices(records))
         self.prices.append(new_prices)
-        products = new_prices.select(*PRODUCT_KEY).distinct()
+        products = key_list(new_prices.select(*PRODUCT_KEY))
         buckets = self.prices.partitions_of(new_prices)
         prices = closing_prices(self.prices.read(buckets).join(products, PRODUCT_KEY, "semi"))
         untouched = self.spells.read(buckets).join(products, PRODUCT_KEY, "anti")

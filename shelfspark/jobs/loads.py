@@ -7,6 +7,7 @@ from shelfspark.functions.times import utc_day
 from shelfspark.operators.admission import cap_per_page, eligible_cards
 from shelfspark.operators.payloads import IS_ACCEPTED, accepted_records, conform_records
 from shelfspark.operators.records import build_observations
+from shelfspark.operators.relational import key_list
 from shelfspark.sources.schemas import INPUT_TABLES, LEGACY_HISTORY, RUN_KEY, TEXT, extend
 from shelfspark.sources.stored import Step, StoredTable
 from shelfspark.sources.tables import Catalog, conform
@@ -41,7 +42,7 @@ def replace_runs(records: DataFrame, history: StoredTable, step: Step | None = N
     Only the days on which those runs have old rows are rewritten.
     """
     records = materialise(conform(records, history.schema))
-    runs = records.select(*RUN_KEY).distinct()
+    runs = key_list(records.select(*RUN_KEY))
     old_rows = history.read().where(
         F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
     )

@@ -5,15 +5,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators.dashboard import build_report
+from shelfspark.jobs.publishing import export_report, report_is_current
 from shelfspark.operators.records import run_health, run_listing, run_records
 from shelfspark.operators.relational import overall, with_position
 from shelfspark.operators.snapshot import IS_OK, ok_rows
-from shelfspark.sources.report import read_report, write_report
+from shelfspark.sources.report import read_report
 from shelfspark.sources.schemas import FLAG, LONG, RUN_KEY, TEXT, schema_of
 from shelfspark.sources.stored import Step, StoredTable, history_table
 from shelfspark.sources.tables import read_catalog, read_for_parsing, read_table
-from shelfspark.sources.versions import VersionLog
 from shelfspark.sources.workspace import materialise
 
 LEDGER = schema_of(retailer=TEXT, run_id=TEXT, instalment=LONG, finished=FLAG)
@@ -38,17 +37,6 @@ class Trial(NamedTuple):
         return self.ok_rows > 0
 
 
-def _state_of(history: StoredTable) -> str:
-    return f"{history.path} at version {history.log.latest().number}"
-
-
-def export_report(history: StoredTable, report_path: str) -> None:
-    """Publish the report of a stored history, noting which version of it the report shows."""
-    if not history.log.numbers():
-        raise FileNotFoundError(f"there is no stored history at {history.path}")
-    write_report(build_report(history.read()), report_path, _state_of(history))
-
-
 def trial_run(spark: SparkSession, input_dir: str) -> Trial:
     """Work through the landed pages without touching the history or the report."""
     pages = read_for_parsing(spark, input_dir, "listing_pages")
@@ -58,12 +46,13 @@ def trial_run(spark: SparkSession, input_dir: str) -> Trial:
 
 
 def daily_refresh(
-    spark: SparkSession, input_dir: str, history_path: str, report_path: str
+    spark: SparkSession, input_dir: str, history_path: str, report_path: str, state_path: str = ""
 ) -> Refresh:
     """Turn landed pages into records, append the OK ones to the history and publish the report.
 
     A run with some failed pages is still published. If no run has an OK record, nothing is
-    written, so a blocked collection never replaces a good report.
+    written, so a blocked collection never replaces a good report. A ``state_path`` spares the
+    export from rereading the whole history.
     """
     pages = read_for_parsing(spark, input_dir, "listing_pages")
     records = materialise(run_records(pages, read_catalog(spark, input_dir)))
@@ -72,7 +61,7 @@ def daily_refresh(
     slice_sizes = [F.lit(None).cast("long")] * 3
     if succeeded:
         history.append(ok_rows(records), note="daily refresh")
-        export_report(history, report_path)
+        export_report(history, report_path, state_path)
         slice_sizes = [overall(rows, F.count("*")) for rows in read_report(spark, report_path)]
     history_sizes = history.read().groupBy("retailer").agg(F.count("*").alias("history_rows"))
     runs = (
@@ -111,8 +100,7 @@ class CatchUp:
         for instalment in self.plan(instalments):
             self.write(instalment)
             self.record(instalment)
-        published = VersionLog(self.spark, self.report_path).latest().note
-        if self.history.log.numbers() and published != _state_of(self.history):
+        if self.history.exists() and not report_is_current(self.history, self.report_path):
             export_report(self.history, self.report_path)
 
     def plan(self, instalments: int) -> list[int]:

@@ -135,7 +135,7 @@ def _harmless(differences: DataFrame, key: str) -> DataFrame:
 
 def _fillers(differences: DataFrame) -> DataFrame:
     """Rules that drop the words which one title may have and the other lack."""
-    additions = differences.where("size(sides[0]) = 0").withColumn("word", F.expr("explode(sides[1])"))
+    additions = differences.where("size(sides[0]) = 0").selectExpr("*", "explode(sides[1]) AS word")
     return _harmless(additions, "word").selectExpr(
         "array(word) AS old", "CAST(array() AS array<string>) AS new"
     )

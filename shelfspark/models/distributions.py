@@ -86,7 +86,10 @@ def spread_intervals(history: DataFrame, draws: int = 2_000, seed: int = 0) -> D
 
     @F.pandas_udf("array<double>")
     def bootstrap(
-        full_prices: pd.Series, full_counts: pd.Series, zero_prices: pd.Series, zero_counts: pd.Series
+        full_prices: pd.Series,
+        full_counts: pd.Series,
+        zero_prices: pd.Series,
+        zero_counts: pd.Series,
     ) -> pd.Series:
         def resampled_means(prices: np.ndarray, counts: np.ndarray, stream: int) -> np.ndarray:
             generator, total = np.random.default_rng([seed, stream]), counts.sum()
@@ -100,7 +103,8 @@ def spread_intervals(history: DataFrame, draws: int = 2_000, seed: int = 0) -> D
             spreads = resampled_means(*full, stream=0) - resampled_means(*zero, stream=1)
             return np.quantile(spreads, [0.025, 0.975], method="inverted_cdf")
 
-        return pd.Series(map(interval, zip(full_prices, full_counts), zip(zero_prices, zero_counts)))
+        sides = zip(full_prices, full_counts), zip(zero_prices, zero_counts)
+        return pd.Series(map(interval, *sides))
 
     per_side = {
         "products": "sum(if({on_side}, products, 0))",

@@ -54,7 +54,7 @@ def hedonic_prices(history: DataFrame) -> DataFrame:
     return (
         current_shelf(history, ["market", "unit_price", *attributes])
         .where("market IS NOT NULL AND unit_price > 0 AND total_litres > 0")
-        .selectExpr("market", *(f"double({value}) AS `{name}`" for name, value in variables.items()))
+        .selectExpr("market", *(f"double({sql}) AS `{name}`" for name, sql in variables.items()))
         .groupBy("market")
         .agg(F.count("*").alias("products"), F.expr(f"array({sums}) AS moments"))
         .select("market", "products", F.explode(weights).alias("term", "weight"))

@@ -35,8 +35,9 @@ def _unmatched(side: str, other: str) -> Column:
 
 def with_differences(pairs: DataFrame) -> DataFrame:
     """Add the titles' profiles ``a`` and ``b``, and their own words ``only_a`` and ``only_b``."""
+    # Going through upper case makes "ß" and "SS" the same word.
     return (
-        pairs.withColumns({"a": normalise("title_a"), "b": normalise("title_b")})
+        pairs.withColumns({side: normalise(F.upper(f"title_{side}")) for side in "ab"})
         .withColumns({"a": _profile("a"), "b": _profile("b")})
         .withColumns({"only_a": _unmatched("a", "b"), "only_b": _unmatched("b", "a")})
     )
@@ -55,9 +56,10 @@ def _with_tokens(pairs: DataFrame) -> DataFrame:
 
 
 def train_title_match(labels: DataFrame) -> TokenClassifier | None:
-    """A model of ``same_item`` given ``title_a`` and ``title_b``, or None without a checked pair."""
+    """A model of ``same_item`` given the two titles, or None without a checked pair."""
     checked = _with_tokens(labels.where("same_item IS NOT NULL"))
-    return TokenClassifier.fit(checked.withColumn("label", F.expr("int(same_item)")), MIN_TOKEN_SHARE)
+    examples = checked.withColumn("label", F.expr("int(same_item)"))
+    return TokenClassifier.fit(examples, MIN_TOKEN_SHARE)
 
 
 def predict_title_match(model: TokenClassifier | None, pairs: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A logistic regression over sets of tokens, which the two title models share."""
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfspark.sources.workspace import materialise
 
 VOCABULARY_SIZE = 2_000
+EXAMPLES_PER_TASK = 200_000
 # Stands in for every token that is too rare to get a weight of its own.
 RARE = "<rare>"
 
@@ -50,6 +52,8 @@ class TokenClassifier:
         vocabulary = [row.token for row in frequent] + [RARE]
         vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
         merged = _pool_rare_tokens(examples, vocabulary).groupBy("tokens", "label").count()
+        # A layout that depends only on the examples keeps the order of summation repeatable.
+        merged = merged.repartition(ceil(total / EXAMPLES_PER_TASK), "tokens")
         merged = materialise(vectoriser.transform(merged.sortWithinPartitions("tokens", "label")))
         regression = LogisticRegression(
             weightCol="count", regParam=0.3 / total, standardization=False, maxIter=60, tol=1e-5
@@ -67,6 +71,7 @@ class TokenClassifier:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array by label, to six decimals so that refits agree."""
-        scored = self.pipeline.transform(_pool_rare_tokens(rows, self.pipeline.stages[0].vocabulary))
+        vocabulary = self.pipeline.stages[0].vocabulary
+        scored = self.pipeline.transform(_pool_rare_tokens(rows, vocabulary))
         rounded = F.transform(vector_to_array(F.col("probability")), lambda p: F.round(p, 6))
         return scored.select(*rows.columns, rounded.alias("probabilities"))

@@ -85,8 +85,9 @@ def admission_funnel(
     )
     eligible = eligible_cards(cards, catalog.allowed_brands).select(*RUN_KEY, "sku", *order.columns)
     admitted = cap_per_page(eligible, catalog.retailers, order)
+    admitted = admitted.groupBy(*RUN_KEY).agg(F.expr("count(*) AS admitted"))
     return (
-        tallies.join(admitted.groupBy(*RUN_KEY).agg(F.expr("count(*) AS admitted")), RUN_KEY, "left")
+        tallies.join(admitted, RUN_KEY, "left")
         .fillna(0, ["admitted"])
         .selectExpr(
             *RUN_KEY,

@@ -46,15 +46,12 @@ def with_volume(rows: DataFrame, name: str = "name") -> DataFrame:
     """
     return (
         rows.withColumn("_lowered", F.lower(name))
-        .withColumns(
-            {
-                "pack_count": titles.unit_count("_lowered"),
-                "unit_litres": titles.unit_litres("_lowered"),
-            }
-        )
+        .withColumn("_size", titles.unit_size("_lowered"))
+        .withColumn("pack_count", titles.unit_count("_lowered"))
+        .withColumn("unit_litres", titles.in_litres("_size"))
         .withColumn("total_litres", F.expr("nullif(unit_litres, 0) * pack_count"))
         .withColumn("total_litres", round_binary("total_litres", 4))
         .withColumn("unit_price", F.expr("try_divide(nullif(base_price, 0), total_litres)"))
         .withColumn("unit_price", round_binary("unit_price", 2))
-        .drop("_lowered")
+        .drop("_lowered", "_size")
     )

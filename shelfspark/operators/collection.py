@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, MINUTE_SECONDS, utc_day
 from shelfspark.operators.cards import GOOD_PAGE, extract_cards, with_price
-from shelfspark.operators.relational import with_preceding
+from shelfspark.operators.timelines import with_preceding
 from shelfspark.sources.schemas import RUN_KEY
 
 IS_BLOCKED = "http_status = 403"

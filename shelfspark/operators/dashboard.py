@@ -8,26 +8,31 @@ from shelfspark.functions.money import round_ratio
 from shelfspark.functions.times import iso_text, midnight_epoch
 from shelfspark.operators.promotions import IS_PROMOTED
 from shelfspark.operators.relational import overall, with_position
-from shelfspark.operators.snapshot import latest_prices
+from shelfspark.operators.snapshot import current_shelf, shelf_order
 from shelfspark.operators.spread import SIDES, format_order, sugar_tax_spread
-from shelfspark.operators.trend import daily_trend
+from shelfspark.operators.trend import daily_trend, trend_order
 from shelfspark.sources.report import Report
-from shelfspark.sources.schemas import FORMAT_KEY, PRODUCT_KEY, TREND_KEY
+from shelfspark.sources.schemas import FORMAT_KEY, PRODUCT_KEY
 
 
-def build_report(history: DataFrame) -> Report:
-    """The report's slices, with times as ISO text and dates as epoch seconds."""
+def as_report(shelf: DataFrame, spread: DataFrame, trend: DataFrame) -> Report:
+    """The three results as sorted slices, with times as ISO text and dates as epoch seconds."""
     return Report(
-        latest_prices(history).drop(*PRODUCT_KEY).withColumn("scraped_at", iso_text("scraped_at")),
-        sugar_tax_spread(history),
-        daily_trend(history).withColumn("date", midnight_epoch("date")),
+        shelf.orderBy(*shelf_order()).withColumn("scraped_at", iso_text("scraped_at")),
+        spread.orderBy(*format_order()),
+        trend.orderBy(*trend_order()).withColumn("date", midnight_epoch("date")),
     )
 
 
+def build_report(history: DataFrame) -> Report:
+    """The report of a whole history."""
+    return as_report(current_shelf(history), sugar_tax_spread(history), daily_trend(history))
+
+
 def report_records(report: Report) -> DataFrame:
     """All records of a report in one table, each under the name of its ``slice``."""
     latest, spread, trend = (
-        records.select(F.lit(name).alias("slice"), "*") for name, records in report._asdict().items()
+        rows.select(F.lit(name).alias("slice"), "*") for name, rows in report._asdict().items()
     )
     return latest.unionByName(spread, True).unionByName(trend, True)
 
@@ -97,7 +102,7 @@ def price_ladder(shelf: DataFrame) -> DataFrame:
 def trend_series(trend: DataFrame) -> DataFrame:
     """The trend's points, numbered by date within each labelled series."""
     series = Window.partitionBy("label")
-    in_order = series.orderBy(*map(F.asc_nulls_last, TREND_KEY))
+    in_order = series.orderBy(*trend_order())
     return trend.withColumn("label", series_label()).select(
         "label",
         F.row_number().over(in_order).cast("long").alias("point_no"),

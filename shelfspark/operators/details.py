@@ -8,10 +8,10 @@ from shelfspark.functions.money import cents
 from shelfspark.functions.text import capture, capture_number, squeeze
 from shelfspark.functions.times import utc_day
 from shelfspark.operators.promotions import MULTIBUY_PATTERN
-from shelfspark.operators.relational import first_per_group, join_on, with_preceding
-from shelfspark.operators.snapshot import IS_OK, ok_rows
+from shelfspark.operators.relational import first_per_group, keep_where
+from shelfspark.operators.snapshot import IS_OK, current_shelf, ok_rows
+from shelfspark.operators.timelines import as_of_join
 from shelfspark.sources.schemas import MOMENT_KEY, PRODUCT_KEY
-from shelfspark.sources.workspace import materialise
 
 HAS_MARKUP = "http_status = 200 AND html IS NOT NULL"
 
@@ -100,27 +100,14 @@ def extract_detail_offers(pages: DataFrame) -> DataFrame:
 def attach_detail_facts(history: DataFrame, facts: DataFrame) -> DataFrame:
     """The history with empty deposits and sugar contents filled from the page known at the time.
 
-    ``detail_id`` names that page. The as-of lookup runs on the distinct moments of observation,
-    merged into one timeline with the pages, so no row is ever paired with more than one page.
+    ``detail_id`` names that page. Of pages fetched at the same moment, the greatest id counts.
     """
     filled = ["deposit", "sugar_g_per_serving"]
-    pages = materialise(
-        first_per_group(facts, MOMENT_KEY, [F.desc("detail_id")]).select(
-            *MOMENT_KEY, F.struct("detail_id", *filled).alias("page")
-        )
-    )
-    moments = ok_rows(history).select(*MOMENT_KEY).distinct()
-    timeline = pages.unionByName(moments, allowMissingColumns=True).withColumn(
-        "is_observation", F.isnull("page")
-    )
-    known = materialise(
-        with_preceding(timeline, PRODUCT_KEY, ["scraped_at", "is_observation"], "page")
-        .where("is_observation AND preceding IS NOT NULL")
-        .select(*MOMENT_KEY, "preceding")
-    )
+    pages = first_per_group(facts, MOMENT_KEY, [F.desc("detail_id")])
+    pages = pages.select(*MOMENT_KEY, F.struct("detail_id", *filled).alias("page"))
     return (
-        join_on(history, known, MOMENT_KEY, "left")
-        .withColumn("page", F.expr(f"if({IS_OK}, preceding, NULL)"))
+        as_of_join(history, pages, PRODUCT_KEY, "scraped_at", "page")
+        .withColumn("page", F.expr(f"if({IS_OK}, page, NULL)"))
         .withColumns({name: F.coalesce(name, f"page.{name}") for name in filled})
         .select(*history.columns, "page.detail_id")
     )
@@ -131,3 +118,19 @@ def checkout_prices(filled: DataFrame) -> DataFrame:
     till = (cents("base_price") + cents(F.zeroifnull("deposit"))) / 100
     facts = ["detail_id", "deposit", "sugar_g_per_serving"]
     return ok_rows(filled).select(*MOMENT_KEY, "base_price", *facts, till.alias("checkout_price"))
+
+
+def sugar_class_conflicts(
+    history: DataFrame, facts: DataFrame, min_full_grams: float = 5.0
+) -> DataFrame:
+    """The products whose sugar class contradicts the newest sugar content on their pages.
+
+    A drink counts as full-sugar from ``min_full_grams`` of sugar per 100 ml.
+    """
+    stated = keep_where(facts, "sugar_g_per_100ml IS NOT NULL")
+    newest = first_per_group(stated, PRODUCT_KEY, [F.desc("scraped_at"), F.desc("detail_id")])
+    return (
+        current_shelf(history, ["title", "sugar_class"])
+        .join(newest.select(*PRODUCT_KEY, "detail_id", "sugar_g_per_100ml"), PRODUCT_KEY)
+        .where(f"(sugar_class = 'full') != (sugar_g_per_100ml >= {min_full_grams})")
+    )

@@ -20,7 +20,8 @@ def product_identity_groups(history: DataFrame) -> DataFrame:
     """
     sightings = materialise(
         ok_rows(history)
-        .selectExpr(*PRODUCT_KEY, "title", "if(contains(source_url, '?'), NULL, source_url) AS link")
+        .withColumn("link", F.expr("if(contains(source_url, '?'), NULL, source_url)"))
+        .select(*PRODUCT_KEY, "title", "link")
         .distinct()
         .withColumn("node", F.to_json(F.array(*PRODUCT_KEY)))
     )

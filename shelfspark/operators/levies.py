@@ -51,13 +51,14 @@ def levy_change_effect(history: DataFrame, levy_rates: DataFrame, days: int = 14
         .selectExpr(*change, "date_add(valid_from, day_no) AS date", "day_no >= 0 AS is_after")
     )
     # Spark's median counts each distinct price, so its state does not grow with repeats.
+    move = "median(if(is_after, price, NULL)) - median(if(is_after, NULL, price))"
     moves = (
         core_rows(history)
         .where(f"unit_price > 0 AND sugar_class IN {SIDES}")
         .withColumns({"date": utc_day(), "price": cents("unit_price")})
         .join(change_days, ["market", "date"])
         .groupBy(*change, *PRODUCT_KEY, "sugar_class")
-        .agg(F.expr("median(if(is_after, price, NULL)) - median(if(is_after, NULL, price)) AS move"))
+        .agg(F.expr(f"{move} AS move"))
     )
     side_moves = {side: F.expr(f"if(sugar_class = '{side}', move, NULL)") for side in SIDES}
     return (

@@ -24,7 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.relational import first_per_group, join_on, union_all, with_position
+from shelfspark.operators.relational import (
+    first_per_group,
+    join_on,
+    large_groups,
+    union_all,
+    with_position,
+)
 from shelfspark.sources.schemas import RUN_KEY
 from shelfspark.sources.workspace import materialise
 
@@ -57,11 +63,10 @@ def admit_per_page(
 ) -> DataFrame:
     """The admitted ones among eligible cards that carry their retailer's ``cap``."""
     cards = materialise(cards)
-    large_runs = cards.groupBy(*RUN_KEY).count().where(F.col("count") > cards_per_task)
-    if large_runs.isEmpty():
+    large_runs = large_groups(cards, RUN_KEY, cards_per_task)
+    if large_runs is None:
         seated = _seat_in_one_pass(cards, order)
     else:
-        large_runs = materialise(large_runs)
         seated = _seat_in_one_pass(join_on(cards, large_runs, RUN_KEY, "anti"), order).unionByName(
             _seat_by_claims(join_on(cards, large_runs, RUN_KEY, "semi"), order, cards_per_task)
         )

@@ -1,7 +1,8 @@
 """Validate handed-in JSON records and coerce them to the record schema, inside the JVM.
 
-Members are parsed as variants, which keep their JSON type. That is what tells the number 7 from
-the text "7", and an unusable value from a missing one.
+Parsing against the typed schema cannot tell an unusable member from a missing one, and parsing
+everything as text cannot tell the number 7 from the text "7". So every JSON string is first given
+a leading ``s``, and members are then read as text: ``s7`` was a string and ``7`` a number.
 """
 
 from pyspark.sql import DataFrame
@@ -13,53 +14,50 @@ from shelfspark.sources.schemas import DOUBLE, FLAG, INSTANT, INT, RECORD, TEXT
 IS_ACCEPTED = "verdict = 'accepted'"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_INTEGER = r"r'^[+-]?[0-9]+\z'"
-_LONG_INTEGER = r"r'^-?[0-9]{19,}\z'"
-_DECIMAL = r"r'^[+-]?[0-9]+(\.[0-9]+)?\z'"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _ISO_INSTANT = (
-    r"r'^([0-9]{4})-?([0-9]{2})-?([0-9]{2})T([0-9]{2}):?([0-9]{2})"
-    r"(?::?([0-9]{2})(?:[.,]([0-9]+))?)?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)\z'"
+    r"s([0-9]{4})-?([0-9]{2})-?([0-9]{2})T([0-9]{2}):?([0-9]{2})"
+    r"(?::?([0-9]{2})(?:[.,]([0-9]+))?)?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 )
-
-# Per column type, the value of a member with a JSON type {kind} and the content {text}. It is null
-# where the member does not suit the column.
-_COERCIONS = {
-    TEXT: lambda kind, text: (
-        f"CASE WHEN {kind} IN ('STRING', 'BIGINT') OR {text} RLIKE {_LONG_INTEGER} THEN {text} END"
-    ),
-    DOUBLE: lambda kind, text: (
-        f"CASE WHEN ({kind} != 'STRING' OR {text} RLIKE {_DECIMAL})"
-        f" AND abs(try_cast({text} AS double)) < double('inf') THEN try_cast({text} AS double) END"
-    ),
-    INT: lambda kind, text: (
-        f"CASE WHEN {kind} IN ('STRING', 'BIGINT') AND {text} RLIKE {_INTEGER}"
-        f" THEN try_cast({text} AS int) END"
-    ),
-    FLAG: lambda kind, text: f"CASE WHEN {kind} = 'BOOLEAN' THEN {text} = 'true' END",
-    INSTANT: lambda kind, text: (
-        f"CASE WHEN {kind} = 'STRING' AND {text} RLIKE {_ISO_INSTANT} THEN try_cast(replace("
-        f"regexp_replace({text}, {_ISO_INSTANT}, '$1-$2-$3T$4:$5:$6.$70$8'), ':.', ':00.')"
-        " AS timestamp) END"
-    ),
+# Per column type, how the members that suit it start.
+_SUITABLE = {
+    TEXT: r"s|-?[0-9]+\z",
+    DOUBLE: r"-?[0-9]|s[+-]?[0-9]+(\.[0-9]+)?\z",
+    INT: r"s?[+-]?[0-9]+\z",
+    FLAG: "true|false",
+    INSTANT: rf"{_ISO_INSTANT}\z",
 }
 
 
 def _with_members(incoming: DataFrame) -> DataFrame:
-    """Add ``_members``, a struct of variants that is null unless the payload is one JSON object.
+    """Add ``_members``, a struct of marked texts that is null unless the payload is one object.
 
     Spark stops reading after the first JSON value. To notice anything behind it, the payload is
     parsed as the first item of a list that must end with an item holding the payload's own hash.
     """
-    members = ", ".join(f"{name}: variant" for name in [*RECORD.names, "_seal"])
-    sealed = F.expr("""concat('[', payload, ',{"_seal":', xxhash64(payload), '}]')""")
-    intact = "size(_items) = 2 AND try_cast(get(_items, 1)._seal AS bigint) = xxhash64(payload)"
-    return (
-        incoming.withColumn("_items", F.from_json(sealed, f"array<struct<{members}>>", STRICT_JSON))
-        .withColumn("_members", F.expr(f"CASE WHEN {intact} THEN get(_items, 0) END"))
-        .drop("_items")
+    members = ", ".join(f"s{name}: string" for name in RECORD.names)
+    marked = F.regexp_replace("payload", _JSON_STRING, '"s$1')
+    sealed = F.concat(F.lit("["), marked, F.expr("""',{"hash":' || xxhash64(payload) || '}]'"""))
+    items = F.from_json(sealed, f"array<struct<{members}, hash: bigint>>", STRICT_JSON)
+    intact = "size(_items) = 2 AND get(_items, 1).hash = xxhash64(payload)"
+    return incoming.withColumn("_items", items).selectExpr(
+        *incoming.columns, f"CASE WHEN {intact} THEN get(_items, 0) END AS _members"
     )
 
 
+def _coerced(name: str) -> str:
+    """SQL for a member's value in its column's type, null if it does not suit."""
+    member, data_type = f"_members.s{name}", RECORD[name].dataType
+    if data_type == INSTANT:
+        # Spark reads only the extended format, and only with seconds.
+        extended = f"regexp_replace({member}, r'{_ISO_INSTANT}', '$1-$2-$3T$4:$5:$6.$70$8')"
+        text = f"replace({extended}, ':.', ':00.')"
+    else:
+        text = f"if(startswith({member}, 's'), substr({member}, 2), {member})"
+    suits = f"{member} RLIKE r'^(?:{_SUITABLE[data_type]})'"
+    return f"CASE WHEN {suits} THEN try_cast({text} AS {data_type.simpleString()}) END AS {name}"
+
+
 def conform_records(incoming: DataFrame) -> DataFrame:
     """Add a ``verdict`` and the record columns to rows with a JSON ``payload``.
 
@@ -67,29 +65,20 @@ def conform_records(incoming: DataFrame) -> DataFrame:
     its column), ``not_ok``, ``no_key`` (no time, retailer or product) and ``accepted``. With the
     first two, all record columns are null.
     """
-    own, names = incoming.columns, RECORD.names
-    inspected = _with_members(incoming).selectExpr(
-        *own,
-        "_members IS NOT NULL AS _is_object",
-        *(f"schema_of_variant(_members.{name}) AS {name}_kind" for name in names),
-        *(f"try_cast(_members.{name} AS string) AS {name}_text" for name in names),
-    )
-    coerced = inspected.selectExpr(
-        "*",
-        *(
-            f"{_COERCIONS[f.dataType](f'{f.name}_kind', f'{f.name}_text')} AS {f.name}"
-            for f in RECORD
-        ),
-    )
-    suitable = " AND ".join(f"({name} IS NOT NULL OR {name}_text IS NULL)" for name in names)
+    names = RECORD.names
+    suitable = " AND ".join(f"({name} IS NOT NULL OR _members.s{name} IS NULL)" for name in names)
     verdict = """CASE
-        WHEN NOT _is_object THEN 'bad_json'
+        WHEN _members IS NULL THEN 'bad_json'
         WHEN NOT _suitable THEN 'bad_value'
         WHEN NOT status <=> 'OK' THEN 'not_ok'
         WHEN scraped_at IS NULL OR retailer IS NULL OR product_id IS NULL THEN 'no_key'
         ELSE 'accepted' END AS verdict"""
-    return coerced.withColumn("_suitable", F.expr(suitable)).selectExpr(
-        *own, verdict, *(f"if(_suitable, {name}, NULL) AS {name}" for name in names)
+    values = [f"if(_suitable, {name}, NULL) AS {name}" for name in names]
+    return (
+        _with_members(incoming)
+        .selectExpr("*", *map(_coerced, names))
+        .withColumn("_suitable", F.expr(suitable))
+        .selectExpr(*incoming.columns, verdict, *values)
     )
 
 

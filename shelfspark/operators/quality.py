@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.money import cents, price_sum
+from shelfspark.functions.times import utc_day
 from shelfspark.functions.titles import DEFAULT_RULES, TitleRules
 from shelfspark.operators.cards import with_tags, with_volume
+from shelfspark.operators.relational import join_on
 from shelfspark.operators.snapshot import IS_OK, newest_rows, ok_rows
-from shelfspark.sources.schemas import HISTORY, MOMENT_KEY, RUN_KEY
+from shelfspark.sources.schemas import HISTORY, MOMENT_KEY, PRODUCT_KEY, RUN_KEY
 
 REQUIRED_FIELDS = (
     "brand",
@@ -60,14 +62,15 @@ def run_growth(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def history_quality_audit(history: DataFrame, retailers: DataFrame) -> DataFrame:
-    """Checked and failed rows per retailer and check, from one pass over the history."""
+    """Checked and failed rows per retailer and check. Only the keys are ever shuffled."""
     storefront = ["retailer", "market", "currency"]
     failures = {
         "not_ok": f"count_if(NOT {IS_OK})",
         **{name: f"count_if({IS_OK} AND ({fails}))" for name, fails in ROW_CHECKS.items()},
-        "repeated_key": f"count_if({IS_OK})"
-        f" - count(DISTINCT product_id, if({IS_OK}, scraped_at, NULL))",
     }
+    checks = [*failures, "repeated_key"]
+    moments = ok_rows(history).groupBy("retailer")
+    moments = moments.agg(F.expr("count(DISTINCT product_id, scraped_at) AS moments"))
     return (
         history.join(retailers.selectExpr(*storefront, "true AS in_catalog"), storefront, "left")
         .withColumns(
@@ -83,12 +86,29 @@ def history_quality_audit(history: DataFrame, retailers: DataFrame) -> DataFrame
             F.expr(f"count_if({IS_OK}) AS ok_rows"),
             *(F.expr(count).alias(name) for name, count in failures.items()),
         )
-        .unpivot(["retailer", "all_rows", "ok_rows"], list(failures), "check_name", "failed_rows")
+        .join(moments, "retailer", "left")
+        .withColumn("repeated_key", F.expr("ok_rows - coalesce(moments, 0)"))
+        .unpivot(["retailer", "all_rows", "ok_rows"], checks, "check_name", "failed_rows")
         .withColumn("checked_rows", F.expr("if(check_name = 'not_ok', all_rows, ok_rows)"))
         .select("retailer", "check_name", "checked_rows", "failed_rows")
     )
 
 
+def stale_products(history: DataFrame, days: int = 7) -> DataFrame:
+    """The products last seen at least ``days`` before their retailer's newest observation.
+
+    The current shelf never drops a product, so their old prices still count in the reports.
+    """
+    products = ok_rows(history).groupBy(*PRODUCT_KEY)
+    products = products.agg(utc_day(F.max("scraped_at")).alias("last_seen"))
+    retailers = products.groupBy("retailer").agg(F.max("last_seen").alias("last_collected"))
+    return (
+        join_on(products, retailers, ["retailer"])
+        .selectExpr(*PRODUCT_KEY, "last_seen", "datediff(last_collected, last_seen) AS days_unseen")
+        .where(f"days_unseen >= {days}")
+    )
+
+
 def compacted(history: DataFrame) -> DataFrame:
     """One OK row per product and moment: the one that the current shelf would choose."""
     values = [name for name in HISTORY.names if name not in MOMENT_KEY]
@@ -96,10 +116,15 @@ def compacted(history: DataFrame) -> DataFrame:
 
 
 def compaction_audit(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per run, how many rows compaction removed as failures, exact repeats and conflicts."""
+    """Per run, how many rows compaction removed as failures, exact repeats and conflicts.
+
+    Rows of one product and moment are told apart by a 64-bit hash, so no wide row is shuffled.
+    """
     kept = run_totals(after).selectExpr(*RUN_KEY, "stored_rows AS rows_after")
+    # Spark's hash skips nulls, so their places are hashed too.
+    content = F.xxhash64(*HISTORY.names, *map(F.isnull, HISTORY.names))
     return (
-        before.groupBy(*HISTORY.names)
+        before.groupBy(*MOMENT_KEY, "run_id", "status", content)
         .agg(F.count("*").alias("copies"))
         .groupBy(*RUN_KEY)
         .agg(

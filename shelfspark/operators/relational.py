@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import ColumnOrName
-from shelfspark.functions.times import DAY_SECONDS, time_slot
 from shelfspark.sources.workspace import materialise
 
+MAX_BROADCAST_KEYS = 200_000
+
 
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
@@ -23,7 +24,9 @@ def first_per_group(
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
+) -> DataFrame:
     """An equi-join in which nulls match each other, as they do in a grouping.
 
     Use it also to join group totals back to their rows. Both sides then get a shuffle of their
@@ -31,7 +34,31 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     """
     twins = {key: f"_right_{key}" for key in keys}
     equal = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
-    return left.join(right.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(f"{equal} AND ({also})"), how)
+    return joined.drop(*twins.values())
+
+
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys of the groups with more than ``limit`` rows, or None if there is no such group."""
+    large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    return None if large.isEmpty() else key_list(large)
+
+
+def key_list(keys: DataFrame) -> DataFrame:
+    """Distinct keys to filter a large table by, broadcast if a count shows that they are few.
+
+    Spark judges such a list by the table it came from, and would shuffle the large table for it.
+    """
+    keys = materialise(keys.distinct())
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
+def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by their keys over all cores, ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would leave such a step to very few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
@@ -39,14 +66,20 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda done, more: done.unionByName(more), parts)
 
 
+def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes, and the stored rows whose keys are not among them."""
+    return join_on(stored, changes.select(*keys), keys, "anti").unionByName(changes)
+
+
 def keep_where(rows: DataFrame, condition: str) -> DataFrame:
     """A filter on computed columns that computes them once.
 
-    A plain ``where`` is pushed below the projections, with a copy of the whole expression for
-    every mention of a column. For parsed text that multiplies the work.
+    Spark pushes a filter below the projections, with a copy of the whole expression for every
+    mention of a column. For parsed text that multiplies the work. No filter is pushed past a
+    non-deterministic column, so the one added here holds back this filter and all later ones.
     """
-    gate = F.expr(f"explode(CASE WHEN {condition} THEN array(true) END)")
-    return rows.withColumn("_kept", gate).drop("_kept")
+    fenced = rows.withColumn("_fence", F.spark_partition_id())
+    return fenced.where(f"_fence >= 0 AND ({condition})").drop("_fence")
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
@@ -87,35 +120,3 @@ def with_position(
         .withColumn("position", F.expr("_serial + _offset + 1"))
         .drop("_group", "_slice", "_serial", "_offset")
     )
-
-
-def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    slot_seconds: int = DAY_SECONDS,
-) -> DataFrame:
-    """Add ``preceding``: the last non-null ``value`` among the earlier rows of the same key.
-
-    ``order`` starts with a timestamp. Each key's timeline is cut into slots that are searched in
-    parallel, and one closing value per slot carries the answer across the cuts.
-    """
-    slot_key = [*keys, "_slot"]
-    slotted = rows.withColumn("_slot", time_slot(order[0], slot_seconds))
-
-    def last_before(column: str, partition: Sequence[str], by: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(*by)
-        return F.last(column, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-
-    openings = (
-        slotted.groupBy(*slot_key)
-        .agg(F.max_by(value, F.when(F.isnotnull(value), F.struct(*order))).alias("closing"))
-        .select(*slot_key, last_before("closing", keys, ["_slot"]).alias("_opening"))
-    )
-    return (
-        slotted.withColumn("preceding", last_before(value, slot_key, order))
-        .join(openings, slot_key)
-        .withColumn("preceding", F.coalesce("preceding", "_opening"))
-        .drop("_slot", "_opening")
-    )

@@ -4,13 +4,15 @@ Titles are never compared all with all. Each is first compared with its two neig
 order that puts near copies side by side. That sets the similarity which another title would have
 to reach, and a prefix-filter join (Xiao, Wang, Lin and Yu, 2008) finds every title that does: with
 trigrams ordered from rare to common, two titles that alike must share one of their first few.
+
+The joins ask for a sort-merge, since Spark's size estimates overlook how trigrams multiply rows.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import title_key
-from shelfspark.operators.relational import first_per_group, join_on, keep_where
+from shelfspark.operators.relational import across_cores, first_per_group, join_on, keep_where
 from shelfspark.operators.snapshot import ok_rows
 from shelfspark.sources.workspace import materialise
 
@@ -28,27 +30,21 @@ def similar_titles(history: DataFrame, threshold: float = 0.7, slack: float = 0.
 
     The match's similarity is at most ``slack`` below that of the best. With 0, it is the best.
     """
-    keys = (
-        ok_rows(history)
-        .where("brand != 'Unknown' AND title IS NOT NULL")
-        .select("brand", "title")
-        .distinct()
-        .select(F.lower("brand").alias("brand"), title_key("title").alias("title_key"))
-        .distinct()
+    named = ok_rows(history).where("brand != 'Unknown' AND title IS NOT NULL")
+    keys = materialise(named.select("brand", "title").distinct()).select(
+        F.lower("brand").alias("brand"), title_key("title").alias("title_key")
     )
+    keys = across_cores(keys, *TITLE_KEY).distinct()
+    keys = materialise(keys.withColumn("id", F.monotonically_increasing_id()))
+    bar = F.expr(f"if(similarity >= {threshold}, similarity + {slack}, {threshold}) - {_MARGIN}")
     titles = materialise(
-        _with_nearest_neighbour(_with_trigrams(materialise(keys)))
-        .withColumn(
-            "bar",
-            F.expr(f"if(similarity >= {threshold}, similarity + {slack}, {threshold}) - {_MARGIN}"),
-        )
-        .withColumn("id", F.monotonically_increasing_id())
+        _with_nearest_neighbour(keys.join(_trigrams(keys), "id")).withColumn("bar", bar)
     )
     others = titles.selectExpr("id AS other_id", "title_key AS match_key", "grams AS other_grams")
     contenders = (
         _candidates(titles, threshold)
-        .join(titles.select("id", *TITLE_KEY, "grams"), "id")
-        .join(others, "other_id")
+        .join(others.hint("merge"), "other_id")
+        .join(titles.select("id", *TITLE_KEY, "grams").hint("merge"), "id")
         .selectExpr(*TITLE_KEY, "match_key", f"{_jaccard('grams', 'other_grams')} AS similarity")
     )
     matches = contenders.unionByName(titles.select(*contenders.columns))
@@ -61,19 +57,22 @@ def _jaccard(left: str, right: str) -> str:
     return f"{shared} / (array_size({left}) + array_size({right}) - {shared})"
 
 
-def _with_trigrams(keys: DataFrame) -> DataFrame:
-    """Each key's distinct trigrams as hashes, the brand's rarest first, and their fingerprint."""
+def _trigrams(keys: DataFrame) -> DataFrame:
+    """Each key's distinct trigrams, the brand's rarest first, and their fingerprint.
+
+    A trigram is hashed together with its brand, so titles of different brands never meet.
+    """
     trigrams = "explode(array_distinct(regexp_extract_all(title_key, '(?=(...)).', 1))) AS gram"
-    grams = keys.selectExpr(*TITLE_KEY, trigrams).withColumn("gram", F.xxhash64("gram"))
-    uses = grams.groupBy("brand", "gram").agg(F.count("*").alias("uses"))
+    grams = keys.selectExpr("*", trigrams).selectExpr("id", "xxhash64(brand, gram) AS gram")
+    uses = grams.groupBy("gram").agg(F.count("*").alias("uses"))
     bit = f"pmod(gram, {64 * FINGERPRINT_WORDS})"
     fingerprint = [
         F.expr(f"bit_or(if({bit} div 64 = {word}, shiftleft(1L, int({bit} % 64)), 0)) AS {name}")
         for word, name in enumerate(_FINGERPRINT)
     ]
     return (
-        join_on(grams, uses, ["brand", "gram"])
-        .groupBy(*TITLE_KEY)
+        join_on(grams, uses.hint("merge"), ["gram"])
+        .groupBy("id")
         .agg(
             F.expr("sort_array(collect_list(struct(uses, gram))).gram AS grams"),
             F.expr("int(count(*)) AS size"),
@@ -83,14 +82,15 @@ def _with_trigrams(keys: DataFrame) -> DataFrame:
 
 
 def _with_nearest_neighbour(titles: DataFrame) -> DataFrame:
-    alike = Window.partitionBy("brand", F.get("grams", 0)).orderBy("grams", "title_key")
+    alike = Window.partitionBy(F.get("grams", 0)).orderBy("grams", "title_key")
     itself = F.struct("title_key", "grams")
     scored = ", ".join(
         f"struct({_jaccard('grams', f'{side}.grams')} AS similarity, {side}.title_key AS match_key)"
         for side in ("before", "after")
     )
     return (
-        titles.withColumns({"before": F.lag(itself).over(alike), "after": F.lead(itself).over(alike)})
+        titles.withColumn("before", F.lag(itself).over(alike))
+        .withColumn("after", F.lead(itself).over(alike))
         .withColumn("nearest", F.expr(f"greatest({scored})"))
         .select(*titles.columns, "nearest.*")
     )
@@ -102,7 +102,7 @@ def _candidates(titles: DataFrame, threshold: float) -> DataFrame:
     def prefixes(bar: str) -> DataFrame:
         length = f"greatest(int(size - ceil(({bar}) * size)) + 1, 0)"
         prefix = f"posexplode(slice(grams, 1, {length})) AS (place, gram)"
-        return titles.selectExpr("brand", "id", "size", "bar", *_FINGERPRINT, prefix)
+        return titles.selectExpr("id", "size", "bar", *_FINGERPRINT, prefix)
 
     renames = {name: f"other_{name}" for name in ["id", "size", "bar", "place", *_FINGERPRINT]}
     index = prefixes(f"{threshold} - {_MARGIN}").withColumnsRenamed(renames)
@@ -110,7 +110,7 @@ def _candidates(titles: DataFrame, threshold: float) -> DataFrame:
     differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _FINGERPRINT)
     return (
         prefixes("bar")
-        .join(index, ["brand", "gram"])
+        .join(index.hint("merge"), "gram")
         .where(f"least(size - place, other_size - other_place) >= {needed}")
         .where(f"{differing} <= size + other_size - 2 * {needed} AND id != other_id")
         .select("id", "other_id")

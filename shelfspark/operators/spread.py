@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.money import WIDE_DECIMAL, cents, mean_of_cents, round_ratio
+from shelfspark.functions.text import normalise
 from shelfspark.functions.times import utc_day
+from shelfspark.functions.wording import size_ml, units
 from shelfspark.operators.promotions import with_promotion_terms
 from shelfspark.operators.relational import overall
 from shelfspark.operators.snapshot import (
     comparable_rows,
+    core_rows,
     newest_per_day,
     newest_per_product,
     ok_rows,
@@ -69,9 +72,36 @@ def format_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in ("pack_count", "pack", "container")]
 
 
-def sugar_tax_spread(history: DataFrame) -> DataFrame:
-    """The spread per pack format, with retailers and brands pooled."""
-    return spread_of(compared_products(history)).orderBy(*format_order())
+def sugar_tax_spread(
+    history: DataFrame, by: Sequence[str] = (), untaxed: Sequence[str] = ("zero",)
+) -> DataFrame:
+    """The spread per pack format.
+
+    Retailers, brands and currencies are pooled unless ``by`` names them. ``untaxed`` lists the
+    sugar classes that make up the zero-sugar side.
+    """
+    sugar_class = F.col("sugar_class")
+    side = F.when(sugar_class.isin(*untaxed), "zero").when(sugar_class == "full", "full")
+    products = compared_products(history, by).withColumn("sugar_class", side)
+    return spread_of(products, [*by, *FORMAT_KEY]).orderBy(*by, *format_order())
+
+
+def spread_by_size(history: DataFrame) -> DataFrame:
+    """The spread per currency and true pack size, however shops spell it.
+
+    The published spread keeps ``2 L`` and ``2L`` apart, and has no price per litre for ``33 cl``.
+    Here size and count are read from the title by the forgiving rules, and priced afresh.
+    """
+    keys = ["currency", "size_ml", "container", "unit_count"]
+    priced = core_rows(history).where("base_price > 0 AND title IS NOT NULL")
+    millilitres = F.expr("double(size_ml) * unit_count")
+    products = (
+        newest_per_product(priced, ["currency", "container", "sugar_class", "title", "base_price"])
+        .withColumn("title", normalise("title"))
+        .withColumns({"size_ml": size_ml("title"), "unit_count": units("title")})
+        .withColumn("unit_price", round_ratio(cents("base_price") * 10, millilitres, 2))
+    )
+    return spread_of(products, keys)
 
 
 def format_class_means(history: DataFrame) -> DataFrame:

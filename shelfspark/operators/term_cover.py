@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.operators.relational import join_on, union_all, with_position
+from shelfspark.operators.relational import join_on, large_groups, union_all, with_position
 from shelfspark.sources.workspace import materialise
 
 FINDS_PER_TASK = 250_000
@@ -27,16 +27,14 @@ def search_term_cover(eligible: DataFrame, finds_per_task: int = FINDS_PER_TASK)
     """
     finds = materialise(eligible.select(*TERM_KEY, "sku").distinct())
     picks = []
-    while True:
-        large = finds.groupBy("retailer").count().where(F.col("count") > finds_per_task)
-        if large.isEmpty():
-            return _numbered(materialise(union_all([*picks, _pick_one_by_one(finds)])))
+    while (large := large_groups(finds, ["retailer"], finds_per_task)) is not None:
         picks.append(_pick_one_by_one(join_on(finds, large, ["retailer"], "anti")))
         finds = join_on(finds, large, ["retailer"], "semi")
         unbeaten = materialise(_unbeaten_terms(finds))
         picks.append(unbeaten)
         covered = finds.join(unbeaten, TERM_KEY, "semi").select(*SKU_KEY)
         finds = materialise(finds.join(covered, SKU_KEY, "anti"))
+    return _numbered(materialise(union_all([*picks, _pick_one_by_one(finds)])))
 
 
 def _unbeaten_terms(finds: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Means cannot be combined, but the totals behind them can. Stored trends therefore keep the totals.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.money import cents, mean_of_cents
@@ -46,7 +46,11 @@ def trend_means(totals: DataFrame) -> DataFrame:
     )
 
 
+def trend_order() -> list[Column]:
+    """The order in which the trend is published."""
+    return [F.asc_nulls_last(name) for name in TREND_KEY]
+
+
 def daily_trend(history: DataFrame) -> DataFrame:
-    """The trend of a history, sorted by its key."""
-    means = trend_means(trend_totals(history)).drop("observations")
-    return means.orderBy(*map(F.asc_nulls_last, TREND_KEY))
+    """The trend of a history, sorted."""
+    return trend_means(trend_totals(history)).drop("observations").orderBy(*trend_order())

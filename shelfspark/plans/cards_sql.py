@@ -4,7 +4,8 @@ from shelfspark.plans.common_sql import SPACE, stripped
 
 PARSED_CARDS = rf"""
 SELECT *, {stripped(r"nullif(regexp_extract(name, '\(([^)]+)\)', 1), '')")} AS pack,
-       try_cast(regexp_extract(raw_text, '€{SPACE}?([0-9]+\.[0-9][0-9])', 1) AS DOUBLE) AS base_price
+       try_cast(regexp_extract(raw_text, '€{SPACE}?([0-9]+\.[0-9][0-9])', 1) AS DOUBLE)
+           AS base_price
 FROM (SELECT *, if(contains(raw_text, ','), {stripped("split_part(raw_text, ',', 1)")}, raw_text)
                 AS name
       FROM product_cards)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.times import iso_text, midnight_epoch, utc_day
-from shelfspark.jobs import audit_trail, loads, maintenance, refresh
+from shelfspark.jobs import audit_trail, loads, maintenance, publishing, refresh
 from shelfspark.jobs.derived import StoredShelf, StoredSpells, StoredTrend
 from shelfspark.operators import payloads, quality, snapshot
+from shelfspark.operators.dashboard import report_records
 from shelfspark.operators.relational import keep_where, overall
+from shelfspark.sources.report import read_report
 from shelfspark.sources.schemas import HISTORY, MOMENT_KEY, PRODUCT_KEY, RECORD, RUN_KEY
 from shelfspark.sources.stored import StoredTable, history_table
 from shelfspark.sources.tables import (
@@ -80,6 +82,11 @@ def history_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.history_quality_audit(scan_history(spark, data_dir), retailers)
 
 
+def stale_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products still on the current shelf that their retailer has not shown for a week."""
+    return quality.stale_products(read_history(spark, data_dir))
+
+
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every handed-in JSON record in the record columns, with a verdict on it."""
     judged = payloads.conform_records(_incoming(spark, data_dir))
@@ -105,11 +112,21 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job, and return each run's record counts with the sizes of what it published."""
+    """Run the daily job, and return each run's record counts and the sizes of what it published."""
     history = stored_copy(spark, data_dir)
     return refresh.daily_refresh(spark, data_dir, history.path, new_folder(spark, "report")).runs
 
 
+def incremental_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report, append the accepted records, and republish from that load alone."""
+    history = stored_copy(spark, data_dir)
+    report_path, state_path = new_folder(spark, "report"), new_folder(spark, "state")
+    publishing.export_report(history, report_path, state_path)
+    history.append(_accepted(spark, data_dir))
+    publishing.export_report(history, report_path, state_path)
+    return report_records(read_report(spark, report_path))
+
+
 def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the accepted records and quarantine the rest, and return how each run grew."""
     history = stored_copy(spark, data_dir)
@@ -138,7 +155,8 @@ def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         loads.replace_runs(resent, history)
     resent_runs = resent.selectExpr(*RUN_KEY, "true AS resent").distinct()
-    action = "CASE WHEN resent IS NULL THEN 'kept' WHEN rows_before > 0 THEN 'replaced' ELSE 'added' END"
+    action = """CASE WHEN resent IS NULL THEN 'kept'
+        WHEN rows_before > 0 THEN 'replaced' ELSE 'added' END"""
     return (
         quality.run_growth(before, history.read())
         .join(resent_runs, RUN_KEY, "left")
@@ -174,7 +192,8 @@ def reclassify_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history with deposit and sugar from product pages, and return checkout prices."""
-    history, pages = read_history(spark, data_dir), read_for_parsing(spark, data_dir, "detail_pages")
+    history = read_history(spark, data_dir)
+    pages = read_for_parsing(spark, data_dir, "detail_pages")
     return maintenance.fill_from_detail_pages(history, pages, _new_history(spark))
 
 

@@ -11,7 +11,7 @@ from shelfspark.plans.common_sql import (
     newest,
     utc_day,
 )
-from shelfspark.plans.reports_sql import LATEST_PRICES, SHELF_COLUMNS, trend
+from shelfspark.plans.reports_sql import EXPORT_REPORT, LATEST_PRICES, SHELF_COLUMNS, trend
 from shelfspark.sources.schemas import DOUBLE, FLAG, INSTANT, INT, RECORD, TEXT
 
 SCAN_HISTORY = f"SELECT {HISTORY_COLUMNS} FROM price_history"
@@ -46,6 +46,12 @@ FROM verdicts UNPIVOT INCLUDE NULLS (failed FOR check_name IN (COLUMNS(* EXCLUDE
 GROUP BY retailer, check_name
 """
 
+STALE_PRODUCTS = f"""
+SELECT {PRODUCT}, max(date) AS last_seen,
+       (max(max(date)) OVER (PARTITION BY retailer) - max(date))::INTEGER AS days_unseen
+FROM ({OBSERVATIONS}) GROUP BY {PRODUCT} QUALIFY days_unseen >= 7
+"""
+
 _ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
 # Per column type: its SQL name, the JSON types that it takes, and the strings that it takes.
 _SUITABLE = {
@@ -98,6 +104,10 @@ WITH judged AS MATERIALIZED ({_JUDGED}), accepted AS (
 _PRICE_SUM = "coalesce(sum(base_price::DECIMAL(24, 6)), 0)::DOUBLE AS price_sum"
 GROWN_HISTORY = f"{_WITH_ACCEPTED} SELECT {HISTORY_COLUMNS} FROM grown"
 
+INCREMENTAL_REPORT = f"""{_WITH_ACCEPTED}
+SELECT * FROM (WITH price_history AS (SELECT * FROM grown) {EXPORT_REPORT})
+"""
+
 INGEST_RECORDS = f"""{_WITH_ACCEPTED}
 SELECT retailer, run_id, count(*) - count(record_id) AS rows_before,
        count(record_id) AS rows_added, count(*) AS rows_after, {_PRICE_SUM},
@@ -180,7 +190,8 @@ QUALIFY row_number() OVER (product ORDER BY scraped_at DESC, record_id DESC NULL
 
 UPDATE_DAILY_TREND = _WITH_ACCEPTED + trend(
     "grown",
-    f"count(*) AS observations, sum(count(record_id)) OVER (PARTITION BY {utc_day()}) > 0 AS refreshed",
+    f"""count(*) AS observations,
+        sum(count(record_id)) OVER (PARTITION BY {utc_day()}) > 0 AS refreshed""",
 )
 
 PRICE_SPELLS = f"""{_WITH_ACCEPTED}, islands AS (

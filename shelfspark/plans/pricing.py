@@ -106,3 +106,9 @@ def extract_detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_detail_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated offers on product pages, and whether each was valid when it was shown."""
     return details.extract_detail_offers(read_for_parsing(spark, data_dir, "detail_pages"))
+
+
+def sugar_class_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose sugar class by title contradicts the nutrition table on their page."""
+    facts = details.extract_detail_facts(read_for_parsing(spark, data_dir, "detail_pages"))
+    return details.sugar_class_conflicts(read_history(spark, data_dir), facts)

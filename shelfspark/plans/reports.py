@@ -45,6 +45,11 @@ def spread_by_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.spread_by_retailer(read_history(spark, data_dir)).drop("as_of")
 
 
+def spread_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sugar spread per currency and true pack size, with all spellings of a size merged."""
+    return spread.spread_by_size(read_history(spark, data_dir))
+
+
 def spread_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sugar spread as it stood at the end of every day of the history."""
     return spread.spread_by_day(read_history(spark, data_dir))

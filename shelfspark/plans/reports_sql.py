@@ -9,6 +9,7 @@ from shelfspark.plans.common_sql import (
     cents,
     iso_text,
     newest,
+    normalised,
     rounded,
     utc_day,
 )
@@ -59,6 +60,24 @@ SPREAD_BY_RETAILER = f"""
 SELECT {_SHOP_FORMAT}, full_products, zero_products, {_FIGURES} FROM ({_SHOP_PAIRS})
 """
 
+_SIZE = r"(?:^|[^0-9.,])([0-9]+(?:[.,][0-9]+)?) ?(ml|cl|l|ltr|litres?|liters?)(?:$|\PL)"
+_COUNT = r"(?:^|[^0-9.,])([0-9]+)(?:[ -]?(?:pack|pk)(?:$|\PL)| ?[x×] ?[0-9])"
+_TITLED = newest(f"{OBSERVATIONS} AND NOT is_flavoured AND base_price > 0 AND title IS NOT NULL")
+_SIZED = f"""
+SELECT *, round(try_cast(replace(regexp_extract(text, '{_SIZE}', 1), ',', '.') AS DOUBLE)
+                * CASE regexp_extract(text, '{_SIZE}', 2) WHEN 'ml' THEN 1 WHEN 'cl' THEN 10
+                  ELSE 1000 END)::INTEGER AS size_ml,
+       if(regexp_matches(text, 'twin[ -]?pack'), 2,
+          coalesce(try_cast(regexp_extract(text, '{_COUNT}', 1) AS INTEGER), 1)) AS unit_count
+FROM (SELECT *, {normalised("title")} AS text FROM ({_TITLED})) WHERE size_ml * unit_count > 0
+"""
+_TRUE_FORMAT = "currency, size_ml, container, unit_count"
+_TRUE_PRICE = rounded(f"1000 * {cents('base_price')}", "size_ml * unit_count", 0)
+SPREAD_BY_SIZE = f"""
+SELECT {_TRUE_FORMAT}, {_FIGURES}
+FROM ({_pairs(_SIZED, _TRUE_FORMAT, f"({_TRUE_PRICE})::HUGEINT")})
+"""
+
 _DAILY_CHOICES = newest(COMPARABLE, f"{PRODUCT}, date")
 _STANDING_CHOICES = f"""
 SELECT * FROM (SELECT *, lead(date) OVER (PARTITION BY {PRODUCT} ORDER BY date) AS replaced_on
@@ -167,7 +186,8 @@ FROM (SELECT *, if(spread_pct > 0, round(spread_pct * 10)::HUGEINT, NULL) AS ten
       FROM ({SUGAR_TAX_SPREAD}))
 """
 DASHBOARD_KPIS = f"""
-SELECT * FROM ({SNAPSHOT_SUMMARY}) POSITIONAL JOIN ({PROMOTED_SKUS}) POSITIONAL JOIN ({SPREAD_KPIS})
+SELECT * REPLACE (date_trunc('second', last_updated) AS last_updated)
+FROM ({SNAPSHOT_SUMMARY}) POSITIONAL JOIN ({PROMOTED_SKUS}) POSITIONAL JOIN ({SPREAD_KPIS})
 """
 
 _FORMAT_LABEL = """

@@ -5,17 +5,21 @@ the three folders in the log. Readers see either the previous report or the whol
 slice's files in name order gives its records in sort order.
 """
 
+import json
 from concurrent.futures import ThreadPoolExecutor
+from posixpath import basename, dirname
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.sources.files import Folder
 from shelfspark.sources.schemas import DOUBLE, FLAG, INT, LONG, TEXT, schema_of
 from shelfspark.sources.tables import conform, no_rows
 from shelfspark.sources.versions import Version, VersionLog
 
+MAX_DOCUMENT_BYTES = 32 * 2**20
 # The members of each slice's records, in the order in which the dashboard receives them.
 SLICES = {
     "latest": schema_of(
@@ -52,8 +56,12 @@ SLICES = {
 }
 
 
+class ReportTooLargeError(ValueError):
+    """The report does not fit into a single document."""
+
+
 class Report(NamedTuple):
-    """The three slices, in the columns and types of ``SLICES``."""
+    """The three slices. Of each, the columns in ``SLICES`` are published."""
 
     latest: DataFrame
     sugar_tax_spread: DataFrame
@@ -79,14 +87,38 @@ def write_report(report: Report, path: str, note: str | None = None) -> None:
     log.publish(Version(number, [write.result() for write in writes], note))
 
 
+def _published_slices(log: VersionLog) -> dict[str, str]:
+    """The folder of each slice that the current report has."""
+    if not log.numbers():
+        raise FileNotFoundError(f"no report has been published at {log.folder.path}")
+    return {basename(folder): folder for folder in log.latest().folders if log.folder.has(folder)}
+
+
 def read_report(spark: SparkSession, path: str) -> Report:
     """The report that was published last. A missing slice reads as empty."""
-    log = VersionLog(spark, path)
-    if not log.numbers():
-        raise FileNotFoundError(f"no report has been published at {path}; run the export first")
     slices = {name: no_rows(spark, schema) for name, schema in SLICES.items()}
-    for folder in log.latest().folders:
-        edition, name = folder.split("/")
-        if name in log.names_in(edition):
-            slices[name] = spark.read.json(f"{path}/{folder}", SLICES[name], mode="FAILFAST")
+    for name, folder in _published_slices(VersionLog(spark, path)).items():
+        slices[name] = spark.read.json(f"{path}/{folder}", SLICES[name], mode="FAILFAST")
     return Report(**slices)
+
+
+def write_document(
+    spark: SparkSession, report_path: str, file: str, max_bytes: int = MAX_DOCUMENT_BYTES
+) -> None:
+    """Copy the published report into one new JSON file that has an array per slice.
+
+    A static page can fetch that, but only a small one. A larger report is refused, never cut.
+    """
+    log = VersionLog(spark, report_path)
+    slices = _published_slices(log)
+    size = sum(map(log.folder.bytes_in, slices.values()))
+    if size > max_bytes:
+        raise ReportTooLargeError(f"the report has {size} bytes; one file may hold {max_bytes}")
+    document = {name: [] for name in SLICES}
+    for name, folder in slices.items():
+        for part in log.folder.names_in(folder):
+            if part.startswith("part-"):
+                lines = log.folder.read_text(f"{folder}/{part}").split("\n")
+                document[name] += map(json.loads, filter(None, lines))
+    text = json.dumps(document, ensure_ascii=False)
+    Folder(spark, dirname(file) or ".").create_text(basename(file), text)

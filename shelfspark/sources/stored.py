@@ -33,19 +33,34 @@ def _partition_of(folder: str) -> str:
 
 
 class StoredTable:
-    """A table at ``path``, split into folders by the non-null date or number ``partition``."""
+    """A table at ``path``, split into folders by the non-null date or number ``partition``.
+
+    Rows are rebalanced before a write, which merges small partitions into few tasks and splits a
+    hot one over many. A table of aggregates has ``tiny_partitions``, where opening the files is
+    all the work, so its partitions are dealt out to all cores instead.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: Column | None = None,
+        tiny_partitions: bool = False,
     ):
         self.spark = spark
-        self.path = path
         self.schema = schema
         self.log = VersionLog(spark, path)
+        self.path = self.log.folder.path
         self._partition = (F.lit(0) if partition is None else partition).cast("string")
-        if set(self.log.names_in("")) - {"_log", "data"} and not self.log.numbers():
+        self._tiny_partitions = tiny_partitions
+        if set(self.log.folder.names_in()) - {"_log", "data"} and not self.exists():
             raise FileExistsError(f"{path} holds other files; import them into a new stored table")
 
+    def exists(self) -> bool:
+        """Whether any version has been published, even an empty one."""
+        return bool(self.log.numbers())
+
     def read(
         self, partitions: Collection[str] | None = None, version: int | None = None
     ) -> DataFrame:
@@ -53,12 +68,12 @@ class StoredTable:
         folders = (self.log.latest() if version is None else self.log.version(version)).folders
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self.read_folders(folders)
+        return self._read_folders(folders)
 
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        """The rows in data folders that the log names."""
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        return read_parquet(self.spark, paths, self.schema)
+    def rows_added(self, since: int, until: int) -> DataFrame | None:
+        """The rows appended between two versions, or None if any were also replaced."""
+        old, new = (set(self.log.version(number).folders) for number in (since, until))
+        return self._read_folders(new - old) if old <= new else None
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -68,9 +83,14 @@ class StoredTable:
         """The partitions that the rows fall in: at most one name per calendar day or bucket."""
         return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
+    def last_step(self, writer: str) -> int | None:
+        """The number of the last step that the table took from a writer."""
+        return self.log.latest().progress.get(writer)
+
     def has_taken(self, step: Step | None) -> bool:
         """Whether the step, or a later one of its writer, is already in the table."""
-        return step is not None and self.log.latest().progress.get(step.writer, -1) >= step.number
+        last = self.last_step(step.writer) if step else None
+        return last is not None and last >= step.number
 
     def append(self, rows: DataFrame, step: Step | None = None, note: str | None = None) -> None:
         """Add rows, matching columns by name. This creates the table, even from no rows."""
@@ -109,10 +129,6 @@ class StoredTable:
             touched = self.partitions_of(changes)
             self.replace(combine(self.read(touched), changes), touched, step)
 
-    def upsert(self, changes: DataFrame, keys: list[str], step: Step | None = None) -> None:
-        """Insert the changes, in the place of any stored rows that have the same non-null keys."""
-        self.merge(changes, lambda old, new: old.join(new, keys, "anti").unionByName(new), step)
-
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
         """The data folders that only older versions use, for a retention policy to act on."""
         if keep_versions < 1:
@@ -122,12 +138,19 @@ class StoredTable:
         named = {folder for version in versions for folder in version.folders}
         return [f"{self.path}/{folder}" for folder in sorted(named - needed)]
 
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        return read_parquet(self.spark, paths, self.schema)
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"data/{uuid4().hex}"
-        # Rebalancing merges small partitions into few files and splits a hot one over many tasks.
         placed = conform(rows, self.schema).withColumn("part", self._partition)
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in self.log.names_in(folder) if "=" in name]
+        if self._tiny_partitions:
+            placed = placed.repartition(self.spark.sparkContext.defaultParallelism, "part")
+        else:
+            placed = placed.hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        return [f"{folder}/{name}" for name in self.log.folder.names_in(folder) if "=" in name]
 
 
 def retailer_bucket() -> Column:

@@ -23,8 +23,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def _data_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
-    log = VersionLog(spark, table_path(folder, name))
-    return [f"{log.path}/{part}" for part in log.latest().folders] if log.numbers() else [log.path]
+    path = table_path(folder, name)
+    log = VersionLog(spark, path)
+    return [f"{path}/{part}" for part in log.latest().folders] if log.numbers() else [path]
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

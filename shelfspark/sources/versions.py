@@ -1,11 +1,13 @@
 """The log that says which folders make up each version of a stored table or report."""
 
 import json
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from shelfspark.sources.files import Folder
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published a version while this one was writing."""
@@ -29,35 +31,25 @@ class VersionLog:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _locate(self, relative: str):
-        return self._hadoop_path(f"{self.path}/{relative}")
+        self.folder = Folder(spark, path)
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names in a folder below the log's path, none if it does not exist."""
-        location = self._locate(folder)
-        if not self._files.exists(location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(location))
+    def numbers(self) -> range:
+        """The published version numbers, which count from 0 without gaps.
 
-    def numbers(self) -> list[int]:
-        """The published version numbers, ascending."""
-        names = [name for name in self.names_in("_log") if name.endswith(".json")]
-        return sorted(int(name.removesuffix(".json")) for name in names)
+        The last is found by bisection, since a stream leaves too many entries to list each time.
+        """
+        bound = 1
+        while self.folder.has(_entry(bound - 1)):
+            bound *= 2
+        unknown = range(bound // 2, bound - 1)
+        published = bisect_left(unknown, True, key=lambda n: not self.folder.has(_entry(n)))
+        return range(unknown.start + published)
 
     def version(self, number: int) -> Version:
         """One published version."""
-        location = self._locate(f"_log/{number:08d}.json")
-        if not self._files.exists(location):
-            raise LookupError(f"{self.path} has no version {number}")
-        stream = self._files.open(location)
-        try:
-            return Version(**json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
+        if not self.folder.has(_entry(number)):
+            raise LookupError(f"{self.folder.path} has no version {number}")
+        return Version(**json.loads(self.folder.read_text(_entry(number))))
 
     def latest(self) -> Version:
         """The newest version, or an empty one numbered -1 if there is none yet."""
@@ -66,12 +58,11 @@ class VersionLog:
 
     def publish(self, version: Version) -> None:
         """Make a version visible in one step."""
-        draft = self._locate(f"_log/{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(asdict(version), indent=1).encode())
-        finally:
-            stream.close()
-        target = self._locate(f"_log/{version.number:08d}.json")
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise ConcurrentWriteError(f"{self.path} already has a version {version.number}")
+            self.folder.create_text(_entry(version.number), json.dumps(asdict(version), indent=1))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(str(error)) from error
+
+
+def _entry(number: int) -> str:
+    return f"_log/{number:08d}.json"

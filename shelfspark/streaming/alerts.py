@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfspark.functions.money import cents, percent_change
 from shelfspark.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, time_slot, utc_day
 from shelfspark.operators.details import extract_detail_facts
-from shelfspark.operators.relational import join_on, keep_where, union_all, with_preceding
+from shelfspark.operators.relational import join_on, keep_where, union_all
 from shelfspark.operators.snapshot import ok_rows
+from shelfspark.operators.timelines import with_preceding
 from shelfspark.sources.schemas import (
     DOUBLE,
     FLAG,

@@ -10,6 +10,7 @@ from shelfspark.operators.admission import cap_per_page, eligible_cards
 from shelfspark.operators.cards import PAGE_COLUMNS, extract_cards
 from shelfspark.operators.page_cap import LANDED_ORDER
 from shelfspark.operators.records import build_observations
+from shelfspark.operators.relational import key_list
 from shelfspark.sources.schemas import (
     DOUBLE,
     HISTORY,
@@ -63,7 +64,7 @@ class PageIngest:
         catalog = read_catalog(self.history.spark, self.catalog_dir)
         landed = materialise(eligible_cards(extract_cards(fan_out(pages)), catalog.allowed_brands))
         self.cards.append(landed, step)
-        runs = landed.select(*RUN_KEY).distinct()
+        runs = key_list(landed.select(*RUN_KEY))
         cards = self.cards.read(self.cards.partitions_of(landed)).join(runs, RUN_KEY, "semi")
         admitted = cap_per_page(cards, catalog.retailers, LANDED_ORDER)
         replace_runs(build_observations(admitted, catalog.retailers), self.history, step)
@@ -84,7 +85,8 @@ class RecordIngest:
     def __init__(self, spark: SparkSession, history_path: str, state_path: str):
         self.history = StoredTable(spark, history_path, extend(HISTORY, record_id=LONG), utc_day())
         self.quarantine = quarantine_table(spark, f"{state_path}/quarantine")
-        self.receipts = StoredTable(spark, f"{state_path}/receipts", RECEIPTS, utc_day("received_at"))
+        day_received = utc_day("received_at")
+        self.receipts = StoredTable(spark, f"{state_path}/receipts", RECEIPTS, day_received)
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow ``incoming_records``."""

@@ -1,21 +1,19 @@
 """Keep the report's three results and the fetch statistics current as rows arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.functions.times import utc_day
-from shelfspark.jobs.derived import StoredTrend
+from shelfspark.jobs.derived import NewestRows, StoredTrend
 from shelfspark.operators.collection import fetch_health
-from shelfspark.operators.snapshot import (
-    SNAPSHOT_VALUES,
-    comparable_rows,
-    newest_per_product,
-    ok_rows,
-)
+from shelfspark.operators.relational import upserted
+from shelfspark.operators.snapshot import SNAPSHOT_VALUES, comparable_rows, ok_rows
 from shelfspark.operators.spread import spread_of
 from shelfspark.sources.report import SLICES
-from shelfspark.sources.schemas import FLAG, HISTORY, INSTANT, LONG, PRODUCT_KEY, TEXT, schema_of
-from shelfspark.sources.stored import Step, StoredTable, retailer_bucket
+from shelfspark.sources.schemas import FLAG, INSTANT, LONG, PRODUCT_KEY, TEXT, schema_of
+from shelfspark.sources.stored import Step, StoredTable
 from shelfspark.sources.workspace import materialise
 from shelfspark.streaming.feeds import Feed
 
@@ -40,17 +38,11 @@ FETCH_HEALTH = schema_of(
 )
 
 
-def _keep_newest(products: StoredTable, rows: DataFrame, step: Step) -> None:
-    """Upsert whole history rows. Keeping every column settles ties between batches too."""
-    newest = materialise(newest_per_product(rows))
-    products.merge(newest, lambda old, new: newest_per_product(old.unionByName(new)), step)
-
-
 class LatestPrices:
     """The newest observation of every product. A late, older row never wins."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.products = StoredTable(spark, path, HISTORY, retailer_bucket())
+        self.products = NewestRows(spark, path, ok_rows)
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow ``price_history``."""
@@ -58,7 +50,7 @@ class LatestPrices:
 
     def store(self, rows: DataFrame, step: Step) -> None:
         """Take in one batch of history rows."""
-        _keep_newest(self.products, ok_rows(rows), step)
+        self.products.update(rows, step)
 
     def read(self) -> DataFrame:
         """The current shelf."""
@@ -69,7 +61,7 @@ class SugarSpread:
     """The spread per format, published after each batch from the products' newest rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.products = StoredTable(spark, f"{path}/products", HISTORY, retailer_bucket())
+        self.products = NewestRows(spark, f"{path}/products", comparable_rows)
         self.spread = StoredTable(spark, f"{path}/spread", SLICES["sugar_tax_spread"])
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -78,7 +70,7 @@ class SugarSpread:
 
     def store(self, rows: DataFrame, step: Step) -> None:
         """Take in one batch of history rows."""
-        _keep_newest(self.products, comparable_rows(rows), step)
+        self.products.update(rows, step)
         self.spread.replace(spread_of(self.products.read()), step=step)
 
     def read(self) -> DataFrame:
@@ -113,7 +105,8 @@ class FetchHealth:
     """
 
     def __init__(self, spark: SparkSession, path: str, watermark: str | None = None):
-        self.hours = StoredTable(spark, path, FETCH_HEALTH, utc_day("hour_start"))
+        day = utc_day("hour_start")
+        self.hours = StoredTable(spark, path, FETCH_HEALTH, day, tiny_partitions=True)
         self.watermark = watermark
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -125,7 +118,8 @@ class FetchHealth:
 
     def store(self, changed_hours: DataFrame, step: Step) -> None:
         """Take in the hours whose counts a batch changed."""
-        self.hours.upsert(materialise(changed_hours), ["retailer", "hour_start"], step)
+        by_hour = partial(upserted, keys=["retailer", "hour_start"])
+        self.hours.merge(materialise(changed_hours), by_hour, step)
 
     def read(self) -> DataFrame:
         """All hours so far, open ones included."""

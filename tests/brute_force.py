@@ -73,7 +73,10 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         children = self.path[-1].children
-        children.append(children.pop() + data if children and isinstance(children[-1], str) else data)
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
 
 
 def tree(html: str | None) -> Node:

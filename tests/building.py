@@ -39,7 +39,9 @@ def at(number: int, hours: float = 8) -> datetime:
     return datetime(2026, 6, 1, tzinfo=UTC) + timedelta(days=number - 1, hours=hours)
 
 
-def observation(product_id: str = "1", number: int = 1, price: float | None = 2.0, **values) -> dict:
+def observation(
+    product_id: str = "1", number: int = 1, price: float | None = 2.0, **values
+) -> dict:
     """A history row of a one-litre bottle on a day."""
     return {
         "scraped_at": at(number),

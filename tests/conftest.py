@@ -10,13 +10,19 @@ from tests.building import roughened, write_tables
 @pytest.fixture(scope="session")
 def spark():
     """A session far from UTC and with daylight saving, since no result may depend on its zone."""
-    settings = {
+    options = {
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Tiny inputs spend their time compiling, listing and opening files. These shorten that.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[4]", options)
 
 
 @pytest.fixture(scope="session")

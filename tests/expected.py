@@ -11,7 +11,8 @@ from tests.comparing import as_records, run_sql, sql_records
 @cache
 def run_records(data_dir: str) -> list[dict]:
     """All records of a folder's runs, with query_idx, page_id and card_pos."""
-    pages = sorted(read_rows(data_dir, "listing_pages"), key=lambda p: (p["query_idx"], p["page_id"]))
+    pages = read_rows(data_dir, "listing_pages")
+    pages.sort(key=lambda page: (page["query_idx"], page["page_id"]))
     cards = list(cards_of(page | {"page_no": number} for number, page in enumerate(pages)))
     archive = [card | {"card_id": n, "query_idx": card["page_no"]} for n, card in enumerate(cards)]
     admitted = run_sql(

@@ -85,7 +85,9 @@ def _chained_run() -> list[tuple[int, list]]:
     [(_random_runs(), CARDS_PER_TASK), (_random_runs(), 25), (_chained_run(), 10)],
     ids=["one pass", "claims", "slices"],
 )
-def test_every_method_of_the_page_cap_is_exact(spark, as_on_a_cluster, settings, runs, cards_per_task):
+def test_every_method_of_the_page_cap_is_exact(
+    spark, as_on_a_cluster, settings, runs, cards_per_task
+):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows, expected = [], []
     for number, (cap, pages) in enumerate(runs):

@@ -135,8 +135,8 @@ def test_hostile_markup_is_read_to_its_end(spark):
 
 
 def test_random_tag_soup_gives_the_cards_of_a_tree_parser(spark):
-    pieces = [OPEN, TITLE, "<div>", "</div>", "</p>", "<b>", "</B>", "<br>", "</br>", "<i/>", "</a>"]
-    pieces += ["<a href='/x'>", "<a>", " one ", "&amp;two\xa0", "<!-- c -->", "<script><p></script>"]
+    pieces = [OPEN, TITLE, *"<div> </div> </p> <b> </B> <br> </br> <i/> <a> </a>".split()]
+    pieces += ["<a href='/x'>", " one ", "&amp;two\xa0", "<!-- c -->", "<script><p></script>"]
     pieces += ['<b data-testid="ProductCardAQABrand">', "<div data-testid=promotionBadge-1>"]
     chance = random.Random(5)
     pages = [page(html="".join(chance.choices(pieces, k=40))) for _ in range(500)]

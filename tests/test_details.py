@@ -18,7 +18,7 @@ def table(*rows: str) -> str:
 def test_prices_are_whole_paragraphs(spark):
     html = """<H1> Fizzo <b>&amp;</b> Co </H1><h1>Other</h1><p>was €9.00</p><p>€4.1</p><p>€4.155</p>
         <p> &euro;4.15 </p><p>€1.00</p><p>£2.08/LITRE</p><p>+ 25C Deposit each</p>"""
-    pages = [detail_page(html), detail_page(""), detail_page(None), detail_page(html, http_status=404)]
+    pages = [*map(detail_page, (html, "", None)), detail_page(html, http_status=404)]
     facts = details.extract_detail_facts(frame(spark, "detail_pages", pages))
     found = tuples(facts, "title", "shelf_price", "printed_unit_price", "deposit")
     assert found == [("Fizzo & Co", 4.15, 2.08, 0.25), (None,) * 4]
@@ -83,3 +83,17 @@ def test_filling_with_tied_times_own_values_and_a_busy_product(spark, as_on_a_cl
     assert_rows(details.checkout_prices(filled), brute_force.checkout_prices(history, pages))
     failures = filled.where("status != 'OK'").drop("detail_id")
     assert_rows(failures, [row for row in history if row["status"] != "OK"])
+
+
+def test_a_sugar_class_is_checked_against_the_newest_stated_content(spark):
+    classes = {"1": "full", "2": "full", "3": "zero", "4": "diet", "5": None, "6": "zero"}
+    history = [observation(sku, sugar_class=name) for sku, name in classes.items()]
+    contents = [("1", 1, "9g"), ("1", 2, "0g"), ("1", 3, "trace"), ("2", 1, "5g"), ("3", 1, "5g")]
+    contents += [("4", 1, "4,9g"), ("5", 1, "9g"), ("7", 1, "9g")]
+    pages = [
+        detail_page(table("|Per 100ml", f"Sugars|{grams}"), sku, scraped_at=at(number))
+        for sku, number, grams in contents
+    ]
+    facts = details.extract_detail_facts(frame(spark, "detail_pages", pages))
+    conflicts = details.sugar_class_conflicts(frame(spark, "price_history", history * 2), facts)
+    assert sorted(tuples(conflicts, "product_id", "sugar_g_per_100ml")) == [("1", 0), ("3", 5)]

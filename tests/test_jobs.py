@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 
 from shelfspark.jobs import audit_trail, loads, maintenance
 from shelfspark.jobs.derived import StoredShelf, StoredSpells, StoredTrend
+from shelfspark.jobs.publishing import export_report
 from shelfspark.jobs.refresh import CatchUp, daily_refresh
 from shelfspark.operators.payloads import accepted_records
 from shelfspark.operators.price_moves import price_spells
@@ -51,9 +53,13 @@ def test_the_daily_job_accounts_for_every_run(spark, rough_dir):
     grown = read_rows(rough_dir, "price_history") + brute_force.observations(run_records(rough_dir))
     table, sizes = arrow_table("price_history", grown), Counter(row["retailer"] for row in grown)
     slices = {"latest": LATEST_PRICES, "spread": SUGAR_TAX_SPREAD, "trend": DAILY_TREND}
-    report = {f"{n}_rows": len(run_sql(s, rough_dir, price_history=table)) for n, s in slices.items()}
+    report = {
+        f"{name}_rows": len(run_sql(statement, rough_dir, price_history=table))
+        for name, statement in slices.items()
+    }
+    pages = read_rows(rough_dir, "listing_pages")
     expected = []
-    for shop, run in brute_force.grouped(read_rows(rough_dir, "listing_pages"), "retailer", "run_id"):
+    for shop, run in brute_force.grouped(pages, "retailer", "run_id"):
         ok = len(brute_force.observations(output[shop, run]))
         counts = {"ok_rows": ok, "total_rows": len(output[shop, run]), "history_rows": sizes[shop]}
         expected.append({"retailer": shop, "run_id": run, "published": ok > 0} | counts | report)
@@ -95,6 +101,24 @@ def test_a_catch_up_that_stops_after_every_write_loads_each_run_once(spark, tmp_
     assert read_report(spark, locations[2]).latest.count() == 3
 
 
+def test_an_incremental_export_skips_old_loads_and_notices_a_rewrite(spark, tmp_path):
+    history = stored(spark, tmp_path, observation("1", 1, 3.0))
+    report, state = str(tmp_path / "report"), str(tmp_path / "state")
+    export_report(history, report, state)
+
+    history.append(frame(spark, "price_history", [observation("2", 1, sugar_class="zero")]))
+    with patch.object(history, "read", side_effect=AssertionError("read the whole history")):
+        with stop_at_write(4), pytest.raises(Stopped):
+            export_report(history, report, state)
+        export_report(history, report, state)
+    assert tuples(read_report(spark, report).sugar_tax_spread, "spread_pct") == [(50.0,)]
+    assert tuples(read_report(spark, report).trend, "base_price") == [(2.5,)]
+
+    history.replace(frame(spark, "price_history", [observation("3", 1, 9.0)]))
+    export_report(history, report, state)
+    assert [rows.count() for rows in read_report(spark, report)] == [1, 0, 1]
+
+
 def test_ingest_keeps_repeats_and_quarantines_payloads(spark, tmp_path):
     good, failed = delivery(observation()), delivery(observation(status="HTTP_403"))
     broken = delivery(observation(), payload="{")
@@ -103,7 +127,8 @@ def test_ingest_keeps_repeats_and_quarantines_payloads(spark, tmp_path):
     incoming = frame(spark, "incoming_records", [good, good, failed, broken])
     loads.ingest_records(incoming, history, quarantine)
     assert records(history.read()) == [observation()] * 2
-    assert_rows(quarantine.read(), [failed | {"verdict": "not_ok"}, broken | {"verdict": "bad_json"}])
+    rejected = [failed | {"verdict": "not_ok"}, broken | {"verdict": "bad_json"}]
+    assert_rows(quarantine.read(), rejected)
 
 
 def test_a_replay_replaces_a_run_on_all_its_days_and_nothing_else(spark, tmp_path):

@@ -25,7 +25,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, edges_per_tas
     labels = connected_components(spark.createDataFrame(edges, ["node", "other"]), edges_per_task)
     found = brute_force.grouped(records(labels), "component").values()
     expected = brute_force.components(edges)
-    assert sorted(sorted(r["node"] for r in rows) for rows in found) == sorted(map(sorted, expected))
+    members = [sorted(row["node"] for row in rows) for rows in found]
+    assert sorted(members) == sorted(map(sorted, expected))
 
 
 def test_what_links_products(spark):
@@ -70,7 +71,8 @@ def test_similarity_of_short_repetitive_and_nearly_equal_titles(spark, as_on_a_c
     titles = ["".join(chance.choices("abç𝐝", k=chance.randrange(14))) for _ in range(400)]
     titles += [f"Fizzo Zero Sugar Bottle, batch {n}" for n in range(150)]
     rows = [observation(title=t, brand=chance.choice(["Fizzo", "FIZZO"])) for t in [*titles, None]]
-    rows += [observation(title=t, brand=b) for t in titles[-2:] for b in ("Unknown", "unknown", None)]
+    for brand in ("Unknown", "unknown", None):
+        rows += [observation(title=title, brand=brand) for title in titles[-2:]]
     assert_close_matches(similar_titles(frame(spark, "price_history", rows)), rows, 0.04)
 
 

@@ -232,7 +232,8 @@ def test_the_sugar_model_beats_the_rule_and_survives_saving(spark, medium_dir, t
 def test_the_sugar_model_copes_with_hardly_any_labels(spark, checked):
     labels = frame(spark, "title_labels", [{"title": "Fizzo", "checked_class": c} for c in checked])
     titles = frame(spark, "title_labels", [{"title": "Fizzo Zero"}])
-    [(predicted,)] = tuples(predict_sugar_class(train_sugar_class(labels), titles), "predicted_class")
+    model = train_sugar_class(labels)
+    [(predicted,)] = tuples(predict_sugar_class(model, titles), "predicted_class")
     assert predicted in (set(checked) - {None} or {"zero"})
 
 
@@ -267,7 +268,8 @@ def test_articles_agree_with_held_out_pairs(spark, medium_dir):
     forms = article_forms(titles, pairs.where(f"NOT {is_holdout}"))
     article = dict(tuples(forms, "title", "article_id"))
     holdout = tuples(pairs.where(is_holdout), "title_a", "title_b", "same_item")
-    precision, recall = _precision_and_recall([(article[a] == article[b], s) for a, b, s in holdout])
+    verdicts = [(article[a] == article[b], same) for a, b, same in holdout]
+    precision, recall = _precision_and_recall(verdicts)
     assert precision >= 0.95 and recall >= 0.85
 
 
@@ -286,7 +288,8 @@ def test_the_master_catalog_sees_through_units_typos_and_learnt_wordings(spark):
     checked = [("Pop Classic Can", "Pop Can", True), ("Pop Tin", "Pop Can", True)] * 2
     checked += [("Pop Cherry Can", "Pop Can", False)] * 2
     labels = [dict(zip(("title_a", "title_b", "same_item"), pair)) for pair in checked]
-    catalog = master_catalog(frame(spark, "price_history", rows), frame(spark, "match_labels", labels))
+    history = frame(spark, "price_history", rows)
+    catalog = master_catalog(history, frame(spark, "match_labels", labels))
     articles = sorted(grouped(records(catalog), "article_id").values(), key=len)
     assert list(map(len, articles)) == [1] * len(others) + [len(cans)]
     for row in articles[-1]:

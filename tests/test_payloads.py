@@ -37,7 +37,11 @@ MEMBERS = [
     ("brand", "null", None),
     ("brand", "-17", "-17"),
     ("brand", "123456789012345678901234", "123456789012345678901234"),
-    *(("brand", text, UNSUITABLE) for text in ("1.5", "2.0", "1e3", "true", "[]", '{"a": 1}')),
+    *(("brand", text, UNSUITABLE) for text in ("1.5", "2.0", "1e3", "true", "[]")),
+    ("brand", '{"a": 1, "a": 2}', UNSUITABLE),
+    ("brand", r'"s\"a\": \\"', 's"a": \\'),
+    ("brand", '"' + r'\"x' * 50_000 + '"', '"x' * 50_000),
+    ("base_price", "1e999", UNSUITABLE),
     ("base_price", "3", 3.0),
     ("base_price", "-3.459", -3.459),
     ("base_price", "1e-7", 1e-7),

@@ -63,7 +63,8 @@ def test_the_index_ignores_products_that_come_and_go(spark):
     history = series(spark, 1.0, 2.0, None, 8.0).union(
         frame(spark, "price_history", [observation("2", 2, 50.0), observation("2", 3, 25.0)])
     )
-    index = sorted(tuples(price_moves.price_index(history), "date", "matched_products", "price_index"))
+    index = price_moves.price_index(history)
+    index = sorted(tuples(index, "date", "matched_products", "price_index"))
     assert [(n, round(level)) for _, n, level in index] == [(0, 100), (1, 200), (1, 100), (0, 100)]
 
 

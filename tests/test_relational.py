@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.operators import relational
+from shelfspark.operators import relational, timelines
 from tests.brute_force import grouped
 from tests.building import at
 from tests.comparing import assert_rows, tuples
@@ -42,7 +42,8 @@ def test_positions_continue_across_partitions(spark, rows, keys):
         for group in grouped(rows, *keys).values()
         for position, row in enumerate(sorted(group, key=lambda r: (r["time"], -r["id"])), 1)
     ]
-    assert_rows(relational.with_position(table(spark, rows), keys, ["time", F.desc("id")]), expected)
+    found = relational.with_position(table(spark, rows), keys, ["time", F.desc("id")])
+    assert_rows(found, expected)
 
 
 def test_preceding_values_carry_across_slots(spark, rows):
@@ -53,7 +54,7 @@ def test_preceding_values_carry_across_slots(spark, rows):
         for row in sorted(group, key=lambda r: (r["time"], r["id"])):
             expected.append(row | {"preceding": last})
             last = last if row["value"] is None else row["value"]
-    found = relational.with_preceding(table(spark, rows), ["key"], ["time", "id"], "value")
+    found = timelines.with_preceding(table(spark, rows), ["key"], ["time", "id"], "value")
     assert_rows(found, expected)
 
 

@@ -6,7 +6,13 @@ from pathlib import Path
 import pytest
 
 from shelfspark.operators import dashboard, levies, snapshot, spread, trend
-from shelfspark.sources.report import SLICES, read_report, write_report
+from shelfspark.sources.report import (
+    SLICES,
+    ReportTooLargeError,
+    read_report,
+    write_document,
+    write_report,
+)
 from shelfspark.sources.versions import Version, VersionLog
 from tests.building import at, day, frame, observation
 from tests.comparing import tuples
@@ -60,6 +66,19 @@ def test_an_older_row_stands_in_for_the_spread(history):
     ]
 
 
+def test_the_spread_can_be_split_further_and_count_diet_as_untaxed(history):
+    split = spread.sugar_tax_spread(history, by=["retailer"], untaxed=["zero", "diet"])
+    found = tuples(split, "retailer", "pack", "zero_per_litre")
+    assert found == [("a", "2 L", 1.65), ("a", "500 ml", 3.8)]
+
+
+def test_spellings_of_one_size_are_compared(spark):
+    rows = [observation("1", price=6.6, title="Fizzo (4 x 33 cl)")]
+    rows += [observation("2", price=5.28, title="Fizzo Zero 4-Pack 0,33L", **ZERO)]
+    found = tuples(spread.spread_by_size(frame(spark, "price_history", rows)))
+    assert found == [("EUR", 330, "PET", 4, 5.0, 4.0, 1.0, 25.0)]
+
+
 def test_the_spread_rounds_exact_means_once(spark):
     rows = [observation("1", price=1.0), observation("2", price=1.01)]
     rows += [observation("3", price=1.01, **ZERO)]
@@ -80,7 +99,8 @@ def test_the_daily_spread_carries_rows_forward_until_a_product_moves(spark):
 
 
 def test_a_levy_change_is_measured_against_zero_sugar(spark):
-    rows = [observation("1", n, p) for n, p in ((0, 9.0), (1, 2.0), (14, 2.1), (28, 2.4), (29, 9.0))]
+    prices = {0: 9.0, 1: 2.0, 14: 2.1, 28: 2.4, 29: 9.0}
+    rows = [observation("1", number, price) for number, price in prices.items()]
     rows += [observation("2", 14, 2.0, **ZERO), observation("2", 15, 2.05, **ZERO)]
     rates = [{"market": "IE", "valid_from": day(n), "rate_per_litre": 0.2} for n in (15, 16)]
     effect = levies.levy_change_effect(
@@ -141,3 +161,14 @@ def test_a_new_report_replaces_the_last(spark, history, tmp_path):
     write_report(dashboard.build_report(history.limit(0)), path)
     assert _published(spark, tmp_path) == dict.fromkeys(SLICES, [])
     assert tuples(dashboard.dashboard_kpis(read_report(spark, path))) == [(0, None, 0, 0, None, 0)]
+
+
+def test_a_small_report_can_be_bundled_into_one_new_file(spark, history, tmp_path):
+    report, file = tmp_path / "report", tmp_path / "site" / "report.json"
+    write_report(dashboard.build_report(history), str(report))
+    with pytest.raises(ReportTooLargeError):
+        write_document(spark, str(report), str(file), max_bytes=100)
+    write_document(spark, str(report), str(file))
+    assert json.loads(file.read_text(encoding="utf-8")) == _published(spark, report)
+    with pytest.raises(FileExistsError):
+        write_document(spark, str(report), str(file))

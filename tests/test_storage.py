@@ -27,7 +27,7 @@ def rows_of(spark, *rows):
 
 def test_an_empty_table_is_created_and_keeps_its_schema(spark, table):
     table.append(rows_of(spark))
-    assert table.log.numbers() == [0]
+    assert table.log.numbers() == range(1)
     assert table.read().dtypes == rows_of(spark).dtypes and records(table.read()) == []
 
 
@@ -65,6 +65,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert records(table.read()) == [observation()]
 
 
+def test_the_log_finds_its_last_version(table):
+    for number in range(20):
+        assert table.log.numbers() == range(number)
+        table.log.publish(Version(number))
+
+
 def test_a_second_writer_is_noticed(table):
     table.log.publish(Version(0))
     with pytest.raises(ConcurrentWriteError):
