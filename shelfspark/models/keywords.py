@@ -20,7 +20,7 @@ from shelfspark.functions.titles import (
 )
 from shelfspark.functions.wording import phrases, words
 from shelfspark.models.sugar_class import SUGAR_CLASSES
-from shelfspark.operators.relational import first_per_group, join_on, union_all
+from shelfspark.operators.relational import across_cores, first_per_group, join_on, union_all
 from shelfspark.operators.snapshot import ok_rows
 from shelfspark.sources.schemas import PRODUCT_KEY
 from shelfspark.sources.workspace import materialise
@@ -31,8 +31,9 @@ MIN_FLAVOUR_CONFIDENCE = 0.5
 MAX_FLAVOUR_WORDS = 3
 # A word is mere wording if this share of the retitled products that use it have a title without it.
 MIN_WORDING_SHARE = 0.2
-PROPOSAL = ["kind", "keyword", "suggestion", "titles", "confidence", "example_title"]
-_EXAMPLE = "min(struct(length(title), title)).title AS example_title"
+PROPOSAL = ["kind", "keyword", "suggestion", "titles", "confidence"]
+# Rows per word name their title by its hash, so that a long title is not copied for each word.
+_EXAMPLE = "min(title_hash) AS example"
 
 
 def discover_title_keywords(
@@ -42,13 +43,19 @@ def discover_title_keywords(
     titled = ok_rows(history).where("title IS NOT NULL")
     product_titles = materialise(titled.select(*PRODUCT_KEY, "title").distinct())
     titles = materialise(
-        product_titles.groupBy(normalise("title").alias("text")).agg(F.max("title").alias("title"))
+        across_cores(product_titles.select("title").distinct(), "title").withColumns(
+            {"text": normalise("title"), "title_hash": F.xxhash64("title")}
+        )
     )
     sugar = materialise(_sugar_words(title_labels, rules))
     reduced_sugar = sugar.where(F.col("suggestion") != rules.sugar_class.default)
     flavours = _flavour_words(titles, _wording_words(product_titles), rules)
     kinds = [sugar, _size_words(titles), flavours.join(reduced_sugar, "keyword", "anti")]
-    return union_all([kind.select(*PROPOSAL) for kind in kinds])
+    proposals = union_all([kind.select(*PROPOSAL, "example") for kind in kinds])
+    examples = titles.select("title").union(title_labels.select("title")).distinct()
+    return proposals.join(examples, F.expr("example = xxhash64(title)")).selectExpr(
+        *PROPOSAL, "title AS example_title"
+    )
 
 
 def _without_overlaps(proposals: DataFrame, uses: DataFrame, strength: str) -> DataFrame:
@@ -62,7 +69,7 @@ def _without_overlaps(proposals: DataFrame, uses: DataFrame, strength: str) -> D
 def _sugar_words(labels: DataFrame, rules: TitleRules) -> DataFrame:
     uses = (
         labels.where(F.col("checked_class").isin(SUGAR_CLASSES))
-        .withColumnRenamed("label_id", "id")
+        .selectExpr("*", "label_id AS id", "xxhash64(title) AS title_hash")
         .withColumn("rule_class", rules.sugar_class.label(F.lower("title")))
         .withColumn("words", words(normalise("title")))
         .withColumn("keyword", F.explode(phrases("words")))
@@ -72,7 +79,7 @@ def _sugar_words(labels: DataFrame, rules: TitleRules) -> DataFrame:
         f" '{name}' AS suggestion)"
         for name in SUGAR_CLASSES
     )
-    proposals = (
+    proposals = materialise(
         uses.groupBy("keyword")
         .agg(*map(F.expr, ("count(*) AS labelled", f"greatest({corrections}) AS best", _EXAMPLE)))
         .selectExpr("'sugar' AS kind", "*", "best.*", "best.titles / labelled AS confidence")
@@ -84,7 +91,7 @@ def _sugar_words(labels: DataFrame, rules: TitleRules) -> DataFrame:
 
 
 def _size_words(titles: DataFrame) -> DataFrame:
-    """Where another number stands in the title too, that one is taken to be the size."""
+    """A word that hardly ever follows a title's only number states a count, any other a size."""
     unread = F.regexp_replace("text", f"{UNIT_COUNT_PATTERN}|{UNIT_SIZE_PATTERN}", "#")
     after_numbers = F.regexp_extract_all("unread", F.lit(r"[0-9] ?(-?[\p{L}×]+)"), 1)
     return (
@@ -120,10 +127,10 @@ def _wording_words(product_titles: DataFrame) -> DataFrame:
 def _flavour_words(titles: DataFrame, wording: DataFrame, rules: TitleRules) -> DataFrame:
     spans = materialise(
         titles.withColumn("words", words(F.regexp_replace("text", PACK_NOTE_PATTERN, " ")))
-        .selectExpr("title", "words", "posexplode(words) AS (place, before)")
+        .selectExpr("title_hash", "words", "posexplode(words) AS (place, before)")
         .selectExpr("*", f"explode(sequence(1, {MAX_FLAVOUR_WORDS})) AS length")
         .selectExpr(
-            "title",
+            "title_hash",
             "before",
             "array_join(slice(words, place + 2, length), ' ') AS keyword",
             "get(words, place + length + 1) AS after",
@@ -134,7 +141,7 @@ def _flavour_words(titles: DataFrame, wording: DataFrame, rules: TitleRules) ->
     # rules at either end.
     ruled = [*rules.sugar_class.keywords, *rules.variant.keywords, rules.variant.default.lower()]
     ends = F.array(F.substring_index("keyword", " ", 1), F.substring_index("keyword", " ", -1))
-    uses = spans.withColumn("id", F.col("title")).where(
+    uses = spans.withColumn("id", F.col("title_hash")).where(
         ~F.arrays_overlap(ends, F.lit(" ".join(ruled).split()))
         & ~contains_any("keyword", rules.flavours + rules.container.keywords + rules.caffeine_free)
     )

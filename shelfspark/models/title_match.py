@@ -23,14 +23,12 @@ def _profile(title: str) -> Column:
 
 
 def _unmatched(side: str, other: str) -> Column:
-    """The words of one title that the other lacks, even allowing for a slip or swap of letters."""
+    """One title's own words that are not just a slip or swap away from one of the other's."""
     slip = (
         "levenshtein(word, twin, 1) = 1 OR (levenshtein(word, twin, 2) = 2"
         " AND sort_array(split(word, '')) = sort_array(split(twin, '')))"
     )
-    spare = f"array_except({other}.words, {side}.words)"
-    own = f"array_except({side}.words, {other}.words)"
-    return F.expr(f"sort_array(filter({own}, word -> NOT exists({spare}, twin -> {slip})))")
+    return F.expr(f"filter(only_{side}, word -> NOT exists(only_{other}, twin -> {slip}))")
 
 
 def with_differences(pairs: DataFrame) -> DataFrame:
@@ -39,6 +37,8 @@ def with_differences(pairs: DataFrame) -> DataFrame:
     return (
         pairs.withColumns({side: normalise(F.upper(f"title_{side}")) for side in "ab"})
         .withColumns({"a": _profile("a"), "b": _profile("b")})
+        .withColumn("only_a", F.expr("sort_array(array_except(a.words, b.words))"))
+        .withColumn("only_b", F.expr("sort_array(array_except(b.words, a.words))"))
         .withColumns({"only_a": _unmatched("a", "b"), "only_b": _unmatched("b", "a")})
     )
 

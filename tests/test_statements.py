@@ -1,4 +1,6 @@
-"""Every query that SQL can state, against that statement, on tables with odd rows added."""
+"""Every query against its DuckDB statement, on tables with odd rows added and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,15 +17,27 @@ STATEMENTS = {
 } | dict.fromkeys(("append_history", "union_history"), history_sql.GROWN_HISTORY)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, rough_dir, name):
-    assert_matches_sql(QUERIES[name](spark, rough_dir), STATEMENTS[name], rough_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def _check(spark, name: str, data_dir: str) -> None:
+    result = QUERIES[name](spark, data_dir)
     if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
     else:
         assert records(result) == []
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, rough_dir, empty_dir):
+    """Start all selected cases side by side, since jobs this small mostly wait."""
+    folders = {"rough": rough_dir, "empty": empty_dir}
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {(name, key): pool.submit(_check, spark, name, folders[key]) for name, key in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    "name, tables", [(name, "rough") for name in STATEMENTS] + [(name, "empty") for name in QUERIES]
+)
+def test_query_gives_the_stated_result(checks, name, tables):
+    checks[name, tables].result()
