@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfspark.sources.schemas import INPUT_TABLES, require_schema
@@ -67,12 +68,16 @@ def read_catalog(spark: SparkSession, folder: str) -> Catalog:
 
 
 def fan_out(scan: DataFrame) -> DataFrame:
-    """Spread a scan by its first column if it has fewer splits than there are cores.
+    """Spread a scan by its first column if it would leave at least half of the cores idle.
 
-    A large input already has enough splits and is not shuffled.
+    A large input has enough splits and is not shuffled. In a smaller one with large row groups
+    most splits are empty, which takes a look at the row counts to see.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() < cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 < splits <= cores * 2:
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores, scan.columns[0]) if splits <= cores / 2 else scan
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
