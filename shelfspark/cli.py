@@ -15,6 +15,9 @@ from shelfspark.jobs import audit_trail, loads, maintenance
 from shelfspark.jobs.derived import StoredShelf, StoredSpells, StoredTrend
 from shelfspark.jobs.publishing import export_report
 from shelfspark.jobs.refresh import CatchUp, daily_refresh, trial_run
+from shelfspark.models.sugar_class import predict_sugar_class, train_sugar_class
+from shelfspark.models.title_match import predict_title_match, train_title_match
+from shelfspark.models.token_classifier import TokenClassifier
 from shelfspark.operators.dashboard import dashboard_kpis
 from shelfspark.operators.payloads import accepted_records
 from shelfspark.plans.registry import named_queries
@@ -38,6 +41,10 @@ STREAMED_VIEWS = {
     "fetch-health": FetchHealth,
     "detail-price-check": DetailPriceCheck,
 }
+MODELS = {
+    "sugar-class": ("title_labels", train_sugar_class, predict_sugar_class),
+    "title-match": ("match_labels", train_title_match, predict_title_match),
+}
 COMMANDS: dict[str, tuple[Callable, dict]] = {}
 
 
@@ -219,6 +226,25 @@ def _stream(
     _show(job.read())
 
 
+@_command("train", kind=MODELS)
+def _train(spark: SparkSession, kind: str, data: str, model: str) -> bool:
+    """Train a model on all hand-checked labels and save it to a new folder."""
+    table, train, _ = MODELS[kind]
+    trained = train(read_for_parsing(spark, data, table))
+    if trained:
+        trained.save(model)
+    else:
+        print(f"{table} has no checked rows to learn from.", file=sys.stderr)
+    return trained is not None
+
+
+@_command("predict", kind=MODELS)
+def _predict(spark: SparkSession, kind: str, model: str, titles: str, output: str) -> None:
+    """Apply a saved model to Parquet rows with a title, or with a title_a and a title_b."""
+    _, _, predict = MODELS[kind]
+    predict(TokenClassifier.load(model), spark.read.parquet(titles)).write.parquet(output)
+
+
 @_command("query", name=named_queries())
 def _query(spark: SparkSession, name: str, data: str, output: str = "") -> None:
     """Show a ready-made query's first rows, or write all of them to a new Parquet folder."""

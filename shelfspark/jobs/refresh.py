@@ -109,7 +109,9 @@ class CatchUp:
         landed = read_table(self.spark, self.input_dir, "listing_pages").select(*RUN_KEY).distinct()
         new_runs = landed.join(self.ledger.read(), RUN_KEY, "anti")
         if not new_runs.isEmpty():
-            first = max(finished, default=-1) + 1
+            # A ledger that was started afresh must not reuse numbers that the history would skip.
+            used = {*finished, self.history.last_step(self.ledger.path)} - {None}
+            first = max(used, default=-1) + 1
             self.ledger.append(
                 with_position(new_runs, [], ["run_id", "retailer"]).selectExpr(
                     *RUN_KEY,

@@ -159,13 +159,20 @@ def _synonyms(differences: DataFrame, fillers: DataFrame) -> DataFrame:
 
 
 def _rewritten(rows: DataFrame, key: str, rules: DataFrame) -> DataFrame:
-    """Where ``words`` hold all of a rule's ``old`` words, put its ``new`` ones in their place."""
+    """Where ``words`` hold all of a rule's ``old`` words, put its ``new`` ones in their place.
+
+    A rule gives way to one that matches the same words and more, as "free" to "caffeine free".
+    """
+    wider = "size(other.old) > size(rule.old) AND size(array_except(rule.old, other.old)) = 0"
+    widest = f"filter(hits, rule -> NOT exists(hits, other -> {wider}))"
     edits = (
         rows.select(key, "words", F.explode("words").alias("word"))
         .join(rules.withColumn("word", F.get("old", 0)), "word")
         .where("size(array_except(old, words)) = 0")
         .groupBy(key)
-        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("old", "new")))
+        .agg(F.expr("collect_list(struct(old, new)) AS hits"))
+        .withColumn("hits", F.expr(widest))
+        .selectExpr(key, "flatten(hits.old) AS old", "flatten(hits.new) AS new")
     )
     edited = F.expr("sort_array(coalesce(array_union(array_except(words, old), new), words))")
     return rows.join(edits, key, "left").withColumn("words", edited).drop("old", "new")

@@ -9,8 +9,8 @@ from shelfspark.functions.times import iso_text, midnight_epoch
 from shelfspark.operators.promotions import IS_PROMOTED
 from shelfspark.operators.relational import overall, with_position
 from shelfspark.operators.snapshot import current_shelf, shelf_order
-from shelfspark.operators.spread import SIDES, format_order, sugar_tax_spread
-from shelfspark.operators.trend import daily_trend, trend_order
+from shelfspark.operators.spread import SIDES, compared_products, format_order, spread_of
+from shelfspark.operators.trend import trend_order, trend_points
 from shelfspark.sources.report import Report
 from shelfspark.sources.schemas import FORMAT_KEY, PRODUCT_KEY
 
@@ -26,7 +26,8 @@ def as_report(shelf: DataFrame, spread: DataFrame, trend: DataFrame) -> Report:
 
 def build_report(history: DataFrame) -> Report:
     """The report of a whole history."""
-    return as_report(current_shelf(history), sugar_tax_spread(history), daily_trend(history))
+    spread = spread_of(compared_products(history))
+    return as_report(current_shelf(history), spread, trend_points(history))
 
 
 def report_records(report: Report) -> DataFrame:

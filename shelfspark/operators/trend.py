@@ -51,6 +51,11 @@ def trend_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in TREND_KEY]
 
 
+def trend_points(history: DataFrame) -> DataFrame:
+    """The trend of a history, in no particular order."""
+    return trend_means(trend_totals(history)).drop("observations")
+
+
 def daily_trend(history: DataFrame) -> DataFrame:
     """The trend of a history, sorted."""
-    return trend_means(trend_totals(history)).drop("observations").orderBy(*trend_order())
+    return trend_points(history).orderBy(*trend_order())

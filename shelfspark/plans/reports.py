@@ -20,6 +20,10 @@ def _shelf(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.current_shelf(read_history(spark, data_dir))
 
 
+def _trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trend.trend_points(read_history(spark, data_dir))
+
+
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest observation of every product, by sugar class and price per litre."""
     return snapshot.latest_prices(read_history(spark, data_dir))
@@ -123,17 +127,17 @@ def pack_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend as labelled series with their points in date order."""
-    return dashboard.trend_series(daily_trend(spark, data_dir))
+    return dashboard.trend_series(_trend(spark, data_dir))
 
 
 def chart_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether there is enough history for a trend, and the ranges of the charts' axes."""
-    return dashboard.chart_ranges(daily_trend(spark, data_dir), _shelf(spark, data_dir))
+    return dashboard.chart_ranges(_trend(spark, data_dir), _shelf(spark, data_dir))
 
 
 def trend_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of days in the trend, and whether that is enough to draw it."""
-    return dashboard.trend_extent(daily_trend(spark, data_dir)).select("trend_days", "has_trend")
+    return dashboard.trend_extent(_trend(spark, data_dir)).select("trend_days", "has_trend")
 
 
 def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfspark.sources.schemas import INPUT_TABLES
 from shelfspark.sources.stored import Step
 from shelfspark.sources.tables import table_path
+from shelfspark.sources.versions import VersionLog
 
 
 @dataclass(frozen=True)
@@ -36,11 +37,14 @@ class Feed:
 
     def read(self, table: str) -> DataFrame:
         """One input table as a stream with its declared schema."""
+        path = table_path(self.input_dir, table)
+        if VersionLog(self.spark, path).numbers():
+            raise ValueError(f"{path} is a stored table, whose rewrites a stream would count twice")
         # By default Spark skips files that were written a week before the newest one it has seen.
         reader = self.spark.readStream.schema(INPUT_TABLES[table]).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(table_path(self.input_dir, table))
+        return reader.parquet(path)
 
     def start(self, rows: DataFrame, store: Callable[[DataFrame, Step], object]) -> StreamingQuery:
         """Call ``store`` with the new or changed rows of every batch."""

@@ -66,3 +66,15 @@ def test_a_query_is_shown_or_written(spark, tmp_path, run):
     assert "Fizzo" in run("query latest_prices --data")
     run("query history_size --data --output")
     assert tuples(spark.read.parquet(str(tmp_path / "output"))) == [(1,)]
+
+
+def test_a_model_is_trained_and_applied_later(spark, tmp_path, run):
+    checked = {"Fizzo Lite": "diet", "Fizzo": "full", "Fizzo Zero": "zero"}
+    labels = [{"title": title, "checked_class": name} for title, name in checked.items()]
+    write_tables(tmp_path / "data", title_labels=labels * 5)
+    assert "no checked rows" in run("train title-match --data --model", status=1)
+    run("train sugar-class --data --model")
+    spark.createDataFrame([("Pop Lite",)], ["title"]).write.parquet(str(tmp_path / "titles"))
+    run("predict sugar-class --model --titles --output")
+    predicted = spark.read.parquet(str(tmp_path / "output"))
+    assert tuples(predicted) == [("Pop Lite", "full", "diet")]

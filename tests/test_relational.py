@@ -68,3 +68,19 @@ def test_totals_join_back_to_null_keys_too(spark, rows):
 def test_keep_where_treats_null_as_false(spark, rows):
     kept = relational.keep_where(table(spark, rows), "value > 300")
     assert sorted(tuples(kept, "id")) == [(r["id"],) for r in rows if (r["value"] or 0) > 300]
+
+
+def test_a_hot_key_is_split_when_totals_are_joined_back(spark, as_on_a_cluster, settings, capsys):
+    settings(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    left = spark.range(0, 90_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "hash(id)")
+    joined = relational.join_on(left, left.groupBy("key").count(), ["key"])
+    assert len(joined.toArrow()) == 90_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfspark.plans import history_sql, reports_sql
-from shelfspark.sources.stored import Step
+from shelfspark.sources.stored import Step, history_table
 from shelfspark.sources.tables import table_path
 from shelfspark.streaming import outcomes_sql
 from shelfspark.streaming.alerts import DetailPriceCheck, PriceAlerts
@@ -130,3 +130,10 @@ def test_a_watermark_keeps_closed_hours_and_ignores_their_late_pages(spark, tmp_
         land(feed, "listing_pages", [page(number=number) for number in days])
         job.start(feed).awaitTermination()
     assert sorted(tuples(job.read(), "hour_start", "pages")) == [(at(1), 1), (at(9), 2)]
+
+
+def test_a_stored_table_is_refused_as_a_feed(spark, feed):
+    history = history_table(spark, table_path(feed.input_dir, "price_history"))
+    history.append(frame(spark, "price_history"))
+    with pytest.raises(ValueError, match="stored table"):
+        feed.read("price_history")
