@@ -67,9 +67,14 @@ def admit_per_page(
     if large_runs is None:
         seated = _seat_in_one_pass(cards, order)
     else:
-        seated = _seat_in_one_pass(join_on(cards, large_runs, RUN_KEY, "anti"), order).unionByName(
-            _seat_by_claims(join_on(cards, large_runs, RUN_KEY, "semi"), order, cards_per_task)
-        )
+        small, large = (join_on(cards, large_runs, RUN_KEY, how) for how in ("anti", "semi"))
+        # The passes need only the keys of each SKU's first card on a page.
+        card_key = [*SKU_KEY, *order.columns]
+        keys = large.select(*card_key, "cap")
+        keys = first_per_group(keys, [*order.page_key, "sku"], order.within_page)
+        seats = _seat_by_claims(keys, order, cards_per_task)
+        large = large.drop("cap").join(seats, card_key)
+        seated = _seat_in_one_pass(small, order).unionByName(large)
     return seated.where("seat <= cap").drop("seat")
 
 
@@ -101,11 +106,14 @@ def _seat_in_one_pass(cards: DataFrame, order: CardOrder) -> DataFrame:
 
 
 def _seat_by_claims(cards: DataFrame, order: CardOrder, cards_per_task: int) -> DataFrame:
+    """Drop cards that can never be reached, until no page has more claims than seats."""
     place = F.struct(*order.within_page)
     passes = 0
     while True:
         cards = materialise(cards)
         largest_run = cards.groupBy(*RUN_KEY).count().agg(F.max("count")).first()[0]
+        if largest_run <= cards_per_task:
+            return _seat_in_one_pass(cards, order)
         if passes >= ceil(largest_run / cards_per_task):
             return _seat_in_slices(cards, order, cards_per_task)
         earliest = first_per_group(cards, SKU_KEY, order.columns)

@@ -15,6 +15,9 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         # Tiny inputs spend their time compiling, listing and opening files. These shorten that.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",

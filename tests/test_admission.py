@@ -1,11 +1,12 @@
 """Which cards become records, and what a run's output holds."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.operators import admission, records
+from shelfspark.operators import admission, page_cap, records
 from shelfspark.operators.page_cap import ARCHIVE_ORDER, CARDS_PER_TASK, admit_per_page
 from shelfspark.plans import cards as plans
 from shelfspark.sources.tables import Catalog
@@ -81,12 +82,17 @@ def _chained_run() -> list[tuple[int, list]]:
 
 
 @pytest.mark.parametrize(
-    "runs, cards_per_task",
-    [(_random_runs(), CARDS_PER_TASK), (_random_runs(), 25), (_chained_run(), 10)],
-    ids=["one pass", "claims", "slices"],
+    "runs, cards_per_task, needs_slices",
+    [
+        (_random_runs(), CARDS_PER_TASK, False),
+        (_random_runs(), 3, False),
+        (_random_runs() + [(2, ["ABCD" * 100, "CDEF"])], 100, False),
+        (_chained_run(), 10, True),
+    ],
+    ids=["one pass", "claims", "mostly copies", "slices"],
 )
 def test_every_method_of_the_page_cap_is_exact(
-    spark, as_on_a_cluster, settings, runs, cards_per_task
+    spark, as_on_a_cluster, settings, runs, cards_per_task, needs_slices
 ):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows, expected = [], []
@@ -98,7 +104,9 @@ def test_every_method_of_the_page_cap_is_exact(
             for idx, sku in brute_force.within_page_cap(pages, cap)
         ]
     cards = frame(spark, "product_cards", rows).withColumn("cap", F.expr("int(retailer)"))
-    admitted = admit_per_page(cards, ARCHIVE_ORDER, cards_per_task)
+    with patch.object(page_cap, "_seat_in_slices", wraps=page_cap._seat_in_slices) as slices:
+        admitted = admit_per_page(cards, ARCHIVE_ORDER, cards_per_task)
+    assert slices.called == needs_slices
     assert_rows(admitted.select(*expected[0]), expected)
 
 
