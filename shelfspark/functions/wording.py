@@ -44,3 +44,14 @@ def phrases(word_list: str) -> Column:
     following = f"slice({word_list}, 2, size({word_list}))"
     pairs = f"zip_with({word_list}, {following}, (word, next) -> word || ' ' || next)"
     return F.expr(f"array_union({word_list}, array_compact({pairs}))")
+
+
+def typo_stems(word: Column) -> Column:
+    """A word, and the word without each one of its letters.
+
+    Two words that are a slip or a swap of letters apart share a stem. Numbers, and strings too
+    long to be words, have only themselves.
+    """
+    cuts = F.sequence(F.lit(0), F.length(word))
+    stems = F.transform(cuts, lambda cut: F.concat(F.left(word, cut), F.substr(word, cut + 2)))
+    return F.when(word.rlike(r"^\p{L}{1,40}\z"), stems).otherwise(F.array(word))

@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import normalise
-from shelfspark.functions.wording import size_ml, units, words
+from shelfspark.functions.wording import size_ml, typo_stems, units, words
 from shelfspark.models.title_match import with_differences
 from shelfspark.operators.components import connected_components
-from shelfspark.operators.relational import first_per_group, join_on, keep_where
+from shelfspark.operators.relational import (
+    across_cores,
+    first_per_group,
+    join_on,
+    keep_where,
+    with_id,
+)
 from shelfspark.operators.snapshot import ok_rows
 from shelfspark.sources.schemas import PRODUCT_KEY
 from shelfspark.sources.workspace import materialise
@@ -74,33 +80,32 @@ def article_forms(titles: DataFrame, match_labels: DataFrame) -> DataFrame:
     fillers = materialise(_fillers(differences))
     parsed = materialise(
         _respelt(titles).select(
+            "id",
             "title",
             F.array_distinct(words("text")).alias("words"),
             size_ml("text").alias("size_ml"),
             units("text").alias("unit_count"),
         )
     )
-    plain = _rewritten(parsed, "title", fillers)
-    reworded = _rewritten(materialise(plain), "title", _synonyms(differences, fillers))
+    plain = _rewritten(parsed, fillers)
+    reworded = _rewritten(materialise(plain), _synonyms(differences, fillers))
     form = F.when(F.size("words") > 0, F.md5(F.to_json(F.struct("words", "size_ml", "unit_count"))))
     return reworded.select("title", "size_ml", "unit_count", form.alias("article_id"))
 
 
 def _respelt(titles: DataFrame) -> DataFrame:
-    """Add ``text``: the normalised title with its misspellings corrected.
+    """Add an ``id`` and ``text``: the normalised title with its misspellings corrected.
 
-    Two words are at most a slip or swap apart if dropping up to one letter from each makes them
-    equal. Each such stem keeps only its commonest word, so a rare word meets one word per stem.
+    Each stem keeps only its commonest word, so a rare word meets one other word per stem.
     """
     pieces = F.regexp_extract_all(normalise("title"), F.lit(r"\p{L}+|\P{L}+"), 0)
-    titles = materialise(titles.withColumn("pieces", pieces))
-    uses = titles.selectExpr("title", "explode(array_distinct(pieces)) AS word")
-    uses = uses.where(r"word RLIKE r'^\p{L}{3,40}\z'")
-    stem = "left(word, cut) || substr(word, cut + 2)"
+    titles = with_id(across_cores(titles, "title").withColumn("pieces", pieces))
+    uses = titles.selectExpr("id", "explode(array_distinct(pieces)) AS word")
     stems = (
-        uses.groupBy("word")
+        uses.where("length(word) > 2")
+        .groupBy("word")
         .agg(F.count("*").alias("titles"))
-        .selectExpr("*", f"explode(transform(sequence(0, length(word)), cut -> {stem})) AS stem")
+        .withColumn("stem", F.explode(typo_stems(F.col("word"))))
     )
     commonest = stems.groupBy("stem").agg(F.expr("max(struct(titles, word)) AS common"))
     corrections = (
@@ -110,10 +115,10 @@ def _respelt(titles: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(F.expr("max(common).word AS correct"))
     )
-    fixes = join_on(uses, corrections, ["word"]).groupBy("title")
+    fixes = join_on(uses, corrections, ["word"]).groupBy("id")
     fixes = fixes.agg(F.expr("map_from_entries(collect_list(struct(word, correct))) AS fixes"))
     text = "array_join(transform(pieces, p -> coalesce(try_element_at(fixes, p), p)), '') AS text"
-    return titles.join(fixes, "title", "left").selectExpr("title", text)
+    return titles.join(fixes, "id", "left").selectExpr("id", "title", text)
 
 
 def _checked_differences(match_labels: DataFrame) -> DataFrame:
@@ -143,10 +148,10 @@ def _fillers(differences: DataFrame) -> DataFrame:
 
 def _synonyms(differences: DataFrame, fillers: DataFrame) -> DataFrame:
     """Rules that replace each wording by the least of those it is interchangeable with."""
-    sides = differences.selectExpr("*", "posexplode(sides) AS (side, words)")
-    sides = _rewritten(sides.withColumn("key", F.struct("sides", "side")), "key", fillers)
+    sides = differences.selectExpr("*", "explode(sides) AS words")
     swaps = (
-        sides.groupBy("sides", "pairs", "same")
+        _rewritten(with_id(sides), fillers)
+        .groupBy("sides", "pairs", "same")
         .agg(F.expr("sort_array(collect_list(array_join(words, ' '))) AS swap"))
         .where("swap[0] != ''")
     )
@@ -158,21 +163,23 @@ def _synonyms(differences: DataFrame, fillers: DataFrame) -> DataFrame:
     )
 
 
-def _rewritten(rows: DataFrame, key: str, rules: DataFrame) -> DataFrame:
+def _rewritten(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Where ``words`` hold all of a rule's ``old`` words, put its ``new`` ones in their place.
 
     A rule gives way to one that matches the same words and more, as "free" to "caffeine free".
     """
     wider = "size(other.old) > size(rule.old) AND size(array_except(rule.old, other.old)) = 0"
-    widest = f"filter(hits, rule -> NOT exists(hits, other -> {wider}))"
-    edits = (
-        rows.select(key, "words", F.explode("words").alias("word"))
+    candidates = (
+        rows.select("id", F.explode("words").alias("word"))
         .join(rules.withColumn("word", F.get("old", 0)), "word")
-        .where("size(array_except(old, words)) = 0")
-        .groupBy(key)
+        .groupBy("id")
         .agg(F.expr("collect_list(struct(old, new)) AS hits"))
-        .withColumn("hits", F.expr(widest))
-        .selectExpr(key, "flatten(hits.old) AS old", "flatten(hits.new) AS new")
     )
-    edited = F.expr("sort_array(coalesce(array_union(array_except(words, old), new), words))")
-    return rows.join(edits, key, "left").withColumn("words", edited).drop("old", "new")
+    edited = "array_union(array_except(words, flatten(hits.old)), flatten(hits.new))"
+    return (
+        rows.join(candidates, "id", "left")
+        .withColumn("hits", F.expr("filter(hits, rule -> size(array_except(rule.old, words)) = 0)"))
+        .withColumn("hits", F.expr(f"filter(hits, rule -> NOT exists(hits, other -> {wider}))"))
+        .withColumn("words", F.expr(f"sort_array(coalesce({edited}, words))"))
+        .drop("hits")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import normalise
-from shelfspark.functions.wording import size_ml, units, words
+from shelfspark.functions.wording import size_ml, typo_stems, units, words
 from shelfspark.models.token_classifier import TokenClassifier
 
 MIN_TOKEN_SHARE = 0.004
@@ -22,24 +22,29 @@ def _profile(title: str) -> Column:
     )
 
 
-def _unmatched(side: str, other: str) -> Column:
-    """One title's own words that are not just a slip or swap away from one of the other's."""
-    slip = (
-        "levenshtein(word, twin, 1) = 1 OR (levenshtein(word, twin, 2) = 2"
-        " AND sort_array(split(word, '')) = sort_array(split(twin, '')))"
-    )
-    return F.expr(f"filter(only_{side}, word -> NOT exists(only_{other}, twin -> {slip}))")
+def _stems(side: str) -> Column:
+    def entries(word: Column) -> Column:
+        origin = word.alias("word"), F.lit(side).alias("side")
+        return F.transform(typo_stems(word), lambda stem: F.struct(stem.alias("stem"), *origin))
+
+    return F.flatten(F.transform(f"only_{side}", entries))
 
 
 def with_differences(pairs: DataFrame) -> DataFrame:
     """Add the titles' profiles ``a`` and ``b``, and their own words ``only_a`` and ``only_b``."""
+    # Once sorted by stem, a word lies next to its misspelling in the other title.
+    slips = """flatten(zip_with(stems, slice(stems, 2, size(stems)), (x, y) ->
+        if(x.stem = y.stem AND x.side != y.side, array(x.word, y.word), array())))"""
     # Going through upper case makes "ß" and "SS" the same word.
     return (
         pairs.withColumns({side: normalise(F.upper(f"title_{side}")) for side in "ab"})
         .withColumns({"a": _profile("a"), "b": _profile("b")})
         .withColumn("only_a", F.expr("sort_array(array_except(a.words, b.words))"))
         .withColumn("only_b", F.expr("sort_array(array_except(b.words, a.words))"))
-        .withColumns({"only_a": _unmatched("a", "b"), "only_b": _unmatched("b", "a")})
+        .withColumn("stems", F.sort_array(F.concat(_stems("a"), _stems("b"))))
+        .withColumn("slips", F.expr(slips))
+        .withColumns({name: F.array_except(name, "slips") for name in ("only_a", "only_b")})
+        .drop("stems", "slips")
     )
 
 

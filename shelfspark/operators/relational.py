@@ -87,6 +87,11 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def with_id(rows: DataFrame) -> DataFrame:
+    """Add a unique number, ``id``. The rows are materialised, so that no retry can change it."""
+    return materialise(rows.withColumn("id", F.monotonically_increasing_id()))
+
+
 def with_position(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:

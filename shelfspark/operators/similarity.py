@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import title_key
-from shelfspark.operators.relational import across_cores, first_per_group, join_on, keep_where
+from shelfspark.operators.relational import (
+    across_cores,
+    first_per_group,
+    join_on,
+    keep_where,
+    with_id,
+)
 from shelfspark.operators.snapshot import ok_rows
 from shelfspark.sources.workspace import materialise
 
@@ -34,8 +40,7 @@ def similar_titles(history: DataFrame, threshold: float = 0.7, slack: float = 0.
     keys = materialise(named.select("brand", "title").distinct()).select(
         F.lower("brand").alias("brand"), title_key("title").alias("title_key")
     )
-    keys = across_cores(keys, *TITLE_KEY).distinct()
-    keys = materialise(keys.withColumn("id", F.monotonically_increasing_id()))
+    keys = with_id(across_cores(keys, *TITLE_KEY).distinct())
     bar = F.expr(f"if(similarity >= {threshold}, similarity + {slack}, {threshold}) - {_MARGIN}")
     titles = materialise(
         _with_nearest_neighbour(keys.join(_trigrams(keys), "id")).withColumn("bar", bar)

@@ -3,7 +3,9 @@
 import math
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 from statistics import fmean
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ import pytest
 from shelfspark.models import distributions, forecasts, regression
 from shelfspark.models.articles import article_forms, master_catalog
 from shelfspark.models.sugar_class import predict_sugar_class, train_sugar_class
-from shelfspark.models.title_match import predict_title_match, train_title_match
+from shelfspark.models.title_match import predict_title_match, train_title_match, with_differences
 from shelfspark.models.token_classifier import TokenClassifier
 from shelfspark.operators.competition import ITEM_KEY
 from shelfspark.plans import learning, pricing
@@ -200,8 +202,8 @@ def test_a_promotion_forecast_learns_a_rhythm_without_seeing_its_target(spark):
     def probabilities(last_week_text: str | None) -> list[float]:
         texts = ["Deal", None, "Deal", "", "Deal", None, last_week_text]
         rows = [
-            observation(str(product), 1 + 7 * week, clubcard_price_text=text)
-            for product in range(30)
+            observation(str(sku), 1 + 7 * week, clubcard_price_text=text)
+            for sku in range(30)
             for week, text in enumerate(texts)
         ]
         forecast = forecasts.forecast_promotions(frame(spark, "price_history", rows))
@@ -255,6 +257,16 @@ def test_the_match_model_is_accurate_and_symmetric(spark, medium_dir, tmp_path):
     assert_rows(again.select("pair_id", "match_score"), records(scored))
 
 
+def test_slips_are_no_difference_even_at_the_end_of_very_long_titles(spark):
+    fillers = ["".join(2 * c for c in letters) for letters in product(ascii_lowercase, repeat=3)]
+    pair = {
+        "title_a": " ".join(f"{word}é" for word in fillers) + " Chrery Bottle no 7",
+        "title_b": " ".join(f"{word}è" for word in fillers) + " Cherry Botle no 8",
+    }
+    differences = with_differences(frame(spark, "match_labels", [pair]))
+    assert tuples(differences, "only_a", "only_b") == [(["7"], ["8"])]
+
+
 @pytest.mark.parametrize("verdict, score", [(None, 0), (False, 0), (True, 1)])
 def test_the_match_model_copes_with_one_label(spark, verdict, score):
     pairs = frame(spark, "match_labels", [{"title_a": "", "title_b": "?", "same_item": verdict}])
