@@ -2,8 +2,8 @@
 
 The field is trained on tokens labelled by spans. Where only whole documents are labelled,
 `mark_spans` derives the spans: in a toxic document, the words that go with toxic documents far more
-often than chance allows. A document's score is a logistic function of its expected number of toxic
-tokens, the sum of the forward-backward marginals, and of its length.
+often than chance allows. A document's score is a logistic function of its length and of its expected
+numbers of toxic tokens and words, which are sums of the forward-backward marginals.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.arrays import Ragged, offsets_of, ranges, runs, scramble
+from shelfspark.llm.arrays import Ragged, factorise, offsets_of, ranges, runs, scramble
 from shelfspark.llm.chain import Posterior
 from shelfspark.llm.corpus import one_row_per_id, sample_per_label
 from shelfspark.llm.fitting import averaged_fit, descend, sigmoid
@@ -31,21 +31,25 @@ FEATURES = 1 << 21
 PARAMETERS = FEATURES + 5
 BYTES_PER_FIT = 3 << 20
 SHRINKAGE = 0.02
+# A cue is so many times likelier in toxic text, with at least this log-likelihood ratio.
+MIN_CUE_RATIO, MIN_CUE_EVIDENCE = 8, 8
 
 SPANS = "array<struct<start: long, end: long>>"
-TAGGED = f"struct<score: double, n_tokens: long, toxic_tokens: double, spans: {SPANS}>"
+TOTALS = ["n_tokens", "toxic_tokens", "toxic_words"]
+TAGGED = f"score double, n_tokens long, toxic_tokens double, toxic_words double, spans {SPANS}"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The field's `PARAMETERS` weights, and three that turn its marginals into a score."""
+    """The field's `PARAMETERS` weights, and four that turn its marginals into a score."""
 
     weights: np.ndarray
     calibration: np.ndarray
 
     def tag(self, text: Column | str) -> Column:
-        """A struct of ``score``, ``n_tokens``, the expected ``toxic_tokens``, and ``spans``.
+        """A struct of ``score``, ``n_tokens``, ``toxic_tokens``, ``toxic_words`` and ``spans``.
 
+        The two toxic counts are expected values, and a repeated word counts once in the second.
         A span is a run of tokens that are each more likely toxic than not. Its ``start`` and
         ``end`` count characters from 0, the end excluded. Tokens are runs of letters and digits. A
         text without any, or a null one, scores 0. Texts of any length are read whole.
@@ -55,13 +59,15 @@ class ToxicityModel:
     def _tag(self, texts: pa.Array) -> pa.Array:
         tokens = _Tokens(texts)
         marginals = tokens.posterior(tokens.features, self.weights).marginals()[tokens.links]
+        _, word = factorise(tokens.starts.owners * FEATURES + tokens.features[0])
+        once_per_word = marginals / np.bincount(word)[word]
         # Rounding hides the last bits, which depend on where in a batch a text stands.
-        expected, counts = tokens.starts.sums(marginals).round(9), tokens.starts.lengths
-        margins = (_evidence(expected, counts) * self.calibration).sum(axis=1)
-        scores = np.where(counts > 0, sigmoid(margins), 0.0)
+        expected = [tokens.starts.sums(shares).round(9) for shares in (marginals, once_per_word)]
+        totals = [tokens.starts.lengths, *expected]
+        margins = (_evidence(*totals) * self.calibration).sum(axis=1)
+        scores = np.where(totals[0] > 0, sigmoid(margins), 0.0)
         return pa.StructArray.from_arrays(
-            [scores, counts, expected, tokens.spans(marginals >= 0.5)],
-            ["score", "n_tokens", "toxic_tokens", "spans"],
+            [scores, *totals, tokens.spans(marginals >= 0.5)], ["score", *TOTALS, "spans"]
         )
 
 
@@ -80,7 +86,7 @@ def train_toxicity_model(
 
 
 def mark_spans(examples: DataFrame) -> DataFrame:
-    """Add ``spans`` to rows with a ``text`` and a ``toxic`` flag: the cue words of toxic texts."""
+    """Add ``spans`` to rows with a ``doc_id``, ``text`` and ``toxic``: a toxic text's cue words."""
     is_cue = np.zeros(FEATURES, bool)
     is_cue[_cues(examples)] = True
 
@@ -101,13 +107,13 @@ def train_on_spans(examples: DataFrame) -> ToxicityModel:
     if examples.where("size(spans) > 0").isEmpty():
         weights = np.zeros(PARAMETERS, np.float32)
         weights[FEATURES] = -30
-        return ToxicityModel(weights, np.array([-30.0, 0, 0]))
+        return ToxicityModel(weights, np.array([-30.0, 0, 0, 0]))
     weights = averaged_fit(examples, by_id, groups, _fit_field, PARAMETERS)
-    model = ToxicityModel(weights.astype(np.float32), np.zeros(3))
+    model = ToxicityModel(weights.astype(np.float32), np.zeros(4))
     tagged = examples.select("doc_id", "toxic", model.tag("text").alias("tagged"))
-    summaries = tagged.select("doc_id", "toxic", "tagged.toxic_tokens", "tagged.n_tokens")
+    summaries = tagged.select("doc_id", "toxic", *(f"tagged.{name}" for name in TOTALS))
     groups = examples.count() // 100_000 + 1
-    return replace(model, calibration=averaged_fit(summaries, by_id, groups, _fit_score, 3))
+    return replace(model, calibration=averaged_fit(summaries, by_id, groups, _fit_score, 4))
 
 
 class _Tokens:
@@ -166,27 +172,36 @@ def _cues(examples: DataFrame) -> np.ndarray:
     """The features that are many times likelier in toxic texts, by more than chance would give.
 
     The test is on the likelihood of a feature's split between the classes, against a split in
-    proportion to the classes' amounts of text. Equal texts count once.
+    proportion to the classes' amounts of text. Copying must not add evidence, so a word counts once
+    between the same neighbours, and its further uses in one text count less and less.
     """
 
-    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, FEATURES), np.int64)
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch["toxic"].cast(pa.int64()).to_numpy()
             for piece in text_pieces(batch["text"]):
                 tokens = _Tokens(batch["text"][piece])
-                for features in tokens.features:
-                    held = Ragged(features, tokens.starts.offsets).as_sets()
-                    np.add.at(counts.ravel(), toxic[piece][held.owners] * FEATURES + held.values, 1)
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([seen, *counts[:, seen]], names=["feature", "clean", "toxic"])
-
+                words = tokens.chained(tokens.features[0])
+                context = (np.roll(words, 1) * FEATURES + words) * FEATURES + np.roll(words, -1)
+                texts = batch[piece].select(["doc_id", "toxic"]).take(tokens.starts.owners)
+                columns = [*texts.columns, context[tokens.links], *tokens.features]
+                yield pa.record_batch(columns, names=["doc_id", "toxic", "context", *kinds])
+
+    kinds = [f"kind_{kind}" for kind in range(1 + len(STEMS))]
+    schema = ", ".join(["doc_id long, toxic boolean, context long", *(f"{k} long" for k in kinds)])
+    weight = (100 * (1 + F.log("count"))).cast("long")
     counts = materialise(
-        across_cores(examples.select("text", "toxic").dropna(), "text")
-        .distinct()
-        .mapInArrow(holders, "feature long, clean long, toxic long")
+        examples.select("doc_id", "toxic", "text")
+        .mapInArrow(uses, schema)
+        .groupBy("toxic", "context", *kinds)
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", "toxic", F.explode(F.array(*kinds)).alias("feature"))
+        .groupBy("feature", "toxic", "doc_id")
+        .count()
         .groupBy("feature")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .agg(
+            (F.sum(F.when(F.col("toxic"), 0).otherwise(weight)) / 100).alias("clean"),
+            (F.sum(F.when(F.col("toxic"), weight).otherwise(0)) / 100).alias("toxic"),
+        )
     )
     clean, toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not clean or not toxic:
@@ -196,8 +211,8 @@ def _cues(examples: DataFrame) -> np.ndarray:
         F.col(name) * (F.log(F.greatest(name, F.lit(1)) / held) - log(total / (clean + toxic)))
         for name, total in (("clean", clean), ("toxic", toxic))
     )
-    cues = counts.where((F.col("toxic") / toxic >= 8 * F.col("clean") / clean) & (evidence >= 8))
-    return cues.toArrow()["feature"].to_numpy()
+    is_likelier = F.col("toxic") / toxic >= MIN_CUE_RATIO * F.col("clean") / clean
+    return counts.where(is_likelier & (evidence >= MIN_CUE_EVIDENCE)).toArrow()["feature"].to_numpy()
 
 
 def _fit_field(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -225,17 +240,16 @@ def _fit_field(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return weights, say
 
 
-def _evidence(toxic_tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-    length = np.log1p(n_tokens / 100)
-    return np.column_stack([np.ones(len(n_tokens)), np.log1p(toxic_tokens), length])
+def _evidence(n_tokens: np.ndarray, *expected: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(n_tokens)), *np.log1p([n_tokens / 100, *expected])])
 
 
 def _fit_score(summaries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     summaries = summaries.drop_null().sort_by("doc_id")
-    evidence = _evidence(summaries["toxic_tokens"].to_numpy(), summaries["n_tokens"].to_numpy())
+    evidence = _evidence(*(summaries[name].to_numpy() for name in TOTALS))
     toxic = summaries["toxic"].to_numpy()
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         return (sigmoid(evidence @ weights) - toxic) @ evidence + SHRINKAGE * weights
 
-    return descend(gradient, np.zeros(3), steps=400, rate=0.2), np.full(3, len(toxic))
+    return descend(gradient, np.zeros(4), steps=400, rate=0.2), np.full(4, len(toxic))

@@ -9,7 +9,7 @@ import pytest
 
 from shelfspark.llm import queries
 from shelfspark.llm.chain import Posterior
-from shelfspark.llm.toxicity import SPANS, train_on_spans, train_toxicity_model
+from shelfspark.llm.toxicity import SPANS, mark_spans, train_on_spans, train_toxicity_model
 from tests.comparing import records
 from tests.llm.building import BLANK_TEXTS, documents, prose, stored
 
@@ -72,6 +72,15 @@ def test_odd_texts(spark, model):
     assert tagged(spark, model, []) == []
 
 
+def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_offend(spark):
+    shared = f"{prose(1, 20)} harmless {prose(2, 20)}"
+    rows = [(n, f"{insulting(n)} {shared}", True) for n in range(40)]
+    rows += [(n, prose(n, 100), False) for n in range(40, 160)]
+    marked = mark_spans(spark.createDataFrame(rows, "doc_id long, text string, toxic boolean"))
+    found = [row["text"][s["start"] : s["end"]] for row in records(marked) for s in row["spans"]]
+    assert set(" ".join(found).split()) == set(INSULTS)
+
+
 def test_labelled_spans_teach_that_a_word_offends_only_in_company(spark):
     rows = []
     for number in range(100):
