@@ -100,8 +100,11 @@ def keep_known_languages(
     """With all their columns, the rows whose text some language covers to at least ``min_score``.
 
     The default keeps texts that mix two or three of the languages. Each row is judged by its own
-    text, whatever its id, and texts that are null or have no letter go.
+    text, whatever its id, and texts that are null or have no letter go. If no language was learnt
+    there is nothing to judge by, and all other texts stay.
     """
+    if not filters.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     found = filters.identify(docs["text"])
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 

@@ -48,7 +48,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data_dir):
 def test_every_stage_takes_no_rows_and_odd_rows(spark, data_dir, name, stage):
     assert records(stage(spark, documents(spark, []), data_dir)) == []
     odd = documents(spark, [(None, None), (None, None), (1, ""), (1, ""), (2, "ba ko")])
-    kept = {"language_id": 0, "near_duplicates": 2, "decontamination": 5, "sharding": 5}
+    kept = {"language_id": 1, "near_duplicates": 2, "decontamination": 5, "sharding": 5}
     found = stage(spark, odd, data_dir)
     if name == "mixing":
         assert found.where("doc_id = 2").count() == 2
