@@ -6,7 +6,7 @@ given, further ones included, and no rows give no rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.llm.corpus import held_out, staged
+from shelfspark.llm.corpus import staged
 from shelfspark.llm.decontamination import decontaminate
 from shelfspark.llm.jaccard import drop_near_duplicates
 from shelfspark.llm.language import keep_known_languages, train_language_filters
@@ -19,9 +19,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop the rows whose text is null, has no letter, or is in none of the corpus's languages.
 
     The languages are learnt from the rows that name one. A row that names none is judged like any
-    other, and if no row names one, all go.
+    other, and if no row names one, every text with a letter stays.
     """
-    return keep_known_languages(docs, train_language_filters(docs.where(~held_out())))
+    return keep_known_languages(docs, train_language_filters(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
