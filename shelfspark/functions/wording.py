@@ -47,11 +47,29 @@ def phrases(word_list: str) -> Column:
 
 
 def typo_stems(word: Column) -> Column:
-    """A word, and the word without each one of its letters.
+    """Hashes of a word, and of the word without each one of its letters.
 
-    Two words that are a slip or a swap of letters apart share a stem. Numbers, and strings too
-    long to be words, have only themselves.
+    Two words that are a slip or a swap of letters apart share a stem. A number has only itself.
+    The hash is a sum over trigrams. Leaving a letter out changes only those around it, so the work
+    is linear in the word's length.
     """
-    cuts = F.sequence(F.lit(0), F.length(word))
-    stems = F.transform(cuts, lambda cut: F.concat(F.left(word, cut), F.substr(word, cut + 2)))
-    return F.when(word.rlike(r"^\p{L}{1,40}\z"), stems).otherwise(F.array(word))
+
+    def stems(letters: Column) -> Column:
+        def trigram(first: Column, *steps: int) -> Column:
+            return F.shiftright(F.xxhash64(*(letters[first + step] for step in steps)), 24)
+
+        def without_letter(at: Column) -> Column:
+            lost = trigram(at, 0, 1, 2) + trigram(at, 1, 2, 3) + trigram(at, 2, 3, 4)
+            return trigram(at, 0, 1, 3) + trigram(at, 1, 3, 4) - lost
+
+        places = F.when(word.rlike(r"^\p{L}++\z"), F.sequence(F.lit(0), F.size(letters) - 5))
+        changes = F.array_append(F.coalesce(F.transform(places, without_letter), F.array()), 0)
+        return F.aggregate(
+            F.sequence(F.lit(0), F.size(letters) - 3),
+            F.lit(0).cast("long"),
+            lambda whole, at: whole + trigram(at, 0, 1, 2),
+            lambda whole: F.transform(changes, lambda change: whole + change),
+        )
+
+    padded = F.split(F.concat(F.lit("  "), word, F.lit("  ")), "")
+    return F.transform(F.array(padded), stems)[0]

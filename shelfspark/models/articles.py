@@ -3,7 +3,8 @@
 Each title is brought into a canonical form, and products with the same form are one article, so
 no two products are ever compared. The form is reached in four steps:
 
-1. Misspelt words are corrected to the common word that they are one slip away from.
+1. Misspelt words are corrected to the much commoner word that they are one slip away from, unless
+   a brand or the checked pairs show them to be words of their own.
 2. Sizes and unit counts are read, in whatever unit and wording they come.
 3. Filler words are dropped: those that checked pairs show to make no difference.
 4. Wordings that checked pairs show to mean the same are replaced by one of them.
@@ -16,23 +17,19 @@ from shelfspark.functions.text import normalise
 from shelfspark.functions.wording import size_ml, typo_stems, units, words
 from shelfspark.models.title_match import with_differences
 from shelfspark.operators.components import connected_components
-from shelfspark.operators.relational import (
-    across_cores,
-    first_per_group,
-    join_on,
-    keep_where,
-    with_id,
-)
+from shelfspark.operators.relational import across_cores, first_per_group, join_on, with_id
 from shelfspark.operators.snapshot import ok_rows
 from shelfspark.sources.schemas import PRODUCT_KEY
 from shelfspark.sources.workspace import materialise
 
-# A word is a misspelling if at most this many titles use it, and its neighbour is so much commoner.
-MAX_TYPO_TITLES = 2
+# A word is a misspelling if its neighbour is so many times commoner. Replacing a letter often gives
+# another real word, so it takes more than dropping, doubling or swapping letters does.
 MIN_TYPO_RATIO = 5
+MIN_REPLACEMENT_RATIO = 10
 # A difference is harmless if so many checked pairs have it, and this share of them are one item.
 MIN_PAIRS = 2
 MIN_SAME_SHARE = 0.8
+SAME_PACK = "a.size_ml <=> b.size_ml AND a.units = b.units"
 
 
 def master_catalog(history: DataFrame, match_labels: DataFrame) -> DataFrame:
@@ -44,7 +41,8 @@ def master_catalog(history: DataFrame, match_labels: DataFrame) -> DataFrame:
     last_used = ok_rows(history).groupBy(*PRODUCT_KEY, "title").agg(F.max("scraped_at").alias("at"))
     newest = first_per_group(last_used, PRODUCT_KEY, [F.isnull("title"), F.desc("at"), "title"])
     products = materialise(newest.drop("at"))
-    forms = article_forms(products.select("title").dropna().distinct(), match_labels)
+    titles = products.select("title").dropna().distinct()
+    forms = article_forms(titles, match_labels, ok_rows(history).select("brand").distinct())
     own_id = F.md5(F.to_json(F.array(*PRODUCT_KEY)))
     members = materialise(
         join_on(products, forms, ["title"], "left").withColumn(
@@ -74,12 +72,18 @@ def master_catalog(history: DataFrame, match_labels: DataFrame) -> DataFrame:
     )
 
 
-def article_forms(titles: DataFrame, match_labels: DataFrame) -> DataFrame:
+def article_forms(
+    titles: DataFrame, match_labels: DataFrame, brands: DataFrame | None = None
+) -> DataFrame:
     """Add ``size_ml``, ``unit_count`` and the ``article_id`` of its form to each distinct title."""
-    differences = _checked_differences(match_labels)
+    checked = materialise(with_differences(match_labels.where("same_item IS NOT NULL")))
+    real_words = _real_words(checked)
+    if brands is not None:
+        real_words = real_words.union(brands.select(F.explode(words(normalise("brand")))))
+    differences = _checked_differences(checked)
     fillers = materialise(_fillers(differences))
     parsed = materialise(
-        _respelt(titles).select(
+        _respelt(titles, real_words).select(
             "id",
             "title",
             F.array_distinct(words("text")).alias("words"),
@@ -93,7 +97,22 @@ def article_forms(titles: DataFrame, match_labels: DataFrame) -> DataFrame:
     return reworded.select("title", "size_ml", "unit_count", form.alias("article_id"))
 
 
-def _respelt(titles: DataFrame) -> DataFrame:
+def _real_words(checked: DataFrame) -> DataFrame:
+    """The words that checked pairs show to be real more often than to be misspelt.
+
+    A word is real where both titles use it, or where only it and its like set two items apart. It
+    is misspelt where its like stands for it in the same item.
+    """
+    only_slips = f"{SAME_PACK} AND size(only_a) + size(only_b) = 0"
+    shared = checked.selectExpr("explode(array_intersect(a.words, b.words)) AS word", "1 AS vote")
+    contrasted = checked.selectExpr(
+        "explode(array_distinct(slips))", f"if(same_item, -1, int({only_slips}))"
+    )
+    votes = shared.union(contrasted).groupBy("word").agg(F.sum("vote").alias("votes"))
+    return votes.where("votes > 0").select("word")
+
+
+def _respelt(titles: DataFrame, real_words: DataFrame) -> DataFrame:
     """Add an ``id`` and ``text``: the normalised title with its misspellings corrected.
 
     Each stem keeps only its commonest word, so a rare word meets one other word per stem.
@@ -101,19 +120,27 @@ def _respelt(titles: DataFrame) -> DataFrame:
     pieces = F.regexp_extract_all(normalise("title"), F.lit(r"\p{L}+|\P{L}+"), 0)
     titles = with_id(across_cores(titles, "title").withColumn("pieces", pieces))
     uses = titles.selectExpr("id", "explode(array_distinct(pieces)) AS word")
-    stems = (
-        uses.where("length(word) > 2")
-        .groupBy("word")
-        .agg(F.count("*").alias("titles"))
-        .withColumn("stem", F.explode(typo_stems(F.col("word"))))
-    )
-    commonest = stems.groupBy("stem").agg(F.expr("max(struct(titles, word)) AS common"))
+    counted = uses.where("length(word) > 2").groupBy("word").agg(F.count("*").alias("titles"))
+    # A stem names its word by a hash, so that a long word is not copied once per letter.
+    counted = materialise(counted.withColumn("key", F.xxhash64("word")))
+    spelling = "length(word) AS length, xxhash64(sort_array(split(word, ''))) AS letters"
+
+    def stems(rows: DataFrame) -> DataFrame:
+        described = rows.selectExpr("word", f"struct(titles, key, {spelling}) AS own")
+        return described.select("own", F.explode(typo_stems(F.col("word"))).alias("stem"))
+
+    commonest = stems(counted).groupBy("stem").agg(F.max("own").alias("common"))
+    replaces_letter = "own.length = common.length AND own.letters != common.letters"
+    ratio = f"if({replaces_letter}, {MIN_REPLACEMENT_RATIO}, {MIN_TYPO_RATIO})"
     corrections = (
-        stems.where(f"titles <= {MAX_TYPO_TITLES}")
+        stems(counted.join(real_words, "word", "anti"))
         .join(commonest, "stem")
-        .where(f"common.titles >= {MIN_TYPO_RATIO} * titles")
-        .groupBy("word")
-        .agg(F.expr("max(common).word AS correct"))
+        .where(f"common.titles >= {ratio} * own.titles")
+        .groupBy("own.key")
+        .agg(F.expr("max(common).key AS correct_key"))
+        .join(counted, "key")
+        .join(counted.selectExpr("key AS correct_key", "word AS correct"), "correct_key")
+        .select("word", "correct")
     )
     fixes = join_on(uses, corrections, ["word"]).groupBy("id")
     fixes = fixes.agg(F.expr("map_from_entries(collect_list(struct(word, correct))) AS fixes"))
@@ -121,11 +148,10 @@ def _respelt(titles: DataFrame) -> DataFrame:
     return titles.join(fixes, "id", "left").selectExpr("id", "title", text)
 
 
-def _checked_differences(match_labels: DataFrame) -> DataFrame:
+def _checked_differences(checked: DataFrame) -> DataFrame:
     """Each difference in words among checked pairs of one size and count, with its verdicts."""
-    checked = with_differences(match_labels.where("same_item IS NOT NULL"))
     return materialise(
-        keep_where(checked, "a.size_ml <=> b.size_ml AND a.units = b.units")
+        checked.where(SAME_PACK)
         .groupBy(F.expr("sort_array(array(only_a, only_b)) AS sides"))
         .agg(F.count("*").alias("pairs"), F.count_if("same_item").alias("same"))
     )

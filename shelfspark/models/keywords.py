@@ -2,12 +2,15 @@
 
 Each kind of word is found by its own evidence, and none by a dictionary:
 
-* A sugar word marks titles whose checked class is consistent and is not the rule's.
+* A sugar word marks titles whose checked class is consistent and is not the rule's. It is listed
+  as a misspelling if it is a slip away from a better word, and as an exception if it merely holds
+  a keyword, as "delight" does.
 * A size word follows a number that the rules read neither as a size nor as a count.
-* A flavour word stands where the known flavours do, and stays when a product is reworded.
+* A flavour name stands where the known flavours do or at a title's end, hardly ever beside a known
+  flavour, and stays when a product is reworded.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import contains_any, normalise
@@ -18,9 +21,15 @@ from shelfspark.functions.titles import (
     UNIT_SIZE_PATTERN,
     TitleRules,
 )
-from shelfspark.functions.wording import phrases, words
+from shelfspark.functions.wording import phrases, typo_stems, words
 from shelfspark.models.sugar_class import SUGAR_CLASSES
-from shelfspark.operators.relational import across_cores, first_per_group, join_on, union_all
+from shelfspark.operators.relational import (
+    across_cores,
+    first_per_group,
+    join_on,
+    overall,
+    union_all,
+)
 from shelfspark.operators.snapshot import ok_rows
 from shelfspark.sources.schemas import PRODUCT_KEY
 from shelfspark.sources.workspace import materialise
@@ -28,7 +37,8 @@ from shelfspark.sources.workspace import materialise
 MIN_TITLES = 3
 MIN_SUGAR_CONFIDENCE = 0.8
 MIN_FLAVOUR_CONFIDENCE = 0.5
-MAX_FLAVOUR_WORDS = 3
+# A word is no flavour if its titles have a known one at more than this part of the usual rate.
+MIN_COMPANION_RATE = 0.25
 # A word is mere wording if this share of the retitled products that use it have a title without it.
 MIN_WORDING_SHARE = 0.2
 PROPOSAL = ["kind", "keyword", "suggestion", "titles", "confidence"]
@@ -48,9 +58,10 @@ def discover_title_keywords(
         )
     )
     sugar = materialise(_sugar_words(title_labels, rules))
-    reduced_sugar = sugar.where(F.col("suggestion") != rules.sugar_class.default)
-    flavours = _flavour_words(titles, _wording_words(product_titles), rules)
-    kinds = [sugar, _size_words(titles), flavours.join(reduced_sugar, "keyword", "anti")]
+    names = sugar.where("kind = 'sugar'").select("keyword").union(titled.select("brand")).distinct()
+    name_words = names.select(F.explode(words(normalise("keyword"))))
+    explained = _wording_words(product_titles).union(name_words)
+    kinds = [sugar, _size_words(titles), _flavour_names(titles, explained, rules)]
     proposals = union_all([kind.select(*PROPOSAL, "example") for kind in kinds])
     examples = titles.select("title").union(title_labels.select("title")).distinct()
     return proposals.join(examples, F.expr("example = xxhash64(title)")).selectExpr(
@@ -66,46 +77,94 @@ def _without_overlaps(proposals: DataFrame, uses: DataFrame, strength: str) -> D
     return proposals.join(winners, "keyword", "semi")
 
 
-def _sugar_words(labels: DataFrame, rules: TitleRules) -> DataFrame:
-    uses = (
+def _checked_titles(labels: DataFrame, rules: TitleRules) -> DataFrame:
+    """Each labelled title once, and the class that most of its labels give if not the rule's."""
+    votes = (
         labels.where(F.col("checked_class").isin(SUGAR_CLASSES))
-        .selectExpr("*", "label_id AS id", "xxhash64(title) AS title_hash")
-        .withColumn("rule_class", rules.sugar_class.label(F.lower("title")))
-        .withColumn("words", words(normalise("title")))
-        .withColumn("keyword", F.explode(phrases("words")))
+        .groupBy(normalise("title").alias("text"), "checked_class")
+        .agg(F.count("*").alias("votes"), F.min(F.xxhash64("title")).alias("title_hash"))
+        .withColumn("is_ruled", F.col("checked_class") == rules.sugar_class.label("text"))
     )
-    corrections = ", ".join(
-        f"struct(count_if(checked_class = '{name}' AND rule_class != '{name}') AS titles,"
-        f" '{name}' AS suggestion)"
-        for name in SUGAR_CLASSES
+    order = [F.desc("votes"), F.desc("is_ruled"), "checked_class"]
+    return first_per_group(votes, ["text"], order).select(
+        "title_hash",
+        words("text").alias("words"),
+        F.expr("if(is_ruled, NULL, checked_class) AS suggestion"),
     )
+
+
+def _sugar_words(labels: DataFrame, rules: TitleRules) -> DataFrame:
+    """The phrases whose titles are corrected to one class, too regularly for wrong labels.
+
+    With so many phrases to try, the odds against chance must exceed the number of titles.
+    """
+    titles = materialise(_checked_titles(labels, rules))
+    total = titles.count()
+    uses = titles.withColumns({"id": F.col("title_hash"), "keyword": F.explode(phrases("words"))})
+    corrected = uses.where("suggestion IS NOT NULL")
+    elsewhere = f"((count - titles + 1) / ({total} - labelled + 2))"
+    evidence = f"""titles * ln(confidence / {elsewhere})
+        + coalesce((labelled - titles) * ln((1 - confidence) / (1 - {elsewhere})), 0)"""
     proposals = materialise(
-        uses.groupBy("keyword")
-        .agg(*map(F.expr, ("count(*) AS labelled", f"greatest({corrections}) AS best", _EXAMPLE)))
-        .selectExpr("'sugar' AS kind", "*", "best.*", "best.titles / labelled AS confidence")
+        corrected.groupBy("keyword", "suggestion")
+        .agg(F.count("*").alias("titles"), F.expr(_EXAMPLE))
+        .join(uses.groupBy("keyword").agg(F.count("*").alias("labelled")), "keyword")
+        .join(titles.groupBy("suggestion").count(), "suggestion")
+        .withColumn("confidence", F.expr("titles / labelled"))
         .where(f"titles >= {MIN_TITLES} AND confidence >= {MIN_SUGAR_CONFIDENCE}")
+        .where(f"confidence > {elsewhere} AND {evidence} >= ln({total})")
     )
+    # Only a keyword inside another word can make the rule wrong about a title of the default class.
+    is_default = F.col("suggestion") == rules.sugar_class.default
+    hides_keyword = contains_any("keyword", rules.sugar_class.keywords)
+    proposals = proposals.where(~is_default | hides_keyword)
     # A pair of words makes a safer rule than one of them that is hardly more common.
     strength = "titles * if(contains(keyword, ' '), 1.1, 1)"
-    return _without_overlaps(proposals, uses.where("checked_class != rule_class"), strength)
+    proposals = materialise(_without_overlaps(proposals, corrected, strength))
+    kind = F.when(is_default, "exception").when(F.col("is_misspelt"), "misspelling")
+    return proposals.join(_misspelt(proposals, rules), "keyword", "left").withColumn(
+        "kind", kind.otherwise("sugar")
+    )
+
+
+def _misspelt(proposals: DataFrame, rules: TitleRules) -> DataFrame:
+    """The proposals with a word that is a slip away from a rule's or a far commoner one's."""
+    ruled = F.explode(F.lit(" ".join(rules.sugar_class.keywords).split())).alias("word")
+    ruled = proposals.sparkSession.range(1).select(ruled, F.lit(float("inf")).alias("titles"))
+    stems = (
+        proposals.select("keyword", "titles", F.explode(F.split("keyword", " ")).alias("word"))
+        .unionByName(ruled, allowMissingColumns=True)
+        .withColumn("stem", F.explode(typo_stems(F.col("word"))))
+    )
+    best = stems.groupBy("stem").agg(F.expr("max(struct(titles, word)) AS best"))
+    slips = stems.join(best, "stem").where("word != best.word AND best.titles >= 5 * titles")
+    return slips.selectExpr("keyword", "true AS is_misspelt").distinct()
 
 
 def _size_words(titles: DataFrame) -> DataFrame:
-    """A word that hardly ever follows a title's only number states a count, any other a size."""
+    """A word that hardly ever follows a title's only number states a count, any other a size.
+
+    The confidence is the share of its titles in which the rules read no count, or no size.
+    """
     unread = F.regexp_replace("text", f"{UNIT_COUNT_PATTERN}|{UNIT_SIZE_PATTERN}", "#")
     after_numbers = F.regexp_extract_all("unread", F.lit(r"[0-9] ?(-?[\p{L}×]+)"), 1)
+    shares = {
+        "alone": F.regexp_count("unread", F.lit("#|[0-9][0-9.,]*")) == 1,
+        "uncounted": ~F.col("text").rlike(UNIT_COUNT_PATTERN),
+        "unsized": ~F.col("text").rlike(UNIT_SIZE_PATTERN),
+    }
     return (
         titles.withColumn("unread", unread)
+        .withColumns({name: test.cast("int") for name, test in shares.items()})
         .withColumn("keyword", F.explode(F.array_distinct(after_numbers)))
-        .withColumn("is_alone", F.regexp_count("unread", F.lit("#|[0-9][0-9.,]*")) == 1)
         .groupBy("keyword")
-        .agg(*map(F.expr, ("count(*) AS titles", "avg(int(is_alone)) AS alone", _EXAMPLE)))
+        .agg(F.count("*").alias("titles"), F.expr(_EXAMPLE), *(F.avg(n).alias(n) for n in shares))
         .where(f"titles >= {MIN_TITLES}")
         .selectExpr(
             "'size' AS kind",
             "*",
             "if(alone < 0.1, 'unit count', 'unit size') AS suggestion",
-            "titles / (titles + 1) AS confidence",
+            "if(alone < 0.1, uncounted, unsized) AS confidence",
         )
     )
 
@@ -121,44 +180,72 @@ def _wording_words(product_titles: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(F.expr("avg(int(count < all_titles)) AS passing"))
         .where(f"passing >= {MIN_WORDING_SHARE}")
+        .select("word")
     )
 
 
-def _flavour_words(titles: DataFrame, wording: DataFrame, rules: TitleRules) -> DataFrame:
-    spans = materialise(
-        titles.withColumn("words", words(F.regexp_replace("text", PACK_NOTE_PATTERN, " ")))
-        .selectExpr("title_hash", "words", "posexplode(words) AS (place, before)")
-        .selectExpr("*", f"explode(sequence(1, {MAX_FLAVOUR_WORDS})) AS length")
-        .selectExpr(
-            "title_hash",
-            "before",
-            "array_join(slice(words, place + 2, length), ' ') AS keyword",
-            "get(words, place + length + 1) AS after",
+def _word_roles(uses: DataFrame, explained: DataFrame, rules: TitleRules) -> DataFrame:
+    """Per word: is it ``known``, is it ``ruled``, and its ``role`` beside known flavours."""
+    usual_rate = overall(uses.where("place = 0"), F.avg("has_flavour"))
+    keywords = [*rules.sugar_class.keywords, *rules.variant.keywords, *rules.caffeine_free]
+    is_ruled = F.col("word").isin(*" ".join(keywords).split(), rules.variant.default.lower())
+    is_ruled |= contains_any("word", rules.flavours + rules.container.keywords)
+    return (
+        uses.groupBy("word")
+        .agg(
+            F.avg("has_flavour").alias("rate"),
+            F.bool_or(F.col("next").isin(*rules.flavours)).alias("leads"),
+            F.bool_or(F.col("previous").isin(*rules.flavours)).alias("follows"),
         )
-        .where("after IS NOT NULL")
+        .withColumn("companion", F.col("rate") > MIN_COMPANION_RATE * usual_rate)
+        .join(explained.selectExpr("word", "true AS explained").distinct(), "word", "left")
+        .withColumn("ruled", is_ruled)
+        .withColumn("known", F.expr("companion OR explained IS NOT NULL OR ruled"))
+        .select("word", "known", "ruled", F.struct("companion", "leads", "follows").alias("role"))
     )
-    # A span is new unless it holds a flavour, container or caffeine keyword, or a word of the sugar
-    # rules at either end.
-    ruled = [*rules.sugar_class.keywords, *rules.variant.keywords, rules.variant.default.lower()]
-    ends = F.array(F.substring_index("keyword", " ", 1), F.substring_index("keyword", " ", -1))
-    uses = spans.withColumn("id", F.col("title_hash")).where(
-        ~F.arrays_overlap(ends, F.lit(" ".join(ruled).split()))
-        & ~contains_any("keyword", rules.flavours + rules.container.keywords + rules.caffeine_free)
+
+
+def _flavour_names(titles: DataFrame, explained: DataFrame, rules: TitleRules) -> DataFrame:
+    """A candidate is a whole run of unknown words, of any length and anywhere in a title."""
+    has_flavour = F.arrays_overlap("words", F.lit(list(rules.flavours)))
+    uses = materialise(
+        titles.withColumn("words", words(F.regexp_replace("text", PACK_NOTE_PATTERN, " ")))
+        .withColumn("has_flavour", has_flavour.cast("int"))
+        .selectExpr("title_hash", "has_flavour", "words", "posexplode(words) AS (place, word)")
+        .selectExpr("*", "get(words, place - 1) AS previous", "get(words, place + 1) AS next")
+        .drop("words")
     )
-    placed, known = uses, spans.where(F.col("keyword").isin(*rules.flavours))
-    for side in ("before", "after"):
-        neighbours = known.selectExpr(side, f"true AS usual_{side}").distinct()
-        placed = join_on(placed, neighbours, [side], "left")
-    proposals = materialise(
-        placed.groupBy("keyword")
+    in_title = Window.partitionBy("title_hash").orderBy("place")
+    is_placed = """CASE WHEN before IS NULL THEN after.companion WHEN after IS NULL
+        THEN before.companion ELSE before.leads AND after.follows END"""
+    # A keyword between two unknown words belongs to their name, as in "Sub-Zero Mint".
+    enclosed = ~F.lag("known", 1, True).over(in_title) & ~F.lead("known", 1, True).over(in_title)
+    runs = materialise(
+        join_on(uses, _word_roles(uses, explained, rules), ["word"])
+        .withColumn("known", F.col("known") & ~(F.col("ruled") & enclosed))
+        .withColumns(
+            {
+                "run": F.count_if("known").over(in_title),
+                "before": F.lag("role").over(in_title),
+                "after": F.lead("role").over(in_title),
+            }
+        )
+        .where("NOT known")
+        .groupBy("title_hash", "run")
+        .agg(
+            F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY place) AS keyword"),
+            F.min_by("before", "place").alias("before"),
+            F.max_by("after", "place").alias("after"),
+        )
+        .selectExpr("title_hash", "keyword", f"{is_placed} AS is_placed")
+    )
+    return (
+        runs.groupBy("keyword")
         .agg(
-            F.expr("count_if(usual_before AND usual_after) AS titles"),
-            F.expr("count_if(usual_before AND usual_after) / count(*) AS confidence"),
+            F.expr("count_if(is_placed) AS titles"),
+            F.expr("count_if(is_placed) / count(*) AS confidence"),
             F.expr(_EXAMPLE),
         )
         .where(f"titles >= {MIN_TITLES} AND confidence >= {MIN_FLAVOUR_CONFIDENCE}")
         .selectExpr("'flavour' AS kind", "'flavoured' AS suggestion", "*")
     )
-    passing = proposals.withColumn("word", F.explode(F.split("keyword", " "))).join(wording, "word")
-    lasting = proposals.join(passing.select("keyword"), "keyword", "anti")
-    return _without_overlaps(lasting, uses, "length(keyword)")

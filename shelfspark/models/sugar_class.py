@@ -12,14 +12,17 @@ from shelfspark.functions.wording import phrases, words
 from shelfspark.models.token_classifier import TokenClassifier
 
 SUGAR_CLASSES = ["full", "zero", "diet"]
-MIN_PHRASE_SHARE = 0.002
+# A word counts so many times as much as a pair, so that it is learnt apart from its neighbours.
+WORD_EMPHASIS = 3
 
 
 def _with_tokens(titles: DataFrame) -> DataFrame:
+    emphasis = F.flatten(F.array_repeat(F.array_distinct("tokens"), WORD_EMPHASIS - 1))
+    rule = F.array_repeat(F.expr("'rule:' || rule_class"), WORD_EMPHASIS)
     return (
         titles.withColumn("rule_class", DEFAULT_RULES.sugar_class.label(F.lower("title")))
         .withColumn("tokens", words(normalise("title")))
-        .withColumn("tokens", F.array_append(phrases("tokens"), F.expr("'rule:' || rule_class")))
+        .withColumn("tokens", F.concat(phrases("tokens"), emphasis, rule))
     )
 
 
@@ -27,7 +30,7 @@ def train_sugar_class(labels: DataFrame) -> TokenClassifier | None:
     """A model of ``checked_class`` given ``title``, or None if no row has a known class."""
     checked = _with_tokens(labels.where(F.col("checked_class").isin(SUGAR_CLASSES)))
     label = F.array_position(F.lit(SUGAR_CLASSES), F.col("checked_class")) - 1
-    return TokenClassifier.fit(checked.withColumn("label", label), MIN_PHRASE_SHARE)
+    return TokenClassifier.fit(checked.withColumn("label", label))
 
 
 def predict_sugar_class(model: TokenClassifier | None, titles: DataFrame) -> DataFrame:

@@ -11,8 +11,6 @@ from shelfspark.functions.text import normalise
 from shelfspark.functions.wording import size_ml, typo_stems, units, words
 from shelfspark.models.token_classifier import TokenClassifier
 
-MIN_TOKEN_SHARE = 0.004
-
 
 def _profile(title: str) -> Column:
     return F.struct(
@@ -31,7 +29,10 @@ def _stems(side: str) -> Column:
 
 
 def with_differences(pairs: DataFrame) -> DataFrame:
-    """Add the titles' profiles ``a`` and ``b``, and their own words ``only_a`` and ``only_b``."""
+    """Add the titles' profiles ``a`` and ``b``, and their own words ``only_a`` and ``only_b``.
+
+    Words that look like misspellings of each other are not among those, but in ``slips``.
+    """
     # Once sorted by stem, a word lies next to its misspelling in the other title.
     slips = """flatten(zip_with(stems, slice(stems, 2, size(stems)), (x, y) ->
         if(x.stem = y.stem AND x.side != y.side, array(x.word, y.word), array())))"""
@@ -44,7 +45,7 @@ def with_differences(pairs: DataFrame) -> DataFrame:
         .withColumn("stems", F.sort_array(F.concat(_stems("a"), _stems("b"))))
         .withColumn("slips", F.expr(slips))
         .withColumns({name: F.array_except(name, "slips") for name in ("only_a", "only_b")})
-        .drop("stems", "slips")
+        .drop("stems")
     )
 
 
@@ -63,8 +64,7 @@ def _with_tokens(pairs: DataFrame) -> DataFrame:
 def train_title_match(labels: DataFrame) -> TokenClassifier | None:
     """A model of ``same_item`` given the two titles, or None without a checked pair."""
     checked = _with_tokens(labels.where("same_item IS NOT NULL"))
-    examples = checked.withColumn("label", F.expr("int(same_item)"))
-    return TokenClassifier.fit(examples, MIN_TOKEN_SHARE)
+    return TokenClassifier.fit(checked.withColumn("label", F.expr("int(same_item)")))
 
 
 def predict_title_match(model: TokenClassifier | None, pairs: DataFrame) -> DataFrame:

@@ -5,23 +5,20 @@ from math import ceil
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.sources.workspace import materialise
 
-VOCABULARY_SIZE = 2_000
+SLOTS = 1 << 20
 EXAMPLES_PER_TASK = 200_000
-# Stands in for every token that is too rare to get a weight of its own.
-RARE = "<rare>"
 
 
-def _pool_rare_tokens(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    known = F.split(F.lit("\n".join(vocabulary)), "\n")
-    pooled = F.transform("tokens", lambda t: F.when(F.array_contains(known, t), t).otherwise(RARE))
-    return rows.withColumn("tokens", F.sort_array(pooled))
+def _with_slots(rows: DataFrame) -> DataFrame:
+    slots = f"sort_array(transform(tokens, token -> string(pmod(xxhash64(token), {SLOTS}))))"
+    return rows.withColumn("slots", F.expr(slots))
 
 
 @dataclass(frozen=True)
@@ -31,34 +28,31 @@ class TokenClassifier:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, min_share: float) -> "TokenClassifier | None":
+    def fit(cls, examples: DataFrame) -> "TokenClassifier | None":
         """Learn from ``tokens`` and a ``label`` counted from 0. Without examples, return None.
 
-        A token gets a weight if it occurs in ``min_share`` of the examples, and in at least three.
+        Tokens are hashed into slots, and every slot in use gets a weight, however rare it is.
+        The penalty is half L1, which credits the token that decides and not those around it.
         Equal examples are merged into one weighted row, so the optimiser's passes stay short.
         """
-        examples = materialise(examples.select("tokens", "label"))
-        total = examples.count()
-        if total == 0:
+        merged = materialise(_with_slots(examples).groupBy("slots", "label").count())
+        total = merged.agg(F.sum("count")).first()[0]
+        if not total:
             return None
-        frequent = (
-            examples.select(F.explode("tokens").alias("token"))
-            .groupBy("token")
-            .count()
-            .where(F.col("count") >= max(3, min_share * total))
-            .orderBy(F.desc("count"), "token")
-            .take(VOCABULARY_SIZE)
-        )
-        vocabulary = [row.token for row in frequent] + [RARE]
-        vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-        merged = _pool_rare_tokens(examples, vocabulary).groupBy("tokens", "label").count()
+        counting = CountVectorizer(vocabSize=SLOTS, inputCol="slots", outputCol="features")
+        counter = counting.fit(merged)
         # A layout that depends only on the examples keeps the order of summation repeatable.
-        merged = merged.repartition(ceil(total / EXAMPLES_PER_TASK), "tokens")
-        merged = materialise(vectoriser.transform(merged.sortWithinPartitions("tokens", "label")))
+        merged = merged.repartition(ceil(total / EXAMPLES_PER_TASK), "slots")
+        merged = materialise(counter.transform(merged.sortWithinPartitions("slots", "label")))
         regression = LogisticRegression(
-            weightCol="count", regParam=0.3 / total, standardization=False, maxIter=60, tol=1e-5
+            weightCol="count",
+            regParam=1 / total,
+            elasticNetParam=0.5,
+            standardization=False,
+            maxIter=60,
+            tol=1e-5,
         )
-        return cls(PipelineModel([vectoriser, regression.fit(merged)]))
+        return cls(PipelineModel([counter, regression.fit(merged)]))
 
     @classmethod
     def load(cls, path: str) -> "TokenClassifier":
@@ -71,7 +65,6 @@ class TokenClassifier:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array by label, to six decimals so that refits agree."""
-        vocabulary = self.pipeline.stages[0].vocabulary
-        scored = self.pipeline.transform(_pool_rare_tokens(rows, vocabulary))
         rounded = F.transform(vector_to_array(F.col("probability")), lambda p: F.round(p, 6))
+        scored = self.pipeline.transform(_with_slots(rows))
         return scored.select(*rows.columns, rounded.alias("probabilities"))

@@ -12,6 +12,7 @@ import pytest
 
 from shelfspark.models import distributions, forecasts, regression
 from shelfspark.models.articles import article_forms, master_catalog
+from shelfspark.models.keywords import discover_title_keywords
 from shelfspark.models.sugar_class import predict_sugar_class, train_sugar_class
 from shelfspark.models.title_match import predict_title_match, train_title_match, with_differences
 from shelfspark.models.token_classifier import TokenClassifier
@@ -230,6 +231,21 @@ def test_the_sugar_model_beats_the_rule_and_survives_saving(spark, medium_dir, t
     assert tuples(predicted, "predicted_class") == [("zero",), ("zero",), ("diet",), ("full",)]
 
 
+@pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
+def test_rare_wordings_are_learnt_beside_any_number_of_other_labels(spark, tables, request):
+    wordings = {"Nullo": "zero", "Leggera": "diet", "Zerotto": "full"}
+    taught = [
+        {"title": f"Fizzo Cola {word} Can {size} Pack (330 ml)", "checked_class": name}
+        for word, name in wordings.items()
+        for size in range(25)
+    ]
+    others = read_table(spark, request.getfixturevalue(tables), "title_labels")
+    model = train_sugar_class(others.unionByName(frame(spark, "title_labels", taught)))
+    titles = frame(spark, "title_labels", [{"title": f"Pop Tonic {w} Bottle"} for w in wordings])
+    predicted = tuples(predict_sugar_class(model, titles), "predicted_class")
+    assert predicted == [(name,) for name in wordings.values()]
+
+
 @pytest.mark.parametrize("checked", [[], [None], ["diet"], ["full", "full"], ["full", "diet"]])
 def test_the_sugar_model_copes_with_hardly_any_labels(spark, checked):
     labels = frame(spark, "title_labels", [{"title": "Fizzo", "checked_class": c} for c in checked])
@@ -309,6 +325,71 @@ def test_the_master_catalog_sees_through_units_typos_and_learnt_wordings(spark):
         assert (row["article_products"], row["article_retailers"]) == (len(cans), 1)
 
 
+def articles_of(spark, titles: list[str], checked=(), brand: str = "Fizzo") -> list[str]:
+    rows = [observation(f"{n:04}", title=title, brand=brand) for n, title in enumerate(titles)]
+    labels = [dict(zip(("title_a", "title_b", "same_item"), pair)) for pair in checked]
+    history = frame(spark, "price_history", rows)
+    catalog = master_catalog(history, frame(spark, "match_labels", labels))
+    return [article for _, article in sorted(tuples(catalog, "product_id", "article_id"))]
+
+
+def test_a_typo_is_corrected_however_often_it_occurs_and_however_long_the_word(spark):
+    long, huge = (ascii_lowercase * 2)[:41], ascii_lowercase[::-1] * 300
+    typos = [("Lemonade", "Lemonadde", 2), ("Ginger", "Gigner", 3), ("Tonic", "Tonik", 50)]
+    typos += [(long, long[:20] + long[21:], 2)]
+    right = [f"Fizzo {word} Can ({size} ml)" for word, _, _ in typos for size in range(1, 601)]
+    right += [f"Fizzo {huge} Can ({size} ml)" for size in range(1, 6)]
+    wrong = {
+        f"Fizzo {typo} Can ({size} ml)": f"Fizzo {word} Can ({size} ml)"
+        for word, typo, titles in [*typos, (huge, huge[1:], 1)]
+        for size in range(1, titles + 1)
+    }
+    article = dict(zip([*right, *wrong], articles_of(spark, [*right, *wrong])))
+    assert all(article[misspelt] == article[meant] for misspelt, meant in wrong.items())
+    assert len(set(article.values())) == len(right)
+
+
+@pytest.mark.parametrize(
+    "evidence",
+    [{"checked": [("Pop Lime Can", "Pop Lite Can", False)]}, {"brand": "Lime"}],
+    ids=["checked", "brand"],
+)
+def test_a_real_word_is_not_respelt(spark, evidence):
+    titles = ["Fizzo Lime Can (1 ml)", *(f"Fizzo Lite Can ({size} ml)" for size in range(1, 50))]
+    assert len(set(articles_of(spark, titles, **evidence))) == len(titles)
+
+
+def test_a_flavour_is_found_at_either_end_of_a_title_and_at_any_length(spark):
+    names = ["Fizzo Cola Cherry Can", "Fizzo Cola Can", "Fizzo Cola Mango", "Yuzu Fizzo Cola Can"]
+    names += ["Fizzo Cola Wild Blue Forest Berry Can"]
+    rows = [
+        observation(f"{name}{size}", title=f"{name} ({size} ml)")
+        for name in names
+        for size in (250, 330, 500)
+    ]
+    history = frame(spark, "price_history", rows)
+    found = discover_title_keywords(history, frame(spark, "title_labels"))
+    flavours = ["mango", "wild blue forest berry", "yuzu"]
+    assert sorted(tuples(found, "kind", "keyword")) == [("flavour", name) for name in flavours]
+
+
+def test_few_proposals_are_wrong_and_repeated_labels_change_none(spark, large_dir):
+    history, labels = (read_table(spark, large_dir, n) for n in ("price_history", "title_labels"))
+    proposals = records(discover_title_keywords(history, labels))
+    right = {("sugar", word, "zero") for word in ("sugar free", "sokeriton", "sem açúcar")}
+    right |= {("sugar", "lite", "diet"), ("sugar", "low calorie", "diet")}
+    right |= {("flavour", name, "flavoured") for name in ("peach delight", "sub zero mint")}
+    found = {
+        (row["kind"], row["keyword"], row["suggestion"])
+        for row in proposals
+        if row["kind"] in ("sugar", "flavour")
+    }
+    assert found >= right and len(found - right) <= 2
+    assert any(row["kind"] == "misspelling" for row in proposals)
+    doubled = labels.union(labels)
+    assert_rows(discover_title_keywords(history, doubled.union(doubled)), proposals)
+
+
 def test_keyword_discovery_finds_what_the_rules_miss(spark, medium_dir):
     proposals = learning.discover_title_keywords(spark, medium_dir)
     found = set(tuples(proposals, "kind", "keyword", "suggestion"))
