@@ -1,9 +1,13 @@
 """Find each title's closest other wording within its brand, by the Jaccard index of trigrams.
 
-Titles are never compared all with all. Each is first compared with its two neighbours in a sort
-order that puts near copies side by side. That sets the similarity which another title would have
-to reach, and a prefix-filter join (Xiao, Wang, Lin and Yu, 2008) finds every title that does: with
-trigrams ordered from rare to common, two titles that alike must share one of their first few.
+Titles are never compared all with all. They are sorted several times by their smallest trigram
+hashes, which puts two titles side by side the more often the more alike they are (Bawa, Condie and
+Ganesan, 2005), and each is compared with its neighbours. That is a fixed number of comparisons per
+title, however many a brand has.
+
+For a guarantee, a prefix-filter join (Xiao, Wang, Lin and Yu, 2008) can then look for a title that
+beats the neighbours: with trigrams ordered from rare to common, two titles that alike must share
+one of their first few. Its pairs grow faster than a brand's titles.
 
 The joins ask for a sort-merge, since Spark's size estimates overlook how trigrams multiply rows.
 """
@@ -23,6 +27,8 @@ from shelfspark.operators.snapshot import ok_rows
 from shelfspark.sources.workspace import materialise
 
 TITLE_KEY = ["brand", "title_key"]
+SORT_ORDERS = 24
+_TRIGRAMS = "array_distinct(regexp_extract_all(title_key, '(?=(...)).', 1))"
 # A title's trigrams are also hashed into this many 64-bit words. Two titles differ in at least as
 # many trigrams as these differ in bits, which rules out most candidates inside the join.
 FINGERPRINT_WORDS = 4
@@ -31,20 +37,24 @@ _FINGERPRINT = [f"bits_{word}" for word in range(FINGERPRINT_WORDS)]
 _MARGIN = 1e-9
 
 
-def similar_titles(history: DataFrame, threshold: float = 0.7, slack: float = 0.04) -> DataFrame:
-    """A match for every title key that has one of at least ``threshold`` within its brand.
+def similar_titles(
+    history: DataFrame, threshold: float = 0.7, slack: float | None = None
+) -> DataFrame:
+    """Each title key's closest match within its brand, if one of at least ``threshold`` is found.
 
-    The match's similarity is at most ``slack`` below that of the best. With 0, it is the best.
+    Similarities are exact, but a few keys may miss their best match. Given a ``slack``, every key
+    that has a match gets one that is at most so far below its best.
     """
     named = ok_rows(history).where("brand != 'Unknown' AND title IS NOT NULL")
     keys = materialise(named.select("brand", "title").distinct()).select(
         F.lower("brand").alias("brand"), title_key("title").alias("title_key")
     )
-    keys = with_id(across_cores(keys, *TITLE_KEY).distinct())
+    keys = with_id(across_cores(keys, *TITLE_KEY).distinct().where("length(title_key) >= 3"))
+    nearest = _nearest_neighbours(keys)
+    if slack is None:
+        return nearest.where(f"similarity >= {threshold}").drop("id")
     bar = F.expr(f"if(similarity >= {threshold}, similarity + {slack}, {threshold}) - {_MARGIN}")
-    titles = materialise(
-        _with_nearest_neighbour(keys.join(_trigrams(keys), "id")).withColumn("bar", bar)
-    )
+    titles = materialise(nearest.join(_trigrams(keys), "id").withColumn("bar", bar))
     others = titles.selectExpr("id AS other_id", "title_key AS match_key", "grams AS other_grams")
     contenders = (
         _candidates(titles, threshold)
@@ -67,7 +77,7 @@ def _trigrams(keys: DataFrame) -> DataFrame:
 
     A trigram is hashed together with its brand, so titles of different brands never meet.
     """
-    trigrams = "explode(array_distinct(regexp_extract_all(title_key, '(?=(...)).', 1))) AS gram"
+    trigrams = f"explode({_TRIGRAMS}) AS gram"
     grams = keys.selectExpr("*", trigrams).selectExpr("id", "xxhash64(brand, gram) AS gram")
     uses = grams.groupBy("gram").agg(F.count("*").alias("uses"))
     bit = f"pmod(gram, {64 * FINGERPRINT_WORDS})"
@@ -86,18 +96,31 @@ def _trigrams(keys: DataFrame) -> DataFrame:
     )
 
 
-def _with_nearest_neighbour(titles: DataFrame) -> DataFrame:
-    alike = Window.partitionBy(F.get("grams", 0)).orderBy("grams", "title_key")
+def _nearest_neighbours(keys: DataFrame) -> DataFrame:
+    """Add the ``match_key`` and ``similarity`` of each key's best neighbour in any sort order.
+
+    The orders are range-partitioned, so a crowd of near copies spreads over many tasks.
+    """
+    hashes = F.expr("sort_array(transform(trigrams, gram -> xxhash64(turn, gram)))")
+    sliced = materialise(
+        keys.withColumn("trigrams", F.expr(_TRIGRAMS))
+        .withColumn("turn", F.explode(F.lit(list(range(SORT_ORDERS)))))
+        .select(*keys.columns, "turn", hashes.alias("grams"))
+        .orderBy("turn", "brand", "grams", "title_key")
+        .withColumn("slice", F.spark_partition_id())
+    )
+    alike = Window.partitionBy("slice", "turn", "brand").orderBy("grams", "title_key")
     itself = F.struct("title_key", "grams")
     scored = ", ".join(
         f"struct({_jaccard('grams', f'{side}.grams')} AS similarity, {side}.title_key AS match_key)"
         for side in ("before", "after")
     )
     return (
-        titles.withColumn("before", F.lag(itself).over(alike))
+        sliced.withColumn("before", F.lag(itself).over(alike))
         .withColumn("after", F.lead(itself).over(alike))
-        .withColumn("nearest", F.expr(f"greatest({scored})"))
-        .select(*titles.columns, "nearest.*")
+        .groupBy(*keys.columns)
+        .agg(F.expr(f"max(greatest({scored})) AS nearest"))
+        .select(*keys.columns, "nearest.match_key", "nearest.similarity")
     )
 
 

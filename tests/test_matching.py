@@ -73,7 +73,20 @@ def test_similarity_of_short_repetitive_and_nearly_equal_titles(spark, as_on_a_c
     rows = [observation(title=t, brand=chance.choice(["Fizzo", "FIZZO"])) for t in [*titles, None]]
     for brand in ("Unknown", "unknown", None):
         rows += [observation(title=title, brand=brand) for title in titles[-2:]]
-    assert_close_matches(similar_titles(frame(spark, "price_history", rows)), rows, 0.04)
+    found = similar_titles(frame(spark, "price_history", rows), slack=0.04)
+    assert_close_matches(found, rows, 0.04)
+
+
+@pytest.mark.parametrize("brand", [{}, {"brand": "Hot"}], ids=["own brands", "one hot brand"])
+def test_neighbours_alone_find_nearly_all_best_matches(spark, medium_dir, as_on_a_cluster, brand):
+    titled = {(row["brand"], row["title"]) for row in read_rows(medium_dir, "price_history")}
+    history = [observation(brand=own, title=title) | brand for own, title in titled]
+    similarities = brute_force.title_similarities(history)
+    best = {key: max(others.values(), default=0) for key, others in similarities.items()}
+    found = tuples(similar_titles(frame(spark, "price_history", history)))
+    assert all(0.7 <= row[3] == similarities[row[:2]][row[2]] for row in found)
+    close = {row[:2] for row in found if row[3] >= best[row[:2]] - 0.04}
+    assert len(close) >= 0.99 * sum(similarity >= 0.7 for similarity in best.values())
 
 
 def test_term_cover_of_the_archive(spark, medium_dir):
