@@ -6,10 +6,11 @@ batches. It only locates elements. Reading prices, sizes and dates is left to na
 
 import re
 import sys
-from bisect import bisect_right
-from collections.abc import Callable
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,6 +32,17 @@ BRAND_MARKER = "ProductCardAQABrand"
 PROMOTION_MARKER = "promotionBadge-"
 OFFER_PATH = "/promotions/"
 
+# How a product page writes its price, its price per litre, its deposit and a portion's heading.
+_AMOUNT = r"[€£]([0-9]+\.[0-9]{2})"
+SHELF_PRICE_PATTERN = _AMOUNT
+UNIT_PRICE_PATTERN = rf"(?i){_AMOUNT}/litre"
+DEPOSIT_PATTERN = rf"(?i)\+ (?:{_AMOUNT}|([0-9]+)c) deposit"
+PORTION_PATTERN = r"(?i)per 0*([0-9]{1,9}) ?ml"
+
+# Turns a search page's markup into its cards, each a tuple of these fields.
+CardParser = Callable[[str], list[tuple]]
+CARD = "card_pos: int, sku: string, raw_text: string, brand: string, promo: string, url: string"
+
 VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
 
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+"""
@@ -48,6 +60,8 @@ _MARKUP = re.compile(
 )
 _NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+|/\Z)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_BLANKS = re.compile(f"[{WHITE_SPACE}]+")
+_SUGARS = re.compile("(?=sugars)", re.ASCII | re.IGNORECASE)
 _LONG_ENTITY = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
@@ -86,7 +100,7 @@ class _Page:
     def __init__(self, html: str, read_tag: Callable[[str | None], _Tag]):
         pieces = _MARKUP.split(html)
         self.tags = list(map(read_tag, pieces[1::2]))
-        self._texts = pieces[2::2]
+        self.texts = pieces[2::2]
         # An unclosed element ends with its parent or the page. A stray end tag ends nothing.
         self.ends = ends = [len(self.tags)] * len(self.tags)
         unclosed: list[tuple[str, int]] = []
@@ -116,14 +130,49 @@ class _Page:
 
     def text(self, element: int) -> str:
         """The element's text, stripped as a whole."""
-        return "".join(map(_decoded, self._texts[element : self.ends[element]])).strip(WHITE_SPACE)
+        return "".join(map(_decoded, self.texts[element : self.ends[element]])).strip(WHITE_SPACE)
 
     def tight_text(self, element: int) -> str:
         """The element's text nodes, stripped one by one and joined without a separator."""
-        nodes = self._texts[element : self.ends[element]]
+        nodes = self.texts[element : self.ends[element]]
         return "".join([_decoded(node).strip(WHITE_SPACE) for node in nodes])
 
 
+class _Text:
+    """A page's text in one string, of which each element's stripped text is a span.
+
+    An unclosed element holds all that follows it, so copying each one's text would be quadratic.
+    """
+
+    def __init__(self, page: _Page):
+        nodes = list(map(_decoded, page.texts))
+        self.whole, self._ends = "".join(nodes), page.ends
+        self._offsets = list(accumulate(map(len, nodes), initial=0))
+        self._blanks = [edge for blank in _BLANKS.finditer(self.whole) for edge in blank.span()]
+
+    def span(self, element: int) -> tuple[int, int]:
+        start, end = self._offsets[element], self._offsets[self._ends[element]]
+        if (edge := bisect_right(self._blanks, start)) % 2:
+            start = self._blanks[edge]
+        if (edge := bisect_left(self._blanks, end)) % 2:
+            end = self._blanks[edge - 1]
+        return start, max(start, end)
+
+    def of(self, element: int) -> str:
+        return self.whole[slice(*self.span(element))]
+
+    def matches(
+        self, elements: Iterable[int], pattern: str, entirely: bool = True
+    ) -> Iterator[re.Match | None]:
+        """For each element, the pattern's match on its whole text or on the start of it."""
+        compiled = re.compile(pattern, re.ASCII)
+        match_at = cache(lambda start: compiled.match(self.whole, start))
+        for start, end in map(self.span, elements):
+            found = match_at(start)
+            fits = found and (found.end() == end if entirely else found.end() <= end)
+            yield found if fits else None
+
+
 def _cards(page: _Page) -> list[tuple]:
     cards, titles, brands, badges, links = [], [], [], [], []
     for at, (name, attributes, _, _) in enumerate(page.tags):
@@ -156,8 +205,8 @@ def _cards(page: _Page) -> list[tuple]:
     return [fields(position, card) for position, card in enumerate(cards)]
 
 
-def _table_rows(page: _Page) -> list[tuple[int, list[str]]]:
-    """Each table row in document order, as the number of its own table and its cells' texts."""
+def _table_rows(page: _Page) -> list[tuple[int, list[int]]]:
+    """Each table row in document order, as its own table and its cells."""
     rows, tables, current_row = [], [], {}
     for at in page.named("table", "tr", "td", "th"):
         while tables and page.ends[tables[-1]] <= at:
@@ -168,13 +217,44 @@ def _table_rows(page: _Page) -> list[tuple[int, list[str]]]:
             current_row[tables[-1]] = cells = []
             rows.append((tables[-1], cells))
         elif tables and tables[-1] in current_row:
-            current_row[tables[-1]].append(page.text(at))
+            current_row[tables[-1]].append(at)
     return rows
 
 
+def _sugar_cells(page: _Page, text: _Text) -> tuple:
+    """The sugar row's text per 100 ml, the first other portion in ml, and its text."""
+    mentions = [found.start() for found in _SUGARS.finditer(text.whole)]
+
+    def names_sugars(cell: int) -> bool:
+        start, end = text.span(cell)
+        return bisect_left(mentions, start) < bisect_right(mentions, end - len("sugars"))
+
+    rows = _table_rows(page)
+    table, cells = next((row for row in rows if row[1] and names_sugars(row[1][0])), (None, []))
+    headings = next((row for own_table, row in rows if own_table == table), [])
+    portions = [found and int(found[1]) for found in text.matches(headings, PORTION_PATTERN)]
+    serving = next((ml for ml in portions if ml not in (None, 100)), None)
+
+    def under(ml: int | None) -> str | None:
+        stated = ml is not None and ml in portions[: len(cells)]
+        return text.of(cells[portions.index(ml)]) if stated else None
+
+    return under(100), serving, under(serving)
+
+
 def _product_blocks(page: _Page) -> tuple:
-    heading = next(map(page.text, page.named("h1")), None)
-    return heading, list(map(page.text, page.named("p"))), _table_rows(page)
+    text, paragraphs = _Text(page), page.named("p")
+
+    def first(pattern: str, entirely: bool = True) -> str | None:
+        return next((m[0] for m in text.matches(paragraphs, pattern, entirely) if m), None)
+
+    return (
+        next(map(text.of, page.named("h1")), None),
+        first(SHELF_PRICE_PATTERN),
+        first(UNIT_PRICE_PATTERN),
+        first(DEPOSIT_PATTERN, entirely=False),
+        *_sugar_cells(page, text),
+    )
 
 
 def _offer_links(page: _Page) -> list[str]:
@@ -186,24 +266,52 @@ def _read_pages(html: ColumnOrName, reader: Callable[[_Page], object], result: s
     arrow_type = to_arrow_type(result_type)
 
     def read_markup(pages: pa.Array) -> pa.Array:
-        # Pages come from templates, so most tags of a batch have been read before.
-        read_tag = cache(_read_tag)
-        return pa.array([reader(_Page(page.as_py() or "", read_tag)) for page in pages], arrow_type)
+        read = _reading(reader)
+        return pa.array([read(page.as_py() or "") for page in pages], arrow_type)
 
-    return F.arrow_udf(read_markup, result_type)(html)
+    return F.arrow_udf(read_markup, result_type)(F.make_valid_utf8(html))
+
+
+def _reading(reader: Callable[[_Page], object]) -> Callable[[str], object]:
+    # Pages come from templates, so most tags of a batch have been read before.
+    read_tag = cache(_read_tag)
+    return lambda html: reader(_Page(html, read_tag))
+
+
+def parse_cards(html: str) -> list[tuple]:
+    """The built-in `CardParser`, for a custom one to build on."""
+    return _cards(_Page(html, _read_tag))
+
+
+def page_cards(html: ColumnOrName, parser: CardParser | None = None) -> Column:
+    """A search page's ``cards`` in document order, nested ones included.
 
+    If the parser raises on a page, that page has no cards and the error's class as ``parse_error``.
+    """
+    result_type = DataType.fromDDL(f"struct<cards: array<struct<{CARD}>>, parse_error: string>")
+    arrow_type = to_arrow_type(result_type)
+
+    def read_markup(pages: pa.Array) -> pa.Array:
+        parse = parser or _reading(_cards)
 
-def page_cards(html: ColumnOrName) -> Column:
-    """A search page's product cards in document order, nested ones included."""
-    card = "card_pos: int, sku: string, raw_text: string, brand: string, promo: string, url: string"
-    return _read_pages(html, _cards, f"array<struct<{card}>>")
+        def outcome(page: pa.Scalar) -> tuple:
+            try:
+                return list(parse(page.as_py())) if page.is_valid else [], None
+            except Exception as error:
+                return [], type(error).__name__
+
+        return pa.array(map(outcome, pages), arrow_type)
+
+    return F.arrow_udf(read_markup, result_type)(html)
 
 
 def product_blocks(html: ColumnOrName) -> Column:
-    """The texts of a product page's main heading, paragraphs and table rows."""
-    row = "struct<table_no: int, cells: array<string>>"
-    blocks = f"struct<heading: string, paragraphs: array<string>, table_rows: array<{row}>>"
-    return _read_pages(html, _product_blocks, blocks)
+    """The texts of a product page that state its title, prices, deposit and sugar content."""
+    blocks = (
+        "title: string, shelf_price: string, unit_price: string, deposit: string,"
+        " sugar_per_100ml: string, serving_ml: int, sugar_per_serving: string"
+    )
+    return _read_pages(html, _product_blocks, f"struct<{blocks}>")
 
 
 def offer_links(html: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from shelfspark.operators.page_cap import ARCHIVE_ORDER, CardOrder, admit_per_pa
 from shelfspark.operators.relational import first_per_group, join_on, keep_where, with_position
 from shelfspark.sources.schemas import RUN_KEY
 from shelfspark.sources.tables import Catalog
+from shelfspark.sources.workspace import materialise
 
 # The cap of a retailer that the catalog does not list.
 DEFAULT_CAP = 60
@@ -55,7 +56,10 @@ def _with_cap(cards: DataFrame, retailers: DataFrame) -> DataFrame:
 def cap_per_page(
     eligible: DataFrame, retailers: DataFrame, order: CardOrder = ARCHIVE_ORDER
 ) -> DataFrame:
-    """The cards admitted when each page may add at most the retailer's cap of new SKUs."""
+    """The cards admitted when each page may add at most the retailer's cap of new SKUs.
+
+    The cards are read several times, so materialise them first if they are costly.
+    """
     return admit_per_page(_with_cap(eligible, retailers), order).drop("cap")
 
 
@@ -84,7 +88,7 @@ def admission_funnel(
         F.expr("count(DISTINCT if(brand_allowed AND base_price IS NOT NULL, sku, NULL)) AS skus"),
     )
     eligible = eligible_cards(cards, catalog.allowed_brands).select(*RUN_KEY, "sku", *order.columns)
-    admitted = cap_per_page(eligible, catalog.retailers, order)
+    admitted = cap_per_page(materialise(eligible), catalog.retailers, order)
     admitted = admitted.groupBy(*RUN_KEY).agg(F.expr("count(*) AS admitted"))
     return (
         tallies.join(admitted, RUN_KEY, "left")

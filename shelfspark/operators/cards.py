@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions import titles
-from shelfspark.functions.markup import page_cards
+from shelfspark.functions.markup import CardParser, page_cards
 from shelfspark.functions.money import round_binary
 from shelfspark.functions.titles import DEFAULT_RULES, TitleRules
 
@@ -12,14 +12,18 @@ GOOD_PAGE = "(http_status <=> 200 AND fetch_error IS NULL)"
 PAGE_COLUMNS = ["page_id", "retailer", "run_id", "query_idx", "page_url", "scraped_at"]
 
 
-def extract_cards(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
+def extract_cards(
+    pages: DataFrame, keep_empty_pages: bool = False, parser: CardParser | None = None
+) -> DataFrame:
     """One row per product card of every good page, beside the page's own columns.
 
-    The markup is read where the page is scanned and never shuffled. With ``keep_empty_pages``, a
-    good page without cards gives one row whose card columns are null.
+    This step adds no shuffle. With ``keep_empty_pages``, a good page without cards gives one row
+    whose card columns are null. If that is because the parser raised, ``parse_error`` names the
+    error's class.
     """
-    unnest = F.inline_outer if keep_empty_pages else F.inline
-    return pages.where(GOOD_PAGE).select(*PAGE_COLUMNS, unnest(page_cards("html")))
+    outcome = F.inline(F.array(page_cards("html", parser)))
+    cards = ["parse_error", F.inline_outer("cards")] if keep_empty_pages else [F.inline("cards")]
+    return pages.where(GOOD_PAGE).select(*PAGE_COLUMNS, outcome).select(*PAGE_COLUMNS, *cards)
 
 
 def with_price(cards: DataFrame) -> DataFrame:

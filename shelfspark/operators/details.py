@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.markup import offer_links, product_blocks
+from shelfspark.functions.markup import (
+    DEPOSIT_PATTERN,
+    SHELF_PRICE_PATTERN,
+    UNIT_PRICE_PATTERN,
+    offer_links,
+    product_blocks,
+)
 from shelfspark.functions.money import cents
 from shelfspark.functions.text import capture, capture_number, squeeze
 from shelfspark.functions.times import utc_day
@@ -15,51 +21,34 @@ from shelfspark.sources.schemas import MOMENT_KEY, PRODUCT_KEY
 
 HAS_MARKUP = "http_status = 200 AND html IS NOT NULL"
 
-_AMOUNT = r"[€£]([0-9]+\.[0-9]{2})"
-SHELF_PRICE_PATTERN = rf"^{_AMOUNT}\z"
-UNIT_PRICE_PATTERN = rf"(?i)^{_AMOUNT}/litre\z"
-DEPOSIT_PATTERN = rf"(?i)^\+ (?:{_AMOUNT}|([0-9]+)c) deposit"
-PORTION_PATTERN = r"(?i)^per ([0-9]+) ?ml\z"
 GRAMS_PATTERN = r"(?i)^([0-9]+(?:\.[0-9]+)?) ?g\z"
 _DATE = "([0-9]{2}/[0-9]{2}/[0-9]{4})"
 VALIDITY_PATTERN = f"(?i)from {_DATE} until {_DATE}"
 
 
-def _first_paragraph(pattern: str) -> Column:
-    return F.get(F.filter("paragraphs", lambda text: text.rlike(pattern)), 0)
-
-
-def _portion(heading: Column, cell: Column) -> Column:
-    grams = capture_number(F.translate(cell, ",", "."), GRAMS_PATTERN)
-    millilitres = capture_number(heading, PORTION_PATTERN, data_type="int")
-    return F.struct(millilitres.alias("ml"), grams.alias("grams"))
+def _grams(cell: str) -> Column:
+    return capture_number(F.translate(cell, ",", "."), GRAMS_PATTERN)
 
 
 def extract_detail_facts(pages: DataFrame) -> DataFrame:
     """Title, prices, deposit and sugar content of every product page that loaded."""
-    sugar_row = "get(filter(table_rows, r -> contains(lower(get(r.cells, 0)), 'sugars')), 0)"
-    headings = F.expr("get(filter(table_rows, r -> r.table_no = sugar_row.table_no), 0).cells")
     deposit = F.coalesce(
-        capture_number("deposit_text", DEPOSIT_PATTERN, 1),
-        capture_number("deposit_text", DEPOSIT_PATTERN, 2) / 100,
+        capture_number("deposit", DEPOSIT_PATTERN, 1),
+        capture_number("deposit", DEPOSIT_PATTERN, 2) / 100,
     )
-    amounts = {"shelf_price": SHELF_PRICE_PATTERN, "printed_unit_price": UNIT_PRICE_PATTERN}
     return (
         pages.where(HAS_MARKUP)
         .select("detail_id", *MOMENT_KEY, F.inline(F.array(product_blocks("html"))))
-        .withColumn("deposit_text", _first_paragraph(DEPOSIT_PATTERN))
-        .withColumn("sugar_row", F.expr(sugar_row))
-        .withColumn("portions", F.zip_with(headings, "sugar_row.cells", _portion))
-        .withColumn("serving", F.expr("get(filter(portions, p -> p.ml != 100), 0)"))
         .select(
             "detail_id",
             *MOMENT_KEY,
-            F.expr("heading AS title"),
-            *(capture_number(_first_paragraph(p), p).alias(name) for name, p in amounts.items()),
+            "title",
+            capture_number("shelf_price", SHELF_PRICE_PATTERN).alias("shelf_price"),
+            capture_number("unit_price", UNIT_PRICE_PATTERN).alias("printed_unit_price"),
             deposit.alias("deposit"),
-            F.expr("get(filter(portions, p -> p.ml = 100), 0).grams AS sugar_g_per_100ml"),
-            F.expr("serving.ml AS serving_ml"),
-            F.expr("serving.grams AS sugar_g_per_serving"),
+            _grams("sugar_per_100ml").alias("sugar_g_per_100ml"),
+            "serving_ml",
+            _grams("sugar_per_serving").alias("sugar_g_per_serving"),
         )
     )
 

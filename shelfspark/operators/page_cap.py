@@ -5,8 +5,9 @@ an earlier page of the run. The first ``cap`` seats are admitted. The SKU in the
 for the run, and the cards behind it are never looked at, so their SKUs may still get a seat on a
 later page. With a cap of 2, pages ABCD and CDEF admit A, B, D and E.
 
-Each page depends on all pages before it, which no window function can express. Three exact methods
-share the work, so that no task ever holds more than a fixed number of one run's cards:
+In most runs no page has more first sightings than the cap, and then those are the answer. In the
+others each page depends on all pages before it, which no window function can express. Three exact
+methods share the keys of those runs, so that no task holds more than a fixed number of one run's:
 
 * A run of ordinary size is seated in one sorted pass.
 * A larger run is seated in parallel by deferred acceptance (Gale and Shapley, 1962): every SKU
@@ -27,12 +28,13 @@ from pyspark.sql import functions as F
 from shelfspark.operators.relational import (
     first_per_group,
     join_on,
+    key_list,
     large_groups,
-    union_all,
     with_position,
 )
 from shelfspark.sources.schemas import RUN_KEY
-from shelfspark.sources.workspace import materialise
+from shelfspark.sources.tables import read_parquet
+from shelfspark.sources.workspace import materialise, new_folder
 
 CARDS_PER_TASK = 250_000
 SKU_KEY = [*RUN_KEY, "sku"]
@@ -61,21 +63,31 @@ LANDED_ORDER = CardOrder(("query_idx", "page_id"), ("card_pos",))
 def admit_per_page(
     cards: DataFrame, order: CardOrder, cards_per_task: int = CARDS_PER_TASK
 ) -> DataFrame:
-    """The admitted ones among eligible cards that carry their retailer's ``cap``."""
-    cards = materialise(cards)
-    large_runs = large_groups(cards, RUN_KEY, cards_per_task)
+    """The admitted ones among eligible cards that carry their retailer's ``cap``.
+
+    The cards are read several times, so materialise them first if they are costly.
+    """
+    card_key = [*SKU_KEY, *order.columns]
+    keys = cards.select(*card_key, "cap")
+    pages = first_per_group(keys, SKU_KEY, order.columns).groupBy(*order.page_key, "cap").count()
+    crowded_runs = key_list(pages.where("count > cap").select(*RUN_KEY))
+    calm = join_on(cards, crowded_runs, RUN_KEY, "anti")
+    uncapped = first_per_group(calm, SKU_KEY, order.columns)
+    if crowded_runs.isEmpty():
+        return uncapped
+    seats = _seat(join_on(keys, crowded_runs, RUN_KEY, "semi"), order, cards_per_task)
+    return uncapped.unionByName(cards.join(seats.where("seat <= cap"), card_key, "semi"))
+
+
+def _seat(keys: DataFrame, order: CardOrder, cards_per_task: int) -> DataFrame:
+    large_runs = large_groups(keys, RUN_KEY, cards_per_task)
     if large_runs is None:
-        seated = _seat_in_one_pass(cards, order)
-    else:
-        small, large = (join_on(cards, large_runs, RUN_KEY, how) for how in ("anti", "semi"))
-        # The passes need only the keys of each SKU's first card on a page.
-        card_key = [*SKU_KEY, *order.columns]
-        keys = large.select(*card_key, "cap")
-        keys = first_per_group(keys, [*order.page_key, "sku"], order.within_page)
-        seats = _seat_by_claims(keys, order, cards_per_task)
-        large = large.drop("cap").join(seats, card_key)
-        seated = _seat_in_one_pass(small, order).unionByName(large)
-    return seated.where("seat <= cap").drop("seat")
+        return _seat_in_one_pass(keys, order)
+    small, large = (join_on(keys, large_runs, RUN_KEY, how) for how in ("anti", "semi"))
+    # Only a SKU's first card on a page can get a seat.
+    large = first_per_group(large, [*order.page_key, "sku"], order.within_page)
+    seated = _seat_by_claims(large, order, cards_per_task)
+    return _seat_in_one_pass(small, order).unionByName(seated)
 
 
 def _seat_in_one_pass(cards: DataFrame, order: CardOrder) -> DataFrame:
@@ -130,19 +142,26 @@ def _seat_by_claims(cards: DataFrame, order: CardOrder, cards_per_task: int) ->
 
 
 def _seat_in_slices(cards: DataFrame, order: CardOrder, cards_per_task: int) -> DataFrame:
-    """Seat the head of each run, then what remains. A page cut in two keeps its unused ``cap``."""
-    slices = []
-    while not cards.isEmpty():
-        numbered = with_position(cards, RUN_KEY, order.columns).drop("group_rows")
-        in_head = F.col("position") <= cards_per_task
-        seated = materialise(_seat_in_one_pass(numbered.where(in_head).drop("position"), order))
-        slices.append(seated)
-        waiting = join_on(numbered.where(~in_head), seated.select(*SKU_KEY), SKU_KEY, "anti")
-        taken = seated.groupBy(*order.page_key).agg(F.expr("int(count(*)) AS taken"))
-        cards = materialise(
-            join_on(waiting, taken, order.page_key, "left")
+    """Seat the runs slice by slice. A page that is cut in two keeps its unused ``cap``.
+
+    The cards are sorted once and stored by slice, so a step reads its own and the seats so far.
+    """
+    spark = cards.sparkSession
+    folder = new_folder(spark, "seating")
+    numbered = with_position(cards, RUN_KEY, order.columns)
+    numbered = numbered.withColumn("slice", F.expr(f"(position - 1) div {cards_per_task}"))
+    numbered.select(*cards.columns, "slice").write.partitionBy("slice").parquet(f"{folder}/cards")
+    seats, done = cards.withColumn("seat", F.lit(None).cast("long")).limit(0), []
+    for number in range(numbered.agg(F.max("slice")).first()[0] + 1):
+        waiting = read_parquet(spark, [f"{folder}/cards/slice={number}"], cards.schema)
+        taken = seats.groupBy(*order.page_key).agg(F.expr("int(count(*)) AS taken"))
+        waiting = (
+            join_on(join_on(waiting, seats, SKU_KEY, "anti"), taken, order.page_key, "left")
             .withColumn("cap", F.expr("cap - coalesce(taken, 0)"))
             .where("cap >= 0")
-            .drop("position", "taken")
+            .drop("taken")
         )
-    return union_all(slices)
+        done.append(f"{folder}/seats-{number}")
+        _seat_in_one_pass(waiting, order).write.parquet(done[-1])
+        seats = read_parquet(spark, done, seats.schema)
+    return seats

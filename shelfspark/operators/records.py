@@ -5,21 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.markup import CardParser
 from shelfspark.functions.titles import DEFAULT_RULES, TitleRules
-from shelfspark.operators.admission import cap_per_page, eligible_cards
+from shelfspark.operators.admission import cap_per_page, with_brand_verdict
 from shelfspark.operators.cards import (
     GOOD_PAGE,
     extract_cards,
     with_name_and_pack,
+    with_price,
     with_tags,
     with_volume,
 )
 from shelfspark.operators.page_cap import LANDED_ORDER
-from shelfspark.operators.relational import with_position
+from shelfspark.operators.relational import keep_where, with_position
 from shelfspark.operators.snapshot import IS_OK, ok_rows
 from shelfspark.sources.schemas import HISTORY, RUN_KEY
 from shelfspark.sources.tables import Catalog
+from shelfspark.sources.workspace import materialise
 
+PARSE_ERROR = "PARSE_ERROR:"
 # Record columns that are not simply a card's or a page's column of the same name, as Spark SQL.
 OBSERVATION_VALUES = {
     "product_id": "sku",
@@ -39,8 +43,8 @@ FAILURE_VALUES = {
     "pack": "'-'",
     "container": "'-'",
     "source_url": "page_url",
-    "status": "coalesce('PARSE_ERROR:' || fetch_error, 'HTTP_' || http_status,"
-    " 'PARSE_ERROR:Unknown')",
+    "status": f"coalesce('{PARSE_ERROR}' || fetch_error, 'HTTP_' || http_status,"
+    f" '{PARSE_ERROR}Unknown')",
     "pack_count": "1",
     "is_flavoured": "false",
 }
@@ -79,15 +83,26 @@ def failure_rows(pages: DataFrame, retailers: DataFrame, carry: Sequence[str] =
     return _as_records(failed, FAILURE_VALUES, carry)
 
 
-def run_records(pages: DataFrame, catalog: Catalog, rules: TitleRules = DEFAULT_RULES) -> DataFrame:
+def run_records(
+    pages: DataFrame,
+    catalog: Catalog,
+    rules: TitleRules = DEFAULT_RULES,
+    parser: CardParser | None = None,
+) -> DataFrame:
     """Everything that the runs produced: a record per admitted card and one per failed page.
 
-    Records keep their ``query_idx``, ``page_id`` and ``card_pos``, which is -1 for a failure.
+    A page on which the parser raises fails alone, and none of its SKUs counts as seen. Records
+    keep their ``query_idx``, ``page_id`` and ``card_pos``, which is -1 for a failure.
     """
-    eligible = eligible_cards(extract_cards(pages), catalog.allowed_brands)
-    admitted = cap_per_page(eligible, catalog.retailers, LANDED_ORDER)
+    cards = extract_cards(pages, keep_empty_pages=True, parser=parser)
+    judged = with_price(with_brand_verdict(cards, catalog.allowed_brands))
+    wanted = "brand_allowed AND base_price IS NOT NULL OR parse_error IS NOT NULL"
+    parsed = materialise(keep_where(judged, wanted))
+    admitted = cap_per_page(parsed.where("parse_error IS NULL"), catalog.retailers, LANDED_ORDER)
     observations = build_observations(admitted, catalog.retailers, LANDED_ORDER.columns, rules)
-    failures = failure_rows(pages, catalog.retailers, LANDED_ORDER.page)
+    errors = parsed.selectExpr("page_id", "parse_error AS fetch_error").dropna()
+    failed = pages.unionByName(pages.drop("fetch_error").join(errors, "page_id"))
+    failures = failure_rows(failed, catalog.retailers, LANDED_ORDER.page)
     return observations.unionByName(failures.withColumn("card_pos", F.lit(-1)))
 
 

@@ -6,6 +6,7 @@ from shelfspark.jobs.refresh import trial_run
 from shelfspark.operators import admission, cards, records
 from shelfspark.sources.schemas import RUN_KEY
 from shelfspark.sources.tables import read_catalog, read_for_parsing, read_table
+from shelfspark.sources.workspace import materialise
 
 CARD_FIELDS = ["card_pos", "sku", "raw_text", "brand", "promo", "url"]
 ADMITTED_COLUMNS = [*RUN_KEY, "sku", "card_id", "query_idx", "card_pos", "base_price"]
@@ -126,7 +127,7 @@ def first_seen_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_skus_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards admitted when the catalog's cap limits the new SKUs of each search page."""
-    eligible = _eligible(spark, data_dir).select(*ADMITTED_COLUMNS)
+    eligible = materialise(_eligible(spark, data_dir).select(*ADMITTED_COLUMNS))
     return admission.cap_per_page(eligible, read_table(spark, data_dir, "retailers"))
 
 

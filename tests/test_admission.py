@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.functions.markup import parse_cards
 from shelfspark.operators import admission, page_cap, records
 from shelfspark.operators.page_cap import ARCHIVE_ORDER, CARDS_PER_TASK, admit_per_page
 from shelfspark.plans import cards as plans
@@ -110,6 +111,29 @@ def test_every_method_of_the_page_cap_is_exact(
     assert_rows(admitted.select(*expected[0]), expected)
 
 
+def test_only_the_keys_of_crowded_runs_reach_python(spark):
+    calm, crowded = cards_on(["AB", "BACD"], run_id="calm"), cards_on(["ABC"], run_id="crowded")
+    retailers = catalog(spark, cap=2).retailers
+    with patch.object(page_cap, "_seat_in_one_pass", wraps=page_cap._seat_in_one_pass) as seating:
+        assert admission.cap_per_page(frame(spark, "product_cards", calm), retailers).count() == 4
+        assert not seating.called
+        admission.cap_per_page(frame(spark, "product_cards", calm + crowded), retailers)
+    seated = seating.call_args.args[0]
+    assert tuples(seated, "run_id") == [("crowded",)] * 3 and "raw_text" not in seated.columns
+
+
+def test_a_parser_error_fails_only_its_page(spark):
+    def fragile(html: str) -> list[tuple]:
+        return [][0] if "Wrapper-X" in html else parse_cards(html)
+
+    pages = frame(spark, "listing_pages", [page("AX", 0), page("AB", 1), page("", 2, html=None)])
+    output = records.run_records(pages, catalog(spark), parser=fragile)
+    assert sorted(tuples(output, "query_idx", "status", "product_id")) == [
+        (0, "PARSE_ERROR:IndexError", "query:fizzo"),
+        *((1, "OK", sku) for sku in "AB"),
+    ]
+
+
 def test_a_page_that_landed_twice_gets_a_fresh_cap(spark):
     pages = frame(spark, "listing_pages", [page("ABCDEFG"), page("ABCDEFG")])
     found = tuples(records.run_records(pages, catalog(spark, cap=2)), "product_id")

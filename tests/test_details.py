@@ -37,6 +37,15 @@ def test_sugar_is_read_under_its_own_tables_headings(spark):
     assert found == list(cases.values())
 
 
+def test_long_pages_of_unclosed_tags_give_their_facts_in_one_task(spark):
+    filler = "word " * 19 + "x."
+    facts = "<h1>T</h1>" + table("|Per 100ml", "Sugars|7g")
+    unclosed = [f"<div>{f'<p>{filler}' * 4900}", f"<table>{f'<tr><td>{filler}' * 4700}</table>"]
+    pages = [detail_page(f"{facts}{middle}<p> €4.15 ") for middle in unclosed * 10]
+    found = details.extract_detail_facts(frame(spark, "detail_pages", pages).coalesce(1))
+    assert tuples(found, "title", "shelf_price", "sugar_g_per_100ml") == [("T", 4.15, 7.0)] * 20
+
+
 def test_offers_and_their_dates(spark):
     texts = [
         " 2&nbsp;FOR <b>£6</b>\n From 01/06/2026 until 01/06/2026",
