@@ -4,6 +4,7 @@ The keyword and volume functions take a name that is already lower-cased, so tha
 needs several of them lower-cases once.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -57,6 +58,21 @@ class TitleRules:
     flavours: tuple[str, ...] = ("cherry", "vanilla")
     caffeine_free: tuple[str, ...] = ("caffeine free", "caffeine-free", "decaf")
 
+    @classmethod
+    def from_json(cls, text: str) -> "TitleRules":
+        """Rules from an object with a member for each rule that differs from the default.
+
+        A member is a list of words, or like ``{"cases": {"diet": ["lite"]}, "default": "full"}``.
+        """
+
+        def rule(value: dict | list) -> KeywordRule | tuple[str, ...]:
+            if isinstance(value, list):
+                return tuple(word.lower() for word in value)
+            cases = tuple((label, rule(words)) for label, words in value["cases"].items())
+            return KeywordRule(cases, value["default"])
+
+        return cls(**{name: rule(value) for name, value in json.loads(text).items()})
+
     def tags(self, lowered: ColumnOrName) -> dict[str, Column]:
         """All keyword attributes of a lower-cased name, by column name."""
         return {

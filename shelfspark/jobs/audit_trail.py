@@ -1,18 +1,14 @@
 """Keep the history as an audit trail: one version per day's load, each readable for good."""
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.times import utc_day
 from shelfspark.operators.payloads import accepted_records
-from shelfspark.operators.relational import overall, union_all
-from shelfspark.operators.snapshot import current_shelf, newest_rows, ok_rows
+from shelfspark.operators.snapshot import newest_rows, ok_rows
 from shelfspark.sources.schemas import HISTORY, PRODUCT_KEY
-from shelfspark.sources.stored import StoredTable
-from shelfspark.sources.tables import no_rows
-from shelfspark.sources.versions import Version
+from shelfspark.sources.stored import StoredTable, with_folder
 from shelfspark.sources.workspace import materialise
 
 RECEIVED_NOTE = "received on "
@@ -24,49 +20,79 @@ PRICE_DECIDERS = [
 ]
 
 
-def load_by_day(incoming: DataFrame, history: StoredTable) -> None:
-    """Append the accepted records as one version per UTC day on which some were received."""
+def daily_loads(incoming: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The accepted records of each UTC day on which some were received, in order, with a note."""
     records = materialise(accepted_records(incoming).withColumn("day", utc_day("received_at")))
-    for (day,) in sorted(records.select("day").distinct().collect()):
-        history.append(records.where(F.col("day") == day), note=f"{RECEIVED_NOTE}{day}")
+    days = sorted(day for (day,) in records.select("day").distinct().collect())
+    return [(f"{RECEIVED_NOTE}{day}", records.where(F.col("day") == day)) for day in days]
+
+
+def load_by_day(incoming: DataFrame, history: StoredTable) -> None:
+    """Append each of the `daily_loads` as a version of its own."""
+    for note, records in daily_loads(incoming):
+        history.append(records, note=note)
 
 
-def _shelves(history: StoredTable) -> Iterator[tuple[Version, DataFrame]]:
-    """Each version with its current prices.
+def _trail(history: StoredTable) -> tuple[DataFrame, DataFrame]:
+    """The versions, and the rows with the ``version`` that added them, each with its ``era``.
 
-    The shelf of a version that only added rows follows from the shelf before it and those rows,
-    so a trail of appends is sorted once and not once per version.
+    An era is a stretch of versions that only add rows. A version that replaces some starts a new
+    one, and counts as adding all of its rows.
     """
-    shelf = None
-    for number in history.log.numbers():
-        added = None if shelf is None else history.rows_added(number - 1, number)
-        if added is None:
-            newest = current_shelf(history.read(version=number), PRICE_DECIDERS)
-        else:
-            rows = ok_rows(added).select(*shelf.columns).unionByName(shelf)
-            newest = newest_rows(rows, PRODUCT_KEY, PRICE_DECIDERS)
-        shelf = materialise(newest)
-        yield history.log.version(number), shelf
+    versions, additions, era, before = [], [], 0, set()
+    for version in map(history.log.version, history.log.numbers()):
+        folders = set(version.folders)
+        if not before <= folders:
+            era, before = era + 1, set()
+        place = {"era": era, "version": version.number}
+        versions.append(place | {"received": (version.note or "").removeprefix(RECEIVED_NOTE)})
+        additions += [place | {"folder": folder} for folder in folders - before]
+        before = folders
+
+    def as_frame(rows: list[dict], text: str) -> DataFrame:
+        schema = pa.schema({"era": pa.int32(), "version": pa.int32(), text: pa.string()})
+        return history.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+    rows = with_folder(history.read_folders({addition["folder"] for addition in additions}))
+    return as_frame(versions, "received"), rows.join(as_frame(additions, "folder"), "folder")
 
 
 def audit_versions(history: StoredTable) -> DataFrame:
-    """Per version: its rows, its products, and those whose current price it changed."""
-    audits, previous = [], no_rows(history.spark, HISTORY)
-    for version, shelf in _shelves(history):
-        old_prices = previous.selectExpr(*PRODUCT_KEY, "struct(base_price) AS old")
-        counts = shelf.join(old_prices, PRODUCT_KEY, "left").selectExpr(
-            "count(*) AS products", "count_if(old != struct(base_price)) AS repriced_products"
+    """Per version: its rows, its products, and those whose current price it changed.
+
+    The rows are reduced to one per product and version, and running sums do the rest. So the plan
+    is the same for any number of versions.
+    """
+    if not history.exists():
+        raise FileNotFoundError(f"there is no stored history at {history.path}")
+    versions, rows = _trail(history)
+    place = ["era", "version"]
+    so_far = Window.partitionBy("era").orderBy("version")
+    product_versions = Window.partitionBy(*PRODUCT_KEY).orderBy("version")
+    moved = "previous.base_price IS DISTINCT FROM current.base_price"
+    changes = (
+        newest_rows(ok_rows(rows), [*PRODUCT_KEY, *place], PRICE_DECIDERS)
+        .withColumn("current", F.max(F.struct("era", *PRICE_DECIDERS)).over(product_versions))
+        .withColumn("previous", F.lag("current").over(product_versions))
+        .groupBy("version")
+        .agg(
+            F.expr("count_if(previous.era IS DISTINCT FROM era) AS entered"),
+            F.expr(f"count_if(previous.era = era AND {moved}) AS moved_within"),
+            F.expr(f"count_if(previous.era = era - 1 AND {moved}) AS moved_across"),
         )
-        received = (version.note or "").removeprefix(RECEIVED_NOTE)
-        audits.append(
-            counts.select(
-                F.lit(version.number).alias("version"),
-                F.lit(received).try_cast("date").alias("received_date"),
-                overall(history.read(version=version.number), F.count("*")).alias("history_rows"),
-                "*",
-            )
+    )
+    starts_era = F.row_number().over(so_far) == 1
+    return (
+        versions.join(rows.groupBy("version").count(), "version", "left")
+        .join(changes, "version", "left")
+        .fillna(0)
+        .select(
+            "version",
+            F.col("received").try_cast("date").alias("received_date"),
+            F.sum("count").over(so_far).alias("history_rows"),
+            F.sum("entered").over(so_far).alias("products"),
+            F.when(starts_era, F.col("moved_across"))
+            .otherwise(F.col("moved_within"))
+            .alias("repriced_products"),
         )
-        previous = shelf
-    if not audits:
-        raise FileNotFoundError(f"there is no stored history at {history.path}")
-    return union_all(audits)
+    )

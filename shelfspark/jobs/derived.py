@@ -5,19 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.times import utc_day
-from shelfspark.operators.price_moves import price_spells
-from shelfspark.operators.relational import first_per_group, key_list, union_all, upserted
+from shelfspark.functions.times import utc_day, utc_week
+from shelfspark.operators.price_moves import joined_spells, price_spells
+from shelfspark.operators.relational import first_per_group, key_list, upserted
 from shelfspark.operators.snapshot import (
-    HISTORY_VALUES,
     SNAPSHOT_VALUES,
     closing_prices,
     current_shelf,
     day_prices,
     newest_per_product,
-    newest_rows,
 )
 from shelfspark.operators.trend import add_totals, trend_means, trend_totals
+from shelfspark.sources.incremental import KeyedTable, append_and_fold
 from shelfspark.sources.schemas import (
     DATE,
     DOUBLE,
@@ -102,19 +101,23 @@ class NewestRows:
 
     def read(self) -> DataFrame:
         """One row per product."""
-        return self.table.read()
+        return newest_per_product(self.table.read())
 
-    def rebuild(self, history: DataFrame, step: Step | None = None) -> None:
-        """Start afresh from a whole history."""
-        self.table.replace(newest_per_product(self._choose(history)), step=step)
+    def changes(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that some history rows supersede, and the rows that win instead.
 
-    def update(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Take in more history rows. A late, older row never wins."""
-
-        def newest(*parts: DataFrame) -> DataFrame:
-            return newest_rows(union_all(parts), PRODUCT_KEY, HISTORY_VALUES)
+        A late, older row never wins.
+        """
+        offered = materialise(newest_per_product(self._choose(rows)))
+        stored = self.table.read(self.table.partitions_of(offered))
+        stored = stored.join(key_list(offered.select(*PRODUCT_KEY)), PRODUCT_KEY, "semi")
+        stored = materialise(newest_per_product(stored))
+        winners = materialise(newest_per_product(stored.union(offered)).subtract(stored))
+        return stored.join(winners, PRODUCT_KEY, "semi"), winners
 
-        self.table.merge(materialise(newest(self._choose(rows))), newest, step)
+    def add(self, winners: DataFrame, step: Step | None = None) -> None:
+        """Store the winners that `changes` found. Nothing else is written."""
+        append_and_fold(self.table, winners, newest_per_product, step)
 
 
 class StoredTrend:
@@ -146,8 +149,9 @@ class StoredSpells:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.prices = StoredTable(spark, f"{path}/prices", CLOSING_PRICES, retailer_bucket())
-        self.spells = StoredTable(spark, f"{path}/spells", SPELLS, retailer_bucket())
+        self.prices = StoredTable(spark, f"{path}/prices", CLOSING_PRICES, utc_week())
+        keys = [*PRODUCT_KEY, "valid_from"]
+        self.spells = KeyedTable(spark, f"{path}/spells", SPELLS, keys, retailer_bucket())
 
     def read(self) -> DataFrame:
         """One row per spell."""
@@ -156,18 +160,31 @@ class StoredSpells:
     def rebuild(self, history: DataFrame) -> None:
         """Start afresh from a whole history."""
         self.prices.replace(day_prices(history))
-        self.spells.replace(price_spells(self.prices.read().withColumn("date", utc_day())))
+        self.spells.rebuild(price_spells(self.prices.read().withColumn("date", utc_day())))
 
     def update(self, records: DataFrame) -> DataFrame:
         """Merge observations in, and return the products whose spells were worked out again.
 
+        A product is redone from the spell that holds its earliest new day. The spell before takes
+        part as one row, so older prices are not read, and only spells that change are written.
         Merging the same records twice is harmless, so an interrupted update can just be repeated.
         """
         new_prices = materialise(day_prices(records))
-        self.prices.append(new_prices)
+        append_and_fold(self.prices, new_prices, closing_prices)
         products = key_list(new_prices.select(*PRODUCT_KEY))
-        buckets = self.prices.partitions_of(new_prices)
-        prices = closing_prices(self.prices.read(buckets).join(products, PRODUCT_KEY, "semi"))
-        untouched = self.spells.read(buckets).join(products, PRODUCT_KEY, "anti")
-        self.spells.replace(untouched.unionByName(price_spells(prices)), buckets)
+        spells = materialise(self.spells.read(self.spells.table.partitions_of(products), products))
+        starts = materialise(
+            new_prices.groupBy(*PRODUCT_KEY)
+            .agg(F.min("date").alias("first"))
+            .join(spells, PRODUCT_KEY, "left")
+            .groupBy(*PRODUCT_KEY)
+            .agg(F.expr("min(if(last_seen >= first, least(first, valid_from), first)) AS start"))
+        )
+        earliest = str(starts.agg(F.trunc(F.min("start"), "week")).first()[0])
+        prices = self.prices.read({week for week in self.prices.partitions() if week >= earliest})
+        prices = prices.join(key_list(starts), PRODUCT_KEY).where(utc_day() >= F.col("start"))
+        redone = price_spells(closing_prices(prices))
+        old = spells.join(starts, PRODUCT_KEY).where("coalesce(valid_to >= start, true)")
+        carried = old.where("last_seen < start").select(*redone.columns)
+        self.spells.update(old, materialise(joined_spells(redone.union(carried))))
         return products

@@ -1,19 +1,23 @@
 """Load the history from handed-in records, archived cards and files of the older form."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.times import utc_day
+from shelfspark.functions.titles import DEFAULT_RULES, TitleRules
 from shelfspark.operators.admission import cap_per_page, eligible_cards
 from shelfspark.operators.payloads import IS_ACCEPTED, accepted_records, conform_records
 from shelfspark.operators.records import build_observations
-from shelfspark.operators.relational import key_list
+from shelfspark.operators.relational import join_on, key_list
 from shelfspark.sources.schemas import INPUT_TABLES, LEGACY_HISTORY, RUN_KEY, TEXT, extend
 from shelfspark.sources.stored import Step, StoredTable
 from shelfspark.sources.tables import Catalog, conform
 from shelfspark.sources.workspace import materialise
 
 QUARANTINE = extend(INPUT_TABLES["incoming_records"], verdict=TEXT)
+RUNS_PER_FOLDER = 16
 
 
 def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
@@ -36,25 +40,47 @@ def resent_records(incoming: DataFrame) -> DataFrame:
     return accepted_records(incoming).dropDuplicates(["record_id"])
 
 
-def replace_runs(records: DataFrame, history: StoredTable, step: Step | None = None) -> None:
-    """Make the records the only rows of their runs. Doing it again changes nothing.
+def replace_runs(records: DataFrame, history: StoredTable, runs: DataFrame | None = None) -> None:
+    """Make the records the only rows of their runs, or of the given ones.
 
-    Only the days on which those runs have old rows are rewritten.
+    Only the days on which those runs have old rows are rewritten. Doing it again changes nothing.
     """
     records = materialise(conform(records, history.schema))
-    runs = key_list(records.select(*RUN_KEY))
+    runs = key_list((records if runs is None else runs).select(*RUN_KEY))
     old_rows = history.read().where(
         F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
     )
     days = history.partitions_of(old_rows.join(runs, RUN_KEY, "semi"))
     others = history.read(days).join(runs, RUN_KEY, "anti")
-    history.replace(others.unionByName(records), days, step, "replace runs")
+    history.replace(others.unionByName(records), days, note="replace runs")
+
+
+def revise_runs(
+    records: DataFrame, runs: DataFrame, days: Collection[str], history: StoredTable, step: Step
+) -> None:
+    """Make distinct records the only rows of some runs, whose old rows all lie on the given days.
 
+    New rows are appended, and only a folder that loses a row is rewritten. Folders are written with
+    a few runs each, so that costs the same however many other runs those days have.
+    """
+    columns = history.schema.names
+    records = materialise(conform(records, history.schema))
+    stored = materialise(history.read_located(days).join(runs, RUN_KEY, "semi"))
+    withdrawn = join_on(stored, records, columns, "anti")
+    folders = [folder for (folder,) in withdrawn.select("folder").distinct().collect()]
+    added = join_on(records, stored.where(~F.col("folder").isin(folders)), columns, "anti")
+    rows = materialise(history.read_folders(folders).join(runs, RUN_KEY, "anti").unionByName(added))
+    groups = rows.select(*RUN_KEY).distinct().count() // (RUNS_PER_FOLDER * max(len(days), 1)) + 1
+    history.swap(folders, rows, step, "revise runs", F.pmod(F.xxhash64(*RUN_KEY), F.lit(groups)))
 
-def backfill_history(cards: DataFrame, catalog: Catalog, history: StoredTable) -> None:
+
+def backfill_history(
+    cards: DataFrame, catalog: Catalog, history: StoredTable, rules: TitleRules = DEFAULT_RULES
+) -> None:
     """Admit archived cards, all their runs at once, and append them as records."""
-    admitted = cap_per_page(eligible_cards(cards, catalog.allowed_brands), catalog.retailers)
-    history.append(build_observations(admitted, catalog.retailers), note="backfill")
+    eligible = materialise(eligible_cards(cards, catalog.allowed_brands))
+    admitted = cap_per_page(eligible, catalog.retailers)
+    history.append(build_observations(admitted, catalog.retailers, rules=rules), note="backfill")
 
 
 def import_legacy_history(legacy_path: str, history: StoredTable) -> None:

@@ -20,6 +20,13 @@ def compact_history(history: DataFrame, target: StoredTable) -> DataFrame:
     return compaction_audit(history, target.read())
 
 
+def merge_folders(table: StoredTable) -> None:
+    """Rewrite the partitions that have several folders as one each, which keeps the log short."""
+    scattered = {name for name, folders in table.folder_counts().items() if folders > 1}
+    if scattered:
+        table.replace(table.read(scattered), scattered, note="folders merged")
+
+
 def reclassify_history(
     history: DataFrame, target: StoredTable, rules: TitleRules = DEFAULT_RULES
 ) -> DataFrame:

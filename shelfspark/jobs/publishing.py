@@ -1,49 +1,97 @@
-"""Publish the report of a stored history, from scratch or from what was added since last time."""
+"""Publish the report of a stored history from what was added since last time."""
 
-from shelfspark.jobs.derived import NewestRows, StoredTrend
-from shelfspark.operators.dashboard import as_report, build_report
-from shelfspark.operators.snapshot import comparable_rows, ok_rows
-from shelfspark.operators.spread import spread_of
-from shelfspark.sources.report import Report, write_report
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfspark.jobs.derived import TREND_TOTALS
+from shelfspark.operators.dashboard import as_report
+from shelfspark.operators.snapshot import (
+    HISTORY_VALUES,
+    IS_COMPARABLE,
+    current_shelf,
+    newest_rows,
+    ok_rows,
+)
+from shelfspark.operators.spread import compared_products, spread_of
+from shelfspark.operators.trend import trend_means, trend_totals
+from shelfspark.sources.incremental import RunningTotals, append_and_fold
+from shelfspark.sources.report import Report, published_note, write_report
+from shelfspark.sources.schemas import HISTORY, LONG, PRODUCT_KEY, TEXT, TREND_KEY, schema_of
 from shelfspark.sources.stored import Step, StoredTable
-from shelfspark.sources.versions import VersionLog
+from shelfspark.sources.workspace import side_by_side
+
+HISTORY_SIZES = schema_of(retailer=TEXT, history_rows=LONG)
+
 
+class ReportState:
+    """All that a report needs of a history: products' newest rows, trend totals and row counts."""
 
-def export_report(history: StoredTable, report_path: str, state_path: str = "") -> None:
-    """Publish the report in place of the previous one.
+    def __init__(self, history: StoredTable, path: str):
+        self.history = history
+        self.newest = StoredTable(history.spark, f"{path}/newest", HISTORY)
+        self.trend = RunningTotals(history.spark, f"{path}/trend", TREND_TOTALS, TREND_KEY)
+        self.sizes = RunningTotals(history.spark, f"{path}/sizes", HISTORY_SIZES, ["retailer"])
 
-    With a ``state_path``, the products' newest rows and the trend's totals are kept there, and an
-    export reads only the loads since the last one. The report is the same either way.
+    def catch_up(self) -> None:
+        """Take in the loads since last time. Only a history that was rewritten is read whole."""
+        add_newest = partial(append_and_fold, self.newest, fold=_deciding_rows)
+        side_by_side(
+            self.history.spark,
+            partial(self._follow, self.newest, add_newest, _deciding_rows),
+            partial(self._follow, self.trend.table, self.trend.add, trend_totals),
+            partial(self._follow, self.sizes.table, self.sizes.add, history_sizes),
+        )
+
+    def report(self) -> Report:
+        """The report of the history as it was last caught up with."""
+        newest = self.newest.read()
+        spread = spread_of(compared_products(newest))
+        return as_report(current_shelf(newest), spread, trend_means(self.trend.read()))
+
+    def _follow(self, table: StoredTable, add, summarise) -> None:
+        step = Step(self.history.path, self.history.log.latest().number)
+        seen = table.last_step(step.writer)
+        if seen == step.number:
+            return
+        added = None if seen is None else self.history.rows_added(seen, step.number)
+        if added is None:
+            table.replace(summarise(self.history.read(version=step.number)), step=step)
+        else:
+            add(summarise(added), step=step)
+
+
+def export_report(history: StoredTable, report_path: str, state_path: str = "") -> ReportState:
+    """Publish the history's report at its fixed address, in place of the previous one.
+
+    The state that spares it from rereading old loads is kept at ``state_path``, by default in the
+    history's own folder.
     """
     if not history.exists():
         raise FileNotFoundError(f"there is no stored history at {history.path}")
+    state = ReportState(history, state_path or f"{history.path}/_report-state")
     note = _describe(history)
-    report = _from_state(history, state_path) if state_path else build_report(history.read())
-    write_report(report, report_path, note)
+    state.catch_up()
+    write_report(state.report(), report_path, note)
+    return state
 
 
 def report_is_current(history: StoredTable, report_path: str) -> bool:
     """Whether the published report shows the history's current version."""
-    return VersionLog(history.spark, report_path).latest().note == _describe(history)
+    return published_note(history.spark, report_path) == _describe(history)
+
+
+def history_sizes(history: DataFrame) -> DataFrame:
+    """Each retailer's number of rows, of any status."""
+    return history.groupBy("retailer").agg(F.count("*").alias("history_rows"))
 
 
 def _describe(history: StoredTable) -> str:
     return f"{history.path} at version {history.log.latest().number}"
 
 
-def _from_state(history: StoredTable, path: str) -> Report:
-    shelf = NewestRows(history.spark, f"{path}/shelf", ok_rows)
-    compared = NewestRows(history.spark, f"{path}/compared", comparable_rows)
-    trend = StoredTrend(history.spark, f"{path}/trend")
-    current = history.log.latest().number
-    step = Step(history.path, current)
-    for derived in (shelf, compared, trend):
-        seen = derived.table.last_step(step.writer)
-        if seen == current:
-            continue
-        added = None if seen is None else history.rows_added(seen, current)
-        if added is None:
-            derived.rebuild(history.read(version=current), step)
-        else:
-            derived.update(added, step)
-    return as_report(shelf.read(), spread_of(compared.read()), trend.read())
+def _deciding_rows(history: DataFrame) -> DataFrame:
+    """Each product's newest comparable row and newest other row. One of them is on the shelf."""
+    rows = ok_rows(history).withColumn("comparable", F.expr(f"({IS_COMPARABLE}) IS TRUE"))
+    return newest_rows(rows, [*PRODUCT_KEY, "comparable"], HISTORY_VALUES)

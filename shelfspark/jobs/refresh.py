@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.jobs.publishing import export_report, report_is_current
+from shelfspark.functions.titles import DEFAULT_RULES, TitleRules
+from shelfspark.jobs.publishing import export_report, history_sizes, report_is_current
 from shelfspark.operators.records import run_health, run_listing, run_records
 from shelfspark.operators.relational import overall, with_position
 from shelfspark.operators.snapshot import IS_OK, ok_rows
@@ -37,36 +38,41 @@ class Trial(NamedTuple):
         return self.ok_rows > 0
 
 
-def trial_run(spark: SparkSession, input_dir: str) -> Trial:
+def trial_run(spark: SparkSession, input_dir: str, rules: TitleRules = DEFAULT_RULES) -> Trial:
     """Work through the landed pages without touching the history or the report."""
     pages = read_for_parsing(spark, input_dir, "listing_pages")
-    records = materialise(run_records(pages, read_catalog(spark, input_dir)))
+    records = materialise(run_records(pages, read_catalog(spark, input_dir), rules))
     ok, total = records.selectExpr(f"count_if({IS_OK})", "count(*)").first()
     return Trial(ok, total, run_listing(records))
 
 
 def daily_refresh(
-    spark: SparkSession, input_dir: str, history_path: str, report_path: str, state_path: str = ""
+    spark: SparkSession,
+    input_dir: str,
+    history_path: str,
+    report_path: str,
+    state_path: str = "",
+    rules: TitleRules = DEFAULT_RULES,
 ) -> Refresh:
     """Turn landed pages into records, append the OK ones to the history and publish the report.
 
     A run with some failed pages is still published. If no run has an OK record, nothing is
-    written, so a blocked collection never replaces a good report. A ``state_path`` spares the
-    export from rereading the whole history.
+    written, so a blocked collection never replaces a good report. After its first time, the job
+    reads only its own load; see `export_report` for the ``state_path``.
     """
     pages = read_for_parsing(spark, input_dir, "listing_pages")
-    records = materialise(run_records(pages, read_catalog(spark, input_dir)))
+    records = materialise(run_records(pages, read_catalog(spark, input_dir), rules))
     history = history_table(spark, history_path)
     succeeded = not ok_rows(records).isEmpty()
-    slice_sizes = [F.lit(None).cast("long")] * 3
     if succeeded:
         history.append(ok_rows(records), note="daily refresh")
-        export_report(history, report_path, state_path)
+        sizes = export_report(history, report_path, state_path).sizes.read()
         slice_sizes = [overall(rows, F.count("*")) for rows in read_report(spark, report_path)]
-    history_sizes = history.read().groupBy("retailer").agg(F.count("*").alias("history_rows"))
+    else:
+        sizes, slice_sizes = history_sizes(history.read()), [F.lit(None).cast("long")] * 3
     runs = (
         run_health(pages, records)
-        .join(history_sizes, "retailer", "left")
+        .join(sizes, "retailer", "left")
         .fillna(0, ["history_rows"])
         .withColumns(dict(zip(("latest_rows", "spread_rows", "trend_rows"), slice_sizes)))
     )
@@ -88,8 +94,11 @@ class CatchUp:
         history_path: str,
         report_path: str,
         ledger_path: str,
+        state_path: str = "",
+        rules: TitleRules = DEFAULT_RULES,
     ):
         self.spark = spark
+        self.state_path, self.rules = state_path, rules
         self.input_dir = input_dir
         self.report_path = report_path
         self.history = history_table(spark, history_path)
@@ -101,7 +110,7 @@ class CatchUp:
             self.write(instalment)
             self.record(instalment)
         if self.history.exists() and not report_is_current(self.history, self.report_path):
-            export_report(self.history, self.report_path)
+            export_report(self.history, self.report_path, self.state_path)
 
     def plan(self, instalments: int) -> list[int]:
         """Share the new runs evenly among instalments, and return all the unfinished ones."""
@@ -132,7 +141,7 @@ class CatchUp:
         run_ids = runs.agg(F.min("run_id"), F.max("run_id")).first()
         pages = read_for_parsing(self.spark, self.input_dir, "listing_pages")
         pages = pages.where(F.col("run_id").between(*run_ids)).join(runs, RUN_KEY, "semi")
-        records = run_records(pages, read_catalog(self.spark, self.input_dir))
+        records = run_records(pages, read_catalog(self.spark, self.input_dir), self.rules)
         self.history.append(ok_rows(records), step, f"catch-up instalment {instalment}")
 
     def record(self, instalment: int) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.labels import format_label, series_label
-from shelfspark.functions.money import round_ratio
+from shelfspark.functions.money import price_sum, round_ratio
 from shelfspark.functions.times import iso_text, midnight_epoch
 from shelfspark.operators.promotions import IS_PROMOTED
 from shelfspark.operators.relational import overall, with_position
@@ -68,6 +68,15 @@ def dashboard_kpis(report: Report) -> DataFrame:
     return _side_by_side(snapshot_summary(report.latest), spread_kpis(report.sugar_tax_spread))
 
 
+def report_figures(report: Report) -> DataFrame:
+    """The headline figures, and sums by which a reader can tell that it has the whole report."""
+    latest = report.latest.agg(price_sum("base_price").alias("latest_price_sum"))
+    trend = report.trend.selectExpr(
+        "count(*) AS trend_rows", "coalesce(sum(base_price), 0) AS trend_price_sum"
+    )
+    return _side_by_side(_side_by_side(dashboard_kpis(report), latest), trend)
+
+
 def spread_ranking(spread: DataFrame) -> DataFrame:
     """Formats ranked by spread, each with a label, a highlight and its bar's relative length."""
     shown = F.expr("coalesce(spread_pct, 0)")

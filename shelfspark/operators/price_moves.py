@@ -53,17 +53,23 @@ def price_changes(history: DataFrame) -> DataFrame:
 
 def price_spells(prices: DataFrame) -> DataFrame:
     """Day prices folded into the periods for which each price was valid."""
-    next_start = F.lead("valid_from").over(Window.partitionBy(*PRODUCT_KEY).orderBy("spell"))
+    days = {"valid_from": F.col("date"), "last_seen": F.col("date"), "days_observed": F.lit(1)}
+    return joined_spells(prices.withColumns(days))
+
+
+def joined_spells(stretches: DataFrame) -> DataFrame:
+    """Spells from stretches of days that don't overlap, by joining neighbours of equal price."""
+    in_order = Window.partitionBy(*PRODUCT_KEY).orderBy("valid_from")
     return (
-        _with_previous_price(prices)
-        .withColumn("spell", F.expr("count_if(base_price != old_price)").over(product_days()))
+        stretches.withColumn("old_price", F.lag("base_price").over(in_order))
+        .withColumn("spell", F.expr("count_if(base_price != old_price)").over(in_order))
         .groupBy(*PRODUCT_KEY, "spell", "base_price")
         .agg(
-            F.min("date").alias("valid_from"),
-            F.max("date").alias("last_seen"),
-            F.count("*").alias("days_observed"),
+            F.min("valid_from").alias("valid_from"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("days_observed").alias("days_observed"),
         )
-        .withColumn("valid_to", next_start)
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
         .select(*PRODUCT_KEY, "valid_from", "valid_to", "last_seen", "base_price", "days_observed")
     )
 

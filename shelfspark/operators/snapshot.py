@@ -10,6 +10,7 @@ from shelfspark.operators.relational import first_per_group
 from shelfspark.sources.schemas import HISTORY, PRODUCT_KEY
 
 IS_OK = "status = 'OK'"
+IS_COMPARABLE = "NOT is_flavoured AND unit_price IS NOT NULL"
 SNAPSHOT_VALUES = [
     "brand",
     "variant",
@@ -26,11 +27,6 @@ SNAPSHOT_VALUES = [
 ]
 HISTORY_VALUES = [name for name in HISTORY.names if name not in PRODUCT_KEY]
 
-# The bound on the table that rules out superseded rows early, and the size of history, in files,
-# beyond which it would have too many products per slot to rule out anything.
-PRODUCT_SLOTS = 2**21
-MAX_PRESELECTED_FILES = 1_000
-
 
 def ok_rows(history: DataFrame) -> DataFrame:
     """The observations, without the markers of failed pages."""
@@ -44,7 +40,7 @@ def core_rows(history: DataFrame) -> DataFrame:
 
 def comparable_rows(history: DataFrame) -> DataFrame:
     """The unflavoured observations that have a price per litre."""
-    return core_rows(history).where("unit_price IS NOT NULL")
+    return ok_rows(history).where(IS_COMPARABLE)
 
 
 def newest_rows(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -59,27 +55,8 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
     return first_per_group(rows, keys, order).select(*keys, *values)
 
 
-def _without_most_superseded(rows: DataFrame) -> DataFrame:
-    """Drop rows that cannot be their product's newest, so that far fewer wide rows are sorted.
-
-    A pass over the key columns hashes products into a fixed number of slots, and notes the oldest
-    of their newest times in each. Products that share a slot only make it keep more.
-    """
-    slot = F.pmod(F.xxhash64(*PRODUCT_KEY), F.lit(PRODUCT_SLOTS))
-    floors = (
-        rows.groupBy(*PRODUCT_KEY)
-        .agg(F.max("scraped_at").alias("newest"))
-        .groupBy(slot.alias("slot"))
-        .agg(F.min("newest").alias("floor"))
-    )
-    recent = (slot == F.col("slot")) & F.expr("scraped_at >= floor")
-    return rows.join(F.broadcast(floors), recent, "semi")
-
-
 def newest_per_product(rows: DataFrame, values: Sequence[str] = HISTORY_VALUES) -> DataFrame:
     """Each product's newest row."""
-    if 0 < len(rows.inputFiles()) <= MAX_PRESELECTED_FILES:
-        rows = _without_most_superseded(rows)
     return newest_rows(rows, PRODUCT_KEY, values)
 
 

@@ -57,14 +57,15 @@ def spread_figures(totals: str = "cents") -> dict[str, Column]:
     }
 
 
-def _paired(totals: DataFrame, kept: Sequence[str]) -> DataFrame:
+def spread_of_totals(totals: DataFrame, kept: Sequence[str] = FORMAT_KEY) -> DataFrame:
+    """The ``kept`` columns and the spread of every row of `side_totals` that has both sides."""
     figures = [figure.alias(name) for name, figure in spread_figures().items()]
     return totals.where(HAS_BOTH_SIDES).select(*kept, *figures)
 
 
 def spread_of(products: DataFrame, keys: Sequence[str] = FORMAT_KEY) -> DataFrame:
     """The spread of every group of compared products that has both sides."""
-    return _paired(products.groupBy(*keys).agg(*side_totals()), keys)
+    return spread_of_totals(products.groupBy(*keys).agg(*side_totals()), keys)
 
 
 def format_order() -> list[Column]:
@@ -122,7 +123,7 @@ def spread_by_retailer(history: DataFrame) -> DataFrame:
         .groupBy(*SHOP_FORMAT_KEY)
         .agg(*side_totals(), F.max(_on_side("full", utc_day())).alias("as_of"))
     )
-    return _paired(totals, [*SHOP_FORMAT_KEY, "as_of", *PRODUCT_COUNTS])
+    return spread_of_totals(totals, [*SHOP_FORMAT_KEY, "as_of", *PRODUCT_COUNTS])
 
 
 def spread_by_day(history: DataFrame) -> DataFrame:
@@ -153,7 +154,7 @@ def spread_by_day(history: DataFrame) -> DataFrame:
         .withColumns({name: F.sum(name).over(so_far) for name in amounts})
         .withColumn("next_change", F.lead("date").over(so_far))
     )
-    spans = _paired(totals, ["date", *FORMAT_KEY, "next_change"])
+    spans = spread_of_totals(totals, ["date", *FORMAT_KEY, "next_change"])
     days_in_force = "datediff(coalesce(date_sub(next_change, 1), last_day), date)"
     return (
         spans.withColumn("last_day", overall(ok_rows(history), utc_day(F.max("scraped_at"))))

@@ -5,6 +5,7 @@ PySpark has no public file API, so this is the one module that goes through the
 
 from uuid import uuid4
 
+from py4j.java_gateway import get_java_class
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +13,8 @@ class Folder:
     """A folder that need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         location = self._hadoop_path(path)
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         # Jobs recognise their own earlier writes by path, so every spelling must give the same one.
@@ -44,12 +46,26 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with its whole content. An existing one is never replaced."""
-        draft = self._locate(f"{name}.{uuid4().hex}.draft")
-        if not self.has(name):
-            stream = self._files.create(draft, False)
-            try:
-                stream.write(text.encode())
-            finally:
-                stream.close()
+        draft = None if self.has(name) else self._draft(self._files, name, text)
         if self.has(name) or not self._files.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self.path}/{name} already exists")
+
+    def switch_text(self, name: str, text: str) -> None:
+        """Give a file new content in one step, so that a reader gets all of the old or the new."""
+        # A local file's checksum is a second file, which could not change in the same step.
+        has_checksums = get_java_class(self._hadoop.ChecksumFileSystem).isInstance(self._files)
+        files = self._files.getRawFileSystem() if has_checksums else self._files
+        draft, target = self._draft(files, name, text), self._locate(name)
+        if not files.rename(draft, target):
+            context = self._hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+            # Some file systems rename onto a file only when given the option to overwrite it.
+            context.rename(draft, target, self._hadoop.Options.Rename.values()[1:2])
+
+    def _draft(self, files, name: str, text: str):
+        draft = self._locate(f"{name}.{uuid4().hex}.draft")
+        stream = files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return draft

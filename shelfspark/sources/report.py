@@ -1,24 +1,26 @@
 """The dashboard's report: three slices of JSON records that are published together.
 
-Each export writes ``<path>/<edition>/<slice>/part-*.json``, one record per line, and then names
-the three folders in the log. Readers see either the previous report or the whole new one. Taking a
-slice's files in name order gives its records in sort order.
+Each export writes ``<path>/<edition>/<slice>/part-*.json``, one record per line. It then switches
+``<path>/current.json``, the report's fixed address, which lists each slice's files in the order of
+their records. Readers see either the previous report or the whole new one. The log keeps the
+earlier editions.
 """
 
 import json
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from posixpath import basename, dirname
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.sources.files import Folder
 from shelfspark.sources.schemas import DOUBLE, FLAG, INT, LONG, TEXT, schema_of
 from shelfspark.sources.tables import conform, no_rows
 from shelfspark.sources.versions import Version, VersionLog
+from shelfspark.sources.workspace import side_by_side
 
+MANIFEST = "current.json"
 MAX_DOCUMENT_BYTES = 32 * 2**20
 # The members of each slice's records, in the order in which the dashboard receives them.
 SLICES = {
@@ -80,25 +82,37 @@ def write_report(report: Report, path: str, note: str | None = None) -> None:
         records.write.json(f"{path}/{edition}/{name}", encoding="UTF-8", ignoreNullFields=False)
         return f"{edition}/{name}"
 
-    with ThreadPoolExecutor(len(SLICES)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(write_slice), name) for name in SLICES
-        ]
-    log.publish(Version(number, [write.result() for write in writes], note))
+    def files_in(folder: str) -> list[str]:
+        names = log.folder.names_in(folder)
+        return [f"{folder}/{name}" for name in names if name.startswith("part-")]
 
+    folders = side_by_side(spark, *(partial(write_slice, name) for name in SLICES))
+    log.publish(Version(number, folders, note))
+    files = dict(zip(SLICES, map(files_in, folders)))
+    manifest = {"edition": number, "note": note, "slices": files}
+    log.folder.switch_text(MANIFEST, json.dumps(manifest, indent=1))
 
-def _published_slices(log: VersionLog) -> dict[str, str]:
-    """The folder of each slice that the current report has."""
-    if not log.numbers():
-        raise FileNotFoundError(f"no report has been published at {log.folder.path}")
-    return {basename(folder): folder for folder in log.latest().folders if log.folder.has(folder)}
+
+def published_note(spark: SparkSession, path: str) -> str | None:
+    """The note of the current report, or None if there is no report."""
+    folder = Folder(spark, path)
+    return json.loads(folder.read_text(MANIFEST))["note"] if folder.has(MANIFEST) else None
+
+
+def _published_files(folder: Folder) -> dict[str, list[str]]:
+    """The files of each slice that the current report has."""
+    if not folder.has(MANIFEST):
+        raise FileNotFoundError(f"no report has been published at {folder.path}")
+    slices = json.loads(folder.read_text(MANIFEST))["slices"].items()
+    return {name: files for name, files in slices if files and folder.has(dirname(files[0]))}
 
 
 def read_report(spark: SparkSession, path: str) -> Report:
-    """The report that was published last. A missing slice reads as empty."""
+    """The current report, found through its fixed address alone. A missing slice reads as empty."""
     slices = {name: no_rows(spark, schema) for name, schema in SLICES.items()}
-    for name, folder in _published_slices(VersionLog(spark, path)).items():
-        slices[name] = spark.read.json(f"{path}/{folder}", SLICES[name], mode="FAILFAST")
+    for name, files in _published_files(Folder(spark, path)).items():
+        paths = [f"{path}/{file}" for file in files]
+        slices[name] = spark.read.json(paths, SLICES[name], mode="FAILFAST")
     return Report(**slices)
 
 
@@ -109,16 +123,14 @@ def write_document(
 
     A static page can fetch that, but only a small one. A larger report is refused, never cut.
     """
-    log = VersionLog(spark, report_path)
-    slices = _published_slices(log)
-    size = sum(map(log.folder.bytes_in, slices.values()))
+    folder = Folder(spark, report_path)
+    slices = _published_files(folder)
+    size = sum(folder.bytes_in(file) for files in slices.values() for file in files)
     if size > max_bytes:
         raise ReportTooLargeError(f"the report has {size} bytes; one file may hold {max_bytes}")
     document = {name: [] for name in SLICES}
-    for name, folder in slices.items():
-        for part in log.folder.names_in(folder):
-            if part.startswith("part-"):
-                lines = log.folder.read_text(f"{folder}/{part}").split("\n")
-                document[name] += map(json.loads, filter(None, lines))
+    for name, files in slices.items():
+        for part in files:
+            document[name] += map(json.loads, filter(None, folder.read_text(part).split("\n")))
     text = json.dumps(document, ensure_ascii=False)
     Folder(spark, dirname(file) or ".").create_text(basename(file), text)

@@ -5,7 +5,9 @@ Here every write goes to a new folder and is then entered in a ``VersionLog``. N
 changed or deleted, and earlier versions stay readable. A table has one writer at a time.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection
+from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -65,19 +67,34 @@ class StoredTable:
         self, partitions: Collection[str] | None = None, version: int | None = None
     ) -> DataFrame:
         """The rows of some or all partitions, now or as of a version. An absent table is empty."""
-        folders = (self.log.latest() if version is None else self.log.version(version)).folders
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._read_folders(folders)
+        return self.read_folders(self._folders(partitions, version))
+
+    def read_located(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of some or all partitions, each with the ``folder`` that holds it."""
+        return with_folder(self.read(partitions))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows of folders that a version names."""
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        return read_parquet(self.spark, paths, self.schema)
+
+    def writes(self) -> list[list[str]]:
+        """The current folders, grouped by the write that made them, oldest first."""
+        by_write = groupby(self.log.latest().folders, lambda folder: folder.split("/")[1])
+        return [list(folders) for _, folders in by_write]
 
     def rows_added(self, since: int, until: int) -> DataFrame | None:
         """The rows appended between two versions, or None if any were also replaced."""
         old, new = (set(self.log.version(number).folders) for number in (since, until))
-        return self._read_folders(new - old) if old <= new else None
+        return self.read_folders(new - old) if old <= new else None
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(map(_partition_of, self.log.latest().folders))
+        return set(self.folder_counts())
+
+    def folder_counts(self) -> Counter[str]:
+        """How many folders each partition has."""
+        return Counter(map(_partition_of, self.log.latest().folders))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows fall in: at most one name per calendar day or bucket."""
@@ -104,16 +121,24 @@ class StoredTable:
         note: str | None = None,
     ) -> None:
         """Put rows in the place of some partitions, or of the whole table."""
+        self.swap(self._folders(partitions), rows, step, note)
+
+    def swap(
+        self,
+        folders: Collection[str],
+        rows: DataFrame,
+        step: Step | None = None,
+        note: str | None = None,
+        group: Column | None = None,
+    ) -> None:
+        """Put rows in the place of some folders. Each ``group`` of them gets folders of its own."""
         if self.has_taken(step):
             return
-        previous = self.log.latest()
-        kept = [
-            folder
-            for folder in previous.folders
-            if partitions is not None and _partition_of(folder) not in partitions
-        ]
+        previous, dropped = self.log.latest(), set(folders)
+        kept = [folder for folder in previous.folders if folder not in dropped]
         progress = previous.progress | ({step.writer: step.number} if step else {})
-        self.log.publish(Version(previous.number + 1, kept + self._write(rows), note, progress))
+        written = self._write(rows, group)
+        self.log.publish(Version(previous.number + 1, kept + written, note, progress))
 
     def merge(
         self,
@@ -138,19 +163,29 @@ class StoredTable:
         named = {folder for version in versions for folder in version.folders}
         return [f"{self.path}/{folder}" for folder in sorted(named - needed)]
 
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        return read_parquet(self.spark, paths, self.schema)
+    def _folders(self, partitions: Collection[str] | None, version: int | None = None) -> list[str]:
+        folders = (self.log.latest() if version is None else self.log.version(version)).folders
+        return [name for name in folders if partitions is None or _partition_of(name) in partitions]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"data/{uuid4().hex}"
-        placed = conform(rows, self.schema).withColumn("part", self._partition)
+    def _write(self, rows: DataFrame, group: Column | None) -> list[str]:
+        levels = ({} if group is None else {"group": group}) | {"part": self._partition}
+        placed = conform(rows, self.schema).withColumns(levels)
         if self._tiny_partitions:
-            placed = placed.repartition(self.spark.sparkContext.defaultParallelism, "part")
+            placed = placed.repartition(self.spark.sparkContext.defaultParallelism, *levels)
         else:
-            placed = placed.hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in self.log.folder.names_in(folder) if "=" in name]
+            placed = placed.hint("rebalance", *levels)
+        folders = [f"data/{uuid4().hex}"]
+        placed.write.partitionBy(*levels).parquet(f"{self.path}/{folders[0]}")
+        for _ in levels:
+            names_in = self.log.folder.names_in
+            folders = [f"{top}/{name}" for top in folders for name in names_in(top) if "=" in name]
+        return folders
+
+
+def with_folder(scan: DataFrame) -> DataFrame:
+    """Add to rows just read from a stored table the ``folder`` that holds them, as logs name it."""
+    pattern = r"/(data/[0-9a-f]{32}(?:/[^/]+=[^/]*)+)/[^/]+\z"
+    return scan.withColumn("folder", F.regexp_extract(F.input_file_name(), pattern, 1))
 
 
 def retailer_bucket() -> Column:

@@ -1,8 +1,11 @@
 """Working space that outlives any executor: the shared folder named in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,3 +30,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the working space, which cuts their lineage."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent Spark jobs at the same time, and return their results once all have ended."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.functions.money import cents, percent_change
-from shelfspark.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, time_slot, utc_day
+from shelfspark.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, time_slot, utc_day, utc_week
 from shelfspark.operators.details import extract_detail_facts
-from shelfspark.operators.relational import join_on, keep_where, union_all
+from shelfspark.operators.relational import join_on, keep_where, key_list, union_all
 from shelfspark.operators.snapshot import ok_rows
 from shelfspark.operators.timelines import with_preceding
+from shelfspark.sources.incremental import KeyedTable
 from shelfspark.sources.schemas import (
     DOUBLE,
     FLAG,
@@ -47,14 +48,15 @@ class PriceAlerts:
     """An alert for every shelf price that is ``min_pct`` percent or more off the one before it.
 
     A late row takes its place in time, so it can add, alter or withdraw alerts. The job stores
-    every move from one price to the next under the day of the later one, and each product's last
-    price as an open move to the end of time. The moves from a batch's earliest day onwards then
-    start at all the prices that the batch can affect, and older days are never read.
+    every move from one price to the next under the week of the later one, and each product's last
+    price as an open move to the end of time. The moves from a batch's earliest week onwards then
+    start at all the prices that the batch can affect, and older weeks are never read. Only the
+    batch's products are linked anew, and only the moves and alerts that change are written.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_pct: int = 10):
-        self.moves = StoredTable(spark, f"{path}/moves", MOVES, utc_day())
-        self.alerts = StoredTable(spark, f"{path}/alerts", ALERTS, utc_day())
+        self.moves = KeyedTable(spark, f"{path}/moves", MOVES, MOMENT_KEY, utc_week())
+        self.alerts = KeyedTable(spark, f"{path}/alerts", ALERTS, MOMENT_KEY, utc_week())
         self.min_pct = min_pct
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -63,25 +65,28 @@ class PriceAlerts:
         return feed.start(rows, self.store)
 
     def store(self, rows: DataFrame, step: Step) -> None:
-        """Take in one batch of history rows."""
-        quotes = ok_rows(rows).where("base_price > 0").select(*MOMENT_KEY, "base_price")
-        arrived = self.moves.partitions_of(quotes)
+        """Take in one batch. Moves come last, so that a repeat finds the same changes."""
+        priced = ok_rows(rows).where("base_price > 0")
+        quotes = materialise(priced.select(*MOMENT_KEY, "base_price"))
+        arrived = self.moves.table.partitions_of(quotes)
         if not arrived:
             return
-        days = arrived | {day for day in self.moves.partitions() if day >= min(arrived)}
-        known = self.moves.read(days).selectExpr(
-            *PRODUCT_KEY, "previous_at AS scraped_at", "old_price AS base_price"
-        )
-        self.moves.replace(_link(known.unionByName(quotes)), days, step)
-        old, new = cents("old_price"), cents("new_price")
-        jumps = self.moves.read(days).where(F.abs(new - old) * 100 >= old * self.min_pct)
-        change = percent_change("old_price", "new_price")
-        self.alerts.replace(jumps.withColumn("change_pct", change), days, step)
+        weeks = {week for week in self.moves.table.partitions() if week >= min(arrived)}
+        old = materialise(self.moves.read(weeks, key_list(quotes.select(*PRODUCT_KEY))))
+        known = old.selectExpr(*PRODUCT_KEY, "previous_at AS scraped_at", "old_price AS base_price")
+        new = materialise(_link(known.unionByName(quotes)))
+        self.alerts.update(self._jumps(old), self._jumps(new), step)
+        self.moves.update(old, new, step)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
         return self.alerts.read()
 
+    def _jumps(self, moves: DataFrame) -> DataFrame:
+        old, new = cents("old_price"), cents("new_price")
+        jumps = moves.where(F.abs(new - old) * 100 >= old * self.min_pct)
+        return jumps.withColumn("change_pct", percent_change("old_price", "new_price"))
+
 
 def _link(quotes: DataFrame) -> DataFrame:
     """The move that starts at each price. Of several prices at one moment, the highest counts."""

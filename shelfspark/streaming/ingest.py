@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.functions.times import utc_day
-from shelfspark.jobs.loads import ingest_records, quarantine_table, replace_runs
+from shelfspark.functions.titles import DEFAULT_RULES, TitleRules
+from shelfspark.jobs.loads import ingest_records, quarantine_table, revise_runs
 from shelfspark.operators.admission import cap_per_page, eligible_cards
 from shelfspark.operators.cards import PAGE_COLUMNS, extract_cards
 from shelfspark.operators.page_cap import LANDED_ORDER
 from shelfspark.operators.records import build_observations
 from shelfspark.operators.relational import key_list
+from shelfspark.sources.incremental import append_and_fold
 from shelfspark.sources.schemas import (
     DOUBLE,
     HISTORY,
@@ -22,7 +24,13 @@ from shelfspark.sources.schemas import (
     columns_of,
     extend,
 )
-from shelfspark.sources.stored import Step, StoredTable, history_table
+from shelfspark.sources.stored import (
+    RETAILER_BUCKETS,
+    Step,
+    StoredTable,
+    history_table,
+    retailer_bucket,
+)
 from shelfspark.sources.tables import fan_out, read_catalog
 from shelfspark.sources.workspace import materialise
 from shelfspark.streaming.feeds import Feed
@@ -46,14 +54,22 @@ class PageIngest:
 
     Page order decides which card wins, so a late page can change a run that is already stored.
     Each page is parsed once and its eligible cards are kept. A batch then admits the runs that it
-    touches afresh from those cards, and replaces them in the history.
+    touches afresh from those cards, and writes what that changes to the history.
     """
 
-    def __init__(self, spark: SparkSession, catalog_dir: str, history_path: str, state_path: str):
-        self.catalog_dir = catalog_dir
+    def __init__(
+        self,
+        spark: SparkSession,
+        catalog_dir: str,
+        history_path: str,
+        state_path: str,
+        rules: TitleRules = DEFAULT_RULES,
+    ):
+        self.catalog_dir, self.rules = catalog_dir, rules
         self.history = history_table(spark, history_path)
         run_bucket = F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS))
-        self.cards = StoredTable(spark, f"{state_path}/cards", ELIGIBLE_CARDS, run_bucket)
+        bucket = run_bucket * RETAILER_BUCKETS + retailer_bucket()
+        self.cards = StoredTable(spark, f"{state_path}/cards", ELIGIBLE_CARDS, bucket)
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow ``listing_pages``."""
@@ -63,11 +79,14 @@ class PageIngest:
         """Take in one batch of pages."""
         catalog = read_catalog(self.history.spark, self.catalog_dir)
         landed = materialise(eligible_cards(extract_cards(fan_out(pages)), catalog.allowed_brands))
-        self.cards.append(landed, step)
+        append_and_fold(self.cards, landed, lambda cards: cards, step)
         runs = key_list(landed.select(*RUN_KEY))
         cards = self.cards.read(self.cards.partitions_of(landed)).join(runs, RUN_KEY, "semi")
+        cards = materialise(cards)
         admitted = cap_per_page(cards, catalog.retailers, LANDED_ORDER)
-        replace_runs(build_observations(admitted, catalog.retailers), self.history, step)
+        records = build_observations(admitted, catalog.retailers, rules=self.rules)
+        # A run's cards show on which days the history can have rows of it.
+        revise_runs(records, runs, self.history.partitions_of(cards), self.history, step)
 
     def read(self) -> DataFrame:
         """The history so far."""

@@ -10,9 +10,20 @@ from shelfspark.jobs.derived import NewestRows, StoredTrend
 from shelfspark.operators.collection import fetch_health
 from shelfspark.operators.relational import upserted
 from shelfspark.operators.snapshot import SNAPSHOT_VALUES, comparable_rows, ok_rows
-from shelfspark.operators.spread import spread_of
+from shelfspark.operators.spread import side_totals, spread_of_totals
+from shelfspark.sources.incremental import RunningTotals
 from shelfspark.sources.report import SLICES
-from shelfspark.sources.schemas import FLAG, INSTANT, LONG, PRODUCT_KEY, TEXT, schema_of
+from shelfspark.sources.schemas import (
+    DOUBLE,
+    FLAG,
+    FORMAT_KEY,
+    INSTANT,
+    INT,
+    LONG,
+    PRODUCT_KEY,
+    TEXT,
+    schema_of,
+)
 from shelfspark.sources.stored import Step, StoredTable
 from shelfspark.sources.workspace import materialise
 from shelfspark.streaming.feeds import Feed
@@ -27,6 +38,15 @@ TREND_INPUT = [
     "base_price",
     "unit_price",
 ]
+FORMAT_TOTALS = schema_of(
+    pack=TEXT,
+    container=TEXT,
+    pack_count=INT,
+    full_products=LONG,
+    zero_products=LONG,
+    full_cents=DOUBLE,
+    zero_cents=DOUBLE,
+)
 FETCH_HEALTH = schema_of(
     retailer=TEXT,
     hour_start=INSTANT,
@@ -50,7 +70,8 @@ class LatestPrices:
 
     def store(self, rows: DataFrame, step: Step) -> None:
         """Take in one batch of history rows."""
-        self.products.update(rows, step)
+        _, winners = self.products.changes(rows)
+        self.products.add(winners, step)
 
     def read(self) -> DataFrame:
         """The current shelf."""
@@ -58,10 +79,14 @@ class LatestPrices:
 
 
 class SugarSpread:
-    """The spread per format, published after each batch from the products' newest rows."""
+    """The spread per format, published after each batch.
+
+    Each format keeps its totals. A batch takes out the rows that it supersedes and adds its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.products = NewestRows(spark, f"{path}/products", comparable_rows)
+        self.totals = RunningTotals(spark, f"{path}/totals", FORMAT_TOTALS, FORMAT_KEY)
         self.spread = StoredTable(spark, f"{path}/spread", SLICES["sugar_tax_spread"])
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -69,9 +94,13 @@ class SugarSpread:
         return feed.start(feed.read("price_history"), self.store)
 
     def store(self, rows: DataFrame, step: Step) -> None:
-        """Take in one batch of history rows."""
-        self.products.update(rows, step)
-        self.spread.replace(spread_of(self.products.read()), step=step)
+        """Take in one batch. Products follow totals, so that a repeat finds the same changes."""
+        superseded, winners = self.products.changes(rows)
+        lost, won = (side.groupBy(FORMAT_KEY).agg(*side_totals()) for side in (superseded, winners))
+        negated = [name if name in FORMAT_KEY else f"-{name}" for name in lost.columns]
+        self.totals.add(won.union(lost.selectExpr(*negated)), step)
+        self.products.add(winners, step)
+        self.spread.replace(spread_of_totals(self.totals.read()), step=step)
 
     def read(self) -> DataFrame:
         """The spread as last published."""

@@ -1,5 +1,6 @@
 """The batch jobs: what they write, what they leave alone, and how they recover."""
 
+import json
 import random
 from collections import Counter
 from itertools import count
@@ -9,9 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfspark.functions.markup import parse_cards
 from shelfspark.jobs import audit_trail, loads, maintenance
 from shelfspark.jobs.derived import StoredShelf, StoredSpells, StoredTrend
 from shelfspark.jobs.publishing import export_report
+from shelfspark.jobs.recovery import PageRecovery
 from shelfspark.jobs.refresh import CatchUp, daily_refresh
 from shelfspark.operators.payloads import accepted_records
 from shelfspark.operators.price_moves import price_spells
@@ -20,7 +23,7 @@ from shelfspark.plans import history as plans
 from shelfspark.plans.reports_sql import DAILY_TREND, LATEST_PRICES, SUGAR_TAX_SPREAD
 from shelfspark.sources.report import read_report
 from shelfspark.sources.stored import history_table
-from shelfspark.sources.tables import read_history
+from shelfspark.sources.tables import read_catalog, read_history
 from tests import brute_force
 from tests.building import (
     arrow_table,
@@ -119,6 +122,49 @@ def test_an_incremental_export_skips_old_loads_and_notices_a_rewrite(spark, tmp_
     assert [rows.count() for rows in read_report(spark, report)] == [1, 0, 1]
 
 
+def test_later_loads_read_no_old_history_file_and_move_the_fixed_address(spark, tmp_path):
+    history, report = stored(spark, tmp_path, observation("old")), tmp_path / "report"
+
+    def landed(number: int) -> tuple[str, str, str]:
+        pages = [page([f"new{number}"], number=number)]
+        return write_tables(tmp_path / str(number), listing_pages=pages), history.path, str(report)
+
+    def published_days() -> list[int]:
+        files = json.loads((report / "current.json").read_text())["slices"]["trend"]
+        lines = [line for file in files for line in (report / file).read_text().splitlines()]
+        return [json.loads(line)["date"] for line in lines]
+
+    daily_refresh(spark, *landed(2))
+    for file in (tmp_path / "history" / "data").rglob("*.parquet"):
+        file.write_text("made unreadable for the test")
+    runs = daily_refresh(spark, *landed(3)).runs
+    assert tuples(runs, "history_rows", "latest_rows") == [(3, 3)]
+    CatchUp(spark, *landed(4), str(tmp_path / "ledger")).run()
+    assert published_days() == [at(number, 0).timestamp() for number in (1, 2, 3, 4)]
+
+
+def test_a_failed_page_is_quarantined_and_recovered(spark, tmp_path, empty_dir):
+    def fragile(html: str) -> list[tuple]:
+        return {}["made up"] if "Wrapper-X" in html else parse_cards(html)
+
+    rows = [page("AX", 0), page("AB", 1), page("X", 2, http_status=403), page("C", number=2)]
+    pages, history = frame(spark, "listing_pages", rows), stored(spark, tmp_path)
+    job = PageRecovery(read_catalog(spark, empty_dir), history, str(tmp_path / "quarantine"))
+
+    def outcomes(step, parser=None) -> list[tuple]:
+        return tuples(step(pages, parser).orderBy("page_id"), "status", "stored_rows")
+
+    failing = [("PARSE_ERROR:KeyError", 0), ("OK", 2), ("HTTP_403", 0)]
+    assert outcomes(job.load, fragile) == [*failing, ("OK", 1)]
+    other_run = history.log.latest().folders[-1]
+    assert outcomes(job.recover, fragile) == failing
+    assert records(job.quarantine.read()) == [rows[0] | {"error_class": "KeyError"}]
+    assert outcomes(job.recover) == [("OK", 2), ("OK", 1), ("HTTP_403", 0)]
+    assert outcomes(job.recover) == records(job.quarantine.read()) == []
+    assert sorted(tuples(history.read(), "product_id")) == [*zip("ABCX")]
+    assert other_run in history.log.latest().folders
+
+
 def test_ingest_keeps_repeats_and_quarantines_payloads(spark, tmp_path):
     good, failed = delivery(observation()), delivery(observation(status="HTTP_403"))
     broken = delivery(observation(), payload="{")
@@ -170,6 +216,28 @@ def test_the_audit_trail_follows_appends_and_rewrites(spark, tmp_path):
     ]
 
 
+def test_auditing_takes_no_more_jobs_for_more_versions(spark, tmp_path):
+    history, context, jobs = stored(spark, tmp_path), spark.sparkContext, []
+    for number in range(1, 51):
+        history.append(frame(spark, "price_history", [observation("1", number, number // 2)]))
+        if number in (5, 50):
+            context.setLocalProperty("spark.jobGroup.id", f"audit-{number}")
+            audit = sorted(tuples(audit_trail.audit_versions(history)))
+            context.setLocalProperty("spark.jobGroup.id", None)
+            jobs.append(len(context.statusTracker().getJobIdsForGroup(f"audit-{number}")))
+    assert 0 < jobs[1] <= jobs[0] + 1
+    assert audit[1:] == [(n, None, n, 1, int(n % 2 == 0)) for n in range(1, 51)]
+
+
+def test_merging_folders_changes_no_row(spark, tmp_path):
+    history = stored(spark, tmp_path, observation("1", 1), observation("1", 2))
+    history.append(frame(spark, "price_history", [observation("1", 2)]))
+    rows, lone_folder = records(history.read()), history.log.latest().folders[0]
+    maintenance.merge_folders(history)
+    assert_rows(history.read(), rows)
+    assert history.folder_counts().total() == 2 and lone_folder in history.log.latest().folders
+
+
 def test_compaction_and_reclassification_in_place_are_idempotent(spark, rough_dir, tmp_path):
     history, target = read_history(spark, rough_dir), history_table(spark, str(tmp_path))
     maintenance.compact_history(history, target)

@@ -7,13 +7,14 @@ import pytest
 
 from shelfspark.operators import dashboard, levies, snapshot, spread, trend
 from shelfspark.sources.report import (
+    MANIFEST,
     SLICES,
     ReportTooLargeError,
     read_report,
     write_document,
     write_report,
 )
-from shelfspark.sources.versions import Version, VersionLog
+from shelfspark.sources.versions import VersionLog
 from tests.building import at, day, frame, observation
 from tests.comparing import tuples
 
@@ -154,8 +155,9 @@ def test_a_new_report_replaces_the_last(spark, history, tmp_path):
     write_report(dashboard.build_report(history), path)
     assert tuples(dashboard.dashboard_kpis(read_report(spark, path))) == [(8, at(2), 1, 2, 15, 15)]
 
-    log = VersionLog(spark, path)
-    log.publish(Version(1, log.latest().folders[:1] + ["gone/sugar_tax_spread"]))
+    manifest = json.loads((tmp_path / MANIFEST).read_text())
+    manifest["slices"] = {"latest": manifest["slices"]["latest"], "sugar_tax_spread": ["gone/part"]}
+    (tmp_path / MANIFEST).write_text(json.dumps(manifest))
     assert tuples(dashboard.dashboard_kpis(read_report(spark, path))) == [(8, at(2), 1, 0, None, 0)]
 
     write_report(dashboard.build_report(history.limit(0)), path)

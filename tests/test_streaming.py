@@ -117,11 +117,11 @@ def test_late_prices_withdraw_and_raise_alerts_without_rewriting_older_days(spar
         return sorted(tuples(job.read(), "old_price", "new_price"))
 
     assert alerts_after(0, {1: 0.5, 2: 1.1, 9: 1.21}) == [(0.5, 1.1), (1.1, 1.21)]
-    oldest = job.moves.log.latest().folders[0]
+    oldest = job.moves.table.log.latest().folders[0]
     assert alerts_after(1, {5: 1.15}) == [(0.5, 1.1)]
     assert alerts_after(2, {20: 5.0}) == [(0.5, 1.1), (1.21, 5.0)]
     assert alerts_after(3, {9: 4.9}) == [(0.5, 1.1), (1.15, 4.9)]
-    assert oldest in job.moves.log.latest().folders
+    assert oldest in job.moves.table.log.latest().folders
 
 
 def test_a_watermark_keeps_closed_hours_and_ignores_their_late_pages(spark, tmp_path, feed):
