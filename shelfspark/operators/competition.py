@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.money import cents, percent_change
 from shelfspark.functions.times import utc_day
+from shelfspark.operators.relational import join_on
 from shelfspark.operators.snapshot import current_shelf, ok_rows
 from shelfspark.sources.schemas import FORMAT_KEY
 from shelfspark.sources.workspace import materialise
 
 ITEM_KEY = ["brand", "variant", "sugar_class", *FORMAT_KEY]
+BRAND_KEY = ["market", "currency", "brand"]
+RANGE_KEY = [*BRAND_KEY, "variant", "sugar_class", "container", "pack_count", "total_litres"]
 
 
 def identified_items(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,6 +48,50 @@ def cross_retailer_comparison(history: DataFrame) -> DataFrame:
     )
 
 
+def range_gaps(history: DataFrame, current_days: int = 7, min_stockists: int = 2) -> DataFrame:
+    """The packs that several retailers in a market sell and another that carries the brand lacks.
+
+    A product counts as sold if it was seen in the last ``current_days`` up to its retailer's newest
+    observation. ``last_listed`` tells a pack that was dropped from one that was never there.
+    """
+    shelf = materialise(current_shelf(history, [*RANGE_KEY, "unit_price", "scraped_at"]))
+    last_days = shelf.groupBy("retailer").agg(F.max(utc_day()).alias("last_day"))
+    is_current = F.datediff("last_day", utc_day()) < current_days
+    listings = materialise(
+        join_on(shelf.dropna(subset=RANGE_KEY), last_days, ["retailer"])
+        .where("total_litres > 0 AND brand != 'Unknown'")
+        .withColumn("brand", F.lower("brand"))
+        .groupBy(*RANGE_KEY, "retailer")
+        .agg(
+            F.bool_or(is_current).alias("stocked"),
+            F.min(F.when(is_current, F.nullif("unit_price", F.lit(0)))).alias("unit_price"),
+            F.max(utc_day()).alias("last_listed"),
+        )
+    )
+    stocked = listings.where("stocked")
+    packs = (
+        stocked.groupBy(*RANGE_KEY)
+        .agg(F.expr("count(*) AS stocking_retailers"), F.expr("min(unit_price) lowest_unit_price"))
+        .where(F.col("stocking_retailers") >= min_stockists)
+    )
+    carriers = stocked.select(*BRAND_KEY, "retailer").distinct()
+    brands = carriers.groupBy(*BRAND_KEY).agg(F.count("*").alias("brand_retailers"))
+    return (
+        join_on(join_on(packs, brands, BRAND_KEY), carriers, BRAND_KEY)
+        .join(listings, [*RANGE_KEY, "retailer"], "left")
+        .where("stocked IS NOT TRUE")
+        .selectExpr(
+            *RANGE_KEY,
+            "retailer",
+            "stocking_retailers",
+            "brand_retailers",
+            "100 * stocking_retailers / brand_retailers AS distribution_pct",
+            "lowest_unit_price",
+            "last_listed",
+        )
+    )
+
+
 def price_followers(history: DataFrame, cut_pct: int = 3, max_lag_days: int = 7) -> DataFrame:
     """Per market and pair of retailers, how often and how fast one follows the other's cuts.
 

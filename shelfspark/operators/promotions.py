@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from shelfspark.functions.money import cents, percent_change, round_ratio
 from shelfspark.functions.text import capture_number, normalise
 from shelfspark.functions.times import utc_day
+from shelfspark.operators.relational import keep_where
 from shelfspark.operators.snapshot import closing_quote, ok_rows, product_days
 from shelfspark.sources.schemas import PRODUCT_KEY
 
 IS_PROMOTED = "clubcard_price_text != ''"
 AMOUNT_PATTERN = r"[€£]([0-9]+(?:\.[0-9]+)?)"
 MULTIBUY_PATTERN = rf"(?<![0-9])([0-9]++) for {AMOUNT_PATTERN}"
+# A number of units stands alone: it is no part of a word, an amount, a percentage or a decimal.
+_UNITS = r"(?<![0-9\p{L}€£%])(?<![0-9][.,])([0-9]{1,9})(?![0-9\p{L}€£%]|[.,][0-9])"
+BUY_GET_PATTERN = f"buy {_UNITS} get {_UNITS} free"
+N_FOR_M_PATTERN = f"{_UNITS} for {_UNITS}"
 
 
 class Wording(NamedTuple):
@@ -92,18 +97,63 @@ def promo_depth(history: DataFrame) -> DataFrame:
     return terms.drop("clubcard_price_text")
 
 
+def free_unit_promo_depth(history: DataFrame) -> DataFrame:
+    """The terms of offers such as "3 for 2" and "Buy 2 get 1 free", which name no price.
+
+    A unit is one whole pack. Price and depth are null unless some units are paid and some are free.
+    """
+    kept = [*PRODUCT_KEY, "scraped_at", "base_price"]
+
+    def units(pattern: str, group: int) -> Column:
+        return capture_number("text", pattern, group, "int")
+
+    bought, free = units(BUY_GET_PATTERN, 1), units(BUY_GET_PATTERN, 2)
+    taken, paid = (F.col(name).cast("decimal(10,0)") for name in ("units_taken", "units_paid"))
+    is_offer = (paid > 0) & (paid < taken)
+    shelf = cents("base_price").try_cast("decimal(22,2)")
+    has_price_wording = F.col("text").rlike("|".join(wording.pattern for wording in WORDINGS))
+    offers = (
+        ok_rows(history)
+        .where(f"base_price > 0 AND {IS_PROMOTED}")
+        .select(*kept, normalise("clubcard_price_text").alias("text"))
+        .withColumn("text", F.when(~has_price_wording, F.col("text")))
+        .select(
+            *kept,
+            F.when(bought.isNull(), "n_for_m").otherwise("buy_get").alias("kind"),
+            F.coalesce(bought + free, units(N_FOR_M_PATTERN, 1)).alias("units_taken"),
+            F.coalesce(bought, units(N_FOR_M_PATTERN, 2)).alias("units_paid"),
+        )
+    )
+    return keep_where(offers, "units_taken IS NOT NULL").withColumns(
+        {
+            "promo_price": F.when(is_offer, round_ratio(shelf * paid, taken * 100, 4)),
+            "depth": F.when(is_offer, round_ratio(taken - paid, taken, 4)),
+        }
+    )
+
+
 def promo_frequency(history: DataFrame) -> DataFrame:
     """Per product, the share of its observed days on which it was promoted."""
-    return (
+    offers = (
         ok_rows(history)
-        .withColumn("date", utc_day())
-        .withColumn("promoted_on", F.expr(f"if({IS_PROMOTED}, date, NULL)"))
+        .where(IS_PROMOTED)
+        .groupBy(*PRODUCT_KEY)
+        .agg(F.count_distinct("clubcard_price_text").alias("offers"))
+    )
+    days = (
+        ok_rows(history)
+        .groupBy(*PRODUCT_KEY, utc_day().alias("date"))
+        .agg(F.expr(f"bool_or({IS_PROMOTED}) AS promoted"))
+        .withColumn("promoted_on", F.when(F.col("promoted"), F.col("date")))
+    )
+    return (
+        days.unionByName(offers, allowMissingColumns=True)
         .groupBy(*PRODUCT_KEY)
         .agg(
-            F.expr("count(DISTINCT date) AS observed_days"),
-            F.expr("count(DISTINCT promoted_on) AS promoted_days"),
-            F.expr("count(DISTINCT promoted_on) / count(DISTINCT date) AS promo_share"),
-            F.expr("count(DISTINCT nullif(clubcard_price_text, '')) AS distinct_offers"),
+            F.expr("count(date) AS observed_days"),
+            F.expr("count(promoted_on) AS promoted_days"),
+            F.expr("count(promoted_on) / count(date) AS promo_share"),
+            F.expr("coalesce(max(offers), 0) AS distinct_offers"),
             F.expr("min(promoted_on) AS first_promoted"),
             F.expr("max(promoted_on) AS last_promoted"),
         )

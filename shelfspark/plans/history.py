@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.times import iso_text, midnight_epoch, utc_day
-from shelfspark.jobs import audit_trail, loads, maintenance, publishing, refresh
+from shelfspark.jobs import audit_trail, loads, maintenance, price_facts, publishing, refresh
 from shelfspark.jobs.derived import StoredShelf, StoredSpells, StoredTrend
 from shelfspark.operators import payloads, quality, snapshot
 from shelfspark.operators.dashboard import report_records
@@ -23,6 +23,7 @@ from shelfspark.sources.tables import (
     read_for_parsing,
     read_history,
     read_table,
+    read_tables,
 )
 from shelfspark.sources.workspace import materialise, new_folder
 
@@ -127,6 +128,15 @@ def incremental_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_records(read_report(spark, report_path))
 
 
+def export_price_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export prices with their provenance and without the shops' wording, and read them back."""
+    path = new_folder(spark, "price-facts")
+    history = read_for_parsing(spark, data_dir, "price_history")
+    catalog = read_tables(spark, data_dir, "retailers", "search_terms")
+    price_facts.export_price_facts(history, *catalog, path)
+    return price_facts.read_price_facts(spark, path)
+
+
 def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the accepted records and quarantine the rest, and return how each run grew."""
     history = stored_copy(spark, data_dir)

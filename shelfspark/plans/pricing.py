@@ -12,6 +12,11 @@ def promo_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promo_depth(read_for_parsing(spark, data_dir, "price_history"))
 
 
+def free_unit_promo_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price paid per pack and the depth of offers such as "3 for 2" and "Buy 2 get 1 free"."""
+    return promotions.free_unit_promo_depth(read_for_parsing(spark, data_dir, "price_history"))
+
+
 def promo_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product is on promotion."""
     return promotions.promo_frequency(read_history(spark, data_dir))
@@ -62,6 +67,11 @@ def cross_retailer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return competition.cross_retailer_comparison(read_history(spark, data_dir))
 
 
+def range_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packs that rivals in a market sell and a retailer of the same brand lacks or dropped."""
+    return competition.range_gaps(read_history(spark, data_dir))
+
+
 def price_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which retailers follow whose price cuts within a week, and how fast."""
     return competition.price_followers(read_history(spark, data_dir))

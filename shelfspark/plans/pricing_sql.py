@@ -255,3 +255,28 @@ SELECT currency, grouping(week, retailer, sugar_class)::INTEGER AS level, week,
 FROM (SELECT *, ({PRODUCT}) AS product FROM ({OBSERVATIONS}))
 GROUP BY currency, CUBE (week, retailer, sugar_class)
 """
+
+_BRAND = "market, currency, brand"
+_PACK = f"{_BRAND}, variant, sugar_class, container, pack_count, total_litres"
+RANGE_GAPS = f"""
+WITH kept AS (
+    SELECT * REPLACE (lower(brand) AS brand)
+    FROM (SELECT *, max(date) OVER (PARTITION BY retailer) - date <= 6 AS is_current FROM ({SHELF}))
+    WHERE brand != 'Unknown' AND total_litres > 0
+      AND {_PACK.replace(",", " IS NOT NULL AND")} IS NOT NULL
+), carriers AS (
+    SELECT *, count(*) OVER (PARTITION BY {_BRAND}) AS brand_retailers
+    FROM (SELECT DISTINCT {_BRAND}, retailer FROM kept WHERE is_current)
+), packs AS (
+    SELECT {_PACK}, list(DISTINCT retailer) AS stockists,
+           min(unit_price) FILTER (unit_price > 0) AS lowest_unit_price
+    FROM kept WHERE is_current GROUP BY ALL
+)
+SELECT {_PACK}, retailer, len(stockists) AS stocking_retailers, brand_retailers,
+       100 * stocking_retailers / brand_retailers AS distribution_pct,
+       lowest_unit_price, last_listed
+FROM packs JOIN carriers USING ({_BRAND})
+LEFT JOIN (SELECT {_PACK}, retailer, max(date) AS last_listed FROM kept GROUP BY ALL)
+    USING ({_PACK}, retailer)
+WHERE len(stockists) >= 2 AND NOT list_contains(stockists, retailer)
+"""
