@@ -8,12 +8,16 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.functions.titles import DEFAULT_RULES, TitleRules
 from shelfspark.jobs import audit_trail, loads, maintenance
 from shelfspark.jobs.derived import StoredShelf, StoredSpells, StoredTrend
+from shelfspark.jobs.price_facts import export_price_facts
 from shelfspark.jobs.publishing import export_report
+from shelfspark.jobs.recovery import PageRecovery
 from shelfspark.jobs.refresh import CatchUp, daily_refresh, trial_run
 from shelfspark.models.sugar_class import predict_sugar_class, train_sugar_class
 from shelfspark.models.title_match import predict_title_match, train_title_match
@@ -25,13 +29,18 @@ from shelfspark.session import build_session
 from shelfspark.sources.report import ReportTooLargeError, read_report, write_document
 from shelfspark.sources.schemas import RUN_KEY, SchemaMismatchError
 from shelfspark.sources.stored import history_table
-from shelfspark.sources.tables import read_catalog, read_checked, read_for_parsing
+from shelfspark.sources.tables import read_catalog, read_checked, read_for_parsing, read_tables
+from shelfspark.sources.workspace import materialise, new_folder
 from shelfspark.streaming.alerts import DetailPriceCheck, PriceAlerts
 from shelfspark.streaming.feeds import Feed
 from shelfspark.streaming.ingest import PageIngest, RecordIngest
 from shelfspark.streaming.views import DailyTrend, FetchHealth, LatestPrices, SugarSpread
 
-SHOWN_ROWS = 100
+PREVIEW_ROWS = 100
+OPTION_HELP = {
+    "output": "a new path for the whole result",
+    "rules": "a JSON file with title rules that replace the default ones",
+}
 DERIVED_TABLES = {"shelf": StoredShelf, "trend": StoredTrend, "spells": StoredSpells}
 STREAMED_VIEWS = {
     "latest-prices": LatestPrices,
@@ -56,8 +65,17 @@ def _command(name: str, /, **choices: Sequence[str]) -> Callable:
     return register
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _deliver(rows: DataFrame, output: str = "") -> None:
+    """Write all rows to a new Parquet folder, by default in the working space, and show some."""
+    output = output or new_folder(rows.sparkSession, "result")
+    rows = materialise(rows)
+    rows.write.parquet(output)
+    rows.show(PREVIEW_ROWS, truncate=False)
+    print(f"All {rows.count()} rows are in {output}")
+
+
+def _title_rules(file: str) -> TitleRules:
+    return TitleRules.from_json(Path(file).read_text(encoding="utf-8")) if file else DEFAULT_RULES
 
 
 def _show_size(spark: SparkSession, history: str) -> None:
@@ -65,33 +83,65 @@ def _show_size(spark: SparkSession, history: str) -> None:
 
 
 @_command("refresh")
-def _refresh(spark: SparkSession, data: str, history: str, report: str, state: str = "") -> bool:
+def _refresh(
+    spark: SparkSession,
+    data: str,
+    history: str,
+    report: str,
+    state: str = "",
+    rules: str = "",
+    output: str = "",
+) -> bool:
     """The daily job: landed pages to history and report. Fails if no run has an OK record."""
-    outcome = daily_refresh(spark, data, history, report, state)
-    _show(outcome.runs.orderBy("published", *RUN_KEY))
+    outcome = daily_refresh(spark, data, history, report, state, _title_rules(rules))
+    _deliver(outcome.runs.orderBy("published", *RUN_KEY), output)
     if not outcome.succeeded:
         print("No run has an OK record, so nothing was written.", file=sys.stderr)
     return outcome.succeeded
 
 
 @_command("trial-run")
-def _trial_run(spark: SparkSession, data: str) -> bool:
+def _trial_run(spark: SparkSession, data: str, rules: str = "", output: str = "") -> bool:
     """List what the daily job would store. Fails if no record is OK."""
-    trial = trial_run(spark, data)
+    trial = trial_run(spark, data, _title_rules(rules))
     print(f"{trial.ok_rows} of {trial.total_rows} records are OK.")
-    _show(trial.listing.orderBy(*RUN_KEY, "position"))
+    _deliver(trial.listing.orderBy(*RUN_KEY, "position"), output)
     return trial.succeeded
 
 
 @_command("catch-up")
 def _catch_up(
-    spark: SparkSession, data: str, history: str, report: str, ledger: str, instalments: int = 2
+    spark: SparkSession,
+    data: str,
+    history: str,
+    report: str,
+    ledger: str,
+    instalments: int = 2,
+    state: str = "",
+    rules: str = "",
 ) -> None:
     """Load a backlog of landed pages. After a stop, run the same command again."""
-    CatchUp(spark, data, history, report, ledger).run(instalments)
+    CatchUp(spark, data, history, report, ledger, state, _title_rules(rules)).run(instalments)
     _show_size(spark, history)
 
 
+@_command("pages", action=["load", "recover"])
+def _pages(
+    spark: SparkSession,
+    action: str,
+    data: str,
+    history: str,
+    quarantine: str,
+    rules: str = "",
+    output: str = "",
+) -> None:
+    """Load pages with a quarantine for those that the parser fails on, or recover those."""
+    table = history_table(spark, history)
+    job = PageRecovery(read_catalog(spark, data), table, quarantine, _title_rules(rules))
+    step = job.load if action == "load" else job.recover
+    _deliver(step(read_for_parsing(spark, data, "listing_pages")), output)
+
+
 @_command("ingest")
 def _ingest(spark: SparkSession, data: str, history: str, quarantine: str) -> None:
     """Append the valid handed-in JSON records and quarantine the others."""
@@ -118,16 +168,16 @@ def _load_by_day(spark: SparkSession, data: str, history: str) -> None:
 
 
 @_command("versions")
-def _versions(spark: SparkSession, history: str) -> None:
+def _versions(spark: SparkSession, history: str, output: str = "") -> None:
     """List the history's versions with their sizes and the prices that each changed."""
-    _show(audit_trail.audit_versions(history_table(spark, history)).orderBy("version"))
+    _deliver(audit_trail.audit_versions(history_table(spark, history)).orderBy("version"), output)
 
 
 @_command("backfill")
-def _backfill(spark: SparkSession, data: str, history: str) -> None:
+def _backfill(spark: SparkSession, data: str, history: str, rules: str = "") -> None:
     """Build the history from archived product cards."""
-    cards = read_for_parsing(spark, data, "product_cards")
-    loads.backfill_history(cards, read_catalog(spark, data), history_table(spark, history))
+    cards, catalog = read_for_parsing(spark, data, "product_cards"), read_catalog(spark, data)
+    loads.backfill_history(cards, catalog, history_table(spark, history), _title_rules(rules))
     _show_size(spark, history)
 
 
@@ -146,17 +196,25 @@ def _import_legacy(spark: SparkSession, legacy: str, history: str) -> None:
 
 
 @_command("compact")
-def _compact(spark: SparkSession, history: str) -> None:
+def _compact(spark: SparkSession, history: str, output: str = "") -> None:
     """Rewrite the history without failure rows, doubles and conflicts."""
     table = history_table(spark, history)
-    _show(maintenance.compact_history(table.read(), table).where("rows_after < rows_before"))
+    runs = maintenance.compact_history(table.read(), table)
+    _deliver(runs.where("rows_after < rows_before"), output)
+
+
+@_command("merge-folders")
+def _merge_folders(spark: SparkSession, history: str) -> None:
+    """Merge the folders that many small loads left for one day. No row changes."""
+    maintenance.merge_folders(history_table(spark, history))
 
 
 @_command("reclassify")
-def _reclassify(spark: SparkSession, history: str) -> None:
+def _reclassify(spark: SparkSession, history: str, rules: str = "", output: str = "") -> None:
     """Apply today's title rules to the whole history."""
     table = history_table(spark, history)
-    _show(maintenance.reclassify_history(table.read(), table).groupBy("changed_columns").count())
+    changes = maintenance.reclassify_history(table.read(), table, _title_rules(rules))
+    _deliver(changes.groupBy("changed_columns").count(), output)
 
 
 @_command("fill-details")
@@ -168,10 +226,17 @@ def _fill_details(spark: SparkSession, data: str, history: str) -> None:
 
 @_command("export")
 def _export(spark: SparkSession, history: str, report: str, state: str = "") -> None:
-    """Publish the dashboard's JSON report. With a state folder, only new loads are read."""
+    """Publish the dashboard's JSON report at its fixed address, reading only new loads."""
     export_report(history_table(spark, history), report, state)
 
 
+@_command("export-facts")
+def _export_facts(spark: SparkSession, data: str, history: str, output: str) -> None:
+    """Write prices with their provenance, and without the shops' wording, for outside use."""
+    catalog = read_tables(spark, data, "retailers", "search_terms")
+    export_price_facts(history_table(spark, history).read(), *catalog, output)
+
+
 @_command("bundle")
 def _bundle(spark: SparkSession, report: str, output: str) -> None:
     """Copy a small published report into one new JSON file, for a static web page."""
@@ -181,7 +246,7 @@ def _bundle(spark: SparkSession, report: str, output: str) -> None:
 @_command("kpis")
 def _kpis(spark: SparkSession, report: str) -> None:
     """Show the headline figures of the published report."""
-    _show(dashboard_kpis(read_report(spark, report)))
+    dashboard_kpis(read_report(spark, report)).show(truncate=False)
 
 
 @_command("derive", table=DERIVED_TABLES)
@@ -199,11 +264,17 @@ def _update(spark: SparkSession, table: str, data: str, output: str) -> None:
 
 @_command("stream-pages")
 def _stream_pages(
-    spark: SparkSession, data: str, history: str, state: str, interval: str = "", files: int = 0
+    spark: SparkSession,
+    data: str,
+    history: str,
+    state: str,
+    interval: str = "",
+    files: int = 0,
+    rules: str = "",
 ) -> None:
     """Add search pages to the history as they land."""
     feed = Feed(spark, data, f"{state}/checkpoint", files, interval)
-    PageIngest(spark, data, history, state).start(feed).awaitTermination()
+    PageIngest(spark, data, history, state, _title_rules(rules)).start(feed).awaitTermination()
 
 
 @_command("stream-records")
@@ -223,7 +294,7 @@ def _stream(
     job = STREAMED_VIEWS[view](spark, f"{state}/{view}")
     feed = Feed(spark, data, f"{state}/{view}-checkpoint", files, interval)
     job.start(feed).awaitTermination()
-    _show(job.read())
+    _deliver(job.read())
 
 
 @_command("train", kind=MODELS)
@@ -247,12 +318,8 @@ def _predict(spark: SparkSession, kind: str, model: str, titles: str, output: st
 
 @_command("query", name=named_queries())
 def _query(spark: SparkSession, name: str, data: str, output: str = "") -> None:
-    """Show a ready-made query's first rows, or write all of them to a new Parquet folder."""
-    rows = named_queries()[name](spark, data)
-    if output:
-        rows.write.parquet(output)
-    else:
-        _show(rows)
+    """Write a ready-made query's rows to a new Parquet folder, and show the first of them."""
+    _deliver(named_queries()[name](spark, data), output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -263,14 +330,14 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         command.set_defaults(function=function)
         for option in list(inspect.signature(function).parameters.values())[1:]:
+            flag, text = f"--{option.name}", OPTION_HELP.get(option.name)
             if option.name in choices:
                 command.add_argument(option.name, choices=sorted(choices[option.name]))
             elif option.default is option.empty:
-                command.add_argument(f"--{option.name}", required=True)
+                command.add_argument(flag, required=True, help=text)
             else:
-                command.add_argument(
-                    f"--{option.name}", type=option.annotation, default=option.default
-                )
+                kind, default = option.annotation, option.default
+                command.add_argument(flag, type=kind, default=default, help=text)
     return parser
 
 

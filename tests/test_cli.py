@@ -1,5 +1,7 @@
 """The command line, from an empty folder to a maintained history."""
 
+import json
+
 import pytest
 
 from shelfspark.cli import main
@@ -61,6 +63,46 @@ def test_failures_set_the_exit_status(tmp_path, run):
     assert "no report" in run("kpis --report", status=1)
 
 
+@pytest.mark.parametrize(
+    "command, rows",
+    [
+        ("trial-run --data", 150),
+        ("refresh --data --history --report", 150),
+        ("compact --history", 150),
+        ("versions --history", 1),
+    ],
+)
+def test_a_command_writes_all_the_rows_of_its_account(spark, tmp_path, run, command, rows):
+    shops = [str(number) for number in range(150)]
+    history = [observation(retailer=shop) for shop in shops] * 2
+    pages = [page("A", retailer=shop) for shop in shops]
+    write_tables(tmp_path / "data", price_history=history, listing_pages=pages)
+    run("import --data --history")
+    assert f"All {rows} rows" in run(f"{command} --output")
+    assert spark.read.parquet(str(tmp_path / "output")).count() == rows
+
+
+@pytest.mark.parametrize(
+    "commands",
+    [
+        ["refresh --data --history --report --rules"],
+        ["catch-up --data --history --report --ledger --rules"],
+        ["pages load --data --history --quarantine --rules"],
+        ["backfill --data --history --rules"],
+        ["backfill --data --history", "reclassify --history --rules"],
+    ],
+    ids=lambda commands: commands[-1].split()[0],
+)
+def test_title_rules_reach_the_stored_records(spark, tmp_path, run, commands):
+    write_tables(tmp_path / "data", listing_pages=[page("A")], product_cards=[card()])
+    rules = {"sugar_class": {"cases": {"diet": ["Fizzo"]}, "default": "full"}, "flavours": ["bott"]}
+    (tmp_path / "rules").write_text(json.dumps(rules))
+    for command in commands:
+        run(command)
+    history = history_table(spark, str(tmp_path / "history")).read()
+    assert tuples(history, "sugar_class", "is_flavoured", "container") == [("diet", True, "PET")]
+
+
 def test_a_query_is_shown_or_written(spark, tmp_path, run):
     write_tables(tmp_path / "data", price_history=[observation()])
     assert "Fizzo" in run("query latest_prices --data")
