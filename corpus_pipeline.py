@@ -38,7 +38,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat whole rows until each source, the null one too, has its share of the words."""
+    """Drop and repeat whole rows until each source, the null one too, has its share of words."""
     return mix_documents(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MAX_REPEATS)
 
 
