@@ -31,7 +31,7 @@ def reaches(overlap: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.n
 
 
 class CountTree:
-    """A bulk-loaded tree in which node ``i`` holds nodes ``FANOUT * i`` onwards of the next level."""
+    """A bulk-loaded tree, whose node ``i`` holds the next level's from ``FANOUT * i`` on."""
 
     def __init__(self, points: np.ndarray):
         sizes = points.sum(axis=1, dtype=np.int64)

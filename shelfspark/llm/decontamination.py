@@ -151,15 +151,14 @@ def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
         hashed = (rule.reach + offset for offset, bit in enumerate(mask) if bit == "1")
         return f"xxhash64({number}, {', '.join(f'words[position + {at}]' for at in hashed)})"
 
-    text = F.lower(F.coalesce("text", F.lit("")))
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    padded = F.concat(padding(rule.reach), words, padding(rule.window + max(map(len, rule.masks))))
-    n_words = f"size(words) - {rule.reach + rule.window + max(map(len, rule.masks))}"
-    last = f"greatest({n_words} - {rule.window - rule.reach}, 0)"
+    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
+    trailing = rule.window + max(map(len, rule.masks))
+    n_words = f"size(words) - {rule.reach + trailing}"
+    positions = f"sequence(0, {n_words} - {min(map(len, rule.masks))})"
     seeds = ", ".join(seed(*numbered) for numbered in enumerate(rule.masks))
     return (
-        texts.select(key, padded.alias("words"))
-        .selectExpr("*", f"explode(if({n_words} < {rule.min_words}, NULL, sequence(0, {last}))) position")
+        texts.select(key, F.concat(padding(rule.reach), words, padding(trailing)).alias("words"))
+        .selectExpr("*", f"explode(if({n_words} < {rule.min_words}, NULL, {positions})) position")
         .selectExpr("*", f"explode(array({seeds})) AS seed")
         .selectExpr(
             key,

@@ -1,9 +1,9 @@
 """Identify languages with bit-sliced Bloom filters of character n-grams.
 
 Each language has a Bloom filter of the n-grams that are typical of it. The filters share their
-hash functions and lie side by side, a bit per language in each slot, so one lookup gives the mask of
-all the languages that hold an n-gram. Counting each language's bits over a text, less the hits that
-its filter gives by chance, shows how much of the text the language covers.
+hash functions and lie side by side, a bit per language in each slot, so one lookup gives the mask
+of all the languages that hold an n-gram. Counting each language's bits over a text, less the hits
+that its filter gives by chance, shows how much of the text the language covers.
 """
 
 from collections.abc import Iterator

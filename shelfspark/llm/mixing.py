@@ -31,8 +31,9 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
 def plan_mix(
     docs: DataFrame, weights: DataFrame, budget: float, max_repeats: int, seed: int = 0
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``, ``copies``.
+    """For each row, how many words of it the mix takes.
 
+    The columns are doc_id, size, source_size, target (the source's), taken, source and copies.
     A size is a number of words between ASCII white space. The sources share ``budget`` times the
     corpus's size by their ``weight``. No target exceeds ``max_repeats`` times its source's size,
     and the excess is shared among the others. Documents are taken whole, so a source's words miss

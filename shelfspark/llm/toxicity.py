@@ -2,8 +2,8 @@
 
 The field is trained on tokens labelled by spans. Where only whole documents are labelled,
 `mark_spans` derives the spans: in a toxic document, the words that go with toxic documents far more
-often than chance allows. A document's score is a logistic function of its length and of its expected
-numbers of toxic tokens and words, which are sums of the forward-backward marginals.
+often than chance allows. A document's score is a logistic function of its length and of its
+expected numbers of toxic tokens and words, which are sums of the forward-backward marginals.
 """
 
 from collections.abc import Iterator
@@ -117,7 +117,7 @@ def train_on_spans(examples: DataFrame) -> ToxicityModel:
 
 
 class _Tokens:
-    """The tokens of some texts, and their places (`links`) in one chain with a gap after each text."""
+    """Some texts' tokens, and their places (`links`) in one chain with a gap after each text."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray):
         self.text = characters(texts, lower=True)
@@ -212,7 +212,8 @@ def _cues(examples: DataFrame) -> np.ndarray:
         for name, total in (("clean", clean), ("toxic", toxic))
     )
     is_likelier = F.col("toxic") / toxic >= MIN_CUE_RATIO * F.col("clean") / clean
-    return counts.where(is_likelier & (evidence >= MIN_CUE_EVIDENCE)).toArrow()["feature"].to_numpy()
+    cues = counts.where(is_likelier & (evidence >= MIN_CUE_EVIDENCE))
+    return cues.toArrow()["feature"].to_numpy()
 
 
 def _fit_field(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:

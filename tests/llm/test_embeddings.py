@@ -15,8 +15,8 @@ from tests.llm.building import CLASHING, assert_matches_statement, groups_of
 
 
 def table_of(rows, component=pa.float32()) -> pa.Table:
-    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(component), "label": pa.int32()})
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    types = {"vec_id": pa.int64(), "embedding": pa.list_(component), "label": pa.int32()}
+    return pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
 
 
 def vectors(spark, rows, component=pa.float32()):

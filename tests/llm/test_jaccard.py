@@ -10,7 +10,7 @@ from shelfspark.llm import queries
 from shelfspark.llm.count_tree import CountTree
 from shelfspark.llm.jaccard import jaccard_join
 from shelfspark.llm.queries_sql import JACCARD_GROUPS
-from tests.comparing import assert_rows, records, tuples
+from tests.comparing import assert_rows, tuples
 from tests.llm.building import (
     BLANK_TEXTS,
     assert_matches_statement,
@@ -68,7 +68,7 @@ def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
 
 def test_odd_rows(spark):
     long = prose("long", 150_000)
-    texts = dict(enumerate([*BLANK_TEXTS * 2, long, edited(long, [7, -1]), "x" * 10**6, "la " * 99]))
+    texts = dict(enumerate([*BLANK_TEXTS * 2, long, edited(long, [7, -1]), "x" * 10**6, "a " * 99]))
     rows = [*texts.items(), (None, long), (20, "z"), (20, "z"), (21, None), (21, "a"), (21, "z")]
     assert_rows(jaccard_join(documents(spark, rows)), by_brute_force(texts | {20: "z", 21: "z"}))
 
@@ -76,10 +76,7 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("texts", [[], BLANK_TEXTS])
 def test_no_shingles_at_all(spark, texts):
     found = jaccard_join(documents(spark, enumerate(texts)))
-    assert sorted(records(found), key=str) == sorted(
-        ({"doc_id": n, "n_shingles": 0, "component_id": n, "n_links": 0} for n in range(len(texts))),
-        key=str,
-    )
+    assert sorted(tuples(found)) == [(number, 0, number, 0) for number in range(len(texts))]
 
 
 def test_the_tree_returns_exactly_the_points_within_the_bound():

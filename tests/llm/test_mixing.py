@@ -17,7 +17,8 @@ def weights_of(spark, **weights):
 
 
 def test_weights_repeat_by_code_point_with_null_last(spark):
-    docs = documents(spark, [(1, "", None, name) for name in ("b", None, "é", "Z", "b", "a10", "a2")])
+    sources = ["b", None, "é", "Z", "b", "a10", "a2"]
+    docs = documents(spark, [(1, "", None, source) for source in sources])
     weights = dict(tuples(repeating_weights(docs, (3, 1, 2))))
     assert weights == {"Z": 3, "a10": 1, "a2": 2, "b": 3, "é": 1, None: 2}
 

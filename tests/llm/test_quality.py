@@ -19,7 +19,8 @@ def good(seed: int) -> str:
 def junk(seed: int) -> str:
     """Text that is ruined on purpose, in one of four ways."""
     text = good(seed)
-    return [text.upper(), text.replace(" ", "$$ "), "buy now " * 50, text.replace("a", "4")][seed % 4]
+    ways = [text.upper(), text.replace(" ", "$$ "), "buy now " * 50, text.replace("a", "4")]
+    return ways[seed % 4]
 
 
 def scores(spark, model, texts) -> list[float]:
