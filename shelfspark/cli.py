@@ -30,7 +30,7 @@ from shelfspark.sources.report import ReportTooLargeError, read_report, write_do
 from shelfspark.sources.schemas import RUN_KEY, SchemaMismatchError
 from shelfspark.sources.stored import history_table
 from shelfspark.sources.tables import read_catalog, read_checked, read_for_parsing, read_tables
-from shelfspark.sources.workspace import materialise, new_folder
+from shelfspark.sources.workspace import new_folder
 from shelfspark.streaming.alerts import DetailPriceCheck, PriceAlerts
 from shelfspark.streaming.feeds import Feed
 from shelfspark.streaming.ingest import PageIngest, RecordIngest
@@ -68,10 +68,10 @@ def _command(name: str, /, **choices: Sequence[str]) -> Callable:
 def _deliver(rows: DataFrame, output: str = "") -> None:
     """Write all rows to a new Parquet folder, by default in the working space, and show some."""
     output = output or new_folder(rows.sparkSession, "result")
-    rows = materialise(rows)
     rows.write.parquet(output)
-    rows.show(PREVIEW_ROWS, truncate=False)
-    print(f"All {rows.count()} rows are in {output}")
+    written = rows.sparkSession.read.parquet(output)
+    written.orderBy("_metadata.file_name", "_metadata.row_index").show(PREVIEW_ROWS, truncate=False)
+    print(f"All {written.count()} rows are in {output}")
 
 
 def _title_rules(file: str) -> TitleRules:

@@ -117,7 +117,7 @@ class NewestRows:
 
     def add(self, winners: DataFrame, step: Step | None = None) -> None:
         """Store the winners that `changes` found. Nothing else is written."""
-        append_and_fold(self.table, winners, newest_per_product, step)
+        append_and_fold(self.table, winners, step, newest_per_product)
 
 
 class StoredTrend:
@@ -170,7 +170,7 @@ class StoredSpells:
         Merging the same records twice is harmless, so an interrupted update can just be repeated.
         """
         new_prices = materialise(day_prices(records))
-        append_and_fold(self.prices, new_prices, closing_prices)
+        append_and_fold(self.prices, new_prices, fold=closing_prices)
         products = key_list(new_prices.select(*PRODUCT_KEY))
         spells = materialise(self.spells.read(self.spells.table.partitions_of(products), products))
         starts = materialise(

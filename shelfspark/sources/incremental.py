@@ -22,8 +22,8 @@ MIN_WRITES_TO_FOLD = 8
 def append_and_fold(
     table: StoredTable,
     rows: DataFrame,
-    fold: Callable[[DataFrame], DataFrame],
     step: Step | None = None,
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Append rows, then replace the newest writes by their ``fold`` if enough have piled up."""
     table.append(rows, step)
@@ -50,7 +50,7 @@ class RunningTotals:
 
     def add(self, amounts: DataFrame, step: Step | None = None) -> None:
         """Add amounts, which may be negative."""
-        append_and_fold(self.table, amounts, self._summed, step)
+        append_and_fold(self.table, amounts, step, self._summed)
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
@@ -95,7 +95,7 @@ class KeyedTable:
         removed = join_on(old.select(*self.keys), new.select(*self.keys), self.keys, "anti")
         changes = changed.unionByName(removed.withColumn("removed", F.lit(True)), True)
         revision = F.lit(self.table.log.latest().number + 1)
-        append_and_fold(self.table, changes.withColumn("revision", revision), self._newest, step)
+        append_and_fold(self.table, changes.withColumn("revision", revision), step, self._newest)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [F.desc_nulls_last("revision")])

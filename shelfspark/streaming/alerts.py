@@ -12,7 +12,7 @@ from shelfspark.operators.details import extract_detail_facts
 from shelfspark.operators.relational import join_on, keep_where, key_list, union_all
 from shelfspark.operators.snapshot import ok_rows
 from shelfspark.operators.timelines import with_preceding
-from shelfspark.sources.incremental import KeyedTable
+from shelfspark.sources.incremental import KeyedTable, append_and_fold
 from shelfspark.sources.schemas import (
     DOUBLE,
     FLAG,
@@ -113,7 +113,7 @@ class DetailPriceCheck:
         if not 0 < hours <= 24:
             raise ValueError("hours must lie between 1 and 24")
         self.sightings = StoredTable(spark, f"{path}/sightings", SIGHTINGS, utc_day())
-        self.matches = StoredTable(spark, f"{path}/matches", MATCHES)
+        self.matches = StoredTable(spark, f"{path}/matches", MATCHES, utc_week("listed_at"))
         self.reach_seconds = hours * HOUR_SECONDS
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -131,8 +131,8 @@ class DetailPriceCheck:
         old = self.sightings.read(self.sightings.partitions_of(reach))
         new = materialise(join_on(sightings, old, SIGHTINGS.names, "anti"))
         found = [self._match(new, old.unionByName(new)), self._match(old, new)]
-        self.matches.append(union_all(found), step)
-        self.sightings.append(new, step)
+        append_and_fold(self.matches, union_all(found), step)
+        append_and_fold(self.sightings, new, step)
 
     def read(self) -> DataFrame:
         """The matches found so far."""

@@ -79,7 +79,7 @@ class PageIngest:
         """Take in one batch of pages."""
         catalog = read_catalog(self.history.spark, self.catalog_dir)
         landed = materialise(eligible_cards(extract_cards(fan_out(pages)), catalog.allowed_brands))
-        append_and_fold(self.cards, landed, lambda cards: cards, step)
+        append_and_fold(self.cards, landed, step)
         runs = key_list(landed.select(*RUN_KEY))
         cards = self.cards.read(self.cards.partitions_of(landed)).join(runs, RUN_KEY, "semi")
         cards = materialise(cards)
@@ -117,7 +117,7 @@ class RecordIngest:
         unseen = deliveries.dropDuplicates(["record_id"]).join(receipts, "record_id", "anti")
         unseen = materialise(unseen)
         ingest_records(fan_out(unseen), self.history, self.quarantine, step)
-        self.receipts.append(unseen, step)
+        append_and_fold(self.receipts, unseen, step)
 
     def read(self) -> DataFrame:
         """What became of each record: its verdict and, if it was accepted, its stored values."""
