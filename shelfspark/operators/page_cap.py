@@ -26,10 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.relational import (
+    MAX_BROADCAST_KEYS,
     first_per_group,
     join_on,
-    key_list,
-    large_groups,
     with_position,
 )
 from shelfspark.sources.schemas import RUN_KEY
@@ -69,25 +68,35 @@ def admit_per_page(
     """
     card_key = [*SKU_KEY, *order.columns]
     keys = cards.select(*card_key, "cap")
-    pages = first_per_group(keys, SKU_KEY, order.columns).groupBy(*order.page_key, "cap").count()
-    crowded_runs = key_list(pages.where("count > cap").select(*RUN_KEY))
+    crowded_runs = materialise(_crowded_runs(keys, order))
+    runs, most_cards = crowded_runs.agg(F.count("*"), F.max("cards")).first()
+    if not runs:
+        return first_per_group(cards, SKU_KEY, order.columns)
+    if runs <= MAX_BROADCAST_KEYS:
+        crowded_runs = F.broadcast(crowded_runs)
+    is_small = F.col("cards") <= cards_per_task
+    seats = _seat_in_one_pass(join_on(keys, crowded_runs.where(is_small), RUN_KEY, "semi"), order)
+    if most_cards > cards_per_task:
+        large = join_on(keys, crowded_runs.where(~is_small), RUN_KEY, "semi")
+        # Only a SKU's first card on a page can get a seat.
+        large = first_per_group(large, [*order.page_key, "sku"], order.within_page)
+        seats = seats.unionByName(_seat_by_claims(large, order, cards_per_task))
     calm = join_on(cards, crowded_runs, RUN_KEY, "anti")
-    uncapped = first_per_group(calm, SKU_KEY, order.columns)
-    if crowded_runs.isEmpty():
-        return uncapped
-    seats = _seat(join_on(keys, crowded_runs, RUN_KEY, "semi"), order, cards_per_task)
-    return uncapped.unionByName(cards.join(seats.where("seat <= cap"), card_key, "semi"))
-
-
-def _seat(keys: DataFrame, order: CardOrder, cards_per_task: int) -> DataFrame:
-    large_runs = large_groups(keys, RUN_KEY, cards_per_task)
-    if large_runs is None:
-        return _seat_in_one_pass(keys, order)
-    small, large = (join_on(keys, large_runs, RUN_KEY, how) for how in ("anti", "semi"))
-    # Only a SKU's first card on a page can get a seat.
-    large = first_per_group(large, [*order.page_key, "sku"], order.within_page)
-    seated = _seat_by_claims(large, order, cards_per_task)
-    return _seat_in_one_pass(small, order).unionByName(seated)
+    seated = cards.join(seats.where("seat <= cap"), card_key, "semi")
+    return first_per_group(calm.unionByName(seated), SKU_KEY, order.columns)
+
+
+def _crowded_runs(keys: DataFrame, order: CardOrder) -> DataFrame:
+    """The runs in which a page has more first sightings than the cap, and their ``cards``."""
+    return (
+        keys.groupBy(*SKU_KEY, "cap")
+        .agg(F.min(F.struct(*order.page)).alias("first_page"), F.count("*").alias("cards"))
+        .groupBy(*RUN_KEY, "cap", "first_page")
+        .agg(F.count("*").alias("sightings"), F.sum("cards").alias("cards"))
+        .groupBy(*RUN_KEY)
+        .agg(F.expr("bool_or(sightings > cap) AS crowded"), F.sum("cards").alias("cards"))
+        .where("crowded")
+    )
 
 
 def _seat_in_one_pass(cards: DataFrame, order: CardOrder) -> DataFrame:
