@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.corpus import one_row_per_id
-from shelfspark.llm.linking import Pairs, links_by_tile, with_groups, with_nodes
+from shelfspark.llm.linking import Pairs, Tiling, with_groups, with_nodes
 from shelfspark.sources.workspace import materialise
 
 VECTORS_PER_BLOCK = 4096
@@ -66,8 +66,8 @@ def embedding_near_duplicates(
     )
     compare = partial(_close_pairs, axes=principal_axes(vectors.where(usable)), threshold=threshold)
     members = nodes.selectExpr("cell", "node", "1 AS load")
-    found = links_by_tile(members, contents, vectors_per_block, compare)
-    return with_groups(items, found).selectExpr(
+    linked = Tiling(contents, vectors_per_block, compare).counted_components(members)
+    return with_groups(items, linked).selectExpr(
         "vec_id", "n_links", "component_id", "vec_id = component_id AS kept"
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm.arrays import Ragged, factorise
 from shelfspark.llm.corpus import lookup_side, one_row_per_id, staged
 from shelfspark.llm.count_tree import CountTree, count_vectors, reaches
-from shelfspark.llm.linking import Pairs, links_by_tile, with_groups, with_nodes
+from shelfspark.llm.linking import Pairs, Tiling, with_groups, with_nodes
 from shelfspark.llm.texts import shingles, word_hashes
 from shelfspark.llm.totals import BLOCK_BYTES, Block, block_count, with_corpus_totals
 
@@ -36,6 +36,7 @@ def jaccard_join(
     docs: DataFrame,
     threshold: float = 0.75,
     width: int = 5,
+    count_links: bool = True,
     block_bytes: int = BLOCK_BYTES,
     shingles_per_tree: int = SHINGLES_PER_TREE,
 ) -> DataFrame:
@@ -47,6 +48,9 @@ def jaccard_join(
     ``n_links`` counts the documents linked directly, copies included, and ``component_id`` is the
     smallest id that links lead to. The two sizes bound the memory of a task and change no result.
 
+    Counting takes time with the square of the largest group of near copies. Without
+    ``count_links`` that column is left out, and the same components come in linear time.
+
     A null or blank text has no shingle and no link. Texts of any length are read whole. Rows that
     share an id are one document, whose text is the one that sorts last. Rows without an id and all
     other columns are ignored. No documents give no rows.
@@ -70,8 +74,11 @@ def jaccard_join(
         "explode(cells) AS cell", "node", f"greatest(n_shingles, {LEAST_LOAD}) AS load"
     )
     compare = partial(_similar_pairs, threshold=exact, width=width)
-    found = links_by_tile(members, contents, shingles_per_tree, compare)
-    return with_groups(items, found).select("doc_id", "n_shingles", "component_id", "n_links")
+    tiling = Tiling(contents, shingles_per_tree, compare)
+    columns = ["doc_id", "n_shingles", "component_id"]
+    if count_links:
+        return with_groups(items, tiling.counted_components(members)).select(*columns, "n_links")
+    return with_groups(items, tiling.components(members)).select(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -80,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     Odd rows count as in `jaccard_join`: blank texts all stay, and rows without an id go.
     """
     docs = one_row_per_id(docs)
-    copies = jaccard_join(docs, threshold, width).where("doc_id != component_id")
+    copies = jaccard_join(docs, threshold, width, count_links=False).where("doc_id != component_id")
     copies = lookup_side(copies.selectExpr("doc_id AS copy_id"))
     return docs.join(copies, docs["doc_id"] == copies["copy_id"], "anti")
 

@@ -6,10 +6,11 @@ node's number of links and one edge of a spanning forest, so linked pairs are ne
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.components import connected_components
@@ -17,55 +18,98 @@ from shelfspark.operators.relational import join_on
 from shelfspark.sources.workspace import materialise
 
 BLOCKS_PER_TASK = 8
+TILE_KEY = ["cell", "low", "high"]
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def links_by_tile(
-    members: DataFrame,
-    contents: DataFrame,
-    block_load: int,
-    compare: Callable[[pa.Table, np.ndarray, np.ndarray], Pairs],
-) -> DataFrame:
-    """``node``, ``root`` and ``links`` for each tile in which a node has a link.
+@dataclass(frozen=True)
+class Tiling:
+    """How to compare the members of cells.
 
-    ``members`` has a ``cell``, a ``node`` and the node's ``load``, of which a block holds about
-    ``block_load``. ``contents`` has each ``node`` with its ``copies`` and whatever ``compare``
-    needs. That function gets a tile's rows and the row numbers of its two blocks, which may be the
-    same block, and yields each linked pair of rows once, the lower row on the left.
+    ``contents`` has each ``node`` with its ``copies`` and whatever ``compare`` needs. That function
+    gets a tile's rows and the row numbers of its two blocks, which may be the same block, and
+    yields each linked pair of rows once, the lower row on the left. Members have a ``cell``, a
+    ``node`` and the node's ``load``, of which a block holds about ``block_load``.
     """
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
-        block = tile["block"].to_numpy()
-        sides = [np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high")]
-        return _summary(tile, compare(tile, *sides) if all(map(len, sides)) else iter(()))
-
-    placements = materialise(_placements(materialise(members), block_load))
-    blocks = (placements.agg(F.sum("load")).first()[0] or 0) // block_load + 1
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    return materialise(
-        placements.join(contents, "node")
-        .repartition(max(blocks // BLOCKS_PER_TASK, min(blocks, 4 * cores)), "cell", "low", "high")
-        .groupBy("cell", "low", "high")
-        .applyInArrow(link_tile, "node long, root long, links long")
-    )
-
-
-def _placements(members: DataFrame, block_load: int) -> DataFrame:
-    cells = (
-        members.groupBy("cell")
-        .agg(F.ceil(F.sum("load") / block_load).alias("blocks"), F.count("*").alias("members"))
-        .where("members > 1")
-        .selectExpr("cell", "least(blocks, members) AS blocks")
-    )
-    return (
-        join_on(members, cells, ["cell"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-    )
+    contents: DataFrame
+    block_load: int
+    compare: Callable[[pa.Table, np.ndarray, np.ndarray], Pairs]
+
+    def counted_components(self, members: DataFrame) -> DataFrame:
+        """``node``, ``component_id`` and the number of ``links`` of each node that has a link.
+
+        Counting needs every tile, so the work grows with the square of a cell's size.
+        """
+        found = self._compare(self._place(members.withColumn("settled", F.lit(False))))
+        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        return _components(found).join(links, "node")
+
+    def components(self, members: DataFrame) -> DataFrame:
+        """``node`` and ``component_id`` of each node that has a link.
+
+        Neighbouring blocks are compared first, which already connects a crowd of near copies. The
+        members of a cell's largest component are then *settled*: links among them add nothing. Only
+        the tiles with other members are left, so a crowd costs in proportion to its size.
+        """
+        placed = self._place(members.withColumn("settled", F.lit(False)), neighbours_only=True)
+        found = self._compare(placed)
+        labels = _components(found)
+        unfinished = placed.where("blocks > 2 AND low = high").select(*members.columns)
+        if unfinished.isEmpty():
+            return labels
+        labelled = materialise(unfinished.join(labels, "node", "left"))
+        sizes = labelled.dropna().groupBy("cell", "component_id").count()
+        largest = sizes.groupBy("cell").agg(F.expr("max(struct(count, component_id)) AS largest"))
+        members = join_on(labelled, largest, ["cell"], "left").selectExpr(
+            *members.columns, "(component_id = largest.component_id) IS TRUE AS settled"
+        )
+        return _components(found.union(self._compare(self._place(members))))
+
+    def _place(self, members: DataFrame, neighbours_only: bool = False) -> DataFrame:
+        """A row per member and tile. Blocks of settled members are numbered below zero."""
+
+        def blocks(which: str) -> Column:
+            load = F.sum(F.expr(f"if({which}, load, 0)"))
+            return F.least(F.ceil(load / self.block_load), F.count_if(F.expr(which)))
+
+        members = materialise(members)
+        cells = members.groupBy("cell").agg(
+            F.count("*").alias("members"),
+            blocks("NOT settled").alias("blocks"),
+            blocks("settled").alias("settled_blocks"),
+        )
+        own = "if(settled, -1 - pmod(xxhash64(node), settled_blocks), pmod(xxhash64(node), blocks))"
+        others = "sequence(if(settled, 0, -settled_blocks), blocks - 1)"
+        if neighbours_only:
+            others = "sequence(greatest(block - 1, 0), least(block + 1, blocks - 1))"
+        return materialise(
+            join_on(members, cells.where("members > 1 AND blocks > 0"), ["cell"])
+            .withColumn("block", F.expr(own))
+            .withColumn("other", F.explode(F.expr(others)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .select("cell", "node", "load", "blocks", "block", "low", "high")
+        )
+
+    def _compare(self, placed: DataFrame) -> DataFrame:
+        """``node``, ``root`` and ``links`` for each tile in which a node has a link."""
+        compare = self.compare
+
+        def link_tile(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
+            block = tile["block"].to_numpy()
+            sides = [np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high")]
+            return _summary(tile, compare(tile, *sides) if all(map(len, sides)) else iter(()))
+
+        blocks = (placed.agg(F.sum("load")).first()[0] or 0) // self.block_load + 1
+        cores = placed.sparkSession.sparkContext.defaultParallelism
+        return materialise(
+            placed.join(self.contents, "node")
+            .repartition(max(blocks // BLOCKS_PER_TASK, min(blocks, 4 * cores)), *TILE_KEY)
+            .groupBy(*TILE_KEY)
+            .applyInArrow(link_tile, "node long, root long, links long")
+        )
 
 
 def _summary(tile: pa.Table, pairs: Pairs) -> pa.Table:
@@ -82,24 +126,19 @@ def _summary(tile: pa.Table, pairs: Pairs) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
-def with_groups(items: DataFrame, found: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to items that have a ``node`` and its ``copies``.
-
-    ``found`` comes from `links_by_tile`. A node must be the smallest id among its copies, so that a
-    component's smallest node is its smallest id.
-    """
+def _components(found: DataFrame) -> DataFrame:
     edges = found.selectExpr("string(node) AS node", "string(root) AS other")
     labels = materialise(connected_components(edges).selectExpr("bigint(node) node", "component"))
     smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
-    linked = join_on(labels, smallest, ["component"]).join(
-        found.groupBy("node").agg(F.sum("links").alias("n_links")), "node"
-    )
-    return join_on(items, linked.drop("component"), ["node"], "left").withColumns(
-        {
-            "n_links": F.expr("coalesce(n_links, 0) + copies - 1"),
-            "component_id": F.coalesce("component_id", "node"),
-        }
-    )
+    return join_on(labels, smallest, ["component"]).drop("component")
+
+
+def with_groups(items: DataFrame, linked: DataFrame) -> DataFrame:
+    """Hand what a `Tiling` found for nodes to their items: ``component_id`` and any ``n_links``."""
+    grouped = join_on(items, linked, ["node"], "left")
+    if "links" in linked.columns:
+        grouped = grouped.withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
+    return grouped.withColumn("component_id", F.coalesce("component_id", "node"))
 
 
 def with_nodes(items: DataFrame, key: str) -> DataFrame:

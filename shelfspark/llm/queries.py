@@ -46,8 +46,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies and its number of links, by five-word shingles."""
-    return jaccard_join(read(spark, data_dir, "documents"))
+    """Each document's number of five-word shingles and its group of near copies."""
+    return jaccard_join(read(spark, data_dir, "documents"), count_links=False)
 
 
 def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -30,8 +30,7 @@ links AS (
     WHERE x.doc_id != y.doc_id GROUP BY a, b, x.size, y.size
     HAVING 100 * count(*) >= 75 * (x.size + y.size - count(*))),
 {_components("sets", "doc_id")}
-SELECT doc_id, len(shingles) AS n_shingles, component_id, n_links
-FROM sets JOIN components USING (doc_id) JOIN degrees USING (doc_id)
+SELECT doc_id, len(shingles) AS n_shingles, component_id FROM sets JOIN components USING (doc_id)
 """
 
 EMBEDDING_GROUPS = f"""

@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from shelfspark.llm import queries
 from shelfspark.llm.count_tree import CountTree
 from shelfspark.llm.jaccard import jaccard_join
+from shelfspark.llm.linking import Tiling
 from shelfspark.llm.queries_sql import JACCARD_GROUPS
 from tests.comparing import assert_rows, tuples
 from tests.llm.building import (
@@ -57,6 +59,23 @@ def test_every_link_is_found_once(spark, as_on_a_cluster, percent, width, sizes)
     assert_rows(found, by_brute_force(texts, percent, width))
 
 
+def test_components_alone_lose_no_link(spark, as_on_a_cluster):
+    texts = tangled_corpus()
+    docs = documents(spark, texts.items())
+    found = jaccard_join(docs, count_links=False, shingles_per_tree=1_000)
+    assert_rows(found, by_brute_force(texts))
+
+
+@pytest.mark.parametrize("crowd", [500, 5_000])
+def test_a_crowd_of_near_copies_costs_in_proportion_to_its_size(spark, crowd):
+    base = prose("base", 100)
+    docs = documents(spark, [(n, edited(base, [n % 100], f"e{n}x")) for n in range(crowd)])
+    with patch.object(Tiling, "_compare", autospec=True, side_effect=Tiling._compare) as passes:
+        found = jaccard_join(docs, count_links=False, shingles_per_tree=10_000)
+    assert tuples(found.groupBy("component_id").count()) == [(0, crowd)]
+    assert sum(call.args[1].count() for call in passes.call_args_list) <= 6 * crowd
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     texts = ["a b c d e f g h", "A B c d e f g", "a b c d e f", "É x", "é x", "é\xa0x", "é\vX"]
     found = jaccard_join(documents(spark, enumerate(texts)))
