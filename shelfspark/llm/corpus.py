@@ -1,9 +1,9 @@
 """DataFrame steps that several of the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.relational import first_per_group, large_groups
+from shelfspark.operators.relational import first_per_group, large_groups, with_position
 from shelfspark.sources.workspace import materialise, new_folder
 
 MAX_BROADCAST_ROWS = 2_000_000
@@ -46,19 +46,13 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 def sample_per_label(labels: DataFrame, label: str, limit: int) -> DataFrame:
     """``doc_id`` and label of the at most ``limit`` ids of each label that hash lowest.
 
-    Null ids and labels are skipped, and so are ids whose labels disagree. A filter on the hash
-    first thins each label to about twice the limit, so no task ranks all the rows of a label.
+    Null ids and labels are skipped, and so are ids whose labels disagree.
     """
-    known = (
+    known = materialise(
         labels.where(F.col("doc_id").isNotNull())
         .groupBy("doc_id")
         .agg(F.when(F.min(label) == F.max(label), F.min(label)).alias(label))
         .dropna()
     )
-    draw = F.xxhash64(F.lit("sample"), "doc_id")
-    ranked = (
-        known.join(known.groupBy(label).count(), label)
-        .where((draw / 2.0**64 + 0.5) * F.col("count") <= 2 * limit + 100)
-        .withColumn("rank", F.row_number().over(Window.partitionBy(label).orderBy(draw)))
-    )
-    return lookup_side(ranked.where(F.col("rank") <= limit).select("doc_id", label))
+    ranked = with_position(known, [label], [F.xxhash64(F.lit("sample"), "doc_id")])
+    return lookup_side(ranked.where(F.col("position") <= limit).select("doc_id", label))
