@@ -14,6 +14,7 @@ A folder of token files has three Parquet tables, so Spark commits them on any f
 
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from shelfspark.llm.arrays import Ragged, offsets_of
 from shelfspark.llm.corpus import one_row_per_id, staged
 from shelfspark.llm.huffman import HuffmanCode, code_lengths
 from shelfspark.llm.texts import pieces
-from shelfspark.llm.tokenizing import Encoding, token_ids
+from shelfspark.llm.tokenizing import PIECE_BYTES, Encoding, token_ids
 
 IDS_PER_FILE = 1 << 24
 IDS_PER_SEGMENT = 1 << 19
@@ -50,42 +51,17 @@ def write_token_files(
     share an id are one document, whose text is the one that sorts last. Rows without an id and all
     other columns are ignored. No documents give a folder that reads back as no rows.
     """
-    id_count = encoding.id_count()
+    spark, id_count = docs.sparkSession, encoding.id_count()
     dtype = "<u2" if id_count <= 1 << 16 else "<u4"
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    tokens = staged(token_ids(docs, encoding, dtype), "token-ids")
-    counts = _id_counts(tokens, dtype, id_count)
-    lengths = code_lengths(counts, max_code_bits)
-
-    def to_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, offset = HuffmanCode(lengths), 0
-        for batch in batches:
-            for piece in pieces(batch["n_tokens"].to_numpy(), IDS_PER_SEGMENT):
-                ids = Ragged.from_binary(batch["ids"][piece], dtype)
-                payload, checkpoints = code.encode(ids.values)
-                yield pa.record_batch(
-                    {
-                        "file": batch["file"][:1],
-                        "offset": [offset],
-                        "n_ids": [len(ids.values)],
-                        "doc_ids": [batch["doc_id"][piece].to_numpy()],
-                        "lengths": [ids.lengths],
-                        "checkpoints": [checkpoints],
-                        "payload": [payload],
-                    }
-                )
-                offset += len(ids.values)
-
-    spark, used = docs.sparkSession, np.flatnonzero(lengths)
-    code_table = pa.table({"id": used, "bits": lengths[used].astype(np.int64)})
-    spark.createDataFrame(code_table, CODE).coalesce(1).write.parquet(f"{path}/code")
-    (
-        tokens.repartitionByRange(int(counts.sum()) // ids_per_file + 1, "doc_id")
-        .sortWithinPartitions("doc_id")
-        .withColumn("file", F.spark_partition_id())
-        .mapInArrow(to_segments, SEGMENTS)
-        .write.parquet(f"{path}/segments")
-    )
+    with _small_batches(spark):
+        tokens = staged(token_ids(docs, encoding, dtype), "token-ids")
+        counts = _id_counts(tokens, dtype, id_count)
+        lengths, used = code_lengths(counts, max_code_bits), np.flatnonzero(counts)
+        code_table = pa.table({"id": used, "bits": lengths[used].astype(np.int64)})
+        spark.createDataFrame(code_table, CODE).coalesce(1).write.parquet(f"{path}/code")
+        files = int(counts.sum()) // ids_per_file + 1
+        _segments(tokens, dtype, lengths, files).write.parquet(f"{path}/segments")
     (
         _read(spark, f"{path}/segments", SEGMENTS)
         .groupBy("file")
@@ -113,6 +89,46 @@ def token_checksums(spark: SparkSession, path: str) -> DataFrame:
     return _read_documents(spark, path, checksums, "ids_crc32", "long")
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send Python a few megabytes at a time, which leaves its memory to the word cache."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(PIECE_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _segments(tokens: DataFrame, dtype: str, lengths: np.ndarray, files: int) -> DataFrame:
+    def to_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, offset = HuffmanCode(lengths), 0
+        for batch in batches:
+            for piece in pieces(batch["n_tokens"].to_numpy(), IDS_PER_SEGMENT):
+                ids = Ragged.from_binary(batch["ids"][piece], dtype)
+                payload, checkpoints = code.encode(ids.values)
+                yield pa.record_batch(
+                    {
+                        "file": batch["file"][:1],
+                        "offset": [offset],
+                        "n_ids": [len(ids.values)],
+                        "doc_ids": [batch["doc_id"][piece].to_numpy()],
+                        "lengths": [ids.lengths],
+                        "checkpoints": [checkpoints],
+                        "payload": [payload],
+                    }
+                )
+                offset += len(ids.values)
+
+    return (
+        tokens.repartitionByRange(files, "doc_id")
+        .sortWithinPartitions("doc_id")
+        .withColumn("file", F.spark_partition_id())
+        .mapInArrow(to_segments, SEGMENTS)
+    )
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

@@ -21,7 +21,7 @@ SPLITS_PER_TASK = 8
 
 @dataclass(frozen=True)
 class Encoding:
-    """A tokenizer's JSON file, which only the submitting machine needs, and the id that ends a text.
+    """A tokenizer's JSON file, which executors need not have, and the id that ends a text.
 
     ``by_word`` is for tokenizers that drop white space and never look across it. Each task then
     tokenizes a word once and remembers it, which gives the same ids several times faster.
@@ -57,6 +57,8 @@ def token_ids(docs: DataFrame, encoding: Encoding, dtype: str) -> DataFrame:
                 ids = Ragged(ended, offsets_of(ids.lengths + 1))
                 columns = [batch["doc_id"][piece], ids.lengths, ids.to_binary()]
                 yield pa.record_batch(columns, names=["doc_id", "n_tokens", "ids"])
+                # Arrow would hold on to every smaller buffer that the growing cache leaves behind.
+                pa.default_memory_pool().release_unused()
 
     docs = docs.select("doc_id", "text")
     if encoding.by_word:
