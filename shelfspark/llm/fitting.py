@@ -52,8 +52,8 @@ def averaged_fit(
     # A sum of decimals does not depend on the order in which the groups arrive.
     total = F.sum((F.col("weight") * F.col("support")).cast("decimal(28, 9)")).cast("double")
     means = (
-        rows.withColumn("group", F.pmod(F.xxhash64(dealt_by), F.lit(max(groups, 1))))
-        .repartition(max(groups, 1), "group")
+        rows.withColumn("group", F.pmod(F.xxhash64(dealt_by), F.lit(groups)).cast("int"))
+        .repartitionById(groups, "group")
         .groupBy("group")
         .applyInArrow(fit_group, "index long, weight double, support long")
         .groupBy("index")
