@@ -9,19 +9,32 @@ A row per n-gram, grouped and joined back, would shuffle many times the corpus.
 
 Blocks and slices grow in number with the corpus, not in size, and nothing is broadcast or
 collected. However frequent an n-gram is, a block sends it once.
+
+A row from every block to every slice would grow with the square of the corpus. So the rows travel
+through a butterfly network with as many hops as it takes to keep each within `FAN_OUT`. A relay on
+the way adds up what it gets, asks the next hop like any block, and passes the answers back.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfspark.llm.arrays import Ragged, factorise, offsets_of
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 4
+# The most rows that a block or relay sends or gets. It leaves some twenty keys to a row.
+FAN_OUT = 1 << 15
+
+QUESTIONS = "block long, sender long, keys binary, amounts binary"
+ANSWERS = "block long, sender long, changes binary"
 
 
 class Block(ABC):
@@ -49,78 +62,126 @@ def block_count(docs: DataFrame, block_bytes: int) -> int:
     return (size or 0) // block_bytes + 1
 
 
+class Hop(NamedTuple):
+    """One step towards a key's slice, which sets one digit of the slice's number."""
+
+    slices: int
+    base: int
+    place_value: int
+
+    def receivers(self, sender: int, keys: np.ndarray) -> np.ndarray:
+        """Where each key goes: the sender's number, with that digit taken from the key's slice."""
+        slice_of = ((keys >> 32) * np.uint64(self.slices) >> 32).astype(np.uint32)
+        digits, own = (number // self.place_value % self.base for number in (slice_of, sender))
+        receivers = digits * self.place_value + (sender - own * self.place_value)
+        return receivers.astype(np.min_scalar_type(self.slices))
+
+
+def route(blocks: int, fan_out: int = FAN_OUT) -> list[Hop]:
+    """The fewest hops that lead from so many blocks to at least as many slices."""
+    if fan_out < 2:
+        raise ValueError("the fan-out must be at least 2")
+    hops = next(hops for hops in count(1) if fan_out**hops >= blocks)
+    base = next(base for base in count(1) if base**hops >= blocks)
+    return [Hop(base**hops, base, base**digit) for digit in range(hops)]
+
+
 def with_corpus_totals(
-    rows: DataFrame, blocks: int, kind: type[Block], schema: str, **options
+    rows: DataFrame, blocks: int, kind: type[Block], schema: str, fan_out: int = FAN_OUT, **options
 ) -> DataFrame:
     """The rows, of that schema, that the blocks ``kind(table, **options)`` finish with."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(blocks // BLOCKS_PER_TASK, min(blocks, 2 * cores))
 
-    def ask(table: pa.Table) -> pa.Table:
-        tally = _Tally(kind(table.sort_by("doc_id"), **options), slices=blocks)
-        return tally.questions(table["block"][0])
+    def dealt(addressed: DataFrame) -> GroupedData:
+        return addressed.repartition(tasks, "block").groupBy("block")
 
-    def answer(questions: pa.Table) -> pa.Table:
-        return _answers(questions, kind)
+    def finished(
+        senders: GroupedData, read: Callable[[pa.Table], Block], returns: str, hops: list[Hop]
+    ) -> DataFrame:
+        hop, *further = hops
+        key_bytes = 8 if further else kind.key_bytes
+        relay = partial(_Relay, combiners=kind.combiners, key_bytes=key_bytes)
 
-    def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = kind(table.sort_by("doc_id"), **options)
-        return block.finish(_Tally(block, slices=blocks).totals(answers))
+        def ask(table: pa.Table) -> pa.Table:
+            return _Tally(read(table), table["block"][0], hop).questions(key_bytes)
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(blocks // BLOCKS_PER_TASK, min(blocks, 2 * cores))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
-    dealt = rows.withColumn("block", block).repartition(tasks, "block").groupBy("block")
-    answers = (
-        dealt.applyInArrow(ask, "block long, slice long, keys binary, amounts binary")
-        .repartition(tasks, "slice")
-        .groupBy("slice")
-        .applyInArrow(answer, "block long, slice long, changes binary")
-    )
-    return dealt.cogroup(answers.repartition(tasks, "block").groupBy("block")).applyInArrow(
-        finish, schema
-    )
+        def answer(questions: pa.Table) -> pa.Table:
+            return relay(questions).finish_alone()
+
+        def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
+            block = read(table)
+            return block.finish(_Tally(block, table["block"][0], hop).totals(answers))
+
+        receivers = dealt(senders.applyInArrow(ask, QUESTIONS))
+        if further:
+            replies = finished(receivers, relay, ANSWERS, further)
+        else:
+            replies = receivers.applyInArrow(answer, ANSWERS)
+        return senders.cogroup(dealt(replies)).applyInArrow(finish, returns)
+
+    def read_block(table: pa.Table) -> Block:
+        return kind(table.sort_by("doc_id"), **options)
+
+    numbered = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    return finished(dealt(numbered), read_block, schema, route(blocks, fan_out))
+
+
+class _Relay(Block):
+    """The questions that reached one relay or slice."""
+
+    def __init__(self, questions: pa.Table, combiners: tuple[np.ufunc, ...], key_bytes: int):
+        self.questions, self.combiners = questions.sort_by("sender"), combiners
+        keys = Ragged.from_binary(self.questions["keys"], np.uint8).values.reshape(-1, key_bytes)
+        self.keys = np.pad(keys, [(0, 0), (0, 8 - key_bytes)]).view("<u8").ravel()
+        self.sent = _from_varints(self.questions["amounts"])
+
+    def amounts(self) -> list[np.ndarray]:
+        return list(self.sent.values.reshape(len(self.keys), -1).T)
+
+    def finish(self, totals: list[np.ndarray]) -> pa.Table:
+        """Each amount's total, as the bits that differ: zero for a key that no other block has."""
+        changes = Ragged(np.column_stack(totals).ravel() ^ self.sent.values, self.sent.offsets)
+        addresses = {"block": self.questions["sender"], "sender": self.questions["block"]}
+        return pa.table(addresses | {"changes": _to_varints(changes)})
+
+    def finish_alone(self) -> pa.Table:
+        """The answers of a slice, which has all there is of its keys."""
+        _, place = factorise(self.keys)
+        return self.finish(list(_combined(self.combiners, self.amounts(), place)[place].T))
 
 
 class _Tally:
-    """A block's distinct keys and their combined amounts, in order of slice."""
+    """A block's distinct keys and their combined amounts, in order of receiver."""
 
-    def __init__(self, block: Block, slices: int):
+    def __init__(self, block: Block, sender: pa.Scalar, hop: Hop):
         keys, self.place = factorise(block.keys)
-        slice_of = ((keys >> 32) * np.uint64(slices) >> 32).astype(np.min_scalar_type(slices))
-        self.order = np.argsort(slice_of, kind="stable")
-        self.slices, sizes = np.unique(slice_of, return_counts=True)
+        receiver_of = hop.receivers(sender.as_py(), keys)
+        self.sender, self.order = sender, np.argsort(receiver_of, kind="stable")
+        self.receivers, sizes = np.unique(receiver_of, return_counts=True)
         self.offsets = offsets_of(sizes)
-        self.keys = keys[self.order].view(np.uint8).reshape(-1, 8)[:, : block.key_bytes]
+        self.keys = keys[self.order].view(np.uint8).reshape(-1, 8)
         self.amounts = _combined(block.combiners, block.amounts(), self.place)[self.order]
 
-    def questions(self, block: pa.Scalar) -> pa.Table:
-        keys = Ragged(self.keys.ravel(), self.offsets * self.keys.shape[1])
+    def questions(self, key_bytes: int) -> pa.Table:
+        keys = Ragged(self.keys[:, :key_bytes].ravel(), self.offsets * key_bytes)
         amounts = Ragged(self.amounts.ravel(), self.offsets * self.amounts.shape[1])
         return pa.table(
             {
-                "block": pa.repeat(block, len(self.slices)),
-                "slice": self.slices.astype(np.int64),
+                "block": self.receivers.astype(np.int64),
+                "sender": pa.repeat(self.sender, len(self.receivers)),
                 "keys": keys.to_binary(),
                 "amounts": _to_varints(amounts),
             }
         )
 
     def totals(self, answers: pa.Table) -> list[np.ndarray]:
-        changes = _from_varints(answers.sort_by("slice")["changes"]).values
+        changes = _from_varints(answers.sort_by("sender")["changes"]).values
         totals = np.empty_like(self.amounts)
         totals[self.order] = self.amounts ^ changes.reshape(totals.shape)
         return [column[self.place] for column in totals.T]
 
 
-def _answers(questions: pa.Table, kind: type[Block]) -> pa.Table:
-    """Each amount's total, as the bits that differ: zero for a key that no other block has."""
-    short_keys = Ragged.from_binary(questions["keys"], np.uint8).values.reshape(-1, kind.key_bytes)
-    _, place = factorise(np.pad(short_keys, [(0, 0), (0, 8 - kind.key_bytes)]).view("<u8").ravel())
-    sent = _from_varints(questions["amounts"])
-    totals = _combined(kind.combiners, sent.values.reshape(len(place), -1).T, place)[place]
-    changes = _to_varints(Ragged(totals.ravel() ^ sent.values, sent.offsets))
-    return questions.select(["block", "slice"]).append_column("changes", changes)
-
-
 def _combined(combiners: tuple[np.ufunc, ...], amounts, place: np.ndarray) -> np.ndarray:
     columns = []
     for combiner, column in zip(combiners, amounts):
