@@ -4,6 +4,9 @@ A mask such as ``110111`` hashes the words under its ones and ignores the word u
 Hashes from every position of the documents are joined with those of the benchmark, and the words
 around each hit are compared. The masks are checked to be lossless: wherever the allowed
 substitutions fall in a window, one of the masks fits between them.
+
+A Bloom filter of the benchmark's hashes stands before the join, so that little more than the hits
+is shuffled. Its size is bounded whatever the size of the benchmark.
 """
 
 from dataclasses import dataclass
@@ -16,7 +19,9 @@ from shelfspark.llm.corpus import lookup_side
 from shelfspark.sources.workspace import materialise
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-MAX_BROADCAST_SEEDS = 4_000_000
+# The filter's most 64-bit words, and the bits that a seed sets in its word. With ten million words
+# of benchmark text, under one in a hundred other seeds gets through.
+FILTER_WORDS, FILTER_BITS = 1 << 22, 5
 
 
 @dataclass(frozen=True)
@@ -55,13 +60,14 @@ def benchmark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: OverlapRule = OverlapRule(),
-    max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
+    filter_words: int = FILTER_WORDS,
 ) -> DataFrame:
     """One row for each alignment of a document with a benchmark item that has an overlap.
 
     It has ``doc_id``, ``item_id``, the word positions ``doc_start`` and ``item_start`` (from 0) of
     the first window that overlaps, the ``words`` from there to the end of the last, and the fewest
     ``substitutions`` in any of them. Words are runs of letters and digits, in any case.
+    ``filter_words`` bounds the rows that are broadcast and changes no result.
 
     Null and blank texts overlap nothing, texts of any length are read whole, and repeated rows add
     nothing. Null ids are reported as null. Other columns are ignored, and if either table is empty
@@ -71,16 +77,14 @@ def benchmark_overlaps(
     probes = _seeds(docs, "doc_id", rule).selectExpr(
         "doc_id", "seed", "position AS doc_position", "context AS doc_context"
     )
-    if items.count() <= max_broadcast_seeds:
-        # Then only the hits get a context and reach the shuffle.
-        probes = probes.join(F.broadcast(items.select("seed").distinct()), "seed", "semi")
     length = f"least(n_words, {rule.window})"
     agreeing = " + ".join(
         f"if(doc_context[skip + {offset}] = context[skip + {offset}], 1, 0)"
         for offset in range(rule.window)
     )
     windows = (
-        probes.join(items, "seed")
+        _likely_hits(probes, items, filter_words)
+        .join(items, "seed")
         .withColumn("skip", F.explode(F.lit(list(range(rule.reach + 1)))))
         .withColumn("start", F.expr(f"position - {rule.reach} + skip"))
         .where(f"start >= 0 AND start + {length} <= n_words")
@@ -138,6 +142,16 @@ def decontaminate(
     return docs.join(tainted, identity == tainted["identity"], "anti")
 
 
+def _likely_hits(probes: DataFrame, items: DataFrame, filter_words: int) -> DataFrame:
+    """All probes whose seed an item has, and the few others that pass a blocked Bloom filter."""
+    word = F.pmod(F.shiftright("seed", 6 * FILTER_BITS), F.lit(filter_words))
+    places = (f"int(shiftright(seed, {6 * number}) & 63)" for number in range(FILTER_BITS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = items.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return probes.join(F.broadcast(words), passes, "semi")
+
+
 def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
     """Per position and mask, the ``seed`` and the ``context`` that its windows can cover.
 

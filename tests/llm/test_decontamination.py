@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm import queries
 from shelfspark.llm.decontamination import (
-    MAX_BROADCAST_SEEDS,
+    FILTER_WORDS,
     OverlapRule,
     benchmark_overlaps,
     contamination,
@@ -52,8 +52,8 @@ def by_brute_force(texts: list[str], items: list[str]):
                     }
 
 
-@pytest.mark.parametrize("broadcast", [MAX_BROADCAST_SEEDS, 0], ids=["broadcast", "shuffled"])
-def test_overlaps_are_those_of_a_full_search(spark, as_on_a_cluster, broadcast):
+@pytest.mark.parametrize("filter_words", [FILTER_WORDS, 16, 1], ids=["roomy", "tight", "full"])
+def test_overlaps_are_those_of_a_full_search(spark, as_on_a_cluster, filter_words):
     chance = random.Random(4)
     items = [prose(length, length) for length in (5, 7, 8, 10, 12, 13, 14, 40)] + ["la " * 15]
     texts = []
@@ -63,7 +63,7 @@ def test_overlaps_are_those_of_a_full_search(spark, as_on_a_cluster, broadcast):
         before, after = (prose((number, side), chance.choice([0, 3, 20])) for side in "ab")
         texts.append(f"{before} {edited(' '.join(words), swapped)} {after}")
     docs = documents(spark, enumerate(texts))
-    found = benchmark_overlaps(docs, benchmark(spark, items), max_broadcast_seeds=broadcast)
+    found = benchmark_overlaps(docs, benchmark(spark, items), filter_words=filter_words)
     assert_rows(found, by_brute_force(texts, items))
 
 
