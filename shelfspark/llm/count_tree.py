@@ -7,8 +7,10 @@ gives the same bound for all the sets below the node, so a search skips whole su
 
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from shelfspark.llm.arrays import Ragged, ranges
 
@@ -16,6 +18,8 @@ FANOUT = 8
 TOKENS_PER_GROUP = 4
 COUNTS_AT_ONCE = 1 << 21
 
+Values = TypeVar("Values", np.ndarray, Column)
+
 
 def count_vectors(sets: Ragged) -> np.ndarray:
     """One point per set of hashes. With few tokens to a group, unrelated sets lie far apart."""
@@ -25,7 +29,7 @@ def count_vectors(sets: Ragged) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max())).reshape(len(sets), groups)
 
 
-def reaches(overlap: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+def reaches(overlap: Values, sizes: Values, threshold: Fraction) -> Values:
     """Whether two sets with that overlap and sum of sizes are similar enough, in whole numbers."""
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
 

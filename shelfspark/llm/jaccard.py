@@ -6,6 +6,11 @@ their first few in common. A document goes to the cells of those few, and a shin
 smallest id that holds it. So the many shingles that near copies share lead to the same cell, a
 shingle that only one document has leads nowhere, and boilerplate comes too late to matter.
 
+Texts that are mostly one passage do all reach that passage's cell. But a pair is needed only in the
+cell of its first common shingle, and shares at most the shingles from there on (Xiao and others,
+2008). A text leaves the cell if those are too few to link it even with the shortest member, and
+the texts that stay are first compared with that member.
+
 Within each tile of a cell, a `CountTree` proposes pairs and the shingle sets verify them.
 """
 
@@ -25,12 +30,19 @@ from shelfspark.llm.count_tree import CountTree, count_vectors, reaches
 from shelfspark.llm.linking import Pairs, Tiling, with_groups, with_nodes
 from shelfspark.llm.texts import shingles, word_hashes
 from shelfspark.llm.totals import BLOCK_BYTES, Block, block_count, with_corpus_totals
+from shelfspark.operators.relational import join_on
+from shelfspark.sources.workspace import materialise
 
 SHINGLES_PER_TREE = 1 << 18
 # A short document counts as this many shingles, which bounds the number of points in a tree.
 LEAST_LOAD = 256
 WORDS_AT_ONCE = 1 << 20
 
+SETS = (
+    "doc_id long, n_shingles long, fingerprint binary,"
+    " cells array<long>, remaining array<long>, text string"
+)
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -59,20 +71,16 @@ def jaccard_join(
         raise ValueError("the threshold must be in (0, 1] and the width at least 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    schema = "doc_id long, n_shingles long, fingerprint binary, cells array<long>, text string"
     blocks = block_count(docs, block_bytes)
-    sets = with_corpus_totals(docs, blocks, _ShingleSets, schema, threshold=exact, width=width)
+    sets = with_corpus_totals(docs, blocks, _ShingleSets, SETS, threshold=exact, width=width)
     sets = staged(sets, "shingle-sets")
 
-    items = with_nodes(sets.drop("cells", "text"), "doc_id")
-    contents = (
-        sets.where("size(cells) > 0")
-        .selectExpr("doc_id AS node", "n_shingles", "cells", "text")
-        .join(items.where("doc_id = node").select("node", "copies"), "node")
-    )
-    members = contents.selectExpr(
-        "explode(cells) AS cell", "node", f"greatest(n_shingles, {LEAST_LOAD}) AS load"
-    )
+    items = with_nodes(sets.select("doc_id", "n_shingles", "fingerprint"), "doc_id")
+    nodes = items.where("doc_id = node").select("node", "copies")
+    sets = sets.where("size(cells) > 0").withColumnRenamed("doc_id", "node")
+    members = _members(sets.join(nodes, "node", "semi"), exact)
+    cells = members.groupBy("node").agg(F.collect_list("cell").alias("cells"))
+    contents = sets.select("node", "text").join(cells.join(nodes, "node"), "node")
     compare = partial(_similar_pairs, threshold=exact, width=width)
     tiling = Tiling(contents, shingles_per_tree, compare)
     columns = ["doc_id", "n_shingles", "component_id"]
@@ -92,12 +100,29 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     return docs.join(copies, docs["doc_id"] == copies["copy_id"], "anti")
 
 
+def _members(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each node in the cells where enough of its shingles remain to link it with a member."""
+    entries = sets.selectExpr(
+        "node", "n_shingles", "inline(arrays_zip(cells, remaining)) AS (cell, remaining)"
+    )
+    shortest = entries.groupBy("cell").agg(F.expr("min(struct(n_shingles, node)) AS shortest"))
+    load = f"greatest(n_shingles, {LEAST_LOAD}) AS load"
+    return materialise(
+        join_on(entries, shortest, ["cell"])
+        .where(reaches(F.col("remaining"), F.expr("n_shingles + shortest.n_shingles"), threshold))
+        .selectExpr("cell", "node", load, "node = shortest.node AS hub")
+    )
+
+
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> Ragged:
     return shingles(word_hashes(texts), width).as_sets()
 
 
 class _ShingleSets(Block):
-    """Learns each shingle's number of holders and smallest holder, and names documents' cells."""
+    """Learns each shingle's number of holders and smallest holder, and names documents' cells.
+
+    For each cell, ``remaining`` counts the document's shingles from the first that leads there.
+    """
 
     combiners = (np.add, np.minimum)
     # Two shingles that are taken for one here can add a document to a cell, but never lose it one.
@@ -118,11 +143,13 @@ class _ShingleSets(Block):
         leading = np.minimum(sizes * slack.numerator // slack.denominator + 1, sizes)
         unshared = holders.sums(holders.values == 1)
         may_link = unshared < leading
-        cells = [[]] * len(sizes)
+        cells, remaining = [[]] * len(sizes), [[]] * len(sizes)
         for row in np.flatnonzero(may_link):
             rarest_first = np.lexsort([smallest_holder[row], holders[row]])
             shared = smallest_holder[row][rarest_first[unshared[row] : leading[row]]]
-            cells[row] = sorted(set(shared.tolist()))
+            distinct, firsts = np.unique(shared, return_index=True)
+            cells[row] = distinct.tolist()
+            remaining[row] = (sizes[row] - unshared[row] - firsts).tolist()
         fingerprints = [
             blake2b(self.sets[row], digest_size=16).digest() if size else None
             for row, size in enumerate(sizes)
@@ -133,6 +160,7 @@ class _ShingleSets(Block):
                 "n_shingles": sizes,
                 "fingerprint": pa.array(fingerprints, pa.binary()),
                 "cells": pa.array(cells, pa.list_(pa.int64())),
+                "remaining": pa.array(remaining, pa.list_(pa.int64())),
                 "text": pc.if_else(may_link, self.docs["text"], None),
             }
         )

@@ -49,14 +49,16 @@ class Tiling:
     def components(self, members: DataFrame) -> DataFrame:
         """``node`` and ``component_id`` of each node that has a link.
 
-        Neighbouring blocks are compared first, which already connects a crowd of near copies. The
-        members of a cell's largest component are then *settled*: links among them add nothing. Only
-        the tiles with other members are left, so a crowd costs in proportion to its size.
+        Members also say whether they are their cell's one ``hub``, the likeliest to have links.
+        Each block is first compared with the hub and with its neighbours, which already connects a
+        crowd of near copies. The members of a cell's largest component are then *settled*: links
+        among them add nothing. Only the tiles with other members are left, so a crowd costs in
+        proportion to its size.
         """
         placed = self._place(members.withColumn("settled", F.lit(False)), neighbours_only=True)
         found = self._compare(placed)
         labels = _components(found)
-        unfinished = placed.where("blocks > 2 AND low = high").select(*members.columns)
+        unfinished = placed.where("blocks > 2 AND low = high AND NOT hub").select(*members.columns)
         if unfinished.isEmpty():
             return labels
         labelled = materialise(unfinished.join(labels, "node", "left"))
@@ -82,14 +84,17 @@ class Tiling:
         )
         own = "if(settled, -1 - pmod(xxhash64(node), settled_blocks), pmod(xxhash64(node), blocks))"
         others = "sequence(if(settled, 0, -settled_blocks), blocks - 1)"
+        side = "block"
         if neighbours_only:
-            others = "sequence(greatest(block - 1, 0), least(block + 1, blocks - 1))"
+            near = "sequence(greatest(block - 1, 0), least(block + 1, blocks - 1))"
+            others, side = f"if(hub, {others}, {near})", "if(hub, other, block)"
         return materialise(
             join_on(members, cells.where("members > 1 AND blocks > 0"), ["cell"])
             .withColumn("block", F.expr(own))
             .withColumn("other", F.explode(F.expr(others)))
+            .withColumn("block", F.expr(side))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .select("cell", "node", "load", "blocks", "block", "low", "high")
+            .select(*members.columns, "blocks", "block", "low", "high")
         )
 
     def _compare(self, placed: DataFrame) -> DataFrame:

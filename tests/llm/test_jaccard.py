@@ -76,6 +76,17 @@ def test_a_crowd_of_near_copies_costs_in_proportion_to_its_size(spark, crowd):
     assert sum(call.args[1].count() for call in passes.call_args_list) <= 6 * crowd
 
 
+@pytest.mark.parametrize("bare", [False, True], ids=["unlinked", "linked by the bare passage"])
+def test_texts_that_are_mostly_one_passage_cost_in_proportion_to_their_number(spark, bare):
+    passage, crowd = prose("passage", 84), 2_000
+    texts = [edited(f"{passage} {prose(n, 20)}", range(84, 104), f"own{n}x") for n in range(crowd)]
+    docs = documents(spark, enumerate(texts + [passage] * bare), clashing=False)
+    with patch.object(Tiling, "_compare", autospec=True, side_effect=Tiling._compare) as passes:
+        found = jaccard_join(docs, count_links=False, shingles_per_tree=10_000)
+    assert found.select("component_id").distinct().count() == (1 if bare else crowd)
+    assert sum(call.args[1].count() for call in passes.call_args_list) <= 4 * crowd * bare
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     texts = ["a b c d e f g h", "A B c d e f g", "a b c d e f", "É x", "é x", "é\xa0x", "é\vX"]
     found = jaccard_join(documents(spark, enumerate(texts)))
