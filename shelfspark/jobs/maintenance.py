@@ -40,5 +40,5 @@ def reclassify_history(
 def fill_from_detail_pages(history: DataFrame, pages: DataFrame, target: StoredTable) -> DataFrame:
     """Store the history with deposits and sugar contents filled in, and return checkout prices."""
     filled = attach_detail_facts(history, extract_detail_facts(pages))
-    target.replace(filled, note="facts from product pages")
+    target.replace(filled, note="facts from product pages", clustered=True)
     return checkout_prices(filled)

@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.times import DAY_SECONDS, time_slot
-from shelfspark.operators.relational import join_on, large_groups
+from shelfspark.operators.placement import tasks_for
+from shelfspark.operators.relational import first_per_group, join_on
 from shelfspark.sources.workspace import materialise
 
-# Up to this many events per key, a row is simply checked against each of their periods.
-MAX_PERIODS_PER_KEY = 32
-
 
 def with_preceding(
     rows: DataFrame,
@@ -50,34 +48,30 @@ def as_of_join(
 ) -> DataFrame:
     """Add the ``value`` of each row's latest event at or before its ``time``, or null.
 
-    Events are unique by key and time, and their values are not null. The keys with few events
-    take one range join. For the others, that join would grow with rows times events, so their
-    events are merged into one timeline with the rows' distinct times.
+    Events are unique by key and time, and their values are not null. Each day's last event is
+    copied to the later days that it opens, as far as its key has rows, so that every day of a key
+    can be searched on its own. The rows are shuffled once and come out in order of their UTC day.
     """
-    events = materialise(events.select(*keys, time, value))
-    busy = large_groups(events, keys, MAX_PERIODS_PER_KEY)
-    if busy is None:
-        return _join_periods(rows, events, keys, time)
-    calm_sides = (join_on(side, busy, keys, "anti") for side in (rows, events))
-    busy_sides = (join_on(side, busy, keys, "semi") for side in (rows, events))
-    return _join_periods(*calm_sides, keys, time).unionByName(
-        _join_timeline(*busy_sides, keys, time, value)
+    day, day_key = time_slot(time, DAY_SECONDS), ["_day", *keys]
+    events = materialise(events.select(*keys, time, value, day.alias("_day")).dropna(subset=time))
+    extent = [F.min(day).alias("_first"), F.max(day).alias("_last"), F.count("*").alias("_rows")]
+    spans = materialise(rows.groupBy(*keys).agg(*extent))
+    closings = first_per_group(events, day_key, [F.desc(time)]).withColumn(
+        "_next", F.lead("_day").over(Window.partitionBy(*keys).orderBy("_day"))
+    )
+    reach = {"_first": F.expr("greatest(_day + 1, _first)"), "_last": F.least("_next", "_last")}
+    periods = join_on(closings, spans, keys).withColumns(reach).where("_first <= _last")
+    days = F.explode(F.sequence("_first", "_last")).alias("_day")
+    openings = periods.select(*keys, time, value, days)
+
+    tasks = tasks_for(rows.sparkSession, spans.agg(F.sum("_rows")).first()[0] or 0)
+    so_far = Window.partitionBy(*day_key).orderBy(time, F.asc_nulls_first("_asks"))
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumns({"_day": day, "_asks": F.lit(True)})
+        .unionByName(events.unionByName(openings), allowMissingColumns=True)
+        .repartitionByRange(tasks, *day_key)
+        .withColumn(value, F.last(value, True).over(so_far))
+        .where("_asks")
+        .drop("_day", "_asks")
     )
-
-
-def _join_periods(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    end = F.lead(time).over(Window.partitionBy(*keys).orderBy(time))
-    periods = events.withColumn("_end", end).withColumnRenamed(time, "_start")
-    within = f"_start <= `{time}` AND coalesce(`{time}` < _end, true)"
-    return join_on(rows, periods, keys, "left", within).drop("_start", "_end")
-
-
-def _join_timeline(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, value: str
-) -> DataFrame:
-    moment = [*keys, time]
-    timeline = events.unionByName(rows.select(*moment).distinct(), allowMissingColumns=True)
-    timeline = materialise(timeline.withColumn("_asks", F.isnull(value)))
-    answers = with_preceding(timeline, keys, [time, "_asks"], value).where("_asks")
-    answers = materialise(answers.select(*moment, F.col("preceding").alias(value)))
-    return join_on(rows, answers, moment, "left")

@@ -119,9 +119,13 @@ class StoredTable:
         partitions: Collection[str] | None = None,
         step: Step | None = None,
         note: str | None = None,
+        clustered: bool = False,
     ) -> None:
-        """Put rows in the place of some partitions, or of the whole table."""
-        self.swap(self._folders(partitions), rows, step, note)
+        """Put rows in the place of some partitions, or of the whole table.
+
+        Rows that are already ``clustered`` by partition, in even tasks, are not shuffled again.
+        """
+        self.swap(self._folders(partitions), rows, step, note, clustered=clustered)
 
     def swap(
         self,
@@ -130,6 +134,7 @@ class StoredTable:
         step: Step | None = None,
         note: str | None = None,
         group: Column | None = None,
+        clustered: bool = False,
     ) -> None:
         """Put rows in the place of some folders. Each ``group`` of them gets folders of its own."""
         if self.has_taken(step):
@@ -137,7 +142,7 @@ class StoredTable:
         previous, dropped = self.log.latest(), set(folders)
         kept = [folder for folder in previous.folders if folder not in dropped]
         progress = previous.progress | ({step.writer: step.number} if step else {})
-        written = self._write(rows, group)
+        written = self._write(rows, group, clustered)
         self.log.publish(Version(previous.number + 1, kept + written, note, progress))
 
     def merge(
@@ -167,12 +172,12 @@ class StoredTable:
         folders = (self.log.latest() if version is None else self.log.version(version)).folders
         return [name for name in folders if partitions is None or _partition_of(name) in partitions]
 
-    def _write(self, rows: DataFrame, group: Column | None) -> list[str]:
+    def _write(self, rows: DataFrame, group: Column | None, clustered: bool) -> list[str]:
         levels = ({} if group is None else {"group": group}) | {"part": self._partition}
         placed = conform(rows, self.schema).withColumns(levels)
         if self._tiny_partitions:
             placed = placed.repartition(self.spark.sparkContext.defaultParallelism, *levels)
-        else:
+        elif not clustered:
             placed = placed.hint("rebalance", *levels)
         folders = [f"data/{uuid4().hex}"]
         placed.write.partitionBy(*levels).parquet(f"{self.path}/{folders[0]}")
