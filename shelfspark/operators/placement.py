@@ -4,8 +4,10 @@ Adaptive execution goes by compressed bytes and never exceeds the session's shuf
 Price rows compress so well that tasks of an ordinary size outgrow their memory and spill.
 """
 
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 400_000
 
@@ -13,3 +15,9 @@ ROWS_PER_TASK = 400_000
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks so many rows need: at least one per core."""
     return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
+def tasks_by_key(rows: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
+    """How many tasks the rows need, and whether each key's rows fit into one."""
+    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    return tasks_for(rows.sparkSession, total or 0), (largest or 0) <= ROWS_PER_TASK

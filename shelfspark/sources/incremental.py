@@ -93,7 +93,10 @@ class KeyedTable:
         old, new = (conform(rows, self.schema) for rows in (old, new))
         changed = join_on(new, old, self.schema.names, "anti")
         removed = join_on(old.select(*self.keys), new.select(*self.keys), self.keys, "anti")
-        changes = changed.unionByName(removed.withColumn("removed", F.lit(True)), True)
+        self.put(changed.unionByName(removed.withColumn("removed", F.lit(True)), True), step)
+
+    def put(self, changes: DataFrame, step: Step | None = None) -> None:
+        """Store rows that are known to be new or changed, without comparing them."""
         revision = F.lit(self.table.log.latest().number + 1)
         append_and_fold(self.table, changes.withColumn("revision", revision), step, self._newest)
 

@@ -2,13 +2,14 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.functions.money import cents, percent_change
 from shelfspark.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, time_slot, utc_day, utc_week
 from shelfspark.operators.details import extract_detail_facts
+from shelfspark.operators.placement import tasks_by_key
 from shelfspark.operators.relational import join_on, keep_where, key_list, union_all
 from shelfspark.operators.snapshot import ok_rows
 from shelfspark.operators.timelines import with_preceding
@@ -67,16 +68,16 @@ class PriceAlerts:
     def store(self, rows: DataFrame, step: Step) -> None:
         """Take in one batch. Moves come last, so that a repeat finds the same changes."""
         priced = ok_rows(rows).where("base_price > 0")
-        quotes = materialise(priced.select(*MOMENT_KEY, "base_price"))
+        quotes = priced.select(*MOMENT_KEY, "base_price").dropna()
         arrived = self.moves.table.partitions_of(quotes)
         if not arrived:
             return
         weeks = {week for week in self.moves.table.partitions() if week >= min(arrived)}
         old = materialise(self.moves.read(weeks, key_list(quotes.select(*PRODUCT_KEY))))
         known = old.selectExpr(*PRODUCT_KEY, "previous_at AS scraped_at", "old_price AS base_price")
-        new = materialise(_link(known.unionByName(quotes)))
-        self.alerts.update(self._jumps(old), self._jumps(new), step)
-        self.moves.update(old, new, step)
+        new = _link(known.withColumn("known_price", F.col("base_price")).unionByName(quotes, True))
+        self.alerts.update(self._jumps(old), materialise(self._jumps(new)), step)
+        self.moves.put(new.where("changed"), step)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
@@ -89,17 +90,39 @@ class PriceAlerts:
 
 
 def _link(quotes: DataFrame) -> DataFrame:
-    """The move that starts at each price. Of several prices at one moment, the highest counts."""
-    itself = F.struct("scraped_at", "base_price")
-    end = F.struct(F.lit(END_OF_TIME).alias("scraped_at"), F.expr("double(NULL) AS base_price"))
+    """The move that starts at each price. Of several prices at one moment, the highest counts.
+
+    No price is ever withdrawn, so a move has ``changed`` just if one of its ends is not the
+    ``known_price``. Timelines are cut into days only if a product is too large for one task.
+    """
+    tasks, products_fit = tasks_by_key(quotes, PRODUCT_KEY)
     prices = (
-        quotes.select(*PRODUCT_KEY, F.inline(F.array(itself, end)))
+        (quotes.repartition(tasks, *PRODUCT_KEY) if products_fit else quotes)
         .groupBy(*MOMENT_KEY)
-        .agg(F.max("base_price").alias("new_price"))
-        .withColumn("start", F.expr("struct(scraped_at AS previous_at, new_price AS old_price)"))
+        .agg(F.max("base_price").alias("price"), F.max("known_price").alias("known"))
+        .selectExpr(*MOMENT_KEY, "struct(scraped_at, price, NOT price <=> known AS fresh) AS quote")
+    )
+    end = F.struct(
+        F.lit(END_OF_TIME).alias("scraped_at"),
+        F.expr("double(NULL) AS price"),
+        F.lit(False).alias("fresh"),
+    )
+    if products_fit:
+        following = F.lead("quote").over(Window.partitionBy(*PRODUCT_KEY).orderBy("scraped_at"))
+        moves = prices.withColumns({"old": F.col("quote"), "new": F.coalesce(following, end)})
+    else:
+        ends = quotes.select(*PRODUCT_KEY).distinct().select("*", F.lit(END_OF_TIME), end)
+        moves = with_preceding(prices.union(ends), PRODUCT_KEY, ["scraped_at"], "quote")
+        moves = moves.where("preceding IS NOT NULL")
+        moves = moves.withColumnsRenamed({"preceding": "old", "quote": "new"})
+    return moves.selectExpr(
+        *PRODUCT_KEY,
+        "new.scraped_at AS scraped_at",
+        "old.scraped_at AS previous_at",
+        "old.price AS old_price",
+        "new.price AS new_price",
+        "old.fresh OR new.fresh AS changed",
     )
-    linked = with_preceding(prices, PRODUCT_KEY, ["scraped_at"], "start")
-    return linked.where("preceding IS NOT NULL").select(*MOMENT_KEY, "preceding.*", "new_price")
 
 
 class DetailPriceCheck:
