@@ -7,8 +7,9 @@ from shelfspark.functions.money import cents, price_sum
 from shelfspark.functions.times import utc_day
 from shelfspark.functions.titles import DEFAULT_RULES, TitleRules
 from shelfspark.operators.cards import with_tags, with_volume
+from shelfspark.operators.key_filter import split_repeated
 from shelfspark.operators.relational import join_on
-from shelfspark.operators.snapshot import IS_OK, newest_rows, ok_rows
+from shelfspark.operators.snapshot import IS_OK, newest_of_few, ok_rows
 from shelfspark.sources.schemas import HISTORY, MOMENT_KEY, PRODUCT_KEY, RUN_KEY
 
 REQUIRED_FIELDS = (
@@ -112,34 +113,41 @@ def stale_products(history: DataFrame, days: int = 7) -> DataFrame:
 def compacted(history: DataFrame) -> DataFrame:
     """One OK row per product and moment: the one that the current shelf would choose."""
     values = [name for name in HISTORY.names if name not in MOMENT_KEY]
-    return newest_rows(ok_rows(history), MOMENT_KEY, values).select(*HISTORY.names)
+    return newest_of_few(ok_rows(history), MOMENT_KEY, values).select(*HISTORY.names)
 
 
 def compaction_audit(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per run, how many rows compaction removed as failures, exact repeats and conflicts.
 
-    Rows of one product and moment are told apart by a 64-bit hash, so no wide row is shuffled.
+    Only rows that share a product and moment can be repeats. They are told apart by a 64-bit hash,
+    so no wide row is shuffled.
     """
     kept = run_totals(after).selectExpr(*RUN_KEY, "stored_rows AS rows_after")
     # Spark's hash skips nulls, so their places are hashed too.
     content = F.xxhash64(*HISTORY.names, *map(F.isnull, HISTORY.names))
+    _, rivals = split_repeated(ok_rows(before), MOMENT_KEY)
+    repeats = (
+        rivals.groupBy(*MOMENT_KEY, "run_id", content)
+        .agg(F.expr("count(*) - 1 AS repeats"))
+        .select(*RUN_KEY, "repeats")
+    )
     return (
-        before.groupBy(*MOMENT_KEY, "run_id", "status", content)
-        .agg(F.count("*").alias("copies"))
+        before.selectExpr(*RUN_KEY, "status", "1 AS copies")
+        .unionByName(repeats, allowMissingColumns=True)
         .groupBy(*RUN_KEY)
         .agg(
             F.expr("sum(copies) AS rows_before"),
-            F.expr(f"sum(if({IS_OK}, 0, copies)) AS not_ok"),
-            F.expr(f"count_if({IS_OK}) AS distinct_ok"),
+            F.expr(f"count_if({IS_OK}) AS ok_rows"),
+            F.expr("coalesce(sum(repeats), 0) AS exact_repeats"),
         )
         .join(kept, RUN_KEY, "left")
         .fillna(0, ["rows_after"])
         .selectExpr(
             *RUN_KEY,
             "rows_before",
-            "not_ok",
-            "rows_before - not_ok - distinct_ok AS exact_repeats",
-            "distinct_ok - rows_after AS conflicts",
+            "rows_before - ok_rows AS not_ok",
+            "exact_repeats",
+            "ok_rows - exact_repeats - rows_after AS conflicts",
             "rows_after",
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfspark.functions.times import utc_day
+from shelfspark.operators.key_filter import split_repeated
 from shelfspark.operators.relational import first_per_group
 from shelfspark.sources.schemas import HISTORY, PRODUCT_KEY
 
@@ -55,6 +56,12 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
     return first_per_group(rows, keys, order).select(*keys, *values)
 
 
+def newest_of_few(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """`newest_rows` where most groups have one row. Those are neither sorted nor shuffled."""
+    alone, rivals = split_repeated(rows, keys)
+    return alone.select(*keys, *values).union(newest_rows(rivals, keys, values))
+
+
 def newest_per_product(rows: DataFrame, values: Sequence[str] = HISTORY_VALUES) -> DataFrame:
     """Each product's newest row."""
     return newest_rows(rows, PRODUCT_KEY, values)
