@@ -40,6 +40,12 @@ def _split(rows: DataFrame, words: DataFrame, keys: Sequence[str]) -> tuple[Data
     return tuple(probed.where(side).drop("_code", "_word", "_bits") for side in (~passes, passes))
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows that equal a ``wanted`` row in its columns, of the same types, and a few others."""
+    codes = wanted.select(F.xxhash64(*wanted.columns).alias("code"))
+    return _split(rows, _filter_of(codes), wanted.columns)[1]
+
+
 def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that are surely alone with their keys, and the rest, which are whole groups.
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfspark.functions.money import cents, percent_change
 from shelfspark.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, time_slot, utc_day, utc_week
 from shelfspark.operators.details import extract_detail_facts
+from shelfspark.operators.key_filter import possible_matches
 from shelfspark.operators.placement import tasks_by_key
 from shelfspark.operators.relational import join_on, keep_where, key_list, union_all
 from shelfspark.operators.snapshot import ok_rows
@@ -129,7 +130,8 @@ class DetailPriceCheck:
     """Match each product page with the search observations of up to ``hours`` before it.
 
     Either side may come first and any amount late. Both are stored by day, and a batch is joined
-    only with the days within its reach.
+    only with the days within its reach. Few observations lie near a page, and only those are
+    shuffled for the join. Repeats are dropped among them and among the matches.
     """
 
     def __init__(self, spark: SparkSession, path: str, hours: int = 2):
@@ -145,16 +147,17 @@ class DetailPriceCheck:
         return feed.start(both, self.store)
 
     def store(self, sightings: DataFrame, step: Step) -> None:
-        """Take in one batch. Sightings come last, so that a repeat finds the same ones new."""
-        sightings = materialise(sightings.distinct())
+        """Take in one batch. Sightings come last, so that a repeat finds the same matches."""
+        new = materialise(sightings)
         shifts = f"explode(array({-self.reach_seconds}, 0, {self.reach_seconds})) AS shift"
-        reach = sightings.selectExpr("unix_seconds(scraped_at) AS second", shifts).selectExpr(
+        reach = new.selectExpr("unix_seconds(scraped_at) AS second", shifts).selectExpr(
             "timestamp_seconds(second + shift) AS scraped_at"
         )
         old = self.sightings.read(self.sightings.partitions_of(reach))
-        new = materialise(join_on(sightings, old, SIGHTINGS.names, "anti"))
-        found = [self._match(new, old.unionByName(new)), self._match(old, new)]
-        append_and_fold(self.matches, union_all(found), step)
+        found = union_all([self._match(new, old.unionByName(new)), self._match(old, new)])
+        found = materialise(found.select(*MATCHES.names).distinct())
+        known = self.matches.read(self.matches.partitions_of(found))
+        append_and_fold(self.matches, join_on(found, known, MATCHES.names, "anti"), step)
         append_and_fold(self.sightings, new, step)
 
     def read(self) -> DataFrame:
@@ -169,10 +172,10 @@ class DetailPriceCheck:
         listings = listings.selectExpr(
             *PRODUCT_KEY, "slot", "scraped_at AS listed_at", "price AS listed_price"
         )
-        longest = self.reach_seconds * MICROS_PER_SECOND
+        pages = pages.distinct().withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        keys, longest = [*PRODUCT_KEY, "slot"], self.reach_seconds * MICROS_PER_SECOND
         return (
-            pages.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-            .join(listings, [*PRODUCT_KEY, "slot"])
+            pages.join(possible_matches(listings, pages.select(*keys)).distinct(), keys)
             .where(f"unix_micros(scraped_at) - unix_micros(listed_at) BETWEEN 0 AND {longest}")
             .withColumn("is_mismatch", F.expr("listed_price != detail_price"))
         )
