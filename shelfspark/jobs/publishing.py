@@ -11,7 +11,7 @@ from shelfspark.operators.snapshot import (
     HISTORY_VALUES,
     IS_COMPARABLE,
     current_shelf,
-    newest_rows,
+    newest_of_many,
     ok_rows,
 )
 from shelfspark.operators.spread import compared_products, spread_of
@@ -94,4 +94,4 @@ def _describe(history: StoredTable) -> str:
 def _deciding_rows(history: DataFrame) -> DataFrame:
     """Each product's newest comparable row and newest other row. One of them is on the shelf."""
     rows = ok_rows(history).withColumn("comparable", F.expr(f"({IS_COMPARABLE}) IS TRUE"))
-    return newest_rows(rows, [*PRODUCT_KEY, "comparable"], HISTORY_VALUES)
+    return newest_of_many(rows, [*PRODUCT_KEY, "comparable"], HISTORY_VALUES)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfspark.functions.times import utc_day
-from shelfspark.operators.key_filter import split_repeated
+from shelfspark.operators.key_filter import possible_matches, split_repeated
 from shelfspark.operators.relational import first_per_group
 from shelfspark.sources.schemas import HISTORY, PRODUCT_KEY
 
@@ -62,6 +62,15 @@ def newest_of_few(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -
     return alone.select(*keys, *values).union(newest_rows(rivals, keys, values))
 
 
+def newest_of_many(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """`newest_rows` where groups are long. Their older rows are neither sorted nor shuffled.
+
+    A first reading, of keys and times alone, finds each group's last moment.
+    """
+    last_moments = rows.groupBy(*keys).agg(F.max("scraped_at").alias("scraped_at"))
+    return newest_rows(possible_matches(rows, last_moments), keys, values)
+
+
 def newest_per_product(rows: DataFrame, values: Sequence[str] = HISTORY_VALUES) -> DataFrame:
     """Each product's newest row."""
     return newest_rows(rows, PRODUCT_KEY, values)
