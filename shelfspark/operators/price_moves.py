@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.money import cents, mean_of_cents, percent_change
-from shelfspark.operators.snapshot import day_prices, newest_per_day, ok_rows, product_days
+from shelfspark.operators.snapshot import daily_timelines, day_prices, ok_rows, product_days
 from shelfspark.sources.schemas import PRODUCT_KEY
 
 
@@ -139,7 +139,7 @@ def shrinking_packs(history: DataFrame) -> DataFrame:
     measured = ok_rows(history).where("title IS NOT NULL AND total_litres > 0 AND unit_price > 0")
     values = ["title", "total_litres", "unit_price"]
     return (
-        newest_per_day(measured, values)
+        daily_timelines(measured, values)
         .withColumn("old", F.lag(F.struct(*values)).over(product_days()))
         .where("title != old.title AND total_litres < old.total_litres")
         .where("unit_price > old.unit_price")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.times import utc_day
 from shelfspark.operators.key_filter import possible_matches, split_repeated
+from shelfspark.operators.placement import tasks_for
 from shelfspark.operators.relational import first_per_group
 from shelfspark.sources.schemas import HISTORY, PRODUCT_KEY
 
@@ -78,7 +79,13 @@ def newest_per_product(rows: DataFrame, values: Sequence[str] = HISTORY_VALUES)
 
 def newest_per_day(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """Each product's newest row of every UTC ``date``."""
-    return newest_rows(rows.withColumn("date", utc_day()), [*PRODUCT_KEY, "date"], values)
+    return newest_of_few(rows.withColumn("date", utc_day()), [*PRODUCT_KEY, "date"], values)
+
+
+def daily_timelines(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """`newest_per_day`, placed for `product_days` in tasks of a bounded size."""
+    tasks = tasks_for(rows.sparkSession, rows.count())
+    return newest_per_day(rows, values).repartition(tasks, *PRODUCT_KEY)
 
 
 def current_shelf(history: DataFrame, values: Sequence[str] = SNAPSHOT_VALUES) -> DataFrame:
