@@ -22,6 +22,7 @@ from shelfspark.sources.tables import (
     read_checked,
     read_for_parsing,
     read_history,
+    read_in_small_tasks,
     read_table,
     read_tables,
 )
@@ -35,7 +36,7 @@ def _new_history(spark: SparkSession) -> StoredTable:
 def stored_copy(spark: SparkSession, data_dir: str) -> StoredTable:
     """A stored history in the working space that starts with the rows of ``price_history``."""
     history = _new_history(spark)
-    history.append(read_history(spark, data_dir), note="copy")
+    history.load(read_in_small_tasks(spark, data_dir, "price_history"), note="copy")
     return history
 
 

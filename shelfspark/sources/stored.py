@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfspark.functions.times import utc_day
+from shelfspark.operators.placement import ROWS_PER_TASK
 from shelfspark.sources.schemas import HISTORY
 from shelfspark.sources.tables import conform, read_parquet
 from shelfspark.sources.versions import Version, VersionLog
 
 RETAILER_BUCKETS = 16
+MIN_MEAN_ROWS_PER_FILE = 5_000
 
 
 class Step(NamedTuple):
@@ -113,6 +115,18 @@ class StoredTable:
         """Add rows, matching columns by name. This creates the table, even from no rows."""
         self.replace(rows, partitions=(), step=step, note=note)
 
+    def load(self, scan: DataFrame, note: str | None = None) -> None:
+        """Append rows just read from files, with no shuffle if they lie by partition already.
+
+        Files that grew over time mostly do. Scattered rows would make many tiny files, and a huge
+        row group would spill, so those are rebalanced.
+        """
+        pieces = scan.groupBy(F.spark_partition_id().alias("task"), self._partition).count()
+        tasks = pieces.groupBy("task").agg(F.expr("count(*) AS files"), F.expr("sum(count) AS n"))
+        files, rows, largest = tasks.selectExpr("sum(files)", "sum(n)", "max(n)").first()
+        few_files = bool(rows) and rows >= files * MIN_MEAN_ROWS_PER_FILE
+        self.replace(scan, (), note=note, clustered=few_files and largest <= 3 * ROWS_PER_TASK)
+
     def replace(
         self,
         rows: DataFrame,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfspark.operators.placement import tasks_for
 from shelfspark.sources.schemas import INPUT_TABLES, require_schema
 from shelfspark.sources.versions import VersionLog
 
@@ -57,6 +58,20 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return fan_out(read_table(spark, folder, name))
 
 
+def read_in_small_tasks(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table, split by its number of rows as far as its row groups allow.
+
+    Splits are a session's setting, so the table is read in a copy of the caller's session.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    tasks = tasks_for(spark, read_table(spark, folder, name).count())
+    session.conf.set("spark.sql.files.minPartitionNum", tasks)
+    return read_table(session, folder, name)
+
+
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """The ``price_history`` input table."""
     return read_table(spark, folder, "price_history")
