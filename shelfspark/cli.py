@@ -29,7 +29,13 @@ from shelfspark.session import build_session
 from shelfspark.sources.report import ReportTooLargeError, read_report, write_document
 from shelfspark.sources.schemas import RUN_KEY, SchemaMismatchError
 from shelfspark.sources.stored import history_table
-from shelfspark.sources.tables import read_catalog, read_checked, read_for_parsing, read_tables
+from shelfspark.sources.tables import (
+    read_catalog,
+    read_checked,
+    read_for_parsing,
+    read_in_small_tasks,
+    read_tables,
+)
 from shelfspark.sources.workspace import new_folder
 from shelfspark.streaming.alerts import DetailPriceCheck, PriceAlerts
 from shelfspark.streaming.feeds import Feed
@@ -184,7 +190,9 @@ def _backfill(spark: SparkSession, data: str, history: str, rules: str = "") ->
 @_command("import")
 def _import(spark: SparkSession, data: str, history: str) -> None:
     """Append the plain Parquet table price_history to the stored history."""
-    history_table(spark, history).append(read_checked(spark, data, "price_history"), note="import")
+    read_checked(spark, data, "price_history")
+    rows = read_in_small_tasks(spark, data, "price_history")
+    history_table(spark, history).load(rows, note="import")
     _show_size(spark, history)
 
 
