@@ -14,6 +14,7 @@ from shelfspark.operators.relational import overall
 from shelfspark.operators.snapshot import (
     comparable_rows,
     core_rows,
+    daily_timelines,
     newest_per_day,
     newest_per_product,
     ok_rows,
@@ -133,7 +134,7 @@ def spread_by_day(history: DataFrame) -> DataFrame:
     and its new one entered. Running sums of those entries are the formats' daily totals.
     """
     entries = (
-        newest_per_day(comparable_rows(history), PRICED_FORMAT)
+        daily_timelines(comparable_rows(history), PRICED_FORMAT)
         .withColumn("state", F.struct(*PRICED_FORMAT))
         .withColumn("old_state", F.lag("state").over(product_days()))
         .where("NOT state <=> old_state")
