@@ -6,7 +6,7 @@ Price rows compress so well that tasks of an ordinary size outgrow their memory
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 400_000
@@ -21,3 +21,16 @@ def tasks_by_key(rows: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
     """How many tasks the rows need, and whether each key's rows fit into one."""
     total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     return tasks_for(rows.sparkSession, total or 0), (largest or 0) <= ROWS_PER_TASK
+
+
+def totals_within(
+    rows: DataFrame, keys: Sequence[str], by: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Aggregates per key and ``by``, placed so that windows over a key need no further shuffle.
+
+    If a key is too large for one task, the rows are aggregated before they are brought together.
+    """
+    tasks, keys_fit = tasks_by_key(rows, keys)
+    if keys_fit:
+        return rows.repartition(tasks, *keys).groupBy(*keys, *by).agg(*aggregates)
+    return rows.groupBy(*keys, *by).agg(*aggregates).repartition(tasks, *keys)

@@ -1,11 +1,12 @@
 """Market-wide summaries: range changes, subtotals, and sketches of counts and quantiles."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.money import cents, mean_of_cents
 from shelfspark.functions.text import normalise
 from shelfspark.functions.times import utc_day, utc_week
+from shelfspark.operators.placement import totals_within
 from shelfspark.operators.promotions import IS_PROMOTED
 from shelfspark.operators.relational import join_on
 from shelfspark.operators.snapshot import ok_rows
@@ -54,37 +55,60 @@ def price_cube(history: DataFrame) -> DataFrame:
     """Price, range and promotion figures per currency, with every subtotal.
 
     ``level`` adds 4 where the week is left out, 2 for the retailer and 1 for the sugar class.
-    Observations are reduced to product weeks before they are multiplied by the eight groupings.
+    Each product is marked once per week, once per class and once overall. Distinct counts are then
+    sums of marks, and only the cube's cells are multiplied by the eight groupings.
     """
     axes = ["week", "retailer", "sugar_class"]
     groupings = [
         ["currency", *(axis for bit, axis in enumerate(axes) if subset >> bit & 1)]
         for subset in range(2 ** len(axes))
     ]
-    product_weeks = (
-        ok_rows(history)
-        .withColumn("week", utc_week())
-        .groupBy("currency", *axes, "product_id")
-        .agg(
-            F.count("*").alias("observations"),
-            F.expr(f"count_if({IS_PROMOTED}) AS promoted_rows"),
-            F.sum(cents("unit_price")).alias("unit_cents"),
-            F.count("unit_price").alias("unit_prices"),
-            F.min("unit_price").alias("low"),
-            F.max("unit_price").alias("high"),
-        )
-        .withColumn("seller", F.col("retailer"))
+    product_weeks = totals_within(
+        ok_rows(history).withColumns({"week": utc_week(), "promoted": F.expr(IS_PROMOTED)}),
+        PRODUCT_KEY,
+        ["currency", "week", "sugar_class"],
+        F.count("*").alias("observations"),
+        F.count_if("promoted").alias("promoted_rows"),
+        F.sum(cents("unit_price")).alias("unit_cents"),
+        F.count("unit_price").alias("unit_prices"),
+        F.min("unit_price").alias("low"),
+        F.max("unit_price").alias("high"),
+    )
+
+    def once_per(*within: str) -> Column:
+        rows = Window.partitionBy(*PRODUCT_KEY, "currency", *within).orderBy("week", "sugar_class")
+        return (F.row_number().over(rows) == 1).cast("int")
+
+    marks = {
+        "in_cell": F.lit(1),
+        "in_week": once_per("week"),
+        "in_class": once_per("sugar_class"),
+        "in_all": once_per(),
+    }
+    amounts = ["observations", "promoted_rows", "unit_cents", "unit_prices", *marks]
+    sums = [F.sum(name).alias(name) for name in amounts]
+    cells = (
+        product_weeks.withColumns(marks)
+        .groupBy("currency", *axes)
+        .agg(*sums, F.min("low").alias("low"), F.max("high").alias("high"))
+    )
+    by_week, by_class = (F.grouping(axis) == 0 for axis in ("week", "sugar_class"))
+    products = (
+        F.when(by_week & by_class, F.sum("in_cell"))
+        .when(by_week, F.sum("in_week"))
+        .when(by_class, F.sum("in_class"))
+        .otherwise(F.sum("in_all"))
     )
     figures = {
         "observations": F.sum("observations"),
-        "products": F.count_distinct("seller", "product_id"),
+        "products": products,
         "promoted_rows": F.sum("promoted_rows"),
         "mean_unit_price": mean_of_cents(F.sum("unit_cents"), F.sum("unit_prices")),
         "min_unit_price": F.min("low"),
         "max_unit_price": F.max("high"),
     }
     return (
-        product_weeks.groupingSets(groupings, "currency", *axes)
+        cells.groupingSets(groupings, "currency", *axes)
         .agg(
             F.grouping_id().cast("int").alias("level"),
             *(figure.alias(name) for name, figure in figures.items()),
