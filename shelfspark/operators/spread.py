@@ -9,6 +9,7 @@ from shelfspark.functions.money import WIDE_DECIMAL, cents, mean_of_cents, round
 from shelfspark.functions.text import normalise
 from shelfspark.functions.times import utc_day
 from shelfspark.functions.wording import size_ml, units
+from shelfspark.operators.placement import tasks_for
 from shelfspark.operators.promotions import with_promotion_terms
 from shelfspark.operators.relational import overall
 from shelfspark.operators.snapshot import (
@@ -199,10 +200,15 @@ def promo_adjusted_spread(history: DataFrame) -> DataFrame:
 def price_matched_packs(history: DataFrame) -> DataFrame:
     """Per retailer, brand and format, the days on which the sides' cheapest prices were equal."""
     keys = ["retailer", "brand", *FORMAT_KEY]
+    rows = comparable_rows(history)
+    # A group has few products a day, so combining them before the shuffle would only fill memory.
     return (
-        newest_per_day(comparable_rows(history), ["brand", *PRICED_FORMAT])
+        newest_per_day(rows, ["brand", *PRICED_FORMAT])
+        .where(F.col("sugar_class").isin(*SIDES))
         .withColumn("brand", F.lower("brand"))
-        .groupBy(*keys, "date")
+        .withColumn("month", F.trunc("date", "month"))
+        .repartition(tasks_for(rows.sparkSession, rows.count()), *keys, "month")
+        .groupBy(*keys, "month", "date")
         .agg(*(F.min(_on_side(side, F.col("unit_price"))).alias(f"{side}_low") for side in SIDES))
         .where("full_low IS NOT NULL AND zero_low IS NOT NULL")
         .groupBy(*keys)
