@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.money import cents, percent_change, round_ratio
 from shelfspark.functions.text import capture_number, normalise
 from shelfspark.functions.times import utc_day
+from shelfspark.operators.placement import totals_within
 from shelfspark.operators.relational import keep_where
 from shelfspark.operators.snapshot import closing_quote, ok_rows, product_days
 from shelfspark.sources.schemas import PRODUCT_KEY
@@ -162,13 +163,11 @@ def promo_frequency(history: DataFrame) -> DataFrame:
 
 def _promotion_days(history: DataFrame) -> DataFrame:
     """Each product's observed days: its price, whether it was promoted, and whether that is new."""
+    rows = ok_rows(history).withColumns({"date": utc_day(), "promoted": F.expr(IS_PROMOTED)})
+    promoted = F.expr("count_if(promoted) > 0 AS promoted")
+    price = closing_quote()["base_price"].alias("price")
     return (
-        ok_rows(history)
-        .groupBy(*PRODUCT_KEY, utc_day().alias("date"))
-        .agg(
-            F.expr(f"count_if({IS_PROMOTED}) > 0 AS promoted"),
-            closing_quote()["base_price"].alias("price"),
-        )
+        totals_within(rows, PRODUCT_KEY, ["date"], promoted, price)
         .withColumn("was_promoted", F.lag("promoted", 1, False).over(product_days()))
         .withColumn("starts", F.expr("promoted AND NOT was_promoted"))
     )
