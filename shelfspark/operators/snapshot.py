@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.times import utc_day
 from shelfspark.operators.key_filter import possible_matches, split_repeated
-from shelfspark.operators.placement import tasks_for
+from shelfspark.operators.placement import tasks_for, totals_within
 from shelfspark.operators.relational import first_per_group
 from shelfspark.sources.schemas import HISTORY, PRODUCT_KEY
 
@@ -110,12 +110,9 @@ def closing_quote() -> Column:
 
 def closing_prices(quotes: DataFrame) -> DataFrame:
     """Per product and UTC ``date``, the ``scraped_at`` and ``base_price`` of its closing quote."""
-    return (
-        quotes.where("base_price > 0")
-        .groupBy(*PRODUCT_KEY, utc_day().alias("date"))
-        .agg(closing_quote().alias("quote"))
-        .select(*PRODUCT_KEY, "date", "quote.*")
-    )
+    priced = quotes.where("base_price > 0").withColumn("date", utc_day())
+    closing = totals_within(priced, PRODUCT_KEY, ["date"], closing_quote().alias("quote"))
+    return closing.select(*PRODUCT_KEY, "date", "quote.*")
 
 
 def day_prices(history: DataFrame) -> DataFrame:
