@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.times import utc_day
+from shelfspark.operators.key_filter import possible_matches
 from shelfspark.operators.payloads import accepted_records
 from shelfspark.operators.snapshot import newest_rows, ok_rows
 from shelfspark.sources.schemas import HISTORY, PRODUCT_KEY
@@ -54,7 +55,8 @@ def _trail(history: StoredTable) -> tuple[DataFrame, DataFrame]:
         return history.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
     rows = with_folder(history.read_folders({addition["folder"] for addition in additions}))
-    return as_frame(versions, "received"), rows.join(as_frame(additions, "folder"), "folder")
+    places = F.broadcast(as_frame(additions, "folder"))
+    return as_frame(versions, "received"), rows.join(places, "folder")
 
 
 def audit_versions(history: StoredTable) -> DataFrame:
@@ -66,12 +68,15 @@ def audit_versions(history: StoredTable) -> DataFrame:
     if not history.exists():
         raise FileNotFoundError(f"there is no stored history at {history.path}")
     versions, rows = _trail(history)
-    place = ["era", "version"]
+    keys = [*PRODUCT_KEY, "era", "version"]
+    last_moments = ok_rows(rows).groupBy(*keys).agg(F.max("scraped_at").alias("scraped_at"))
+    # One shuffle by product serves both the choice within a version and the running maximum.
+    candidates = possible_matches(ok_rows(rows), last_moments).repartition(*PRODUCT_KEY)
     so_far = Window.partitionBy("era").orderBy("version")
     product_versions = Window.partitionBy(*PRODUCT_KEY).orderBy("version")
     moved = "previous.base_price IS DISTINCT FROM current.base_price"
     changes = (
-        newest_rows(ok_rows(rows), [*PRODUCT_KEY, *place], PRICE_DECIDERS)
+        newest_rows(candidates, keys, PRICE_DECIDERS)
         .withColumn("current", F.max(F.struct("era", *PRICE_DECIDERS)).over(product_versions))
         .withColumn("previous", F.lag("current").over(product_versions))
         .groupBy("version")
