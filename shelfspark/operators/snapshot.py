@@ -74,7 +74,7 @@ def newest_of_many(rows: DataFrame, keys: Sequence[str], values: Sequence[str])
 
 def newest_per_product(rows: DataFrame, values: Sequence[str] = HISTORY_VALUES) -> DataFrame:
     """Each product's newest row."""
-    return newest_rows(rows, PRODUCT_KEY, values)
+    return newest_of_many(rows, PRODUCT_KEY, values)
 
 
 def newest_per_day(rows: DataFrame, values: Sequence[str]) -> DataFrame:
