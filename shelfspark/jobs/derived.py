@@ -9,11 +9,13 @@ from shelfspark.functions.times import utc_day, utc_week
 from shelfspark.operators.price_moves import joined_spells, price_spells
 from shelfspark.operators.relational import first_per_group, key_list, upserted
 from shelfspark.operators.snapshot import (
+    HISTORY_VALUES,
     SNAPSHOT_VALUES,
     closing_prices,
     current_shelf,
     day_prices,
     newest_per_product,
+    newest_rows,
 )
 from shelfspark.operators.trend import add_totals, trend_means, trend_totals
 from shelfspark.sources.incremental import KeyedTable, append_and_fold
@@ -101,7 +103,7 @@ class NewestRows:
 
     def read(self) -> DataFrame:
         """One row per product."""
-        return newest_per_product(self.table.read())
+        return self._settled(self.table.read())
 
     def changes(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows that some history rows supersede, and the rows that win instead.
@@ -111,13 +113,17 @@ class NewestRows:
         offered = materialise(newest_per_product(self._choose(rows)))
         stored = self.table.read(self.table.partitions_of(offered))
         stored = stored.join(key_list(offered.select(*PRODUCT_KEY)), PRODUCT_KEY, "semi")
-        stored = materialise(newest_per_product(stored))
-        winners = materialise(newest_per_product(stored.union(offered)).subtract(stored))
+        stored = materialise(self._settled(stored))
+        winners = materialise(self._settled(stored.union(offered)).subtract(stored))
         return stored.join(winners, PRODUCT_KEY, "semi"), winners
 
     def add(self, winners: DataFrame, step: Step | None = None) -> None:
         """Store the winners that `changes` found. Nothing else is written."""
-        append_and_fold(self.table, winners, step, newest_per_product)
+        append_and_fold(self.table, winners, step, self._settled)
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        """The newest of each product's few candidates, which are not worth a second reading."""
+        return newest_rows(rows, PRODUCT_KEY, HISTORY_VALUES)
 
 
 class StoredTrend:
