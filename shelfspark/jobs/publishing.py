@@ -30,7 +30,7 @@ class ReportState:
 
     def __init__(self, history: StoredTable, path: str):
         self.history = history
-        self.newest = StoredTable(history.spark, f"{path}/newest", HISTORY)
+        self.newest = StoredTable(history.spark, f"{path}/newest", HISTORY, clustered=True)
         self.trend = RunningTotals(history.spark, f"{path}/trend", TREND_TOTALS, TREND_KEY)
         self.sizes = RunningTotals(history.spark, f"{path}/sizes", HISTORY_SIZES, ["retailer"])
 

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.operators.relational import union_all
+
 ROWS_PER_TASK = 400_000
 
 
@@ -17,6 +19,17 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
 
 
+def in_shares(scan: DataFrame, shares: int) -> DataFrame:
+    """The same rows in ``shares`` times as many tasks, without a shuffle.
+
+    A row group cannot be split, so each share reads it whole and keeps the rows that hash to it.
+    """
+    if shares == 1:
+        return scan
+    share = F.pmod(F.xxhash64(*scan.columns), F.lit(shares))
+    return union_all([scan.where(share == number) for number in range(shares)])
+
+
 def tasks_by_key(rows: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
     """How many tasks the rows need, and whether each key's rows fit into one."""
     total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()

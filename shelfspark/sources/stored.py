@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfspark.functions.times import utc_day
-from shelfspark.operators.placement import ROWS_PER_TASK
+from shelfspark.operators.placement import ROWS_PER_TASK, in_shares
 from shelfspark.sources.schemas import HISTORY
 from shelfspark.sources.tables import conform, read_parquet
 from shelfspark.sources.versions import Version, VersionLog
 
 RETAILER_BUCKETS = 16
 MIN_MEAN_ROWS_PER_FILE = 5_000
+MAX_SHARES = 8
 
 
 class Step(NamedTuple):
@@ -41,7 +42,8 @@ class StoredTable:
 
     Rows are rebalanced before a write, which merges small partitions into few tasks and splits a
     hot one over many. A table of aggregates has ``tiny_partitions``, where opening the files is
-    all the work, so its partitions are dealt out to all cores instead.
+    all the work, so its partitions are dealt out to all cores instead. A ``clustered`` table gets
+    its rows from a shuffle that has sized the tasks already, and writes them as they lie.
     """
 
     def __init__(
@@ -51,6 +53,7 @@ class StoredTable:
         schema: StructType,
         partition: Column | None = None,
         tiny_partitions: bool = False,
+        clustered: bool = False,
     ):
         self.spark = spark
         self.schema = schema
@@ -58,6 +61,7 @@ class StoredTable:
         self.path = self.log.folder.path
         self._partition = (F.lit(0) if partition is None else partition).cast("string")
         self._tiny_partitions = tiny_partitions
+        self._clustered = clustered
         if set(self.log.folder.names_in()) - {"_log", "data"} and not self.exists():
             raise FileExistsError(f"{path} holds other files; import them into a new stored table")
 
@@ -118,14 +122,18 @@ class StoredTable:
     def load(self, scan: DataFrame, note: str | None = None) -> None:
         """Append rows just read from files, with no shuffle if they lie by partition already.
 
-        Files that grew over time mostly do. Scattered rows would make many tiny files, and a huge
-        row group would spill, so those are rebalanced.
+        Files that grew over time mostly do. A row group whose sort would spill is shared by several
+        tasks. Rows are rebalanced where that would take too many readings or make many tiny files.
         """
         pieces = scan.groupBy(F.spark_partition_id().alias("task"), self._partition).count()
         tasks = pieces.groupBy("task").agg(F.expr("count(*) AS files"), F.expr("sum(count) AS n"))
         files, rows, largest = tasks.selectExpr("sum(files)", "sum(n)", "max(n)").first()
-        few_files = bool(rows) and rows >= files * MIN_MEAN_ROWS_PER_FILE
-        self.replace(scan, (), note=note, clustered=few_files and largest <= 3 * ROWS_PER_TASK)
+        shares = -(-(largest or 0) // (3 * ROWS_PER_TASK))
+        if 0 < shares <= MAX_SHARES and rows >= files * shares * MIN_MEAN_ROWS_PER_FILE:
+            shared = in_shares(conform(scan, self.schema), shares)
+            self.replace(shared, (), note=note, clustered=True)
+        else:
+            self.replace(scan, (), note=note)
 
     def replace(
         self,
@@ -191,7 +199,7 @@ class StoredTable:
         placed = conform(rows, self.schema).withColumns(levels)
         if self._tiny_partitions:
             placed = placed.repartition(self.spark.sparkContext.defaultParallelism, *levels)
-        elif not clustered:
+        elif not (clustered or self._clustered):
             placed = placed.hint("rebalance", *levels)
         folders = [f"data/{uuid4().hex}"]
         placed.write.partitionBy(*levels).parquet(f"{self.path}/{folders[0]}")
