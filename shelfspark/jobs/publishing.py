@@ -10,6 +10,7 @@ from shelfspark.operators.dashboard import as_report
 from shelfspark.operators.snapshot import (
     HISTORY_VALUES,
     IS_COMPARABLE,
+    IS_OK,
     current_shelf,
     newest_of_many,
     ok_rows,
@@ -20,7 +21,7 @@ from shelfspark.sources.incremental import RunningTotals, append_and_fold
 from shelfspark.sources.report import Report, published_note, write_report
 from shelfspark.sources.schemas import HISTORY, LONG, PRODUCT_KEY, TEXT, TREND_KEY, schema_of
 from shelfspark.sources.stored import Step, StoredTable
-from shelfspark.sources.workspace import side_by_side
+from shelfspark.sources.workspace import materialise, side_by_side
 
 HISTORY_SIZES = schema_of(retailer=TEXT, history_rows=LONG)
 
@@ -36,13 +37,23 @@ class ReportState:
 
     def catch_up(self) -> None:
         """Take in the loads since last time. Only a history that was rewritten is read whole."""
+        step = Step(self.history.path, self.history.log.latest().number)
         add_newest = partial(append_and_fold, self.newest, fold=_deciding_rows)
-        side_by_side(
-            self.history.spark,
-            partial(self._follow, self.newest, add_newest, _deciding_rows),
-            partial(self._follow, self.trend.table, self.trend.add, trend_totals),
-            partial(self._follow, self.sizes.table, self.sizes.add, history_sizes),
-        )
+        updates = []
+        for table, add, summarise in (
+            (self.newest, add_newest, _deciding_rows),
+            (self.trend.table, self.trend.add, trend_totals),
+            (self.sizes.table, self.sizes.add, history_sizes),
+        ):
+            seen = table.last_step(step.writer)
+            if seen == step.number:
+                continue
+            added = None if seen is None else self.history.rows_added(seen, step.number)
+            if added is None:
+                return self._rebuild(step)
+            updates.append(partial(add, summarise(added), step=step))
+        if updates:
+            side_by_side(self.history.spark, *updates)
 
     def report(self) -> Report:
         """The report of the history as it was last caught up with."""
@@ -50,16 +61,21 @@ class ReportState:
         spread = spread_of(compared_products(newest))
         return as_report(current_shelf(newest), spread, trend_means(self.trend.read()))
 
-    def _follow(self, table: StoredTable, add, summarise) -> None:
-        step = Step(self.history.path, self.history.log.latest().number)
-        seen = table.last_step(step.writer)
-        if seen == step.number:
-            return
-        added = None if seen is None else self.history.rows_added(seen, step.number)
-        if added is None:
-            table.replace(summarise(self.history.read(version=step.number)), step=step)
-        else:
-            add(summarise(added), step=step)
+    def _rebuild(self, step: Step) -> None:
+        """Fill the tables that have not taken the step from the whole history.
+
+        One reading by product gives both the row counts and the moments of the deciding rows.
+        """
+        rows = self.history.read(version=step.number)
+        products = materialise(_product_totals(rows))
+        times = F.array("last_comparable", F.greatest("last_comparable", "last_other"))
+        moments = products.select(*PRODUCT_KEY, F.explode(times).alias("scraped_at"))
+        side_by_side(
+            self.history.spark,
+            partial(self.newest.replace, _deciding_rows(rows, moments), step=step),
+            partial(self.trend.table.replace, trend_totals(rows), step=step),
+            partial(self.sizes.table.replace, history_sizes(products, "stored_rows"), step=step),
+        )
 
 
 def export_report(history: StoredTable, report_path: str, state_path: str = "") -> ReportState:
@@ -82,16 +98,30 @@ def report_is_current(history: StoredTable, report_path: str) -> bool:
     return published_note(history.spark, report_path) == _describe(history)
 
 
-def history_sizes(history: DataFrame) -> DataFrame:
-    """Each retailer's number of rows, of any status."""
-    return history.groupBy("retailer").agg(F.count("*").alias("history_rows"))
+def history_sizes(history: DataFrame, weight: str | None = None) -> DataFrame:
+    """Each retailer's number of rows, of any status. A row may stand for ``weight`` rows."""
+    size = F.count("*") if weight is None else F.sum(weight)
+    return history.groupBy("retailer").agg(size.alias("history_rows"))
 
 
 def _describe(history: StoredTable) -> str:
     return f"{history.path} at version {history.log.latest().number}"
 
 
-def _deciding_rows(history: DataFrame) -> DataFrame:
-    """Each product's newest comparable row and newest other row. One of them is on the shelf."""
+def _product_totals(history: DataFrame) -> DataFrame:
+    """Per product, its rows of any status, and when it was last observed, comparable or not."""
+    observed_at = f"if({IS_OK}, scraped_at, NULL)"
+    return history.groupBy(*PRODUCT_KEY).agg(
+        F.expr("count(*) AS stored_rows"),
+        F.expr(f"max(if({IS_COMPARABLE}, {observed_at}, NULL)) AS last_comparable"),
+        F.expr(f"max(if({IS_COMPARABLE}, NULL, {observed_at})) AS last_other"),
+    )
+
+
+def _deciding_rows(history: DataFrame, last_moments: DataFrame | None = None) -> DataFrame:
+    """Each product's newest comparable row and newest other row. One of them is on the shelf.
+
+    Given the products' ``last_moments``, the other row may be left out where it is the older one.
+    """
     rows = ok_rows(history).withColumn("comparable", F.expr(f"({IS_COMPARABLE}) IS TRUE"))
-    return newest_of_many(rows, [*PRODUCT_KEY, "comparable"], HISTORY_VALUES)
+    return newest_of_many(rows, [*PRODUCT_KEY, "comparable"], HISTORY_VALUES, last_moments)

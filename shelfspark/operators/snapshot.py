@@ -63,12 +63,18 @@ def newest_of_few(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -
     return alone.select(*keys, *values).union(newest_rows(rivals, keys, values))
 
 
-def newest_of_many(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def newest_of_many(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    last_moments: DataFrame | None = None,
+) -> DataFrame:
     """`newest_rows` where groups are long. Their older rows are neither sorted nor shuffled.
 
-    A first reading, of keys and times alone, finds each group's last moment.
+    A first reading, of keys and times alone, finds the groups' ``last_moments`` if none are given.
     """
-    last_moments = rows.groupBy(*keys).agg(F.max("scraped_at").alias("scraped_at"))
+    if last_moments is None:
+        last_moments = rows.groupBy(*keys).agg(F.max("scraped_at").alias("scraped_at"))
     return newest_rows(possible_matches(rows, last_moments), keys, values)
 
 
