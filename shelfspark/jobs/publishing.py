@@ -58,8 +58,11 @@ class ReportState:
     def report(self) -> Report:
         """The report of the history as it was last caught up with."""
         newest = self.newest.read()
-        spread = spread_of(compared_products(newest))
-        return as_report(current_shelf(newest), spread, trend_means(self.trend.read()))
+        # One write holds at most two rows of a product.
+        reduced = len(self.newest.writes()) == 1
+        shelf = current_shelf(newest, reduced=reduced)
+        spread = spread_of(compared_products(newest, reduced=reduced))
+        return as_report(shelf, spread, trend_means(self.trend.read()))
 
     def _rebuild(self, step: Step) -> None:
         """Fill the tables that have not taken the step from the whole history.

@@ -78,9 +78,16 @@ def newest_of_many(
     return newest_rows(possible_matches(rows, last_moments), keys, values)
 
 
-def newest_per_product(rows: DataFrame, values: Sequence[str] = HISTORY_VALUES) -> DataFrame:
-    """Each product's newest row."""
-    return newest_of_many(rows, PRODUCT_KEY, values)
+def newest_per_product(
+    rows: DataFrame, values: Sequence[str] = HISTORY_VALUES, reduced: bool = False
+) -> DataFrame:
+    """Each product's newest row.
+
+    Rows that are already ``reduced`` to about one per product are ranked in a single reading, since
+    a search for last moments would set hardly any aside. The result is the same either way.
+    """
+    newest = newest_rows if reduced else newest_of_many
+    return newest(rows, PRODUCT_KEY, values)
 
 
 def newest_per_day(rows: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -94,9 +101,11 @@ def daily_timelines(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     return newest_per_day(rows, values).repartition(tasks, *PRODUCT_KEY)
 
 
-def current_shelf(history: DataFrame, values: Sequence[str] = SNAPSHOT_VALUES) -> DataFrame:
+def current_shelf(
+    history: DataFrame, values: Sequence[str] = SNAPSHOT_VALUES, reduced: bool = False
+) -> DataFrame:
     """The newest observation of every product ever seen, in no particular order."""
-    return newest_per_product(ok_rows(history), values)
+    return newest_per_product(ok_rows(history), values, reduced)
 
 
 def shelf_order() -> list[Column]:

@@ -30,9 +30,11 @@ PRODUCT_COUNTS = ["full_products", "zero_products"]
 HAS_BOTH_SIDES = "full_products > 0 AND zero_products > 0"
 
 
-def compared_products(history: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def compared_products(
+    history: DataFrame, extra: Sequence[str] = (), reduced: bool = False
+) -> DataFrame:
     """Each product's newest comparable row. An older row stands in for one that is not."""
-    return newest_per_product(comparable_rows(history), [*PRICED_FORMAT, *extra])
+    return newest_per_product(comparable_rows(history), [*PRICED_FORMAT, *extra], reduced)
 
 
 def _on_side(side: str, value: Column) -> Column:

@@ -109,3 +109,10 @@ def test_a_state_whose_building_was_stopped_counts_no_row_twice(state, later):
         load(state, later)
     state.catch_up()
     assert_describes(state, ODD_ROWS + later)
+
+
+@pytest.mark.parametrize("name", ["latest", "sugar_tax_spread"])
+def test_a_slice_reads_a_new_state_once(state, rows_read, name):
+    load(state, sweeps(1, 2, 3))
+    state.catch_up()
+    assert rows_read(lambda: tuples(getattr(state.report(), name))) == PRODUCTS
