publish_current_report: drop superseded state rows once, not in every slice

Symptom: After each load, the shelf and the spread of every report set the same superseded rows aside again.
Evidence: On 0.10 GB, six exports scanned the state 24 times and read 5.8 million rows from it, for about 89,000 products.
Fix: An export folds the newest rows once later loads have added over a tenth to them, so both slices can always rank them in one reading. Smaller loads rewrite nothing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1789 -> 1636 s, shuffle 4.07 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 6.06 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 315 -> 316 MB; at 6 GB of input CPU 7001 -> 6086 s, shuffle 27.88 -> 26.07 GB, spill 0.31 -> 0.31 GB, read 53.67 -> 36.57 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 1581 -> 1629 s, shuffle 4.37 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 9.42 -> 6.41 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 283 -> 283 MB.

@@ -24,6 +24,8 @@ from shelfspark.sources.stored import Step, StoredTable
 from shelfspark.sources.workspace import materialise, side_by_side
 
 HISTORY_SIZES = schema_of(retailer=TEXT, history_rows=LONG)
+# How much later loads may add to the newest rows, and so to a report's sorts, without a fold.
+MAX_UNFOLDED_SHARE = 0.1
 
 
 class ReportState:
@@ -55,13 +57,21 @@ class ReportState:
         if updates:
             side_by_side(self.history.spark, *updates)
 
+    def fold(self) -> None:
+        """Drop the rows that later loads have superseded, unless those loads were small.
+
+        Otherwise the shelf and the spread of every later report would each set them aside again.
+        """
+        bytes_in = self.newest.log.folder.bytes_in
+        sizes = [sum(map(bytes_in, folders)) for folders in self.newest.writes()]
+        if sizes and sum(sizes[1:]) > MAX_UNFOLDED_SHARE * sizes[0]:
+            self.newest.replace(_deciding_rows(self.newest.read()))
+
     def report(self) -> Report:
-        """The report of the history as it was last caught up with."""
+        """The report of the history as it was last caught up with. A `fold` makes it cheaper."""
         newest = self.newest.read()
-        # One write holds at most two rows of a product.
-        reduced = len(self.newest.writes()) == 1
-        shelf = current_shelf(newest, reduced=reduced)
-        spread = spread_of(compared_products(newest, reduced=reduced))
+        shelf = current_shelf(newest, reduced=True)
+        spread = spread_of(compared_products(newest, reduced=True))
         return as_report(shelf, spread, trend_means(self.trend.read()))
 
     def _rebuild(self, step: Step) -> None:
@@ -71,11 +81,9 @@ class ReportState:
         """
         rows = self.history.read(version=step.number)
         products = materialise(_product_totals(rows))
-        times = F.array("last_comparable", F.greatest("last_comparable", "last_other"))
-        moments = products.select(*PRODUCT_KEY, F.explode(times).alias("scraped_at"))
         side_by_side(
             self.history.spark,
-            partial(self.newest.replace, _deciding_rows(rows, moments), step=step),
+            partial(self.newest.replace, _deciding_rows(rows, products), step=step),
             partial(self.trend.table.replace, trend_totals(rows), step=step),
             partial(self.sizes.table.replace, history_sizes(products, "stored_rows"), step=step),
         )
@@ -92,6 +100,7 @@ def export_report(history: StoredTable, report_path: str, state_path: str = "")
     state = ReportState(history, state_path or f"{history.path}/_report-state")
     note = _describe(history)
     state.catch_up()
+    state.fold()
     write_report(state.report(), report_path, note)
     return state
 
@@ -121,10 +130,14 @@ def _product_totals(history: DataFrame) -> DataFrame:
     )
 
 
-def _deciding_rows(history: DataFrame, last_moments: DataFrame | None = None) -> DataFrame:
-    """Each product's newest comparable row and newest other row. One of them is on the shelf.
+def _deciding_rows(history: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """At most two rows of each product, which include its newest and its newest comparable one.
 
-    Given the products' ``last_moments``, the other row may be left out where it is the older one.
+    Pass the history's `_product_totals` as ``products`` if they are at hand.
     """
+    if products is None:
+        products = _product_totals(history)
+    times = F.array("last_comparable", F.greatest("last_comparable", "last_other"))
+    last_moments = products.select(*PRODUCT_KEY, F.explode(times).alias("scraped_at"))
     rows = ok_rows(history).withColumn("comparable", F.expr(f"({IS_COMPARABLE}) IS TRUE"))
     return newest_of_many(rows, [*PRODUCT_KEY, "comparable"], HISTORY_VALUES, last_moments)

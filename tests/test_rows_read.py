@@ -5,9 +5,9 @@ from uuid import uuid4
 
 import pytest
 
-from shelfspark.jobs.publishing import ReportState
+from shelfspark.jobs.publishing import ReportState, export_report
 from shelfspark.operators.dashboard import build_report
-from shelfspark.sources.report import SLICES
+from shelfspark.sources.report import SLICES, read_report
 from shelfspark.sources.stored import history_table
 from tests.building import frame, observation
 from tests.comparing import tuples
@@ -116,3 +116,38 @@ def test_a_slice_reads_a_new_state_once(state, rows_read, name):
     load(state, sweeps(1, 2, 3))
     state.catch_up()
     assert rows_read(lambda: tuples(getattr(state.report(), name))) == PRODUCTS
+
+
+def test_an_export_does_not_reread_rows_that_earlier_loads_superseded(state, tmp_path, rows_read):
+    paths = str(tmp_path / "report"), str(tmp_path / "state")
+    for number in (1, 2, 3):
+        load(state, sweeps(number))
+        export_report(state.history, *paths)
+    trend_rows = state.trend.table.read().count()
+    assert rows_read(lambda: export_report(state.history, *paths)) == 2 * PRODUCTS + trend_rows
+    shelf = read_report(state.history.spark, paths[0]).latest
+    assert tuples(shelf, "base_price") == [(3.0,)] * PRODUCTS
+
+
+def test_odd_rows_give_the_same_report_wherever_a_fold_stops(state):
+    for rows in (ODD_ROWS[::2], ODD_ROWS[1::2], ODD_ROWS):
+        load(state, rows)
+        state.catch_up()
+    with stop_at_write(1), pytest.raises(Stopped):
+        state.fold()
+    assert_describes(state, ODD_ROWS * 2)
+
+    state.fold()
+    folded = state.newest.writes()
+    state.catch_up()
+    assert len(folded) == 1 and state.newest.writes() == folded
+    assert_describes(state, ODD_ROWS * 2)
+
+
+def test_an_empty_or_small_load_does_not_rewrite_the_state(state):
+    for rows in ([], [observation(str(sku)) for sku in range(30_000)], [observation("1", 2, 9.0)]):
+        load(state, rows)
+        state.catch_up()
+        state.fold()
+    assert len(state.newest.writes()) == 2
+    assert tuples(state.report().latest.where("product_id = '1'"), "base_price") == [(9.0,)]
