publish_current_report: read the published shelf once for its figures

Symptom: Every reading of a report parsed the JSON of its largest slice twice.
Evidence: The headline figures and the price sum were separate aggregates over the shelf. On 0.10 GB, seven readings took 1,486,556 JSON records from reports that hold 863,808.
Fix: dashboard_kpis takes further totals of the shelf in the same aggregate, and report_figures gets its price sum that way.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1789 -> 1636 s, shuffle 4.07 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 6.06 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 315 -> 316 MB; at 6 GB of input CPU 7001 -> 6086 s, shuffle 27.88 -> 26.07 GB, spill 0.31 -> 0.31 GB, read 53.67 -> 36.57 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 1581 -> 1629 s, shuffle 4.37 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 9.42 -> 6.41 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 283 -> 283 MB.

@@ -1,6 +1,6 @@
 """The figures, tables and chart data that the dashboard shows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.labels import format_label, series_label
@@ -44,12 +44,13 @@ def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.agg(*(F.max(name).alias(name) for name in both.columns))
 
 
-def snapshot_summary(shelf: DataFrame) -> DataFrame:
-    """How many SKUs are tracked and promoted, and when the newest was seen."""
-    return shelf.selectExpr(
-        "count(*) AS skus_tracked",
-        "max(try_cast(scraped_at AS timestamp)) AS last_updated",
-        f"count_if({IS_PROMOTED}) AS promoted_skus",
+def snapshot_summary(shelf: DataFrame, *extra: Column) -> DataFrame:
+    """How many SKUs are tracked and promoted, when the newest was seen, and ``extra`` totals."""
+    return shelf.agg(
+        F.expr("count(*) AS skus_tracked"),
+        F.expr("max(try_cast(scraped_at AS timestamp)) AS last_updated"),
+        F.expr(f"count_if({IS_PROMOTED}) AS promoted_skus"),
+        *extra,
     )
 
 
@@ -63,18 +64,23 @@ def spread_kpis(spread: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_kpis(report: Report) -> DataFrame:
-    """The headline figures in one row, from the report alone."""
-    return _side_by_side(snapshot_summary(report.latest), spread_kpis(report.sugar_tax_spread))
+def dashboard_kpis(report: Report, *shelf_totals: Column) -> DataFrame:
+    """The headline figures in one row, from the report alone.
+
+    Further ``shelf_totals`` are taken in the same reading of the shelf.
+    """
+    shelf = snapshot_summary(report.latest, *shelf_totals)
+    return _side_by_side(shelf, spread_kpis(report.sugar_tax_spread))
 
 
 def report_figures(report: Report) -> DataFrame:
     """The headline figures, and sums by which a reader can tell that it has the whole report."""
-    latest = report.latest.agg(price_sum("base_price").alias("latest_price_sum"))
+    kpis = dashboard_kpis(report, price_sum("base_price").alias("latest_price_sum"))
+    headlines = kpis.drop("latest_price_sum").columns
     trend = report.trend.selectExpr(
         "count(*) AS trend_rows", "coalesce(sum(base_price), 0) AS trend_price_sum"
     )
-    return _side_by_side(_side_by_side(dashboard_kpis(report), latest), trend)
+    return _side_by_side(kpis.select(*headlines, "latest_price_sum"), trend)
 
 
 def spread_ranking(spread: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 
 from shelfspark.jobs.publishing import ReportState, export_report
-from shelfspark.operators.dashboard import build_report
+from shelfspark.operators.dashboard import build_report, report_figures
 from shelfspark.sources.report import SLICES, read_report
 from shelfspark.sources.stored import history_table
 from tests.building import frame, observation
@@ -151,3 +151,14 @@ def test_an_empty_or_small_load_does_not_rewrite_the_state(state):
         state.fold()
     assert len(state.newest.writes()) == 2
     assert tuples(state.report().latest.where("product_id = '1'"), "base_price") == [(9.0,)]
+
+
+def test_the_figures_read_each_record_of_a_report_once(spark, state, tmp_path, rows_read):
+    load(state, ODD_ROWS)
+    export_report(state.history, str(tmp_path / "report"))
+    report = read_report(spark, str(tmp_path / "report"))
+    figures = report_figures(report)
+    assert rows_read(lambda: tuples(figures)) == sum(rows.count() for rows in report)
+    assert figures.columns[-3:] == ["latest_price_sum", "trend_rows", "trend_price_sum"]
+    prices = [price or 0 for (price,) in tuples(report.latest, "base_price")]
+    assert tuples(figures, "skus_tracked", "latest_price_sum") == [(len(prices), sum(prices))]
