@@ -81,8 +81,8 @@ def admit_per_page(
         # Only a SKU's first card on a page can get a seat.
         large = first_per_group(large, [*order.page_key, "sku"], order.within_page)
         seats = seats.unionByName(_seat_by_claims(large, order, cards_per_task))
-    calm = join_on(cards, crowded_runs, RUN_KEY, "anti")
-    seated = cards.join(seats.where("seat <= cap"), card_key, "semi")
+    calm, crowded = (join_on(cards, crowded_runs, RUN_KEY, how) for how in ("anti", "semi"))
+    seated = crowded.join(seats.where("seat <= cap"), card_key, "semi")
     return first_per_group(calm.unionByName(seated), SKU_KEY, order.columns)
 
 
